@@ -1,0 +1,23 @@
+"""Joins and unions that Spark has no short spelling for."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_with_nulls(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which null is a key like any other, as it is in ``groupBy``."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, by column name; a column that a part lacks is null."""
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
