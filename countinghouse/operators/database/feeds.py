@@ -54,7 +54,9 @@ _END_OF_LINE = uuid4().hex
 def parse_feed(lines: DataFrame) -> DataFrame:
     """The lines with the seven typed fields, or else with nulls and the ``reason`` why not."""
     is_csv, is_json = F.col("file_format") == "csv", F.col("file_format") == "json"
-    wrapped = F.concat(F.lit("["), "raw_line", F.lit(f',"{_END_OF_LINE}"]'))
+    # Parsing would lose the sign of -0 and let it pass for an unsigned id.
+    signs_kept = F.regexp_replace("raw_line", r":\s*-0(?=\s*[,}])", ":-1")
+    wrapped = F.concat(F.lit("["), signs_kept, F.lit(f',"{_END_OF_LINE}"]'))
     cut = _computed_once(
         lines.select(*FEED.columns),
         cells=F.when(is_csv, F.split("raw_line", ",")),

@@ -24,7 +24,9 @@ def account_behaviour_clusters(bank: Bank, k: int = 5) -> DataFrame:
 
     The traits are scaled to mean 0 and standard deviation 1, so that all weigh the same.
     """
-    k_means = KMeans(k=whole("k", k, 2), predictionCol="cluster_id", seed=0, maxIter=100, tol=0.01)
+    k_means = KMeans(
+        k=whole("k", k, 2), predictionCol="cluster_id", solver="row", seed=0, maxIter=100, tol=0.01
+    )
     accounts = save(
         _traits(bank),
         **{f"mean_{name}": F.avg(name) for name in TRAITS},
