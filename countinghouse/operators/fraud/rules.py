@@ -91,7 +91,7 @@ def sequence_flags(transactions: DataFrame, rules: Sequence[SequenceRule]) -> Da
     for rule in rules:
         windowed |= rule.window_columns(attempts)
         running |= rule.running_columns()
-    attempts = attempts.with_columns(**windowed).with_running(**running)
+    attempts = attempts.with_running(**running).with_columns(**windowed)
     patterns = F.explode(F.array(*(F.when(rule.condition(), rule.name) for rule in rules)))
     return attempts.rows().select(*FLAGGED, patterns.alias("pattern")).dropna(subset="pattern")
 

@@ -20,7 +20,7 @@ def hops_from_fraud(bank: Bank, min_amount: Number = 100) -> DataFrame:
 
     def neighbours(accounts: DataFrame) -> DataFrame:
         linked = links.join(accounts.withColumnRenamed("account_id", "src"), "src")
-        return linked.select(F.col("dst").alias("account_id"), "origin")
+        return linked.select(F.col("dst").alias("account_id"), "origin", "hops")
 
     sources = confirmed_fraud(bank).select("account_id", F.col("account_id").alias("origin"))
     found = nearest_origins(sources, neighbours, symmetric=True)
@@ -46,6 +46,7 @@ def trace_fraud_funds(bank: Bank, hours: Number = 24, min_ratio: Number = 0.9) -
             F.col("ts").alias("received_at"),
             F.col("amount").alias("received"),
             "origin",
+            "hops",
         ).withColumn("band", F.explode(F.array(band, band - 1)))
         delay = F.col("ts") - F.col("received_at")
         in_time = (F.col("ts") > F.col("received_at")) & (delay <= forwarding.span)

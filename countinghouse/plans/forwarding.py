@@ -22,8 +22,6 @@ from countinghouse.parameters import Number, exact, span_of_hours
 from countinghouse.plans.timeline import Frame, Timeline, running_max, running_min
 from countinghouse.schema import MONEY
 
-CELL = ("account_id", "bucket", "band")
-
 
 @dataclass(frozen=True)
 class Forwarding:
@@ -74,8 +72,11 @@ class Forwarding:
         for frame, applies in ((Frame.BEFORE, is_inflow & ~expires), (Frame.AFTER, expires)):
             best[f"largest_{frame.name}"] = running_max(F.when(applies & ~is_above, inflow), frame)
             best[f"smallest_{frame.name}"] = running_min(F.when(applies & is_above, inflow), frame)
+        # Spark sorts fastest when the first key varies, which a busy account's id does not.
+        events = events.withColumn("cell", F.col("bucket") * 100_000 + F.col("band"))
+        cell = ["cell", "account_id", "bucket"]
         # At one instant outflows come first: they miss what arrives and catch what expires.
-        timeline = Timeline.of(events, CELL, ["ts", "is_inflow", "txn_id"], drop_copies=True)
+        timeline = Timeline.of(events, cell, ["ts", "is_inflow", "txn_id"], drop_copies=True)
         outflows = timeline.with_running(**best).rows().where(~is_inflow)
 
         matches = [

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.plans.graphs.edges import with_ends
-from countinghouse.plans.joins import stack
+from countinghouse.plans.joins import splittable_key, stack
 from countinghouse.sources.scratch import Saved, materialize, save
 
 SWEEPS_PER_LEVEL = 3
@@ -75,9 +75,9 @@ def _move(links: DataFrame, nodes: DataFrame, chance: float, downwards: bool) ->
         neighbours.select(F.col("src").alias("node"), option, "weight"),
         nodes.select("node", own.alias("option"), F.lit(0).alias("weight")),
     ]
-    # Aggregating the id gives this side a shuffle of its own, which lets Spark split the join
-    # when one community is an option for very many nodes.
-    sizes = nodes.groupBy(own).agg(F.max(own).alias("option"), F.sum(strength).alias("size"))
+    sizes = nodes.groupBy(own).agg(
+        splittable_key("community").alias("option"), F.sum(strength).alias("size")
+    )
     others = F.col("size") - F.when(option == own, strength).otherwise(0)
     gain = F.col("weight") - strength * chance * others
     best = F.max(F.struct(gain, option == own, option)).option

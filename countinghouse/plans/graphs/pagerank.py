@@ -6,22 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.money import ratio
-from countinghouse.plans.joins import stack
+from countinghouse.plans.joins import splittable_key, stack
+from countinghouse.session import group_rows
 from countinghouse.sources.scratch import materialize, save
 
+STEPS_PER_SAVE = 8
+
 
 def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """``node, score`` over distinct ``src, dst`` pairs with a positive ``weight``."""
+    """``node, score`` over distinct ``src, dst`` pairs with a positive ``weight``.
+
+    Nodes without edges of their own spread their score evenly, which only scales the solution.
+    So this iterates ``score = 1 + damping * handed`` and normalises once at the end. When no score
+    grows by more than ``e`` in a step, each lacks at most the share ``e`` of its limit.
+    """
     edges = materialize(edges)
-    sent = materialize(edges.groupBy("src").agg(F.sum("weight").alias("sent")))
-    shares = materialize(
-        edges.join(sent, "src").select(F.col("src").alias("node"), "dst", (ratio("weight", "sent") * damping).alias("share"))
+    ends = F.create_map("src", "weight", "dst", F.lit(None))
+    nodes = save(
+        edges.select(F.explode(ends).alias("src", "weight"))
+        .groupBy("src")
+        .agg(F.sum("weight").alias("sent"), F.count("weight").alias("n_edges")),
+        most_edges=F.zeroifnull(F.max("n_edges")),
+    )
+    share = (ratio("weight", "sent") * damping).alias("share")
+    # A link from every node to itself, without a share, keeps the node and its last score in view.
+    loops = nodes.rows.select("src", F.col("src").alias("dst"))
+    links = materialize(stack([edges.join(nodes.rows, "src").select("src", "dst", share), loops]))
+
+    has_hub = nodes.figures["most_edges"] > group_rows(edges.sparkSession)
+    receiver = splittable_key("dst") if has_hub else F.col("dst")
+    score = F.col("score")
+    next_scores = (
+        receiver.alias("src"),
+        (1 + F.zeroifnull(F.sum(score * F.col("share")))).alias("score"),
+        F.max(F.when(F.col("share").isNull(), score)).alias("before"),
     )
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    figures = {"most": F.max("pending"), "total": F.sum("score")}
-    state = save(nodes.withColumns({"score": F.lit(1.0), "pending": F.lit(1.0)}), **figures)
-    while (state.figures["most"] or 0) > tolerance:
-        handed = shares.join(state.rows, "node").select(F.col("dst").alias("node"), (F.col("share") * F.col("pending")).alias("handed"))
-        rows = stack([state.rows, handed]).groupBy("node").agg((F.sum("score") + F.zeroifnull(F.sum("handed"))).alias("score"), F.sum("handed").alias("pending"))
-        state = save(rows, **figures)
-    return state.rows.select("node", (F.col("score") / state.figures["total"]).alias("score"))
+    scores, previous = nodes.rows.select("src", F.lit(1.0).alias("score")), None
+    while True:
+        for _ in range(STEPS_PER_SAVE):
+            scores = scores.join(links, "src").groupBy("dst").agg(*next_scores).drop("dst")
+        state = save(scores, growth=F.max(score - F.col("before")), total=F.sum(score))
+        if previous:
+            previous.discard()
+        scores, previous = state.rows, state
+        if not state.n_rows or state.figures["growth"] <= tolerance / (1 + tolerance):
+            return scores.select("src", score / F.lit(state.figures["total"])).toDF("node", "score")

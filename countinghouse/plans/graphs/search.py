@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.plans.joins import stack
 from countinghouse.sources.scratch import read_together, save
 
 
@@ -15,17 +16,21 @@ def nearest_origins(
 ) -> DataFrame:
     """Everything in reach, with its fewest ``hops`` and the smallest ``origin`` at that distance.
 
-    ``origins`` has the column ``origin`` and others that identify a node. ``step`` maps such rows
-    to those of their successors. Only the nodes found last are expanded, each of them once. In a
+    ``origins`` has the column ``origin`` and others that identify a node. ``step`` maps nodes to
+    their successors and passes ``origin`` and ``hops`` along. Each node is expanded once. In a
     ``symmetric`` graph a step cannot lead further back than one level, so no more are consulted.
     """
     node = [name for name in origins.columns if name != "origin"]
     hops = F.col("hops")
     levels = [save(origins.distinct().withColumn("hops", F.lit(0).cast("bigint")))]
     while levels[-1].n_rows:
-        reached = step(levels[-1].rows).select(*origins.columns, F.lit(len(levels)).alias("hops"))
+        reached = step(levels[-1].rows).select(*node, "origin", (hops + 1).alias("hops"))
         known = read_together(levels[-2:] if symmetric else levels)
-        nearest = reached.unionByName(known).groupBy(*node)
-        nearest = nearest.agg(F.min("origin").alias("origin"), F.min(hops).alias("hops"))
-        levels.append(save(nearest.where(hops == len(levels))))
+        new = (
+            stack([reached, known.select(*node, F.lit(True).alias("is_known"))])
+            .groupBy(*node)
+            .agg(*(F.min(name).alias(name) for name in ("origin", "hops", "is_known")))
+            .where(F.col("is_known").isNull())
+        )
+        levels.append(save(new.drop("is_known")))
     return read_together(levels)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,15 @@ def join_with_nulls(
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def splittable_key(key: str) -> Column:
+    """A grouping key, given as an aggregate, for joining the groups to rows with a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Joining on the key
+    itself would reuse the aggregation's partitioning; this costs the small side one more shuffle.
+    """
+    return F.max(key)
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

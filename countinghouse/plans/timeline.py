@@ -1,42 +1,27 @@
 """Ordered window calculations that stay parallel when one key holds much of the data.
 
 ``Window.partitionBy("account_id")`` sorts a whole account in one task, and a payment processor's
-account can be a third of the ledger. A :class:`Timeline` samples the rows, cuts each large key
-into consecutive *slices* of about equal size, and runs the window per key and slice. Two small
-side tables make the results exactly those of the uncut window:
+account can be a third of the ledger. A :class:`Timeline` cuts each large key into consecutive
+slices and runs the window per key and slice. The results are exactly those of the uncut window:
 
-* for ``lag`` and ``lead``, each slice borrows the few rows next to it;
+* for ``lag`` and ``lead``, each slice borrows the rows next to it;
 * for running sums, minima and maxima, each slice is handed the aggregate of the other slices.
 
-The sample only decides where the cuts fall and never affects a result. Ordinary keys are not
-cut, so the rows are shuffled once, as they would be for the plain window.
+Ordinary keys are not cut, so their rows are shuffled once, as they would be for the plain window.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from enum import Enum
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from countinghouse.plans.joins import join_with_nulls, stack
-from countinghouse.session import group_rows
+from countinghouse.plans.joins import join_with_nulls
+from countinghouse.plans.slicing import BORROWED, SLICE, Slicing
 
-# Slices are hashed to tasks, so several small ones per task even out the load.
-SLICES_PER_TASK = 4
-# Together these bound the sample at about a million narrow rows, whatever the size of the data.
-MAX_SLICES = 20_000
-SAMPLES_PER_SLICE = 50
-
-_SLICE = "_slice"
-_BORROWED = "_borrowed"
 _CARRIED = "_carried"
 
 
@@ -57,6 +42,10 @@ class Running:
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over_own_rows(self) -> Column:
+        value = F.col(self.value) if isinstance(self.value, str) else self.value
+        return self.aggregate(F.when(~F.col(BORROWED), value))
+
 
 def running_sum(value: Column | str, frame: Frame = Frame.THROUGH) -> Running:
     """The sum of the non-null values in the frame, 0 if there are none."""
@@ -71,23 +60,14 @@ def running_min(value: Column | str, frame: Frame = Frame.THROUGH) -> Running:
     return Running(value, frame, F.min, F.least)
 
 
-@dataclass(frozen=True)
-class _Slicing:
-    """Where the large keys are cut. ``is_cut`` is ``None`` if no key is large."""
-
-    number: Column
-    is_cut: Column | None = None
-    has_heavy_copies: bool = False
-
-
-@dataclass(frozen=True)
 class Timeline:
     """The rows of each key in order. Build one with :meth:`of` and finish with :meth:`rows`."""
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    _sliced: DataFrame
-    _is_cut: Column | None
+    def __init__(self, sliced: DataFrame, slicing: Slicing, has_copies: bool = False):
+        self._sliced = sliced
+        self._slicing = slicing
+        self._has_copies = has_copies
+        self._group = [*slicing.keys, SLICE]
 
     @classmethod
     def of(
@@ -108,126 +88,75 @@ class Timeline:
 
         This counts and samples ``rows`` right away, so pass a scan and not a costly result.
         """
-        slicing = _choose_slices(rows, keys, order)
+        slicing = Slicing.choose(rows, keys, order, lags, leads)
         if drop_copies and slicing.has_heavy_copies:
-            rows = rows.distinct()
-        own = rows.withColumns({_SLICE: slicing.number, _BORROWED: F.lit(False)})
-        parts = [own]
-        if slicing.is_cut is not None:
-            for reach, forwards in ((lags, True), (leads, False)):
-                if reach:
-                    parts.append(_lend(own.where(slicing.is_cut), keys, order, reach, forwards))
-        timeline = cls(tuple(keys), tuple(order), stack(parts), slicing.is_cut)
-        return timeline._without_copies() if drop_copies else timeline
+            # No cut can part copies, so a mass of them has to collapse before it is shuffled.
+            return cls(slicing.apply(rows.distinct()), slicing)
+        return cls(slicing.apply(rows), slicing, has_copies=drop_copies)
 
     @property
     def window(self) -> WindowSpec:
-        """The window for ``lag`` and ``lead``, up to the offsets given to :meth:`of`."""
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        """The window for ``lag`` and ``lead`` of the original columns."""
+        return Window.partitionBy(*self._group).orderBy(*self._slicing.order)
 
     def with_columns(self, **columns: Column) -> Timeline:
         """Add columns, which may use :attr:`window`."""
-        return replace(self, _sliced=self._sliced.withColumns(columns))
+        return Timeline(self._each_once().withColumns(columns), self._slicing)
 
     def with_running(self, **aggregates: Running) -> Timeline:
-        """Add running aggregates. They come last: :attr:`window` no longer sees across cuts."""
-        own = self._sliced.where(~F.col(_BORROWED))
-        group = [*self.keys, _SLICE]
+        """Add running aggregates."""
+        if not aggregates:
+            return self
         within = {}
         for name, running in aggregates.items():
-            frame = _frame(group, self.order, running.frame)
-            within[name] = running.aggregate(running.value).over(frame)
-        rows = own.withColumns(within)
-        if self._is_cut is None or not aggregates:
-            carried = dict.fromkeys(aggregates, F.lit(None))
-        else:
-            # One row per slice of a cut key, and the size of the sample bounds their number.
-            carries = F.broadcast(self._carries(own, aggregates))
-            rows = join_with_nulls(rows, carries, group, "left")
+            frame = _frame(self._group, self._slicing.order, running.frame)
+            within[name] = running.over_own_rows().over(frame)
+        first_frame = next(iter(aggregates.values())).frame
+        rows = self._each_once(first_frame).withColumns(within)
+        if self._slicing.cuts:
+            # Safe to broadcast: one row per slice of a cut key, and the sample bounds those.
+            carries = F.broadcast(self._carries(aggregates))
+            rows = join_with_nulls(rows, carries, self._group, "left")
             carried = {name: F.col(_CARRIED)[name] for name in aggregates}
+        else:
+            carried = dict.fromkeys(aggregates, F.lit(None))
         whole = {name: aggregates[name].combine(F.col(name), carried[name]) for name in aggregates}
-        return replace(self, _sliced=rows.withColumns(whole).drop(_CARRIED))
+        return Timeline(rows.withColumns(whole).drop(_CARRIED), self._slicing)
 
     def rows(self) -> DataFrame:
         """The rows with the columns that were added."""
-        return self._sliced.where(~F.col(_BORROWED)).drop(_SLICE, _BORROWED)
+        return self._each_once().where(~F.col(BORROWED)).drop(SLICE, BORROWED)
 
-    def _without_copies(self) -> Timeline:
-        """Copies lie side by side in the window, so dropping them needs no shuffle of its own."""
+    def _each_once(self, next_frame: Frame = Frame.THROUGH) -> DataFrame:
+        """Copies lie side by side once sorted, so dropping them shares the next window's sort."""
+        if not self._has_copies:
+            return self._sliced
+        window = _in_order(self._group, self._slicing.order, next_frame)
         is_copy = F.lit(True)
-        for name in self.order:
-            is_copy &= F.col(name).eqNullSafe(F.lag(name).over(self.window))
-        marked = self._sliced.withColumn("_is_copy", is_copy)
-        return replace(self, _sliced=marked.where(~F.col("_is_copy")).drop("_is_copy"))
+        for name in self._slicing.order:
+            is_copy &= F.col(name).eqNullSafe(F.lag(name).over(window))
+        return self._sliced.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
 
-    def _carries(self, own: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
+    def _carries(self, aggregates: dict[str, Running]) -> DataFrame:
         """For each slice of a cut key, the aggregates over the slices before or after it."""
-        totals = [run.aggregate(run.value).alias(name) for name, run in aggregates.items()]
-        carried = []
+        copies_matter = any(running.aggregate is F.sum for running in aggregates.values())
+        rows = self._each_once() if copies_matter else self._sliced
+        totals, carried = [], []
         for name, running in aggregates.items():
             side = Frame.AFTER if running.frame is Frame.AFTER else Frame.BEFORE
-            other_slices = _frame(self.keys, [_SLICE], side)
+            other_slices = _frame(self._slicing.keys, [SLICE], side)
+            totals.append(running.over_own_rows().alias(name))
             carried.append(running.aggregate(name).over(other_slices).alias(name))
-        slices = own.where(self._is_cut).groupBy(*self.keys, _SLICE).agg(*totals)
-        return slices.select(*self.keys, _SLICE, F.struct(*carried).alias(_CARRIED))
+        slices = rows.where(self._slicing.is_cut()).groupBy(*self._group).agg(*totals)
+        return slices.select(*self._group, F.struct(*carried).alias(_CARRIED))
 
 
-def _frame(group: Sequence[str], order: Sequence[str], frame: Frame) -> WindowSpec:
-    # Spark evaluates a frame that ends at "unbounded following" in quadratic time.
+def _in_order(group: Sequence[str], order: Sequence[str], frame: Frame) -> WindowSpec:
+    """Later rows are read backwards, as a frame to "unbounded following" takes quadratic time."""
     direction = F.desc if frame is Frame.AFTER else F.asc
-    window = Window.partitionBy(*group).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, 0 if frame is Frame.THROUGH else -1)
-
-
-def _choose_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Slicing:
-    """Cut every key that is larger than its fair share of a task at sampled positions."""
-    spark = rows.sparkSession
-    n_rows = rows.count()
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(group_rows(spark), n_rows / min(SLICES_PER_TASK * n_tasks, MAX_SLICES))
-    if n_rows <= slice_rows:
-        return _Slicing(F.lit(0))
-
-    key = F.xxhash64(F.lit(0), *keys)
-    position = [key.alias("_key"), *order]
-    positions = rows.select(*position)
-    step = min(SAMPLES_PER_SLICE, math.ceil(slice_rows))
-    sample = sorted(positions.sample(min(step / slice_rows, 1.0), seed=0).collect())
-    cuts = []
-    for _, of_key in groupby(sample, key=lambda row: row[0]):
-        cuts.extend(dict.fromkeys(list(of_key)[step::step]))
-    if not cuts:
-        return _Slicing(F.lit(0))
-
-    as_text = json.dumps([cut.asDict() for cut in cuts], default=str)
-    cut_array = F.from_json(F.lit(as_text), ArrayType(positions.schema))
-    is_cut = key.isin(sorted({cut[0] for cut in cuts}))
-    number = F.when(is_cut, _count_up_to(F.struct(*position), cut_array, len(cuts))).otherwise(0)
-    return _Slicing(number, is_cut, has_heavy_copies=max(Counter(sample).values()) > step)
-
-
-def _count_up_to(value: Column, ascending: Column, length: int) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        fits = F.get(ascending, count + stride - 1) <= value
-        return F.when(fits, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
-def _lend(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int, forwards: bool
-) -> DataFrame:
-    """Copy the ``reach`` rows before each slice into it, or those after it if not ``forwards``."""
-    along, against = (F.asc, F.desc) if forwards else (F.desc, F.asc)
-    from_edge = F.dense_rank().over(Window.partitionBy(*keys, _SLICE).orderBy(*map(against, order)))
-    edges = rows.withColumn("_place", from_edge).where(F.col("_place") <= reach)
-    # A slice may hold fewer than `reach` rows, so a row can be needed by several slices.
-    of_key = Window.partitionBy(*keys)
-    edges = edges.withColumn("_place", F.dense_rank().over(of_key.orderBy(*map(along, order))))
-    nearby = F.collect_set(_SLICE).over(of_key.orderBy("_place").rangeBetween(1, reach))
-    edges = edges.withColumn("_nearby", F.array_remove(nearby, F.col(_SLICE)))
-    lent = edges.withColumn(_SLICE, F.explode("_nearby")).withColumn(_BORROWED, F.lit(True))
-    return lent.drop("_place", "_nearby")
+    return Window.partitionBy(*group).orderBy(*map(direction, order))
+
+
+def _frame(group: Sequence[str], order: Sequence[str], frame: Frame) -> WindowSpec:
+    end = Window.currentRow if frame is Frame.THROUGH else -1
+    return _in_order(group, order, frame).rowsBetween(Window.unboundedPreceding, end)
