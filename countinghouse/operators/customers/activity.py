@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import day_of, month_from_number, month_number
 from countinghouse.functions.ledger import is_posted
 from countinghouse.functions.money import total
 from countinghouse.parameters import one_of, whole
+from countinghouse.plans.joins import stack
 from countinghouse.plans.ledger import ledger_months, posted
 from countinghouse.sources.bank import Bank
 
@@ -20,20 +21,41 @@ _MOVES = ("new", "retained", "returned", "lapsed")
 
 
 def transaction_activity(bank: Bank, grains: Sequence[str] = ("day", "week", "month")) -> DataFrame:
-    """Posted transactions, their distinct accounts and their volume per period and type."""
-    periods = []
-    for grain in dict.fromkeys([grains] if isinstance(grains, str) else grains):
-        start = F.col("day") if one_of("grain", grain, GRAINS) == "day" else F.trunc("day", grain)
-        periods.append(F.struct(F.lit(grain).alias("grain"), start.alias("period")))
-    if not periods:
+    """Posted transactions, their distinct accounts and their volume per period and type.
+
+    Longer periods are built from daily totals and from each account's set of active days, so the
+    ledger is shuffled no more for three grains than for one.
+    """
+    grains = [grains] if isinstance(grains, str) else list(dict.fromkeys(grains))
+    if not grains:
         raise ValueError("choose at least one grain")
+
+    def periods(grain: str) -> Column:
+        if one_of("grain", grain, GRAINS) == "day":
+            return F.col("days")
+        return F.array_distinct(F.transform("days", lambda day: F.trunc(day, grain)))
+
+    day = day_of("ts").alias("day")
+    volumes = (
+        posted(bank.transactions, day, "txn_type", "amount")
+        .groupBy("day", "txn_type")
+        .agg(F.count("*").alias("n_txns"), total("amount").alias("amount"))
+        .withColumn("days", F.array("day"))
+    )
+    users = (
+        bank.transactions.where(is_posted())
+        .groupBy("account_id", "txn_type")
+        .agg(F.collect_set(day).alias("days"))
+    )
+    by_grain = F.map_from_arrays(F.lit(grains), F.array(*map(periods, grains)))
     return (
-        posted(bank.transactions, "account_id", day_of("ts").alias("day"), "txn_type", "amount")
-        .select("*", F.inline(F.array(*periods)))
+        stack([volumes, users])
+        .select("*", F.explode(by_grain).alias("grain", "periods"))
+        .withColumn("period", F.explode("periods"))
         .groupBy("grain", "period", "txn_type")
         .agg(
-            F.count("*").alias("n_txns"),
-            F.count_distinct("account_id").alias("n_accounts"),
+            F.sum("n_txns").alias("n_txns"),
+            F.count("account_id").alias("n_accounts"),
             total("amount").alias("total_amount"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.constraints import ROW_CHECKS, fails
-from countinghouse.plans.joins import stack
+from countinghouse.plans.joins import listed, stack
 from countinghouse.schema import DATABASE_TABLES, TableSpec
 from countinghouse.sources.bank import Bank
 
@@ -18,8 +18,7 @@ def integrity_violations(bank: Bank) -> DataFrame:
 
     ``duplicate_key`` counts key values that repeat; the other checks count rows.
     """
-    names = F.explode(F.lit([spec.name for spec in DATABASE_TABLES]))
-    tallies = [bank.spark.range(0, 1, numPartitions=1).select(names.alias("table_name"))]
+    tallies = [listed(bank.spark, table_name=[spec.name for spec in DATABASE_TABLES])]
     for spec in DATABASE_TABLES:
         for tally in _tallies(bank, spec):
             tallies.append(tally.withColumn("table_name", F.lit(spec.name)))

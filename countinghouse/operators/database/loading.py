@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countinghouse.functions.constraints import fails, fault_reason
-from countinghouse.plans.joins import stack
+from countinghouse.plans.joins import listed, stack
 from countinghouse.schema import DATABASE_TABLES, TEXT, TableSpec, columns
 from countinghouse.session import run_together
 from countinghouse.sources.bank import UNREADABLE, Bank
@@ -62,13 +62,12 @@ def open_database(spark: SparkSession, folder: str) -> Bank:
 def load_report(raw: Bank, folder: str) -> DataFrame:
     """Per table, what became of its raw rows: dropped as copies, quarantined or loaded."""
     store = Store(raw.spark, folder)
-    fates = []
+    fates = [listed(raw.spark, table_name=[spec.name for spec in DATABASE_TABLES])]
     for spec in DATABASE_TABLES:
         places = {
             "raw": raw.table(spec),
             "quarantined": store.read(quarantine_table(spec)),
             "loaded": store.read(checked_table(spec)),
-            "listed": raw.spark.range(0, 1, numPartitions=1),
         }
         for place, rows in places.items():
             fates.append(rows.select(F.lit(spec.name), F.lit(place)).toDF("table_name", "place"))

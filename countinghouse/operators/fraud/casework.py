@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from countinghouse.functions.money import ratio, total
 from countinghouse.operators.fraud.rules import FLAGGED, RULES
 from countinghouse.parameters import Number, span_of_hours, whole
 from countinghouse.plans.episodes import merge_episodes
+from countinghouse.plans.joins import listed, stack
 from countinghouse.plans.ledger import attempts, confirmed_fraud
 from countinghouse.plans.ranking import top_places
 from countinghouse.plans.timeline import Timeline
@@ -57,7 +59,7 @@ def alert_cases(flags: DataFrame, gap_hours: Number = 24) -> DataFrame:
         "ended_at",
         "n_txns",
         "flagged_amount",
-        F.concat_ws(",", *(F.when(_has_pattern(name), name) for name in _BITS)).alias("patterns"),
+        F.concat_ws(",", _pattern_names()).alias("patterns"),
     )
 
 
@@ -67,31 +69,17 @@ def rule_precision(bank: Bank, flags: DataFrame) -> DataFrame:
     ``hit_rate`` is the share of its decided flags that were fraud, and ``catch_rate`` the share
     of all fraudulent attempts that it flagged.
     """
-    outcomes = (
-        _flagged_transactions(flags)
-        .join(bank.fraud_reviews, "txn_id", "left")
-        .groupBy("patterns", "is_fraud")
-        .count()
-    )
-    rules = F.create_map(*(F.lit(item) for pair in _BITS.items() for item in pair))
-    # At most one outcome per set of patterns and verdict: about three thousand in all.
-    per_rule = outcomes.agg(F.collect_list(F.struct("*")).alias("outcomes")).select(
-        F.explode(rules).alias("pattern", "bit"), "outcomes"
-    )
-    flagged = F.col("patterns").bitwiseAND(F.col("bit")) != 0
-
-    def n_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
+    verdicts = _flagged_transactions(flags).join(bank.fraud_reviews, "txn_id", "left")
+    each_flag = verdicts.withColumn("pattern", F.explode(_pattern_names())).dropna(subset="pattern")
     all_fraud = attempts(confirmed_fraud(bank)).agg(F.count("*")).scalar()
     return (
-        per_rule.select("pattern", "bit", F.inline_outer("outcomes"))
+        stack([each_flag, listed(bank.spark, pattern=list(RULES))])
         .groupBy("pattern")
         .agg(
-            n_where(flagged).alias("n_flagged"),
-            n_where(F.col("patterns") == F.col("bit")).alias("n_alone"),
-            n_where(flagged & F.col("is_fraud").isNotNull()).alias("n_reviewed"),
-            n_where(flagged & F.col("is_fraud")).alias("n_confirmed"),
+            F.count("txn_id").alias("n_flagged"),
+            F.count_if(F.bit_count("patterns") == 1).alias("n_alone"),
+            F.count("is_fraud").alias("n_reviewed"),
+            F.count_if("is_fraud").alias("n_confirmed"),
         )
         .withColumn("hit_rate", ratio("n_confirmed", "n_reviewed"))
         .withColumn("catch_rate", ratio("n_confirmed", all_fraud))
@@ -104,7 +92,8 @@ def threshold_backtest(
     """What the velocity rule would have flagged under each setting, from one sort of the ledger."""
     spans = {hours: span_of_hours("span_hours", whole("span_hours", hours)) for hours in span_hours}
     counts = sorted({whole("min_counts", count) for count in min_counts})
-    if not spans or not counts:
+    grid = list(product(spans, counts))
+    if not grid:
         raise ValueError("choose at least one span and one count")
     rows = bank.transactions.where(is_attempt()).select("txn_id", "account_id", "ts")
     reach = counts[-1] - 1
@@ -116,11 +105,11 @@ def threshold_backtest(
         F.struct(
             F.lit(hours).cast("bigint").alias("span_hours"),
             F.lit(count).cast("bigint").alias("min_count"),
-            F.count_if(F.col(f"took_{count}") <= span).alias("n"),
+            F.count_if(F.col(f"took_{count}") <= spans[hours]).alias("n"),
         )
-        for hours, span in spans.items()
-        for count in counts
+        for hours, count in grid
     ]
+    every_setting = listed(bank.spark, **dict(zip(("span_hours", "min_count"), zip(*grid))))
     n, is_fraud = F.col("n"), F.col("is_fraud")
     return (
         timeline.with_columns(**took)
@@ -136,24 +125,18 @@ def threshold_backtest(
             F.sum(F.when(is_fraud, n).otherwise(0)).alias("n_confirmed"),
             F.sum(F.when(~is_fraud, n).otherwise(0)).alias("n_cleared"),
         )
-        .join(_grid(bank, list(spans), counts), ["span_hours", "min_count"], "right")
+        .join(every_setting, ["span_hours", "min_count"], "right")
         .fillna(0)
     )
 
 
-def _grid(bank: Bank, span_hours: list[int], min_counts: list[int]) -> DataFrame:
-    def each(values: list[int]) -> Column:
-        return F.explode(F.lit(values).cast("array<bigint>"))
-
-    spans = bank.spark.range(1).select(each(span_hours).alias("span_hours"))
-    return spans.withColumn("min_count", each(min_counts))
-
-
 def _flagged_transactions(flags: DataFrame) -> DataFrame:
     """Each flagged transaction once, with the set of its ``patterns``."""
     bit = F.coalesce(*(F.when(F.col("pattern") == name, bit) for name, bit in _BITS.items()))
     return flags.groupBy(*FLAGGED).agg(F.bit_or(bit).alias("patterns"))
 
 
-def _has_pattern(name: str) -> Column:
-    return F.col("patterns").bitwiseAND(_BITS[name]) != 0
+def _pattern_names() -> Column:
+    """The names in the set ``patterns``, in alphabetical order, with nulls for the other rules."""
+    patterns = F.col("patterns")
+    return F.array(*(F.when(patterns.bitwiseAND(bit) != 0, name) for name, bit in _BITS.items()))

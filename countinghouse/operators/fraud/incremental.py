@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from countinghouse.operators.fraud.screening import configure_rules, fraud_patte
 from countinghouse.parameters import Selection
 from countinghouse.plans.joins import join_with_nulls, stack
 from countinghouse.schema import ID, MONEY, TEXT, TRANSACTIONS, WALL_CLOCK, columns
+from countinghouse.session import run_together
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.increments import Increment, take_in_bookings
-from countinghouse.sources.scratch import materialize
+from countinghouse.sources.scratch import Workspace
 from countinghouse.sources.store import Commit, Days, Store, StoredTable
 
 FLAGS = StoredTable(
@@ -44,7 +46,7 @@ FIRST_SEEN = StoredTable(
     ),
     key=("account_id", "payee_id"),
 )
-_SCREENED = [name for name in FIRST_SEEN.schema.names if name in TRANSACTIONS.columns]
+_UNREAD = [name for name in TRANSACTIONS.columns if name not in FIRST_SEEN.schema.names]
 
 
 def update_fraud_flags(
@@ -64,19 +66,22 @@ def update_fraud_flags(
     def screen(transactions: DataFrame) -> DataFrame:
         return fraud_patterns(bank.with_transactions(transactions), rules)
 
-    def update(commit: Commit, increment: Increment) -> None:
-        commit.progress["rules"] = settings
+    def update_flags(commit: Commit, increment: Increment) -> None:
         if increment.is_first:
             commit.upsert(FLAGS, screen(increment.new))
-        else:
-            affected = materialize(_affected_accounts(increment.new))
-            look_back = max(rule.look_back for rule in chosen)
-            history = materialize(_history(commit, increment, affected, look_back))
-            unread = {name: F.lit(None) for name in TRANSACTIONS.columns if name not in _SCREENED}
-            stored = commit.read(FLAGS, Days(increment.days.first, datetime.max.date()))
-            fresh = screen(history.withColumns(unread))
-            _merge(commit, _since_change(stored, affected), _since_change(fresh, affected))
-        _remember_first_rows(commit, increment.new)
+            return
+        look_back = max(rule.look_back for rule in chosen)
+        with Workspace() as workspace:
+            affected = workspace.materialize(_affected_accounts(increment.new))
+            history = workspace.materialize(_history(commit, increment, affected, look_back))
+            stored = commit.read(FLAGS, Days(increment.days.first, date.max))
+            old, new = _since_change(stored, affected), _since_change(screen(history), affected)
+            _merge(commit, workspace.materialize(_differences(old, new)))
+
+    def update(commit: Commit, increment: Increment) -> None:
+        commit.progress["rules"] = settings
+        steps = (update_flags, _remember_first_rows)
+        run_together(bank.spark, [partial(step, commit, increment) for step in steps])
 
     take_in_bookings(store, bank.transactions, booked_before, update)
     return store
@@ -103,7 +108,8 @@ def _history(
     recent = recent.where(F.col("ts") >= F.col("since") - look_back)
     is_affected = F.col("account_id") == F.col("concerns")
     distant = commit.read(FIRST_SEEN).join(affected, is_affected, "left_semi")
-    return stack(rows.select(*_SCREENED) for rows in (recent, distant))
+    unread = {name: F.lit(None).cast(TRANSACTIONS.schema[name].dataType) for name in _UNREAD}
+    return stack([recent, distant]).withColumns(unread).select(*TRANSACTIONS.columns)
 
 
 def _since_change(flags: DataFrame, affected: DataFrame) -> DataFrame:
@@ -111,21 +117,24 @@ def _since_change(flags: DataFrame, affected: DataFrame) -> DataFrame:
     return flags.join(affected, can_change, "left_semi")
 
 
-def _merge(commit: Commit, old: DataFrame, new: DataFrame) -> None:
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The flags that are in only one of the two, with their ``outcome``."""
     votes = stack([old.withColumn("vote", F.lit(-1)), new.withColumn("vote", F.lit(1))])
-    balance = votes.groupBy(*FLAGS.schema.names).agg(F.sum("vote").alias("vote"))
-    changes = materialize(balance.where(F.col("vote") != 0))
-    is_added = F.col("vote") > 0
+    outcome = F.when(F.sum("vote") > 0, "added").when(F.sum("vote") < 0, "withdrawn")
+    return votes.groupBy(*FLAGS.schema.names).agg(outcome.alias("outcome")).dropna(subset="outcome")
+
+
+def _merge(commit: Commit, changes: DataFrame) -> None:
+    is_added = F.col("outcome") == "added"
     commit.upsert(FLAGS, changes.where(is_added), deleted=changes.where(~is_added))
-    outcome = F.when(is_added, "added").otherwise("withdrawn")
-    commit.replace(LATEST_CHANGES, changes.withColumn("outcome", outcome))
+    commit.replace(LATEST_CHANGES, changes)
 
 
-def _remember_first_rows(commit: Commit, new: DataFrame) -> None:
+def _remember_first_rows(commit: Commit, increment: Increment) -> None:
     payee = F.when(F.col("txn_type") == "transfer", F.col("counterparty_id")).alias("payee_id")
     details = [name for name in FIRST_SEEN.schema.names if name not in FIRST_SEEN.key]
     earliest = (
-        new.where(is_posted())
+        increment.new.where(is_posted())
         .groupBy("account_id", payee)
         .agg(F.min(F.struct(*details)).alias("first"))
         .select(*FIRST_SEEN.key, "first.*")

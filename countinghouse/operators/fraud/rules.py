@@ -24,7 +24,6 @@ from countinghouse.functions.ledger import (
 )
 from countinghouse.parameters import Number, exact, span_of_hours, whole
 from countinghouse.plans.forwarding import Forwarding
-from countinghouse.plans.ledger import each_once
 from countinghouse.plans.timeline import Frame, Running, Timeline, running_max
 from countinghouse.plans.trailing import nth_latest_time
 
@@ -151,7 +150,18 @@ class DormantReactivation(SequenceRule):
         return F.col("posted") & (F.col("amount") >= self.min_amount) & was_idle
 
 
-class LargeTransactions(Rule):
+class RowRule(Rule):
+    """A rule that looks at one transaction at a time."""
+
+    @abstractmethod
+    def condition(self) -> Column:
+        """Whether a ledger row is flagged."""
+
+    def flags(self, transactions: DataFrame) -> DataFrame:
+        return self._labelled(transactions.where(self.condition())).distinct()
+
+
+class LargeTransactions(RowRule):
     """A transaction of at least ``min_amount``."""
 
     name = "large_transactions"
@@ -162,11 +172,8 @@ class LargeTransactions(Rule):
     def condition(self) -> Column:
         return is_posted() & (F.col("amount") >= self.min_amount)
 
-    def flags(self, transactions: DataFrame) -> DataFrame:
-        return self._labelled(each_once(transactions, self.condition(), *FLAGGED[1:]))
-
 
-class OffHours(Rule):
+class OffHours(RowRule):
     """A debit of at least ``min_amount`` in the hours ``[start, end)``, which may span midnight."""
 
     name = "off_hours"
@@ -178,11 +185,10 @@ class OffHours(Rule):
         if start == end:
             raise ValueError("start and end must be different hours")
 
-    def flags(self, transactions: DataFrame) -> DataFrame:
+    def condition(self) -> Column:
         begun, not_over = F.hour("ts") >= self.start, F.hour("ts") < self.end
         in_hours = (begun & not_over) if self.start < self.end else (begun | not_over)
-        condition = is_posted() & is_debit() & (F.col("amount") >= self.min_amount) & in_hours
-        return self._labelled(each_once(transactions, condition, *FLAGGED[1:]))
+        return is_posted() & is_debit() & (F.col("amount") >= self.min_amount) & in_hours
 
 
 class Structuring(Rule):

@@ -1,50 +1,49 @@
-"""Training, saving and applying a logistic regression on a ``features`` array and a ``label``."""
+"""Logistic regression: fitted by MLlib, saved as a table of weights, applied as an expression."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from uuid import uuid4
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from countinghouse.plans.joins import stack
-from countinghouse.sources.store import Commit, Snapshot
+from countinghouse.plans.joins import listed, stack
+from countinghouse.schema import TEXT, columns
+from countinghouse.sources.store import Commit, Snapshot, StoredTable
 
-# The order in which tasks finish moves the last bits of the coefficients; rounding hides that.
-SCORE_PLACES = 6
+MODEL = StoredTable("model", columns(feature=TEXT, weight=DoubleType()))
+INTERCEPT = "intercept"
+# The order in which tasks finish moves the last bits of a fit; rounding makes reruns agree.
+WEIGHT_PLACES = 5
 
 
-def feature_array(features: Mapping[str, Column]) -> Column:
+def feature_struct(features: Mapping[str, Column]) -> Column:
     """The column ``features``: numbers and conditions as doubles, with 0 for what is unknown."""
-    values = [F.zeroifnull(value.cast("double")) for value in features.values()]
-    return F.array(*values).alias("features")
-
-
-def train(commit: Commit, examples: DataFrame, n_features: int, penalty: float) -> None:
-    """Fit a model and save it in the store, where the commit makes it the current one."""
-    # One neutral example of each class keeps the fit defined before both have been seen.
-    neutral = commit.spark.range(0, 2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), n_features).alias("features"), (F.col("id") == 1).alias("label")
+    values = [F.zeroifnull(value.cast("double")).alias(name) for name, value in features.items()]
+    return F.struct(*values).alias("features")
+
+
+def train(commit: Commit, examples: DataFrame, penalty: float) -> None:
+    """Fit ``features`` to the boolean ``label`` and save the weights as the table ``model``."""
+    names = examples.schema["features"].dataType.names
+    # One blank example of each class keeps the fit defined before both have been seen.
+    blanks = listed(commit.spark, label=[False, True], values=[[0.0] * len(names)] * 2)
+    rows = stack([examples.select("label", F.array("features.*").alias("values")), blanks])
+    prepared = rows.hint("rebalance").select(
+        F.col("label").cast("double"), array_to_vector("values").alias("features")
     )
-    rows = stack([examples.select("features", "label"), neutral]).hint("rebalance")
-    prepared = rows.select(array_to_vector("features").alias("x"), F.col("label").cast("double"))
-    model = LogisticRegression(featuresCol="x", regParam=penalty, tol=1e-4).fit(prepared)
-    commit.progress["model"] = f"models/{uuid4().hex}"
-    model.save(_model_path(commit))
+    fit = LogisticRegression(regParam=penalty, tol=1e-4).fit(prepared)
+    weights = [round(float(weight), WEIGHT_PLACES) for weight in (fit.intercept, *fit.coefficients)]
+    commit.replace(MODEL, listed(commit.spark, feature=[INTERCEPT, *names], weight=weights))
 
 
 def with_scores(store: Snapshot, rows: DataFrame) -> DataFrame:
-    """Add ``score``, the probability of a true label under the store's saved model."""
-    model = LogisticRegressionModel.load(_model_path(store))
-    predicted = model.transform(rows.withColumn("x", array_to_vector("features")))
-    score = F.round(vector_to_array("probability")[1], SCORE_PLACES)
-    return predicted.select(*rows.columns, score.alias("score"))
-
-
-def _model_path(store: Snapshot) -> str:
-    if "model" not in store.progress:
-        raise FileNotFoundError(f"no model has been trained in {store.folder}")
-    return f"{store.folder}/{store.progress['model']}"
+    """Add ``score``, the probability of a true label under the model saved in the store."""
+    weights = dict(sorted(store.read(MODEL.name).collect()))
+    log_odds = F.lit(weights.pop(INTERCEPT))
+    for name, weight in weights.items():
+        log_odds += F.col(f"features.{name}") * weight
+    return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from countinghouse.functions.money import ratio
-from countinghouse.operators.models.classifier import feature_array, train, with_scores
+from countinghouse.operators.models.classifier import feature_struct, train, with_scores
 from countinghouse.operators.models.quality import report_quality
 from countinghouse.schema import ID, LOAN_STATUSES, columns
 from countinghouse.sources.bank import Bank
@@ -29,7 +29,6 @@ def loan_delinquency_model(bank: Bank, folder: str, trained_before: date) -> Dat
 
     ``folder`` gets the model, the ``scores`` and their ``quality`` on the later loans.
     """
-    features = _features()
     savings = bank.accounts.groupBy("customer_id").agg(F.avg("balance").alias("mean_balance"))
     borrowers = bank.customers.select("customer_id", "segment").join(savings, "customer_id", "full")
     status = F.col("status")
@@ -38,12 +37,12 @@ def loan_delinquency_model(bank: Bank, folder: str, trained_before: date) -> Dat
             "loan_id",
             (F.col("issued_on") >= trained_before).alias("is_later"),
             F.when(status.isin(*LOAN_STATUSES), status == "delinquent").alias("label"),
-            feature_array(features),
+            feature_struct(_features()),
         )
     )
     store = Store(bank.spark, folder)
     with store.commit() as commit:
-        train(commit, loans.where(~F.col("is_later")).dropna(), len(features), PENALTY)
+        train(commit, loans.where(~F.col("is_later")).dropna(), PENALTY)
         scores = commit.replace(SCORES, with_scores(commit, loans.where("is_later")))
         report_quality(commit, scores.join(loans, "loan_id"))
     return store.read(SCORES)

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType
 from countinghouse.functions.clock import moment
 from countinghouse.functions.ledger import is_credit
 from countinghouse.operators.models.behaviour import attempt_behaviour
-from countinghouse.operators.models.classifier import feature_array, train, with_scores
+from countinghouse.operators.models.classifier import feature_struct, train, with_scores
 from countinghouse.operators.models.quality import report_quality
 from countinghouse.schema import ID, columns
 from countinghouse.sources.bank import Bank
@@ -28,7 +28,6 @@ def fraud_score_model(bank: Bank, folder: str, trained_before: datetime) -> Data
     ``folder`` gets the model, the ``scores`` and their ``quality`` on the later verdicts.
     """
     cut = moment(trained_before)
-    features = _features()
     verdicts = bank.fraud_reviews.withColumnRenamed("is_fraud", "label").dropna()
     known = verdicts.where(F.col("reviewed_at") < cut)
     is_later = F.col("ts") >= cut
@@ -36,11 +35,11 @@ def fraud_score_model(bank: Bank, folder: str, trained_before: datetime) -> Data
         attempt_behaviour(bank.transactions)
         .join(known, "txn_id", "left")
         .where(is_later | F.col("label").isNotNull())
-        .select("txn_id", "account_id", "ts", "label", feature_array(features))
+        .select("txn_id", "account_id", "ts", "label", feature_struct(_features()))
     )
     store = Store(bank.spark, folder)
     with store.commit() as commit:
-        train(commit, attempts.where(~is_later), len(features), PENALTY)
+        train(commit, attempts.where(~is_later), PENALTY)
         scores = commit.replace(SCORES, with_scores(commit, attempts.where(is_later)))
         report_quality(commit, scores.join(verdicts, "txn_id"))
     return store.read(SCORES)
@@ -49,7 +48,7 @@ def fraud_score_model(bank: Bank, folder: str, trained_before: datetime) -> Data
 def score_attempts(bank: Bank, folder: str, since: datetime) -> DataFrame:
     """Score the attempts from ``since`` on with the model saved in ``folder``."""
     attempts = attempt_behaviour(bank.transactions).where(F.col("ts") >= moment(since))
-    described = attempts.select("txn_id", "account_id", feature_array(_features()))
+    described = attempts.select("txn_id", "account_id", feature_struct(_features()))
     return with_scores(Store(bank.spark, folder), described).select(*SCORES.schema.names)
 
 

@@ -11,15 +11,15 @@ from countinghouse.plans.graphs.edges import both_ways
 from countinghouse.plans.graphs.search import nearest_origins
 from countinghouse.plans.ledger import confirmed_fraud, transfer_links, transfers
 from countinghouse.sources.bank import Bank
-from countinghouse.sources.scratch import materialize
+from countinghouse.sources.scratch import Saved, materialize
 
 
 def hops_from_fraud(bank: Bank, min_amount: Number = 100) -> DataFrame:
     """Each account's distance, in transfers of at least ``min_amount``, from confirmed fraud."""
     links = materialize(both_ways(transfer_links(bank.transactions, min_amount)))
 
-    def neighbours(accounts: DataFrame) -> DataFrame:
-        linked = links.join(accounts.withColumnRenamed("account_id", "src"), "src")
+    def neighbours(accounts: Saved) -> DataFrame:
+        linked = links.join(accounts.rows, F.col("src") == F.col("account_id"))
         return linked.select(F.col("dst").alias("account_id"), "origin", "hops")
 
     sources = confirmed_fraud(bank).select("account_id", F.col("account_id").alias("origin"))
@@ -35,28 +35,17 @@ def trace_fraud_funds(bank: Bank, hours: Number = 24, min_ratio: Number = 0.9) -
     """
     forwarding = Forwarding.within(hours, min_ratio)
     paid = transfers(bank.transactions, "ts", "amount").where(F.col("amount") > 0)
-    sent = materialize(forwarding.in_grid(paid))
+    sent = materialize(forwarding.in_grid(paid.withColumnRenamed("src", "account_id")))
+    as_received = {"account_id": F.col("dst"), "mark": F.struct("origin", "hops")}
 
-    def continuations(traced: DataFrame) -> DataFrame:
-        bucket, band = F.col("bucket"), F.col("band")
-        received = traced.select(
-            F.col("dst").alias("src"),
-            F.explode(F.array(bucket, bucket + 1)).alias("bucket"),
-            band,
-            F.col("ts").alias("received_at"),
-            F.col("amount").alias("received"),
-            "origin",
-            "hops",
-        ).withColumn("band", F.explode(F.array(band, band - 1)))
-        delay = F.col("ts") - F.col("received_at")
-        in_time = (F.col("ts") > F.col("received_at")) & (delay <= forwarding.span)
-        matches = in_time & forwarding.amounts_match(F.col("received"), F.col("amount"))
-        return sent.join(received, ["src", "bucket", "band"]).where(matches)
+    def continuations(traced: Saved) -> DataFrame:
+        received = traced.rows.withColumns(as_received)
+        return forwarding.pass_on_marks(received, sent, traced.n_rows).select("*", "mark.*")
 
     origins = sent.join(bank.fraud_reviews.where("is_fraud"), "txn_id", "left_semi")
     return nearest_origins(origins.withColumn("origin", F.col("txn_id")), continuations).select(
         "txn_id",
-        F.col("src").alias("account_id"),
+        "account_id",
         F.col("dst").alias("counterparty_id"),
         "ts",
         "amount",

@@ -4,6 +4,10 @@ An outflow *forwards* an inflow if it is strictly later by at most a time span a
 ``min_ratio`` and 1 times as much. Joining the two on the account would pair all the day's inflows
 of a busy account with all its outflows. Instead, both are placed in a grid whose cells are one
 span long and one ratio high, so that an inflow can only be forwarded in four cells.
+
+Within one cell, time limits an inflow on one side only: either it *arrives* there and serves the
+outflows after it, or it *expires* there and serves those before. That turns the search into
+running minima and maxima, and no pairs are formed.
 """
 
 from __future__ import annotations
@@ -19,13 +23,25 @@ from pyspark.sql import functions as F
 from countinghouse.functions.clock import time_bucket
 from countinghouse.functions.money import cents
 from countinghouse.parameters import Number, exact, span_of_hours
+from countinghouse.plans.joins import stack
 from countinghouse.plans.timeline import Frame, Timeline, running_max, running_min
 from countinghouse.schema import MONEY
+from countinghouse.sources.scratch import materialize
+
+# Up to this many inflows in a cell, comparing an outflow with each is cheaper than sorting.
+FEW_INFLOWS = 1_000
+
+_CELL = ["account_id", "bucket", "band"]
+# At one instant outflows come first: they miss what arrives and catch what expires.
+_ORDER = ["ts", "is_inflow", "txn_id"]
 
 
 @dataclass(frozen=True)
 class Forwarding:
-    """How soon and how completely money must leave to count as forwarded."""
+    """How soon and how completely money must leave to count as forwarded.
+
+    Flows have the columns ``txn_id, account_id, ts, amount``.
+    """
 
     span: timedelta
     min_ratio: Decimal
@@ -37,55 +53,99 @@ class Forwarding:
             raise ValueError(f"min_ratio must be at most 1, in steps of 0.001, not {min_ratio!r}")
         return cls(span_of_hours("hours", hours), ratio)
 
-    def amounts_match(self, inflow: Column, outflow: Column) -> Column:
-        return outflow.between(inflow * self.min_ratio, inflow)
-
     def in_grid(self, flows: DataFrame) -> DataFrame:
         """The flows that can match at all, with the ``bucket`` and ``band`` of their cell."""
         amount = F.col("amount")
+        can_match = amount.isNotNull() if self.min_ratio == 1 else amount >= 0
         cell = {"bucket": time_bucket(F.col("ts"), self.span), "band": self._band(cents(amount))}
-        return flows.where(amount.isNotNull() if self.min_ratio == 1 else amount >= 0).withColumns(
-            cell
-        )
+        return flows.where(can_match).withColumns(cell)
 
     def forwarded(self, flows: DataFrame) -> DataFrame:
         """The outflows that forward some inflow, with one such inflow as ``inflow_txn_id``.
 
-        ``flows`` has ``txn_id, account_id, ts, amount, is_inflow``; copies count once.
-
-        In each of its four cells an inflow is limited on one side only, in time as in amount:
-        it has *arrived* or has not yet *expired*, and it must be large enough or small enough.
-        So four running extremes give each outflow its best candidates, and no pairs are formed.
+        ``flows`` holds both kinds, told apart by ``is_inflow``; copies count once. In its own band
+        an inflow need only be large enough, and in the band below only small enough.
         """
         is_inflow, expires, is_above = F.col("is_inflow"), F.col("expires"), F.col("is_above")
-        sides = F.explode(F.when(is_inflow, F.lit([False, True])).otherwise(F.lit([False])))
-        events = self.in_grid(flows).withColumn("expires", sides).withColumn("is_above", sides)
-        events = events.withColumns(
-            {
-                "ts": F.when(expires, F.col("ts") + self.span).otherwise(F.col("ts")),
-                "bucket": F.col("bucket") + expires.cast("int"),
-                "band": F.col("band") - is_above.cast("int"),
-            }
-        )
+        events = self._with_expiries(self.in_grid(flows))
+        events = events.withColumn("is_above", _twice_if(is_inflow))
+        # Spark sorts fastest when the first key varies, which a busy account's id does not.
+        place = F.col("bucket") * 100_000 + F.col("band") - is_above.cast("int")
+        cell = ["place", "account_id", "bucket"]
+        timeline = Timeline.of(events.withColumn("place", place), cell, _ORDER, drop_copies=True)
+
         inflow = F.struct("amount", "txn_id")
         best = {}
         for frame, applies in ((Frame.BEFORE, is_inflow & ~expires), (Frame.AFTER, expires)):
             best[f"largest_{frame.name}"] = running_max(F.when(applies & ~is_above, inflow), frame)
             best[f"smallest_{frame.name}"] = running_min(F.when(applies & is_above, inflow), frame)
-        # Spark sorts fastest when the first key varies, which a busy account's id does not.
-        events = events.withColumn("cell", F.col("bucket") * 100_000 + F.col("band"))
-        cell = ["cell", "account_id", "bucket"]
-        # At one instant outflows come first: they miss what arrives and catch what expires.
-        timeline = Timeline.of(events, cell, ["ts", "is_inflow", "txn_id"], drop_copies=True)
         outflows = timeline.with_running(**best).rows().where(~is_inflow)
-
-        matches = [
-            F.when(self.amounts_match(F.col(name).amount, F.col("amount")), F.col(name).txn_id)
-            for name in best
-        ]
+        matches = [F.when(self._is_share_of(F.col(c).amount), F.col(c).txn_id) for c in best]
         inflow_txn_id = F.coalesce(*matches).alias("inflow_txn_id")
-        matched = outflows.select("txn_id", "account_id", "ts", "amount", inflow_txn_id)
-        return matched.where(F.col("inflow_txn_id").isNotNull())
+        return outflows.select("txn_id", "account_id", "ts", "amount", inflow_txn_id).dropna()
+
+    def pass_on_marks(self, inflows: DataFrame, outflows: DataFrame, n_inflows: int) -> DataFrame:
+        """The outflows that forward some inflow, with the inflows' ``mark``.
+
+        An outflow may come with several marks; the least is always among them. Both tables must
+        be :meth:`in_grid`.
+        """
+        bucket, band = F.col("bucket"), F.col("band")
+        in_reach = inflows.withColumn("bucket", F.explode(F.array(bucket, bucket + 1)))
+        in_reach = in_reach.withColumn("band", F.explode(F.array(band, band - 1)))
+        if n_inflows > FEW_INFLOWS:
+            cells = in_reach.groupBy(*_CELL).count()
+            if not cells.where(F.col("count") > FEW_INFLOWS).isEmpty():
+                return self._sweep_marks(inflows, materialize(outflows.join(cells, _CELL, "semi")))
+        inflow = F.col("inflow")
+        in_time = (F.col("ts") > inflow.ts) & (F.col("ts") <= inflow.ts + self.span)
+        candidates = in_reach.select(*_CELL, "mark", F.struct("ts", "amount").alias("inflow"))
+        pairs = outflows.join(candidates, _CELL).where(in_time & self._is_share_of(inflow.amount))
+        return pairs.drop("inflow")
+
+    def _sweep_marks(self, inflows: DataFrame, outflows: DataFrame) -> DataFrame:
+        """Cover the amounts that forward an inflow with blocks of 1, 2, 4, ... cents.
+
+        An outflow lies in one block of each size, and within a block only time decides.
+        """
+        is_inflow, expires, size = F.col("is_inflow"), F.col("expires"), F.col("size")
+        highest, lowest = cents("amount"), F.ceil(cents("amount") * self.min_ratio).cast("bigint")
+        widest = highest * float(1 / self.min_ratio - 1) + 1
+        sizes = F.sequence(F.lit(0), F.ceil(F.log2(widest)).cast("int"))
+
+        def block_of(amount_in_cents: Column) -> Column:
+            return F.call_function("shiftright", amount_in_cents, size)
+
+        first, last = block_of(lowest - 1) + 1, block_of(highest + 1) - 1
+        covering = F.when(first <= last, F.array_distinct(F.array(first, last)))
+        blocks = (
+            stack([inflows.withColumn("is_inflow", F.lit(True)), outflows])
+            .fillna({"is_inflow": False})
+            .withColumn("size", F.explode(sizes))
+            .withColumn("block", F.when(is_inflow, covering).otherwise(F.array(block_of(highest))))
+            .withColumn("block", F.explode("block"))
+        )
+        cell = ["block", "size", "account_id", "bucket"]
+        swept = Timeline.of(self._with_expiries(blocks), cell, _ORDER).with_running(
+            arrived=running_min(F.when(~expires, F.col("mark")), Frame.BEFORE),
+            unexpired=running_min(F.when(expires, F.col("mark")), Frame.AFTER),
+        )
+        mark = F.least("arrived", "unexpired")
+        marked = swept.rows().where(~is_inflow & mark.isNotNull())
+        return marked.select(*outflows.columns, mark.alias("mark"))
+
+    def _with_expiries(self, flows: DataFrame) -> DataFrame:
+        """Each flow, and each inflow again at the time and in the bucket where it ``expires``."""
+        expires = F.col("expires")
+        return flows.withColumn("expires", _twice_if(F.col("is_inflow"))).withColumns(
+            {
+                "ts": F.when(expires, F.col("ts") + self.span).otherwise(F.col("ts")),
+                "bucket": F.col("bucket") + expires.cast("int"),
+            }
+        )
+
+    def _is_share_of(self, inflow_amount: Column) -> Column:
+        return F.col("amount").between(inflow_amount * self.min_ratio, inflow_amount)
 
     def _band(self, amount_in_cents: Column) -> Column:
         """The exponent of the greatest power of ``1 / min_ratio`` that the amount reaches.
@@ -108,3 +168,8 @@ class Forwarding:
             powers.append(power)
             numerator, denominator = numerator * grow, denominator * shrink
         return powers
+
+
+def _twice_if(condition: Column) -> Column:
+    """A generator of one row with false, and another with true if the condition holds."""
+    return F.explode(F.when(condition, F.lit([False, True])).otherwise(F.lit([False])))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.plans.joins import stack
-from countinghouse.sources.scratch import read_together, save
+from countinghouse.sources.scratch import Saved, read_together, save
 
 
 def nearest_origins(
-    origins: DataFrame, step: Callable[[DataFrame], DataFrame], *, symmetric: bool = False
+    origins: DataFrame, step: Callable[[Saved], DataFrame], *, symmetric: bool = False
 ) -> DataFrame:
     """Everything in reach, with its fewest ``hops`` and the smallest ``origin`` at that distance.
 
@@ -24,7 +24,7 @@ def nearest_origins(
     hops = F.col("hops")
     levels = [save(origins.distinct().withColumn("hops", F.lit(0).cast("bigint")))]
     while levels[-1].n_rows:
-        reached = step(levels[-1].rows).select(*node, "origin", (hops + 1).alias("hops"))
+        reached = step(levels[-1]).select(*node, "origin", (hops + 1).alias("hops"))
         known = read_together(levels[-2:] if symmetric else levels)
         new = (
             stack([reached, known.select(*node, F.lit(True).alias("is_known"))])

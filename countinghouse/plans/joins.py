@@ -1,11 +1,12 @@
-"""Joins and unions that Spark has no short spelling for."""
+"""Joins, unions and small tables that Spark has no short spelling for."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,3 +31,8 @@ def splittable_key(key: str) -> Column:
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
+def listed(spark: SparkSession, **values: Sequence) -> DataFrame:
+    """A few rows given column by column. They become part of the plan and need no Python task."""
+    return spark.createDataFrame(pa.table(values))

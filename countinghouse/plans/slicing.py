@@ -9,9 +9,10 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,9 +22,11 @@ from countinghouse.session import group_rows
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
+TASK = "_task"
 
-# Slices are hashed to tasks, so several small ones per task even out the load.
-SLICES_PER_TASK = 4
+# More tasks than spark.sql.shuffle.partitions are used where each would get more rows than this.
+MAX_TASK_ROWS = 20_000_000
+SLICES_PER_TASK = 3
 SAMPLES_PER_SLICE = 50
 # The expected size of the sample never exceeds this, however large the table.
 MAX_SAMPLES = 1_000_000
@@ -31,70 +34,102 @@ MAX_SAMPLES = 1_000_000
 _POSITION = "_position"
 
 
-@dataclass
-class Slicing:
-    """Where a table is cut. A position is the hash of a key followed by the ``order`` values.
+class Cut(NamedTuple):
+    """The position at which a slice starts, and the stretch around it that both sides see.
 
-    A slice starts at each of the ``cuts``. So that it can see its neighbours, it also borrows the
-    rows from the matching ``early_starts`` position on, and the slice before it those up to the
-    ``late_ends`` position. These are sampled rows several places away from the cut, so at least
-    as many real rows lie in between.
+    A position is the hash of a key followed by the values that order its rows. The ends of the
+    stretch are sampled rows some places away, so at least as many real rows lie in between.
     """
 
+    shared_from: Row
+    start: Row
+    shared_until: Row
+
+
+@dataclass
+class Slicing:
+    """How the rows of a table, ordered within their keys, are divided among tasks."""
+
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: list[Row] = field(default_factory=list)
-    early_starts: list[Row] = field(default_factory=list)
-    late_ends: list[Row] = field(default_factory=list)
+    n_tasks: int
+    cuts: list[Cut] = field(default_factory=list)
     has_heavy_copies: bool = False
 
     @classmethod
     def choose(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags: int, leads: int
     ) -> Slicing:
-        """Cut every key that holds more than a task's fair share of ``rows``."""
+        """Cut every key that would unbalance the tasks.
+
+        Each slice gets to see at least ``lags`` rows before it and ``leads`` rows after it.
+        """
         spark = rows.sparkSession
-        slicing = cls(keys, order)
-        per_slice = max(SAMPLES_PER_SLICE, 10 * (lags + leads))
-        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_rows = rows.count()
-        n_slices = min(SLICES_PER_TASK * n_tasks, MAX_SAMPLES / per_slice)
-        slice_rows = max(group_rows(spark), math.ceil(n_rows / n_slices))
-        if n_rows <= slice_rows:
+        n_rows, smallest = rows.count(), group_rows(spark)
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = math.ceil(max(min(configured, n_rows / smallest), n_rows / MAX_TASK_ROWS, 1))
+        slicing = cls(keys, order, n_tasks)
+        if n_rows <= smallest:
             return slicing
 
+        per_slice = max(SAMPLES_PER_SLICE, 10 * (lags + leads))
+        n_slices = min(SLICES_PER_TASK * n_tasks, MAX_SAMPLES / per_slice)
+        slice_rows = max(smallest, math.ceil(n_rows / n_slices))
         per_slice = min(per_slice, slice_rows)
         positions = rows.select(*slicing._position())
         sample = Counter(positions.sample(per_slice / slice_rows, seed=0).collect())
         slicing.has_heavy_copies = max(sample.values(), default=0) > per_slice
-        for _, of_key in groupby(sorted(sample), key=lambda position: position[0]):
-            seen, in_slice = list(of_key), 0
-            for index, position in enumerate(seen):
-                if in_slice >= per_slice and lags <= index < len(seen) - leads:
-                    slicing.cuts.append(position)
-                    slicing.early_starts.append(seen[index - lags])
-                    slicing.late_ends.append(seen[index + leads])
-                    in_slice = 0
-                in_slice += sample[position]
+        slicing.cuts = list(_cuts(sample, per_slice, lags, leads))
         return slicing
 
+    @property
+    def group(self) -> list[str]:
+        """The columns that are equal for the rows of one slice."""
+        return [*self.keys, SLICE, TASK]
+
     def is_cut(self) -> Column:
         """Whether a row belongs to a key that has more than one slice."""
-        return self._key().isin(sorted({cut[0] for cut in self.cuts}))
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Each row with its slice, and once more, marked as borrowed, per slice that needs it."""
-        if not self.cuts:
-            return rows.withColumns({SLICE: F.lit(0), BORROWED: F.lit(False)})
-        placed = rows.withColumn(_POSITION, F.struct(*self._position()))
-        placed = _with_count_passed(placed, "_own", self.cuts)
-        if self.early_starts == self.late_ends:
-            slices = F.col("_own")
+        return self._key().isin(sorted({cut.start[0] for cut in self.cuts}))
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Each row with its slice, and again, marked as borrowed, for a neighbour that needs it."""
+        if self.cuts:
+            labelled = self._label_between_cuts(rows)
         else:
-            placed = _with_count_passed(placed, "_first", self.late_ends)
-            placed = _with_count_passed(placed, "_last", self.early_starts)
-            slices = F.explode(F.sequence("_first", "_last"))
-        is_borrowed = (F.col(SLICE) != F.col("_own")).alias(BORROWED)
+            labelled = rows.withColumns({SLICE: F.lit(0), BORROWED: F.lit(False)})
+        # The slices of a key are dealt to the tasks in turn, so that no two land on one by chance.
+        first_task = F.pmod(self._key(), self.n_tasks).cast("int")
+        return labelled.withColumn(TASK, (first_task + F.col(SLICE)) % self.n_tasks)
+
+    def distribute(self, labelled: DataFrame) -> DataFrame:
+        """Bring the rows of each slice together."""
+        return labelled.repartitionById(self.n_tasks, TASK)
+
+    def _label_between_cuts(self, rows: DataFrame) -> DataFrame:
+        position_type = rows.select(*self._position()).schema.toNullable()
+        position = F.struct(*self._position()).cast(position_type)
+        placed = rows.withColumn(_POSITION, F.when(self.is_cut(), position))
+
+        def has_reached(positions: Sequence[Row], index: Column) -> Column:
+            as_text = F.lit(json.dumps([each.asDict() for each in positions], default=str))
+            return F.col(_POSITION) >= F.get(F.from_json(as_text, ArrayType(position_type)), index)
+
+        def one_if(condition: Column) -> Column:
+            return F.when(condition, 1).otherwise(0)
+
+        # A binary search with one projection per bit of the slice number. Spark compiles these,
+        # whereas it would interpret a loop inside one expression.
+        shared_from, starts, shared_until = zip(*self.cuts)
+        own = F.lit(0)
+        for bit in reversed(range(len(starts).bit_length())):
+            is_set = has_reached(starts[2**bit - 1 :: 2 ** (bit + 1)], own)
+            placed, own = placed.withColumn("_own", own * 2 + one_if(is_set)), F.col("_own")
+        slices = own
+        if shared_from != shared_until:
+            first = own - one_if(~has_reached(shared_until, own - 1))
+            last = own + one_if(has_reached(shared_from, own))
+            slices = F.explode(F.sequence(first, last, F.lit(1)))
+        is_borrowed = (F.col(SLICE) != own).alias(BORROWED)
         return placed.withColumn(SLICE, slices).select(*rows.columns, SLICE, is_borrowed)
 
     def _key(self) -> Column:
@@ -104,17 +139,13 @@ class Slicing:
         return [self._key().alias("_key"), *self.order]
 
 
-def _with_count_passed(rows: DataFrame, name: str, ascending: list[Row]) -> DataFrame:
-    """Add how many of the positions are at or before the row's own.
-
-    This is a binary search with one projection per bit of the answer, which Spark compiles,
-    whereas it would interpret a loop inside one expression.
-    """
-    positions = ArrayType(rows.schema[_POSITION].dataType)
-    found = F.lit(0)
-    for bit in reversed(range(len(ascending).bit_length())):
-        probes = [position.asDict() for position in ascending[2**bit - 1 :: 2 ** (bit + 1)]]
-        probe = F.get(F.from_json(F.lit(json.dumps(probes, default=str)), positions), found)
-        rows = rows.withColumn(name, found * 2 + F.when(probe <= F.col(_POSITION), 1).otherwise(0))
-        found = F.col(name)
-    return rows
+def _cuts(sample: Counter[Row], per_slice: int, lags: int, leads: int) -> Iterator[Cut]:
+    """Cut each key after every ``per_slice`` sampled rows, leaving no slice too short to lend."""
+    reach = max(lags, leads)
+    for _, of_key in groupby(sorted(sample), key=lambda position: position[0]):
+        seen, start, n_sampled = list(of_key), 0, 0
+        for index, position in enumerate(seen):
+            if n_sampled >= per_slice and start + reach <= index < len(seen) - leads:
+                yield Cut(seen[index - lags], position, seen[index + leads])
+                start, n_sampled = index, 0
+            n_sampled += sample[position]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from countinghouse.plans.joins import join_with_nulls
-from countinghouse.plans.slicing import BORROWED, SLICE, Slicing
+from countinghouse.plans.slicing import BORROWED, SLICE, TASK, Slicing
 
 _CARRIED = "_carried"
 
@@ -60,14 +60,14 @@ def running_min(value: Column | str, frame: Frame = Frame.THROUGH) -> Running:
     return Running(value, frame, F.min, F.least)
 
 
+@dataclass(frozen=True)
 class Timeline:
     """The rows of each key in order. Build one with :meth:`of` and finish with :meth:`rows`."""
 
-    def __init__(self, sliced: DataFrame, slicing: Slicing, has_copies: bool = False):
-        self._sliced = sliced
-        self._slicing = slicing
-        self._has_copies = has_copies
-        self._group = [*slicing.keys, SLICE]
+    _sliced: DataFrame
+    _slicing: Slicing
+    _is_arranged: bool = True
+    _has_copies: bool = False
 
     @classmethod
     def of(
@@ -91,17 +91,17 @@ class Timeline:
         slicing = Slicing.choose(rows, keys, order, lags, leads)
         if drop_copies and slicing.has_heavy_copies:
             # No cut can part copies, so a mass of them has to collapse before it is shuffled.
-            return cls(slicing.apply(rows.distinct()), slicing)
-        return cls(slicing.apply(rows), slicing, has_copies=drop_copies)
+            rows, drop_copies = rows.distinct(), False
+        return cls(slicing.label(rows), slicing, _is_arranged=False, _has_copies=drop_copies)
 
     @property
     def window(self) -> WindowSpec:
         """The window for ``lag`` and ``lead`` of the original columns."""
-        return Window.partitionBy(*self._group).orderBy(*self._slicing.order)
+        return Window.partitionBy(*self._slicing.group).orderBy(*self._slicing.order)
 
     def with_columns(self, **columns: Column) -> Timeline:
         """Add columns, which may use :attr:`window`."""
-        return Timeline(self._each_once().withColumns(columns), self._slicing)
+        return Timeline(self._arranged().withColumns(columns), self._slicing)
 
     def with_running(self, **aggregates: Running) -> Timeline:
         """Add running aggregates."""
@@ -109,14 +109,14 @@ class Timeline:
             return self
         within = {}
         for name, running in aggregates.items():
-            frame = _frame(self._group, self._slicing.order, running.frame)
+            frame = _frame(self._slicing.group, self._slicing.order, running.frame)
             within[name] = running.over_own_rows().over(frame)
         first_frame = next(iter(aggregates.values())).frame
-        rows = self._each_once(first_frame).withColumns(within)
+        rows = self._arranged(first_frame).withColumns(within)
         if self._slicing.cuts:
             # Safe to broadcast: one row per slice of a cut key, and the sample bounds those.
             carries = F.broadcast(self._carries(aggregates))
-            rows = join_with_nulls(rows, carries, self._group, "left")
+            rows = join_with_nulls(rows, carries, self._slicing.group, "left")
             carried = {name: F.col(_CARRIED)[name] for name in aggregates}
         else:
             carried = dict.fromkeys(aggregates, F.lit(None))
@@ -125,30 +125,31 @@ class Timeline:
 
     def rows(self) -> DataFrame:
         """The rows with the columns that were added."""
-        return self._each_once().where(~F.col(BORROWED)).drop(SLICE, BORROWED)
+        return self._arranged().where(~F.col(BORROWED)).drop(SLICE, BORROWED, TASK)
 
-    def _each_once(self, next_frame: Frame = Frame.THROUGH) -> DataFrame:
-        """Copies lie side by side once sorted, so dropping them shares the next window's sort."""
+    def _arranged(self, next_frame: Frame = Frame.THROUGH) -> DataFrame:
+        """The rows in their tasks, without copies: those are dropped in the next window's sort."""
+        rows = self._sliced if self._is_arranged else self._slicing.distribute(self._sliced)
         if not self._has_copies:
-            return self._sliced
-        window = _in_order(self._group, self._slicing.order, next_frame)
+            return rows
+        window = _in_order(self._slicing.group, self._slicing.order, next_frame)
         is_copy = F.lit(True)
         for name in self._slicing.order:
             is_copy &= F.col(name).eqNullSafe(F.lag(name).over(window))
-        return self._sliced.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
+        return rows.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
 
     def _carries(self, aggregates: dict[str, Running]) -> DataFrame:
         """For each slice of a cut key, the aggregates over the slices before or after it."""
         copies_matter = any(running.aggregate is F.sum for running in aggregates.values())
-        rows = self._each_once() if copies_matter else self._sliced
+        rows = self._arranged() if copies_matter else self._sliced
         totals, carried = [], []
         for name, running in aggregates.items():
             side = Frame.AFTER if running.frame is Frame.AFTER else Frame.BEFORE
             other_slices = _frame(self._slicing.keys, [SLICE], side)
             totals.append(running.over_own_rows().alias(name))
             carried.append(running.aggregate(name).over(other_slices).alias(name))
-        slices = rows.where(self._slicing.is_cut()).groupBy(*self._group).agg(*totals)
-        return slices.select(*self._group, F.struct(*carried).alias(_CARRIED))
+        slices = rows.where(self._slicing.is_cut()).groupBy(*self._slicing.group).agg(*totals)
+        return slices.select(*self._slicing.group, F.struct(*carried).alias(_CARRIED))
 
 
 def _in_order(group: Sequence[str], order: Sequence[str], frame: Frame) -> WindowSpec:

@@ -23,8 +23,8 @@ def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
     Copies agree in every column, so ``stored`` need only cover the days of the batch. It is first
     narrowed to the batch's ids, which Spark does without a shuffle when the batch is small.
     """
-    arrived = batch.distinct()
-    return arrived.join(stored.join(arrived, "txn_id", "left_semi"), "txn_id", "left_anti")
+    seen = stored.join(batch.select("txn_id").distinct(), "txn_id", "left_semi")
+    return batch.distinct().join(seen, "txn_id", "left_anti")
 
 
 class HistoryJob(StreamJob):

@@ -113,10 +113,11 @@ def test_episodes_merge_points_and_earlier_episodes(spark):
     assert rows_of(episodes) == [(1, at(hours=0), at(hours=10), 7), *pieces[3:]]
 
 
-@pytest.mark.parametrize("min_ratio", [0.5, 0.9, 0.999, 1])
-def test_forwarding_finds_exactly_the_outflows_with_a_match(spark, tiny_groups, min_ratio):
+@pytest.fixture(params=[0.5, 0.9, 0.999, 1])
+def crowded_flows(request, spark, tiny_groups):
+    """A rule, flows on and beside its limits, and all pairs of outflow and inflow that match."""
     random = Random(3)
-    forwarding = Forwarding.within(1, min_ratio)
+    forwarding = Forwarding.within(1, request.param)
     cents = [-1, 0, 1, 2, 9, 10, 63, 64, 65, 128, 129, 899, 900, 999, 1000, 10**18 - 1]
     cents += [2**58 - 1, 2**58, 2**59 - 1, 2**59, 2**59 + 1, 9 * 10**17 - 1, 9 * 10**17]
     flows = [
@@ -137,7 +138,22 @@ def test_forwarding_finds_exactly_the_outflows_with_a_match(spark, tiny_groups,
         if ts - HOUR <= in_ts < ts and forwarding.min_ratio * in_amount <= amount <= in_amount
     }
     layout = "txn_id long, account_id long, ts timestamp_ntz, amount decimal(18,2)"
-    found = forwarding.forwarded(spark.createDataFrame(flows, f"{layout}, is_inflow boolean"))
-    pairs = rows_of(found.select("txn_id", "inflow_txn_id"))
+    return forwarding, spark.createDataFrame(flows, f"{layout}, is_inflow boolean"), matches
+
+
+def test_forwarding_finds_exactly_the_outflows_with_a_match(crowded_flows):
+    forwarding, flows, matches = crowded_flows
+    pairs = rows_of(forwarding.forwarded(flows).select("txn_id", "inflow_txn_id"))
     assert [out_id for out_id, _ in pairs] == sorted({out_id for out_id, _ in matches})
     assert set(pairs) <= matches
+
+
+@pytest.mark.parametrize("few_inflows", [0, 1000])
+def test_the_least_mark_is_passed_on(crowded_flows, monkeypatch, few_inflows):
+    monkeypatch.setattr("countinghouse.plans.forwarding.FEW_INFLOWS", few_inflows)
+    forwarding, flows, matches = crowded_flows
+    grid = forwarding.in_grid(flows)
+    inflows = grid.where("is_inflow").withColumn("mark", F.col("txn_id"))
+    marked = forwarding.pass_on_marks(inflows, grid.where("NOT is_inflow"), inflows.count())
+    least = dict(sorted(matches, reverse=True))
+    assert dict(marked.groupBy("txn_id").min("mark").collect()) == least
