@@ -46,9 +46,9 @@ def merge_account_changes(bank: Bank, folder: str) -> DataFrame:
     return present.select(*ACCOUNTS.columns, F.col("change_id").alias("last_change_id"))
 
 
-def open_account_states(commit: Commit, accounts: DataFrame) -> DataFrame:
+def open_account_states(commit: Commit, accounts: DataFrame) -> None:
     unchanged = {"is_present": F.lit(True), "changed_at": F.lit(None), "change_id": F.lit(None)}
-    return commit.replace(ACCOUNT_STATES, accounts.withColumns(unchanged))
+    commit.replace(ACCOUNT_STATES, accounts.withColumns(unchanged))
 
 
 def apply_changes(commit: Commit, changes: DataFrame) -> DataFrame:

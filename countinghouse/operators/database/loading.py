@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countinghouse.functions.constraints import fails, fault_reason
-from countinghouse.plans.joins import listed, stack
+from countinghouse.plans.joins import listed
 from countinghouse.schema import DATABASE_TABLES, TEXT, TableSpec, columns
 from countinghouse.session import run_together
 from countinghouse.sources.bank import UNREADABLE, Bank
-from countinghouse.sources.store import Store, StoredTable
+from countinghouse.sources.store import Commit, Store, StoredTable
 
 
 def checked_table(spec: TableSpec) -> StoredTable:
@@ -25,8 +25,8 @@ def quarantine_table(spec: TableSpec) -> StoredTable:
     return StoredTable(f"{spec.name}_quarantine", StructType([*spec.schema, *notes]))
 
 
-def load_bank(raw: Bank, folder: str) -> Bank:
-    """Store the good rows of the six tables in ``folder`` and return them as a bank.
+def load_bank(raw: Bank, folder: str) -> DataFrame:
+    """Store the good rows of the six tables in ``folder``; say per table what became of its rows.
 
     Copies of a transaction are dropped. A row that breaks a constraint or cannot be read goes to
     ``<table>_quarantine`` with the reason. A row whose parent is missing is kept. A missing
@@ -34,18 +34,10 @@ def load_bank(raw: Bank, folder: str) -> Bank:
     """
     spark = raw.spark
     sources = run_together(spark, [partial(raw.inspected_table, spec) for spec in DATABASE_TABLES])
-    is_unreadable = F.col(UNREADABLE).isNotNull()
     with Store(spark, folder).commit() as commit:
-        writes = []
-        for spec, rows in zip(DATABASE_TABLES, sources):
-            rows = rows.distinct() if spec.has_copies else rows
-            is_faulty = is_unreadable | fails(spec)
-            reason = F.when(is_unreadable, "unreadable").otherwise(fault_reason(spec))
-            faulty = rows.where(is_faulty).withColumn("reason", reason)
-            writes.append(partial(commit.replace, checked_table(spec), rows.where(~is_faulty)))
-            writes.append(partial(commit.replace, quarantine_table(spec), faulty))
-        run_together(spark, writes)
-    return open_database(spark, folder)
+        loads = [partial(_load_table, commit, *table) for table in zip(DATABASE_TABLES, sources)]
+        tallies = run_together(spark, loads)
+    return listed(spark, **{name: [tally[name] for tally in tallies] for name in tallies[0]})
 
 
 def database_exists(spark: SparkSession, folder: str) -> bool:
@@ -59,28 +51,20 @@ def open_database(spark: SparkSession, folder: str) -> Bank:
     return Bank(spark, {spec.name: store.read(spec.name) for spec in DATABASE_TABLES})
 
 
-def load_report(raw: Bank, folder: str) -> DataFrame:
-    """Per table, what became of its raw rows: dropped as copies, quarantined or loaded."""
-    store = Store(raw.spark, folder)
-    fates = [listed(raw.spark, table_name=[spec.name for spec in DATABASE_TABLES])]
-    for spec in DATABASE_TABLES:
-        places = {
-            "raw": raw.table(spec),
-            "quarantined": store.read(quarantine_table(spec)),
-            "loaded": store.read(checked_table(spec)),
-        }
-        for place, rows in places.items():
-            fates.append(rows.select(F.lit(spec.name), F.lit(place)).toDF("table_name", "place"))
-    n_raw, n_quarantined, n_loaded = (
-        F.count_if(F.col("place") == place) for place in ("raw", "quarantined", "loaded")
-    )
-    return (
-        stack(fates)
-        .groupBy("table_name")
-        .agg(
-            n_raw.alias("n_rows"),
-            (n_raw - n_quarantined - n_loaded).alias("n_copies"),
-            n_quarantined.alias("n_quarantined"),
-            n_loaded.alias("n_loaded"),
-        )
-    )
+def _load_table(commit: Commit, spec: TableSpec, raw: DataFrame) -> dict[str, str | int]:
+    rows = raw.distinct() if spec.has_copies else raw
+    is_unreadable = F.col(UNREADABLE).isNotNull()
+    is_faulty = is_unreadable | fails(spec)
+    reason = F.when(is_unreadable, "unreadable").otherwise(fault_reason(spec))
+    checked, quarantine = checked_table(spec), quarantine_table(spec)
+    keep = partial(commit.replace, checked, rows.where(~is_faulty))
+    reject = partial(commit.replace, quarantine, rows.where(is_faulty).withColumn("reason", reason))
+    n_rows, *_ = run_together(commit.spark, [raw.count, keep, reject])
+    n_quarantined, n_loaded = commit.count(quarantine), commit.count(checked)
+    return {
+        "table_name": spec.name,
+        "n_rows": n_rows,
+        "n_copies": n_rows - n_quarantined - n_loaded,
+        "n_quarantined": n_quarantined,
+        "n_loaded": n_loaded,
+    }

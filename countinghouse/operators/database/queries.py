@@ -23,9 +23,7 @@ from countinghouse.sources.tables import publish
 
 def load_bank(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the checked database and account for every raw row."""
-    raw, folder = Bank(spark, data_dir), output_folder(spark, output)
-    loading.load_bank(raw, folder)
-    return loading.load_report(raw, folder)
+    return loading.load_bank(Bank(spark, data_dir), output_folder(spark, output))
 
 
 def integrity_violations(spark: SparkSession, data_dir: str) -> DataFrame:

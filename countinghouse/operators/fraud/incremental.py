@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import day_of
 from countinghouse.functions.ledger import is_attempt, is_posted, is_transfer
-from countinghouse.operators.fraud.screening import configure_rules, fraud_patterns
+from countinghouse.operators.fraud.screening import SCREENED, configure_rules, screen
 from countinghouse.parameters import Selection
 from countinghouse.plans.joins import join_with_nulls, stack
-from countinghouse.schema import ID, MONEY, TEXT, TRANSACTIONS, WALL_CLOCK, columns
+from countinghouse.schema import ID, MONEY, TEXT, WALL_CLOCK, columns
 from countinghouse.session import run_together
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.increments import Increment, take_in_bookings
@@ -46,7 +46,6 @@ FIRST_SEEN = StoredTable(
     ),
     key=("account_id", "payee_id"),
 )
-_UNREAD = [name for name in TRANSACTIONS.columns if name not in FIRST_SEEN.schema.names]
 
 
 def update_fraud_flags(
@@ -63,19 +62,16 @@ def update_fraud_flags(
     if store.progress.get("rules", settings) != settings:
         raise ValueError(f"the flags in {folder} were raised by other rules or parameters")
 
-    def screen(transactions: DataFrame) -> DataFrame:
-        return fraud_patterns(bank.with_transactions(transactions), rules)
-
     def update_flags(commit: Commit, increment: Increment) -> None:
         if increment.is_first:
-            commit.upsert(FLAGS, screen(increment.new))
+            commit.upsert(FLAGS, screen(increment.new, chosen))
             return
         look_back = max(rule.look_back for rule in chosen)
         with Workspace() as workspace:
             affected = workspace.materialize(_affected_accounts(increment.new))
             history = workspace.materialize(_history(commit, increment, affected, look_back))
-            stored = commit.read(FLAGS, Days(increment.days.first, date.max))
-            old, new = _since_change(stored, affected), _since_change(screen(history), affected)
+            old = _since_change(commit.read(FLAGS, Days(increment.days.first, date.max)), affected)
+            new = _since_change(screen(history, chosen), affected)
             _merge(commit, workspace.materialize(_differences(old, new)))
 
     def update(commit: Commit, increment: Increment) -> None:
@@ -108,8 +104,7 @@ def _history(
     recent = recent.where(F.col("ts") >= F.col("since") - look_back)
     is_affected = F.col("account_id") == F.col("concerns")
     distant = commit.read(FIRST_SEEN).join(affected, is_affected, "left_semi")
-    unread = {name: F.lit(None).cast(TRANSACTIONS.schema[name].dataType) for name in _UNREAD}
-    return stack([recent, distant]).withColumns(unread).select(*TRANSACTIONS.columns)
+    return stack([recent, distant]).select(*SCREENED)
 
 
 def _since_change(flags: DataFrame, affected: DataFrame) -> DataFrame:

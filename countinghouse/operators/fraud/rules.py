@@ -24,6 +24,7 @@ from countinghouse.functions.ledger import (
 )
 from countinghouse.parameters import Number, exact, span_of_hours, whole
 from countinghouse.plans.forwarding import Forwarding
+from countinghouse.plans.sampled import Sampled
 from countinghouse.plans.timeline import Frame, Running, Timeline, running_max
 from countinghouse.plans.trailing import nth_latest_time
 
@@ -36,14 +37,16 @@ class Rule(ABC):
 
     ``look_back`` is how much recent history decides a flag. Of anything older, a rule may depend
     only on an account's first posted row and its first transfer to each counterparty; incremental
-    screening relies on that.
+    screening relies on that. ``lags`` and ``leads`` say how many neighbouring rows it compares.
     """
 
     name: str
     look_back = timedelta(0)
+    lags = 0
+    leads = 0
 
     @abstractmethod
-    def flags(self, transactions: DataFrame) -> DataFrame:
+    def flags(self, ledger: Sampled) -> DataFrame:
         """``txn_id, account_id, ts, amount, pattern`` of each flagged transaction, once."""
 
     def _labelled(self, flagged: DataFrame) -> DataFrame:
@@ -56,9 +59,6 @@ class SequenceRule(Rule):
     The attempts have the columns ``posted``, ``declined`` and ``debit`` in place of the codes.
     """
 
-    lags = 0
-    leads = 0
-
     def window_columns(self, attempts: Timeline) -> dict[str, Column]:
         """Columns over the neighbouring attempts that :meth:`condition` needs."""
         return {}
@@ -71,15 +71,15 @@ class SequenceRule(Rule):
     def condition(self) -> Column:
         """Whether an attempt is flagged."""
 
-    def flags(self, transactions: DataFrame) -> DataFrame:
-        return sequence_flags(transactions, [self])
+    def flags(self, ledger: Sampled) -> DataFrame:
+        return sequence_flags(ledger, [self])
 
 
-def sequence_flags(transactions: DataFrame, rules: Sequence[SequenceRule]) -> DataFrame:
+def sequence_flags(ledger: Sampled, rules: Sequence[SequenceRule]) -> DataFrame:
     """The flags of several sequence rules from a single pass."""
     codes = is_posted().alias("posted"), is_declined().alias("declined"), is_debit().alias("debit")
     attempts = Timeline.of(
-        transactions.where(is_attempt()).select(*FLAGGED, *codes),
+        ledger.where(is_attempt()).select(*FLAGGED, *codes),
         ["account_id"],
         _ORDER,
         lags=max(rule.lags for rule in rules),
@@ -157,8 +157,8 @@ class RowRule(Rule):
     def condition(self) -> Column:
         """Whether a ledger row is flagged."""
 
-    def flags(self, transactions: DataFrame) -> DataFrame:
-        return self._labelled(transactions.where(self.condition())).distinct()
+    def flags(self, ledger: Sampled) -> DataFrame:
+        return self._labelled(ledger.rows.where(self.condition())).distinct()
 
 
 class LargeTransactions(RowRule):
@@ -202,16 +202,18 @@ class Structuring(Rule):
         self.low, self.limit = exact("low", low), exact("limit", limit)
         self.look_back = span_of_hours("hours", hours)
         self.min_count = whole("min_count", min_count)
+        self.lags = self.leads = min_count - 1
         if self.low >= self.limit:
             raise ValueError("low must be below limit")
 
     def in_band(self) -> Column:
         return is_cash_between(self.low, self.limit)
 
-    def flags(self, transactions: DataFrame) -> DataFrame:
-        reach = self.min_count - 1
-        rows = transactions.where(self.in_band()).select(*FLAGGED)
-        cash = Timeline.of(rows, ["account_id"], _ORDER, lags=reach, leads=reach, drop_copies=True)
+    def flags(self, ledger: Sampled) -> DataFrame:
+        rows = ledger.where(self.in_band()).select(*FLAGGED)
+        cash = Timeline.of(
+            rows, ["account_id"], _ORDER, lags=self.lags, leads=self.leads, drop_copies=True
+        )
         repeated = nth_latest_time(cash, self.min_count) >= F.col("ts") - self.look_back
         return self._labelled(cash.with_columns(repeated=repeated).rows().where("repeated"))
 
@@ -225,9 +227,9 @@ class RepeatPayments(Rule):
         self.look_back = span_of_hours("hours", hours)
         self.tolerance = exact("tolerance", tolerance)
 
-    def flags(self, transactions: DataFrame) -> DataFrame:
+    def flags(self, ledger: Sampled) -> DataFrame:
         is_payment = is_posted() & is_debit() & F.col("counterparty_id").isNotNull()
-        rows = transactions.where(is_payment).select(*FLAGGED, "counterparty_id")
+        rows = ledger.where(is_payment).select(*FLAGGED, "counterparty_id")
         pair = ["account_id", "counterparty_id"]
         payments = Timeline.of(rows, pair, _ORDER, lags=1, drop_copies=True)
         difference = F.abs(F.col("amount") - F.lag("amount").over(payments.window))
@@ -244,8 +246,8 @@ class NewCounterparty(Rule):
     def __init__(self, min_amount: Number = 100):
         self.min_amount = exact("min_amount", min_amount)
 
-    def flags(self, transactions: DataFrame) -> DataFrame:
-        sent = transactions.where(is_posted() & (F.col("txn_type") == "transfer"))
+    def flags(self, ledger: Sampled) -> DataFrame:
+        sent = ledger.rows.where(is_posted() & (F.col("txn_type") == "transfer"))
         first = (
             sent.where(F.col("counterparty_id").isNotNull())
             .groupBy("account_id", "counterparty_id")
@@ -264,13 +266,13 @@ class PassThrough(Rule):
         self.forwarding = Forwarding.within(hours, min_ratio)
         self.look_back = self.forwarding.span
 
-    def flows(self, transactions: DataFrame) -> DataFrame:
+    def flows(self, rows: DataFrame) -> DataFrame:
         """Posted deposits as inflows and posted debits as outflows."""
-        moves = transactions.where(is_posted() & (is_credit() | is_debit()))
+        moves = rows.where(is_posted() & (is_credit() | is_debit()))
         return moves.select(*FLAGGED, is_credit().alias("is_inflow"))
 
-    def flags(self, transactions: DataFrame) -> DataFrame:
-        return self._labelled(self.forwarding.forwarded(self.flows(transactions)))
+    def flags(self, ledger: Sampled) -> DataFrame:
+        return self._labelled(self.forwarding.forwarded(ledger.transform(self.flows)))
 
 
 class RoundTripTransfers(Rule):
@@ -281,13 +283,13 @@ class RoundTripTransfers(Rule):
     def __init__(self, hours: Number = 168):
         self.look_back = span_of_hours("hours", hours)
 
-    def flags(self, transactions: DataFrame) -> DataFrame:
+    def flags(self, ledger: Sampled) -> DataFrame:
         # Each transfer is seen from both ends. Only the latest one received matters for one sent,
         # so two accounts that trade all day are not joined transfer by transfer.
         received, sender, receiver = map(F.col, ("received", "account_id", "counterparty_id"))
         ends = (
-            transactions.where(is_transfer())
-            .withColumn("received", F.explode(F.lit([False, True])))
+            ledger.where(is_transfer())
+            .select("*", F.explode(F.lit([False, True])).alias("received"))
             .select(
                 F.when(received, receiver).otherwise(sender).alias("account_id"),
                 F.when(received, sender).otherwise(receiver).alias("partner_id"),

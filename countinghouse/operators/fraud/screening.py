@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,12 @@ from pyspark.sql import DataFrame
 from countinghouse.operators.fraud.rules import RULES, Rule, SequenceRule, sequence_flags
 from countinghouse.parameters import Selection, select
 from countinghouse.plans.joins import stack
+from countinghouse.plans.sampled import Sampled
 from countinghouse.session import run_together
 from countinghouse.sources.bank import Bank
 
+SCREENED = ("txn_id", "account_id", "ts", "txn_type", "status", "amount", "counterparty_id")
+
 
 def configure_rules(rules: Selection = None) -> list[Rule]:
     """The chosen rules. Unknown names and invalid parameters raise ``ValueError``."""
@@ -24,10 +28,18 @@ def fraud_patterns(bank: Bank, rules: Selection = None) -> DataFrame:
     ``rules`` lists rule names or maps them to parameters, as in
     ``{"high_velocity": {"min_count": 5}, "off_hours": {"start": 22}}``. The default is all ten.
     """
-    chosen = configure_rules(rules)
-    ledger = bank.transactions
-    in_sequence = [rule for rule in chosen if isinstance(rule, SequenceRule)]
-    passes = [partial(rule.flags, ledger) for rule in chosen if rule not in in_sequence]
+    return screen(bank.transactions, configure_rules(rules))
+
+
+def screen(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The flags of the rules. They share one sample, and the sequence rules also one sort."""
+    overlap = max(rule.lags + rule.leads for rule in rules)
+    ledger = Sampled.of(transactions.select(*SCREENED), overlap)
+    in_sequence = [rule for rule in rules if isinstance(rule, SequenceRule)]
+    passes = [rule.flags for rule in rules if rule not in in_sequence]
     if in_sequence:
-        passes.append(partial(sequence_flags, ledger, in_sequence))
-    return stack(run_together(bank.spark, passes))
+        passes.append(partial(sequence_flags, rules=in_sequence))
+    if len(passes) == 1:
+        return passes[0](ledger)
+    ledger = ledger.drawn()
+    return stack(run_together(transactions.sparkSession, [partial(p, ledger) for p in passes]))

@@ -43,8 +43,8 @@ def loan_delinquency_model(bank: Bank, folder: str, trained_before: date) -> Dat
     store = Store(bank.spark, folder)
     with store.commit() as commit:
         train(commit, loans.where(~F.col("is_later")).dropna(), PENALTY)
-        scores = commit.replace(SCORES, with_scores(commit, loans.where("is_later")))
-        report_quality(commit, scores.join(loans, "loan_id"))
+        commit.replace(SCORES, with_scores(commit, loans.where("is_later")))
+        report_quality(commit, commit.read(SCORES).join(loans, "loan_id"))
     return store.read(SCORES)
 
 

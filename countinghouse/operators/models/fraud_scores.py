@@ -40,8 +40,8 @@ def fraud_score_model(bank: Bank, folder: str, trained_before: datetime) -> Data
     store = Store(bank.spark, folder)
     with store.commit() as commit:
         train(commit, attempts.where(~is_later), PENALTY)
-        scores = commit.replace(SCORES, with_scores(commit, attempts.where(is_later)))
-        report_quality(commit, scores.join(verdicts, "txn_id"))
+        commit.replace(SCORES, with_scores(commit, attempts.where(is_later)))
+        report_quality(commit, commit.read(SCORES).join(verdicts, "txn_id"))
     return store.read(SCORES)
 
 

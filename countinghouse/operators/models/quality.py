@@ -37,6 +37,7 @@ def roc_summary(scored: DataFrame) -> DataFrame:
 
 def report_quality(commit: Commit, scored: DataFrame) -> None:
     """Store and log the :func:`roc_summary` beside the scores."""
-    summary = commit.replace(QUALITY, roc_summary(scored))
+    commit.replace(QUALITY, roc_summary(scored))
     if _log.isEnabledFor(logging.INFO):
-        _log.info("quality of the scores in %s: %s", commit.folder, summary.first().asDict())
+        summary = commit.read(QUALITY).first().asDict()
+        _log.info("quality of the scores in %s: %s", commit.folder, summary)

@@ -41,7 +41,8 @@ def unusual_transaction_scores(bank: Bank, folder: str, unusual_share: Number =
     store = Store(bank.spark, folder)
     with store.commit() as commit:
         scored = traits.rows.withColumn("score", _surprise(traits.rows, list(bins)))
-        scores = commit.replace(SCORES, scored)
+        commit.replace(SCORES, scored)
+        scores = commit.read(SCORES)
         verdicts = bank.fraud_reviews.withColumnRenamed("is_fraud", "label")
         report_quality(commit, scores.join(verdicts, "txn_id"))
     n_unusual = math.ceil(traits.n_rows * share)

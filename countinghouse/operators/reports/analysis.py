@@ -38,10 +38,9 @@ def run_analysis(
     be started again; new extracts need a new folder. Returns each report's rows and control total.
     """
     database = f"{output}/database"
-    if database_exists(spark, database):
-        bank = open_database(spark, database)
-    else:
-        bank = load_bank(Bank(spark, data_dir, file_format), database)
+    if not database_exists(spark, database):
+        load_bank(Bank(spark, data_dir, file_format), database)
+    bank = open_database(spark, database)
 
     def report(name: str, build: Callable[[Bank], DataFrame]) -> DataFrame:
         path = f"{output}/{name}"

@@ -24,6 +24,7 @@ from countinghouse.functions.clock import time_bucket
 from countinghouse.functions.money import cents
 from countinghouse.parameters import Number, exact, span_of_hours
 from countinghouse.plans.joins import stack
+from countinghouse.plans.sampled import Sampled
 from countinghouse.plans.timeline import Frame, Timeline, running_max, running_min
 from countinghouse.schema import MONEY
 from countinghouse.sources.scratch import materialize
@@ -60,19 +61,19 @@ class Forwarding:
         cell = {"bucket": time_bucket(F.col("ts"), self.span), "band": self._band(cents(amount))}
         return flows.where(can_match).withColumns(cell)
 
-    def forwarded(self, flows: DataFrame) -> DataFrame:
+    def forwarded(self, flows: DataFrame | Sampled) -> DataFrame:
         """The outflows that forward some inflow, with one such inflow as ``inflow_txn_id``.
 
         ``flows`` holds both kinds, told apart by ``is_inflow``; copies count once. In its own band
         an inflow need only be large enough, and in the band below only small enough.
         """
         is_inflow, expires, is_above = F.col("is_inflow"), F.col("expires"), F.col("is_above")
-        events = self._with_expiries(self.in_grid(flows))
-        events = events.withColumn("is_above", _twice_if(is_inflow))
+        events = Sampled.of(flows).transform(self.in_grid).transform(self._with_expiries)
+        events = events.select("*", _twice_if(is_inflow).alias("is_above"))
         # Spark sorts fastest when the first key varies, which a busy account's id does not.
-        place = F.col("bucket") * 100_000 + F.col("band") - is_above.cast("int")
+        place = (F.col("bucket") * 100_000 + F.col("band") - is_above.cast("int")).alias("place")
         cell = ["place", "account_id", "bucket"]
-        timeline = Timeline.of(events.withColumn("place", place), cell, _ORDER, drop_copies=True)
+        timeline = Timeline.of(events.select("*", place), cell, _ORDER, drop_copies=True)
 
         inflow = F.struct("amount", "txn_id")
         best = {}

@@ -41,10 +41,10 @@ def exact_quantiles(
 
     def quantile(fraction: Decimal) -> Column:
         # A value weighs 1 if it covers the position, and less the further its run ends from it.
-        position = (last + F.col("above")) * fraction
-        distance = F.greatest(first - position, position - last, F.lit(0))
-        weight = F.when(distance < 1, 1 - distance).cast("decimal(3,2)")
-        return F.sum(F.col("value") * weight).cast(QUANTILE)
+        hundredths = (last + F.col("above")) * int(fraction * 100)
+        distance = F.greatest(first * 100 - hundredths, hundredths - last * 100, F.lit(0))
+        weight = F.when(distance < 100, (100 - distance) * Decimal("0.01")).cast("decimal(3,2)")
+        return F.sum(weight * F.col("value")).cast(QUANTILE)
 
     wanted = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
     return materialize(ranked.groupBy(*keys).agg(*wanted))

@@ -7,7 +7,6 @@ task gets a row: every row is kept, and no result depends on where the cuts fall
 from __future__ import annotations
 
 import json
-import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -18,19 +17,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from countinghouse.session import group_rows
+from countinghouse.plans.sampled import Sampled, tasks_for
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
 TASK = "_task"
 
-# More tasks than spark.sql.shuffle.partitions are used where each would get more rows than this.
-MAX_TASK_ROWS = 20_000_000
-SLICES_PER_TASK = 3
-SAMPLES_PER_SLICE = 50
-# The expected size of the sample never exceeds this, however large the table.
-MAX_SAMPLES = 1_000_000
-
 _POSITION = "_position"
 
 
@@ -52,34 +44,24 @@ class Slicing:
 
     keys: Sequence[str]
     order: Sequence[str]
-    n_tasks: int
+    n_tasks: int = 1
     cuts: list[Cut] = field(default_factory=list)
     has_heavy_copies: bool = False
 
     @classmethod
     def choose(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags: int, leads: int
+        cls, table: Sampled, keys: Sequence[str], order: Sequence[str], lags: int, leads: int
     ) -> Slicing:
         """Cut every key that would unbalance the tasks.
 
         Each slice gets to see at least ``lags`` rows before it and ``leads`` rows after it.
         """
-        spark = rows.sparkSession
-        n_rows, smallest = rows.count(), group_rows(spark)
-        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_tasks = math.ceil(max(min(configured, n_rows / smallest), n_rows / MAX_TASK_ROWS, 1))
-        slicing = cls(keys, order, n_tasks)
-        if n_rows <= smallest:
-            return slicing
-
-        per_slice = max(SAMPLES_PER_SLICE, 10 * (lags + leads))
-        n_slices = min(SLICES_PER_TASK * n_tasks, MAX_SAMPLES / per_slice)
-        slice_rows = max(smallest, math.ceil(n_rows / n_slices))
-        per_slice = min(per_slice, slice_rows)
-        positions = rows.select(*slicing._position())
-        sample = Counter(positions.sample(per_slice / slice_rows, seed=0).collect())
-        slicing.has_heavy_copies = max(sample.values(), default=0) > per_slice
-        slicing.cuts = list(_cuts(sample, per_slice, lags, leads))
+        slicing = cls(keys, order)
+        if table.sample is not None:
+            sample = Counter(table.sample.select(*slicing._position()).collect())
+            slicing.n_tasks = tasks_for(table.rows.sparkSession, sample.total() / table.fraction)
+            slicing.cuts = list(_cuts(sample, table.per_slice, lags, leads))
+            slicing.has_heavy_copies = max(sample.values(), default=0) > table.per_slice
         return slicing
 
     @property

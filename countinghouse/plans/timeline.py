@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from countinghouse.plans.joins import join_with_nulls
+from countinghouse.plans.sampled import Sampled
 from countinghouse.plans.slicing import BORROWED, SLICE, TASK, Slicing
 
 _CARRIED = "_carried"
@@ -72,7 +73,7 @@ class Timeline:
     @classmethod
     def of(
         cls,
-        rows: DataFrame,
+        rows: DataFrame | Sampled,
         keys: Sequence[str],
         order: Sequence[str],
         *,
@@ -88,11 +89,12 @@ class Timeline:
 
         This counts and samples ``rows`` right away, so pass a scan and not a costly result.
         """
-        slicing = Slicing.choose(rows, keys, order, lags, leads)
+        table = Sampled.of(rows, overlap=lags + leads)
+        slicing = Slicing.choose(table, keys, order, lags, leads)
         if drop_copies and slicing.has_heavy_copies:
             # No cut can part copies, so a mass of them has to collapse before it is shuffled.
-            rows, drop_copies = rows.distinct(), False
-        return cls(slicing.label(rows), slicing, _is_arranged=False, _has_copies=drop_copies)
+            return cls(slicing.label(table.rows.distinct()), slicing, _is_arranged=False)
+        return cls(slicing.label(table.rows), slicing, _is_arranged=False, _has_copies=drop_copies)
 
     @property
     def window(self) -> WindowSpec:

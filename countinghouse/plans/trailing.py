@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countinghouse.plans.sampled import Sampled
 from countinghouse.plans.timeline import Timeline, running_sum
 
 _ENTERS, _IS_READ, _LEAVES = range(3)
@@ -53,7 +54,7 @@ def with_trailing_sums(
         event(_IS_READ, now, {}),
         event(_LEAVES, now + span, {name: -taken for name, (_, taken) in pairs.items()}),
     )
-    order = ["ts", "_phase", "txn_id"]
-    timeline = Timeline.of(rows.select(*keys, "txn_id", F.inline(events)), keys, order)
+    swept = Sampled.of(rows).select(*keys, "txn_id", F.inline(events))
+    timeline = Timeline.of(swept, keys, ["ts", "_phase", "txn_id"])
     summed = timeline.with_running(**{name: running_sum(f"_{name}") for name in pairs}).rows()
     return summed.where(F.col("_phase") == _IS_READ).select(*rows.columns, *pairs)

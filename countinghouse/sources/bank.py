@@ -83,11 +83,6 @@ class Bank:
     def fraud_reviews(self) -> DataFrame:
         return self.table(schema.FRAUD_REVIEWS)
 
-    def with_transactions(self, transactions: DataFrame) -> Bank:
-        """The same bank with another ledger."""
-        sources = {**self._sources, schema.TRANSACTIONS.name: transactions}
-        return Bank(self.spark, sources, self.file_format)
-
     def table(self, spec: TableSpec) -> DataFrame:
         """The table with exactly its declared columns and types."""
         if spec.name not in self._opened:

@@ -115,7 +115,11 @@ class Snapshot:
             rows = untouched.unionByName(_latest(table, changes).where(~F.col(_DELETED)))
         else:
             rows = self._scan(table, parts, days)
-        return rows.select(*table.schema.names)
+        return rows.to(table.schema)
+
+    def count(self, table: StoredTable) -> int:
+        """The number of rows; for a table without a key it is known without reading."""
+        return self.read(table).count() if table.key else sum(p.n_rows for p in self._parts(table))
 
     def _parts(self, table: StoredTable) -> list[_Part]:
         entry = self._record["tables"].get(table.name, {"parts": []})
@@ -130,8 +134,7 @@ class Snapshot:
         if paths:
             rows = reader(self.spark, table.file_format).load(paths, schema=layout, basePath=root)
         else:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in layout]
-            rows = self.spark.range(1).select(*nulls).where(F.lit(False))
+            rows = self.spark.range(0).selectExpr(*_typed(layout, "NULL")).where("false")
         if days:
             in_months = F.col(_MONTH).between(days.first.replace(day=1), days.last)
             rows = rows.where(in_months & day_of(table.dated_by).between(*days))
@@ -141,7 +144,7 @@ class Snapshot:
 class Commit(Snapshot):
     """Changes being prepared. Reading from it shows the changes made so far.
 
-    Each method returns the rows that it wrote, read back from their files. ``before`` is the
+    Appends and upserts return the rows written, read back from their files. ``before`` is the
     store without the changes. Different tables may be written from different threads.
     """
 
@@ -149,16 +152,15 @@ class Commit(Snapshot):
         super().__init__(before.spark, before.folder, deepcopy(before._record))
         self.before = before
 
-    def replace(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+    def replace(self, table: StoredTable, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._set_parts(table, [self._write(table, _conform(table, rows))])
-        return self.read(table)
 
     def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table without a key."""
         if table.key:
             raise ValueError(f"{table.name} has a key, so it takes upserts")
-        return self._add(table, _conform(table, rows)).select(*table.schema.names)
+        return self._add(table, _conform(table, rows)).to(table.schema)
 
     def upsert(
         self, table: StoredTable, rows: DataFrame, deleted: DataFrame | None = None
@@ -169,7 +171,7 @@ class Commit(Snapshot):
         changes = _conform(table, rows)
         if deleted is not None and self._parts(table):
             changes = changes.unionByName(_conform(table, deleted, deleted=True))
-        return self._add(table, changes).where(~F.col(_DELETED)).select(*table.schema.names)
+        return self._add(table, changes).where(~F.col(_DELETED)).to(table.schema)
 
     def restate(self, table: StoredTable, old: DataFrame, new: DataFrame) -> DataFrame:
         """Put ``new`` in the place of the stored rows ``old``, writing only the differences."""
@@ -248,8 +250,15 @@ class Store(Snapshot):
 
 
 def _conform(table: StoredTable, rows: DataFrame, deleted: bool = False) -> DataFrame:
-    typed = [F.col(field.name).cast(field.dataType) for field in table.schema]
-    return rows.select(*typed, *([F.lit(deleted).alias(_DELETED)] if table.key else []))
+    marker = [f"{deleted} AS {_DELETED}"] if table.key else []
+    return rows.selectExpr(*_typed(table.schema), *marker)
+
+
+def _typed(schema: StructType, value: str | None = None) -> Iterator[str]:
+    """SQL that gives each column, or ``value`` in its place, the declared type."""
+    for field in schema:
+        name = "`" + field.name.replace("`", "``") + "`"
+        yield f"CAST({value or name} AS {field.dataType.simpleString()}) AS {name}"
 
 
 def _latest(table: StoredTable, changes: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ class TopCustomers(StreamJob):
         self.n = whole("n", n)
 
     def open(self, commit: Commit) -> None:
-        self._publish(commit, _holdings(open_account_states(commit, self.bank.accounts), 1))
+        open_account_states(commit, self.bank.accounts)
+        self._publish(commit, _holdings(commit.read(ACCOUNT_STATES), 1))
 
     def update(self, commit: Commit, batch: DataFrame) -> None:
         new = apply_changes(commit, batch)

@@ -9,7 +9,7 @@ from countinghouse.catalog import QUERIES
 from countinghouse.operators.database import posting
 from countinghouse.operators.database.account_changes import merge_account_changes
 from countinghouse.operators.database.daily_totals import update_daily_totals
-from countinghouse.operators.database.loading import database_exists, load_bank, load_report
+from countinghouse.operators.database.loading import database_exists, load_bank, open_database
 from countinghouse.operators.reports.analysis import run_analysis
 from countinghouse.schema import DATABASE_TABLES, TRANSACTIONS
 from countinghouse.sources.bank import MissingColumnError, table_path
@@ -31,8 +31,8 @@ def test_the_source_format_does_not_matter(spark, awkward_dir, tmp_path, file_fo
         reordered = original.table(spec).select(*reversed(spec.columns))
         writer(reordered, file_format).save(table_path(tmp_path, spec, file_format))
     raw = Bank(spark, tmp_path, file_format)
-    loaded = load_bank(raw, tmp_path / "database")
-    assert_matches_sql(load_report(raw, tmp_path / "database"), awkward_dir, "load_bank")
+    assert_matches_sql(load_bank(raw, tmp_path / "database"), awkward_dir, "load_bank")
+    loaded = open_database(spark, tmp_path / "database")
     assert set(rows_of(loaded.transactions)) < set(rows_of(original.transactions))
 
 
@@ -51,7 +51,8 @@ def test_faulty_rows_are_quarantined_with_their_reasons(spark, empty_dir, tmp_pa
     lines = ["loan_id,paid_on,amount", "1,2024-01-05,9.50", "2,,-1", "3,2024-01-05,lots"]
     (tmp_path / "payments.csv").write_text("\r\n".join(lines))
     sources = sources_with(spark, empty_dir, loan_payments=str(tmp_path / "payments.csv"))
-    loaded = load_bank(Bank(spark, sources, "csv"), tmp_path / "database")
+    load_bank(Bank(spark, sources, "csv"), tmp_path / "database")
+    loaded = open_database(spark, tmp_path / "database")
     assert rows_of(loaded.loan_payments.select("loan_id", "amount")) == [(1, money(9.5))]
     quarantine = Store(spark, tmp_path / "database").read("loan_payments_quarantine")
     assert rows_of(quarantine.select("loan_id", "reason", "unreadable_record")) == [

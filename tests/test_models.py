@@ -7,11 +7,9 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from countinghouse import Bank, Store
 from countinghouse.catalog import QUERIES
-from countinghouse.functions.clock import moment
 from countinghouse.operators.models.cash_demand import cash_demand_forecast
 from countinghouse.operators.models.clusters import TRAITS, account_behaviour_clusters
 from countinghouse.operators.models.delinquency import loan_delinquency_model
@@ -123,7 +121,7 @@ def test_clusters_are_tight_and_repeatable(spark, sample_dir):
     assert (distances.argmin(axis=1) == rows.cluster_id).mean() >= 0.95
     assert (rows.distance**2).mean() <= 2.6
 
-    shuffled = bank.with_transactions(bank.transactions.repartition(5))
+    shuffled = Bank(spark, {"bank_transactions": bank.transactions.repartition(5)})
     assert_same_rows(account_behaviour_clusters(shuffled), result.collect())
 
 
@@ -152,8 +150,9 @@ def test_the_cash_forecast_keeps_up_with_weekday_means(spark, request, data):
     assert error <= 1.05 * baseline_error
 
 
-def test_the_cash_forecast_ignores_the_days_it_predicts(spark, awkward_dir):
-    bank, june = Bank(spark, awkward_dir), (date(2024, 6, 1), date(2024, 6, 30))
-    blind = bank.with_transactions(bank.transactions.where(F.col("ts") < moment(june[0])))
+def test_the_cash_forecast_ignores_the_days_it_predicts(bank_of):
+    tables, june = awkward_tables(), (date(2024, 6, 1), date(2024, 6, 30))
+    before = [row for row in tables["bank_transactions"] if row["ts"].date() < june[0]]
+    bank, blind = bank_of(**tables), bank_of(**{**tables, "bank_transactions": before})
     seen, unseen = (rows_of(cash_demand_forecast(b, *june).drop("actual")) for b in (bank, blind))
     assert seen == unseen and len(seen) == 3 * 30
