@@ -1,6 +1,7 @@
 WITH quartiles AS (
     SELECT *, quantile_cont(cents, 0.25) OVER kind AS q1, quantile_cont(cents, 0.75) OVER kind AS q3
-    FROM (SELECT *, CAST(amount * 100 AS BIGINT) AS cents FROM $posted WHERE amount IS NOT NULL)
+    FROM (SELECT *, CAST(amount::DECIMAL(28, 2) * 100 AS BIGINT) AS cents FROM $posted)
+    WHERE amount IS NOT NULL
     WINDOW kind AS (PARTITION BY txn_type)
 ),
 fences AS (SELECT *, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM quartiles)

@@ -3,4 +3,4 @@ FROM $debits debit
 JOIN $posted deposit
   ON deposit.account_id = debit.account_id AND deposit.txn_type = 'deposit'
  AND deposit.ts < debit.ts AND deposit.ts >= debit.ts - INTERVAL 24 HOUR
- AND debit.amount BETWEEN 0.9 * deposit.amount AND deposit.amount
+ AND debit.amount BETWEEN 0.9 * deposit.amount::DECIMAL(28, 2) AND deposit.amount

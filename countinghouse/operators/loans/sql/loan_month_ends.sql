@@ -16,7 +16,7 @@ positions AS (
 ),
 shortfalls AS (
     SELECT *, CAST((n_due * principal - paid * term_months) * 100 AS HUGEINT) AS shortfall,
-           CAST(principal * 100 AS HUGEINT) AS cents
+           CAST(principal::DECIMAL(28, 2) * 100 AS HUGEINT) AS cents
     FROM positions
 )
 SELECT *, CAST(greatest((shortfall + cents - 1) // cents, 0) AS BIGINT) AS months_behind

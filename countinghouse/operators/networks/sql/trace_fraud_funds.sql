@@ -6,7 +6,8 @@ traced(txn_id, hops, origin) AS (
     FROM traced
     JOIN paid a USING (txn_id)
     JOIN paid b ON b.account_id = a.counterparty_id AND b.ts > a.ts
-               AND b.ts <= a.ts + INTERVAL 24 HOUR AND b.amount BETWEEN 0.9 * a.amount AND a.amount
+               AND b.ts <= a.ts + INTERVAL 24 HOUR
+               AND b.amount BETWEEN 0.9 * a.amount::DECIMAL(28, 2) AND a.amount
 )
 SELECT txn_id, account_id, counterparty_id, ts, amount, hops, origin AS origin_txn_id
 FROM traced JOIN paid USING (txn_id)
