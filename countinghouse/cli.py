@@ -17,7 +17,6 @@ from countinghouse.operators.fraud.screening import fraud_patterns
 from countinghouse.operators.reports.analysis import run_analysis
 from countinghouse.session import build_session
 from countinghouse.sources.bank import Bank
-from countinghouse.sources.formats import FILE_FORMATS
 from countinghouse.sources.tables import publish
 
 
@@ -32,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("countinghouse").setLevel(logging.INFO)
     try:
         result = options.action(build_session(options.master), options)
-    except (ValueError, FileExistsError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError) as error:
         parser.error(str(error))
     if options.show:
         result.show(options.show, truncate=60)
@@ -41,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if not options.output:
         raise ValueError("analyse needs --output")
-    return run_analysis(spark, options.data, options.output, options.format)
+    return run_analysis(spark, options.data, options.output)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -52,19 +51,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _screen(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return _kept(fraud_patterns(_bank(spark, options), options.rules), options)
+    return _kept(fraud_patterns(Bank(spark, options.data), options.rules), options)
 
 
 def _detect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return _kept(financial_anomalies(_bank(spark, options), options.detectors), options)
+    return _kept(financial_anomalies(Bank(spark, options.data), options.detectors), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return _kept(bank_sql(_bank(spark, options), options.statement, options.args), options)
-
-
-def _bank(spark: SparkSession, options: argparse.Namespace) -> Bank:
-    return Bank(spark, options.data, options.format)
+    return _kept(bank_sql(Bank(spark, options.data), options.statement, options.args), options)
 
 
 def _kept(result: DataFrame, options: argparse.Namespace) -> DataFrame:
@@ -77,8 +72,6 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", help="folder in which to store the result")
     job.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     job.add_argument("--master", help="Spark master; leave out under spark-submit")
-    any_format = argparse.ArgumentParser(add_help=False, parents=[job])
-    any_format.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the data")
 
     parser = argparse.ArgumentParser(prog="countinghouse", description="Retail banking analytics.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -88,18 +81,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=list(QUERIES), metavar="query")
     run.set_defaults(action=_run)
 
-    analyse = commands.add_parser("analyse", parents=[any_format], help="run the whole analysis")
+    analyse = commands.add_parser("analyse", parents=[job], help="run the whole analysis")
     analyse.set_defaults(action=_analyse)
 
-    screen = commands.add_parser("screen", parents=[any_format], help="run chosen fraud rules")
+    screen = commands.add_parser("screen", parents=[job], help="run chosen fraud rules")
     screen.add_argument("--rules", type=json.loads, help="JSON: names, or names with parameters")
     screen.set_defaults(action=_screen)
 
-    detect = commands.add_parser("detect", parents=[any_format], help="run chosen detectors")
+    detect = commands.add_parser("detect", parents=[job], help="run chosen detectors")
     detect.add_argument("--detectors", type=json.loads, help="JSON, like --rules of screen")
     detect.set_defaults(action=_detect)
 
-    sql = commands.add_parser("sql", parents=[any_format], help="run SQL over the six tables")
+    sql = commands.add_parser("sql", parents=[job], help="run SQL over the six tables")
     sql.add_argument("statement")
     sql.add_argument("--args", type=json.loads, help="JSON: values for the :name markers")
     sql.set_defaults(action=_sql)

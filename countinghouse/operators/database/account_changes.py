@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from countinghouse.functions.clock import moment
-from countinghouse.plans.joins import stack
+from countinghouse.plans.joins import matching, stack
 from countinghouse.plans.timeline import Frame, Timeline, running_min, running_sum
 from countinghouse.schema import ACCOUNTS, ID, WALL_CLOCK, columns
 from countinghouse.sources.bank import Bank
@@ -54,7 +54,7 @@ def open_account_states(commit: Commit, accounts: DataFrame) -> None:
 def apply_changes(commit: Commit, changes: DataFrame) -> DataFrame:
     """Upsert each account's last change unless a later one is stored; return the new states."""
     recency = F.struct("changed_at", "change_id")
-    states = commit.read(ACCOUNT_STATES)
+    states = matching(commit.read(ACCOUNT_STATES), changes, "account_id")
     stored = states.select("account_id", "opening_balance", recency.alias("seen"))
     compared = _last_changes(changes, "account_id").join(stored, "account_id", "left")
     is_newer = F.col("seen.change_id").isNull() | (recency > F.col("seen"))

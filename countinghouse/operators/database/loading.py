@@ -17,7 +17,7 @@ from countinghouse.sources.store import Commit, Store, StoredTable
 
 
 def checked_table(spec: TableSpec) -> StoredTable:
-    return StoredTable(spec.name, spec.schema)
+    return StoredTable(spec.name, spec.schema, dated_by=spec.dated_by)
 
 
 def quarantine_table(spec: TableSpec) -> StoredTable:

@@ -17,7 +17,7 @@ from countinghouse.operators.database.feeds import (
     is_accepted,
     parse_feed,
 )
-from countinghouse.plans.joins import stack
+from countinghouse.plans.joins import matching, stack
 from countinghouse.schema import ID, MONEY_TOTAL, TRANSACTIONS, WALL_CLOCK, columns
 from countinghouse.session import run_together
 from countinghouse.sources.bank import Bank
@@ -85,7 +85,7 @@ def post_lines(commit: Commit, lines: DataFrame, ledger: DataFrame) -> DataFrame
 def _displacements(records: DataFrame, postings: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per transaction that changes: its ``new`` posting and its ``old`` state, if any."""
     booked = ledger.select(*FIELDS, F.lit(True).alias("was_booked"))
-    standing = stack([postings, booked]).join(records, "txn_id", "left_semi")
+    standing = matching(stack([postings, booked]), records, "txn_id")
     delivered = records.select(*RECORDS.schema.names, F.lit(True).alias("is_new"))
     # Ledger rows have no line_id, so any posting outranks them.
     version = F.struct(*POSTINGS.schema.names)
@@ -117,15 +117,10 @@ def _move_balances(commit: Commit, changes: DataFrame) -> None:
         more_postings(F.col("was_booked")).alias("more_replaced"),
     )
     # A correction can take an account's latest posting away, so this is looked up afresh.
-    latest = (
-        commit.read(POSTINGS)
-        .where(is_posted())
-        .groupBy("account_id")
-        .agg(F.max("ts").alias("last_ts"))
-        .join(moves, "account_id", "left_semi")
-    )
-    before = commit.read(BALANCES).drop("last_ts")
-    after = before.join(moves.join(latest, "account_id", "left"), "account_id").withColumns(
+    postings = matching(commit.read(POSTINGS), effects, "account_id").where(is_posted())
+    latest = postings.groupBy("account_id").agg(F.max("ts").alias("last_ts"))
+    before = commit.read(BALANCES).drop("last_ts").join(moves, "account_id")
+    after = before.join(latest, "account_id", "left").withColumns(
         {
             "balance": F.col("balance") + F.col("moved"),
             "n_inserted": F.col("n_inserted") + F.col("more_inserted"),

@@ -8,8 +8,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.functions.ledger import is_attempt
-from countinghouse.functions.money import ratio, total
+from countinghouse.functions.ledger import is_attempt, is_posted
+from countinghouse.functions.money import ratio, total, total_or_zero
 from countinghouse.operators.fraud.rules import FLAGGED, RULES
 from countinghouse.parameters import Number, span_of_hours, whole
 from countinghouse.plans.episodes import merge_episodes
@@ -86,6 +86,29 @@ def rule_precision(bank: Bank, flags: DataFrame) -> DataFrame:
     )
 
 
+def confirmed_fraud_profile(bank: Bank) -> DataFrame:
+    """Where confirmed fraud concentrates, by transaction type and hour of the day.
+
+    Reviews favour suspicious attempts, so ``fraud_rate``, the share of fraud among the decided
+    reviews, comes with ``review_rate``, the share of attempts that got one.
+    """
+    hour = F.hour("ts").cast("bigint").alias("hour")
+    moved = F.when(is_posted(), F.col("amount")).alias("moved")
+    return (
+        attempts(bank.transactions, "txn_type", hour, moved)
+        .join(bank.fraud_reviews, "txn_id", "left")
+        .groupBy("txn_type", "hour")
+        .agg(
+            F.count("*").alias("n_attempts"),
+            F.count("is_fraud").alias("n_reviewed"),
+            F.count_if("is_fraud").alias("n_confirmed"),
+            total_or_zero(F.when(F.col("is_fraud"), F.col("moved"))).alias("posted_fraud_amount"),
+        )
+        .withColumn("review_rate", ratio("n_reviewed", "n_attempts"))
+        .withColumn("fraud_rate", ratio("n_confirmed", "n_reviewed"))
+    )
+
+
 def threshold_backtest(
     bank: Bank, span_hours: Sequence[int] = (1, 6, 24), min_counts: Sequence[int] = (2, 3, 5, 10)
 ) -> DataFrame:

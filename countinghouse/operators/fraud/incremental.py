@@ -13,7 +13,7 @@ from countinghouse.functions.clock import day_of
 from countinghouse.functions.ledger import is_attempt, is_posted, is_transfer
 from countinghouse.operators.fraud.screening import SCREENED, configure_rules, screen
 from countinghouse.parameters import Selection
-from countinghouse.plans.joins import join_with_nulls, stack
+from countinghouse.plans.joins import join_with_nulls, matching, stack
 from countinghouse.schema import ID, MONEY, TEXT, WALL_CLOCK, columns
 from countinghouse.session import run_together
 from countinghouse.sources.bank import Bank
@@ -128,13 +128,11 @@ def _merge(commit: Commit, changes: DataFrame) -> None:
 def _remember_first_rows(commit: Commit, increment: Increment) -> None:
     payee = F.when(F.col("txn_type") == "transfer", F.col("counterparty_id")).alias("payee_id")
     details = [name for name in FIRST_SEEN.schema.names if name not in FIRST_SEEN.key]
-    earliest = (
-        increment.new.where(is_posted())
-        .groupBy("account_id", payee)
-        .agg(F.min(F.struct(*details)).alias("first"))
-        .select(*FIRST_SEEN.key, "first.*")
-    )
+    posted = increment.new.where(is_posted()).select("*", payee)
+    firsts = posted.groupBy(*FIRST_SEEN.key).agg(F.min(F.struct(*details)).alias("first"))
+    earliest = firsts.select(*FIRST_SEEN.key, "first.*")
     place = F.struct("ts", "txn_id")
-    known = commit.read(FIRST_SEEN).select(*FIRST_SEEN.key, place.alias("known"))
+    stored = matching(commit.read(FIRST_SEEN), posted, *FIRST_SEEN.key)
+    known = stored.select(*FIRST_SEEN.key, place.alias("known"))
     compared = join_with_nulls(earliest, known, FIRST_SEEN.key, "left")
     commit.upsert(FIRST_SEEN, compared.where(F.col("known").isNull() | (place < F.col("known"))))

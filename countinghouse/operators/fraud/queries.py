@@ -91,6 +91,11 @@ def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return casework.rule_precision(bank, screening.fraud_patterns(bank))
 
 
+def confirmed_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed fraud and the money that it moved, by transaction type and hour."""
+    return casework.confirmed_fraud_profile(Bank(spark, data_dir))
+
+
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts and confirmed fraud under twelve settings of the velocity rule."""
     return casework.threshold_backtest(Bank(spark, data_dir))

@@ -45,6 +45,11 @@ def loan_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     return repayment.loan_arrears(Bank(spark, data_dir), REPORT_DATE)
 
 
+def loan_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans whose payments contradict their recorded status."""
+    return repayment.loan_status_conflicts(Bank(spark, data_dir), REPORT_DATE)
+
+
 def loan_book_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outstanding principal per loan type at every month end."""
     return repayment.loan_book_by_month(Bank(spark, data_dir), REPORT_DATE)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import month_from_number, month_number
 from countinghouse.functions.money import floor_div, or_zero, ratio, total
+from countinghouse.parameters import whole
 from countinghouse.schema import MONEY_TOTAL, OPEN_LOAN_STATUSES
 from countinghouse.sources.bank import Bank
 
@@ -20,34 +21,44 @@ def is_open() -> Column:
 def loan_exposure(bank: Bank) -> DataFrame:
     """What each borrower still owes on open loans. Overpaying one loan does not pay another."""
     paid = bank.loan_payments.groupBy("loan_id").agg(F.sum("amount").alias("paid"))
-    owed = F.greatest(F.col("principal") - or_zero("paid"), F.lit(0))
     return (
         bank.loans.where(is_open())
         .join(paid, "loan_id", "left")
         .groupBy("customer_id")
-        .agg(F.count("*").alias("n_open_loans"), total(owed).alias("outstanding"))
+        .agg(F.count("*").alias("n_open_loans"), total(_owed()).alias("outstanding"))
     )
 
 
 def loan_arrears(bank: Bank, as_of: date) -> DataFrame:
     """Loans that are behind their schedule on ``as_of``, whatever their recorded status."""
-    paid = _payments(bank, as_of).groupBy("loan_id").agg(F.sum("amount").alias("paid"))
-    loans = _lent(bank, as_of).where(F.col("term_months") > 0).join(paid, "loan_id", "left")
     n_due, term = F.col("n_due"), F.col("term_months").cast("bigint")
     cents_due_half_up = floor_div(F.col("principal") * n_due * 200 + term, term * 2)
-    arrears = cents_due_half_up.cast(MONEY_TOTAL) / 100 - F.col("paid")
+    arrears = (cents_due_half_up.cast(MONEY_TOTAL) / 100 - F.col("paid")).cast(MONEY_TOTAL)
+    behind = _positions(bank, as_of).where(F.col("months_behind") >= 1)
+    details = ("customer_id", "status", "n_due", "paid", "months_behind")
+    return behind.select("loan_id", *details, arrears.alias("arrears"))
+
+
+def loan_status_conflicts(bank: Bank, as_of: date, delinquent_after: int = 3) -> DataFrame:
+    """Loans whose recorded status their payments contradict, and what they still owe.
+
+    These distort the delinquency rate and the exposure, which go by the status. The ``conflict``
+    is ``closed_but_owing``, ``open_but_repaid``, ``delinquent_but_current``, or
+    ``active_but_behind`` by ``delinquent_after`` months or more.
+    """
+    status, behind, owed = F.col("status"), F.col("months_behind"), F.col("outstanding")
+    is_far_behind = behind >= whole("delinquent_after", delinquent_after)
+    conflict = (
+        F.when((status == "closed") & (owed > 0), "closed_but_owing")
+        .when(is_open() & (owed == 0), "open_but_repaid")
+        .when((status == "delinquent") & (behind == 0), "delinquent_but_current")
+        .when((status == "active") & is_far_behind, "active_but_behind")
+    )
     return (
-        loans.withColumns({"n_due": _n_due(month_number(F.lit(as_of))), "paid": or_zero("paid")})
-        .select(
-            "loan_id",
-            "customer_id",
-            "status",
-            "n_due",
-            "paid",
-            _months_behind(n_due).alias("months_behind"),
-            arrears.cast(MONEY_TOTAL).alias("arrears"),
-        )
-        .where(F.col("months_behind") >= 1)
+        _positions(bank, as_of)
+        .withColumn("outstanding", _owed().cast(MONEY_TOTAL))
+        .select("loan_id", "customer_id", status, conflict.alias("conflict"), behind, owed)
+        .dropna(subset="conflict")
     )
 
 
@@ -68,7 +79,7 @@ def loan_roll_rates(bank: Bank, as_of: date) -> DataFrame:
     behind = _months_behind(_n_due(F.col("month")))
     state = (
         F.when(F.col("paid") >= F.col("principal"), "repaid")
-        .when(F.col("behind") <= 0, "current")
+        .when(F.col("behind") == 0, "current")
         .when(F.col("behind") == 1, "behind_1")
         .when(F.col("behind") == 2, "behind_2")
         .otherwise("behind_3_plus")
@@ -126,6 +137,18 @@ def _payments(bank: Bank, as_of: date) -> DataFrame:
     return bank.loan_payments.where(F.col("paid_on") <= as_of)
 
 
+def _positions(bank: Bank, as_of: date) -> DataFrame:
+    """The loans that have a schedule, with ``n_due``, ``paid`` and ``months_behind`` on a day."""
+    paid = _payments(bank, as_of).groupBy("loan_id").agg(F.sum("amount").alias("paid"))
+    return (
+        _lent(bank, as_of)
+        .where(F.col("term_months") > 0)
+        .join(paid, "loan_id", "left")
+        .withColumns({"n_due": _n_due(month_number(F.lit(as_of))), "paid": or_zero("paid")})
+        .withColumn("months_behind", _months_behind(F.col("n_due")))
+    )
+
+
 def _monthly_payments(bank: Bank, as_of: date) -> DataFrame:
     months = _payments(bank, as_of).groupBy("loan_id", month_number("paid_on").alias("month"))
     return months.agg(total("amount").alias("amount"))
@@ -161,4 +184,10 @@ def _n_due(month: Column) -> Column:
 
 
 def _months_behind(n_due: Column) -> Column:
-    return n_due - floor_div(F.col("paid") * F.col("term_months"), F.col("principal"))
+    """Instalments due but not paid in full; 0 for a loan that is on or ahead of schedule."""
+    n_paid = floor_div(F.least("paid", "principal") * F.col("term_months"), F.col("principal"))
+    return F.greatest(n_due - n_paid, F.lit(0))
+
+
+def _owed() -> Column:
+    return F.greatest(F.col("principal") - or_zero("paid"), F.lit(0))

@@ -12,6 +12,7 @@ from countinghouse.functions.ledger import is_posted
 from countinghouse.functions.money import or_zero, ratio, total
 from countinghouse.parameters import whole
 from countinghouse.plans.ledger import each_once
+from countinghouse.schema import MONEY_TOTAL
 from countinghouse.sources.bank import Bank
 
 # People draw more just after being paid, in the first days of a month.
@@ -46,13 +47,16 @@ def cash_demand_forecast(
         days_alike = Window.partitionBy(*alike)
         return ratio(F.sum(past).over(days_alike), F.count(past).over(days_alike))
 
-    def factor(alike: Column) -> Column:
-        return F.coalesce(ratio(mean(alike), mean()), F.lit(1.0))
+    def factor(observed: Column, expected: Column) -> Column:
+        return F.coalesce(ratio(observed, expected), F.lit(1.0))
 
-    own, pooled = mean(region, weekday), mean(region) * factor(weekday)
-    usual = OWN_RHYTHM_WEIGHT * own + (1 - OWN_RHYTHM_WEIGHT) * pooled
+    own, pooled = mean(region, weekday), mean(region) * factor(mean(weekday), mean())
+    usual = (OWN_RHYTHM_WEIGHT * own + (1 - OWN_RHYTHM_WEIGHT) * pooled).cast(MONEY_TOTAL)
+    part_of_month = Window.partitionBy(F.dayofmonth("on_date") <= PAYDAYS)
+    expected = F.sum(F.when(past.isNotNull(), F.col("usual"))).over(part_of_month)
     return (
-        daily.withColumn("forecast", usual * factor(F.dayofmonth("on_date") <= PAYDAYS))
+        daily.withColumn("usual", usual)
+        .withColumn("forecast", F.col("usual") * factor(F.sum(past).over(part_of_month), expected))
         .where(F.col("on_date") >= first_day)
         .select("region_name", "on_date", "actual", "forecast")
     )

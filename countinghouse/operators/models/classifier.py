@@ -14,36 +14,42 @@ from countinghouse.plans.joins import listed, stack
 from countinghouse.schema import TEXT, columns
 from countinghouse.sources.store import Commit, Snapshot, StoredTable
 
-MODEL = StoredTable("model", columns(feature=TEXT, weight=DoubleType()))
+MODEL = StoredTable("model", columns(feature=TEXT, mean=DoubleType(), weight=DoubleType()))
 INTERCEPT = "intercept"
 # The order in which tasks finish moves the last bits of a fit; rounding makes reruns agree.
-WEIGHT_PLACES = 5
+PLACES = 5
 
 
 def feature_struct(features: Mapping[str, Column]) -> Column:
-    """The column ``features``: numbers and conditions as doubles, with 0 for what is unknown."""
-    values = [F.zeroifnull(value.cast("double")).alias(name) for name, value in features.items()]
+    """The column ``features``: numbers and conditions as doubles, null where unknown."""
+    values = [value.cast("double").alias(name) for name, value in features.items()]
     return F.struct(*values).alias("features")
 
 
 def train(commit: Commit, examples: DataFrame, penalty: float) -> None:
-    """Fit ``features`` to the boolean ``label`` and save the weights as the table ``model``."""
+    """Fit ``features`` to the boolean ``label`` and save the result as the table ``model``."""
     names = examples.schema["features"].dataType.names
-    # One blank example of each class keeps the fit defined before both have been seen.
+    averages = examples.select("features.*").groupBy().avg().first()
+    means = [round(average or 0.0, PLACES) for average in averages]
+    centred = examples.select("label", F.array(*map(_centred, names, means)).alias("values"))
+    # One average example of each class keeps the fit defined before both have been seen.
     blanks = listed(commit.spark, label=[False, True], values=[[0.0] * len(names)] * 2)
-    rows = stack([examples.select("label", F.array("features.*").alias("values")), blanks])
-    prepared = rows.hint("rebalance").select(
-        F.col("label").cast("double"), array_to_vector("values").alias("features")
-    )
-    fit = LogisticRegression(regParam=penalty, tol=1e-4).fit(prepared)
-    weights = [round(float(weight), WEIGHT_PLACES) for weight in (fit.intercept, *fit.coefficients)]
-    commit.replace(MODEL, listed(commit.spark, feature=[INTERCEPT, *names], weight=weights))
+    rows = stack([centred, blanks]).hint("rebalance")
+    prepared = rows.select(F.col("label").cast("double"), array_to_vector("values").alias("vector"))
+    fit = LogisticRegression(featuresCol="vector", regParam=penalty, tol=1e-4).fit(prepared)
+    weights = [round(float(weight), PLACES) for weight in (fit.intercept, *fit.coefficients)]
+    model = listed(commit.spark, feature=[INTERCEPT, *names], mean=[0.0, *means], weight=weights)
+    commit.replace(MODEL, model)
 
 
 def with_scores(store: Snapshot, rows: DataFrame) -> DataFrame:
     """Add ``score``, the probability of a true label under the model saved in the store."""
-    weights = dict(sorted(store.read(MODEL.name).collect()))
-    log_odds = F.lit(weights.pop(INTERCEPT))
-    for name, weight in weights.items():
-        log_odds += F.col(f"features.{name}") * weight
+    log_odds = F.lit(0.0)
+    for feature, mean, weight in sorted(store.read(MODEL.name).collect()):
+        log_odds += weight if feature == INTERCEPT else _centred(feature, mean) * weight
     return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+
+
+def _centred(feature: str, mean: float) -> Column:
+    """A feature's distance from its mean in training. An unknown value counts as average."""
+    return F.zeroifnull(F.col(f"features.{feature}") - mean)

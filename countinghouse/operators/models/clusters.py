@@ -44,6 +44,7 @@ def account_behaviour_clusters(bank: Bank, k: int = 5) -> DataFrame:
 
     means = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, scaled)).alias("mean"))
     squares = sum((value - F.col("mean")[position]) ** 2 for position, value in enumerate(scaled))
+    # Safe to broadcast: one row per cluster.
     return assigned.join(F.broadcast(means), "cluster_id").select(
         "account_id", *TRAITS, F.col("cluster_id").cast("bigint"), F.sqrt(squares).alias("distance")
     )

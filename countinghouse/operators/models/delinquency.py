@@ -49,14 +49,11 @@ def loan_delinquency_model(bank: Bank, folder: str, trained_before: date) -> Dat
 
 
 def _features() -> dict[str, Column]:
-    instalment = F.log(ratio("principal", "term_months"))
     balance = F.col("mean_balance")
     features = {
-        "instalment": instalment,
-        "instalment_unknown": instalment.isNull(),
+        "instalment": F.log(ratio("principal", "term_months")),
         "term": F.log("term_months"),
-        "savings": F.log1p(F.greatest(balance, F.lit(0))),
-        "savings_unknown": balance.isNull(),
+        "savings": F.when(balance <= 0, 0).otherwise(F.log1p(balance)),
         "no_savings": balance <= 0,
     }
     for column, values in (("loan_type", LOAN_TYPES), ("segment", SEGMENTS)):

@@ -57,6 +57,7 @@ def _features() -> dict[str, Column]:
     larger = F.greatest("relative_size", F.lit(0.0))
     sooner = F.greatest(-F.col("relative_gap"), F.lit(0.0))
     is_cash = F.col("txn_type").isin("deposit", "withdrawal")
+    drains_deposit = amount.between(deposit * 0.9, deposit) & (F.col("gap") <= timedelta(days=1))
     return {
         "size": F.col("size"),
         "relative_size": F.col("relative_size"),
@@ -73,5 +74,5 @@ def _features() -> dict[str, Column]:
         "withdrawal": F.col("txn_type") == "withdrawal",
         "multiple_of_ten": amount % 10 == 0,
         "just_under_cash_limit": is_cash & (amount >= 80) & (amount < 100),
-        "drains_deposit": amount.between(deposit * 0.9, deposit) & (F.col("gap") <= timedelta(1)),
+        "drains_deposit": drains_deposit.eqNullSafe(True),
     }

@@ -29,9 +29,7 @@ CONTROL_COLUMNS = {
 }
 
 
-def run_analysis(
-    spark: SparkSession, data_dir: str, output: str, file_format: str = "parquet"
-) -> DataFrame:
+def run_analysis(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Load ``data_dir`` into ``output/database`` and write each report to ``output/<report>``.
 
     Whatever an earlier run into the same folder has finished is kept, so a stopped run can simply
@@ -39,7 +37,7 @@ def run_analysis(
     """
     database = f"{output}/database"
     if not database_exists(spark, database):
-        load_bank(Bank(spark, data_dir, file_format), database)
+        load_bank(Bank(spark, data_dir), database)
     bank = open_database(spark, database)
 
     def report(name: str, build: Callable[[Bank], DataFrame]) -> DataFrame:

@@ -19,6 +19,15 @@ def join_with_nulls(
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose key occurs among ``others``.
+
+    If those are few, Spark broadcasts their keys and ``rows`` is not shuffled, which it would be
+    as the inner side of an outer or anti join. So narrow a large table this way first.
+    """
+    return join_with_nulls(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def splittable_key(key: str) -> Column:
     """A grouping key, given as an aggregate, for joining the groups to rows with a hot key.
 

@@ -40,7 +40,8 @@ class TableSpec:
     ``key`` identifies a row; with ``has_copies``, rows that share it are exact copies.
     Every column is required unless it is listed in ``optional``. ``codes`` holds the allowed
     values of coded columns, ``positive`` the columns that must be above zero, and ``parent``
-    the table whose key this one carries as a foreign key.
+    the table whose key this one carries as a foreign key. A table that is ``dated_by`` a column
+    is stored in one folder per month.
     """
 
     name: str
@@ -51,6 +52,7 @@ class TableSpec:
     codes: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     positive: tuple[str, ...] = ()
     parent: TableSpec | None = None
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -132,6 +134,7 @@ TRANSACTIONS = TableSpec(
     codes={"txn_type": TXN_TYPES, "status": TXN_STATUSES},
     positive=("amount",),
     parent=ACCOUNTS,
+    dated_by="ts",
 )
 
 FEED = TableSpec(

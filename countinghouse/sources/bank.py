@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from countinghouse import schema
 from countinghouse.parameters import one_of
 from countinghouse.schema import TEXT, TableSpec
+from countinghouse.sources.filesystem import Location
 from countinghouse.sources.formats import FILE_FORMATS, reader
 
 UNREADABLE = "unreadable_record"
@@ -25,11 +27,26 @@ def table_path(folder: str, spec: TableSpec, file_format: str = "parquet") -> st
     return f"{str(folder).rstrip('/')}/{spec.name}.{file_format}"
 
 
+class Files(NamedTuple):
+    path: str
+    file_format: str
+
+
+def find_extract(spark: SparkSession, folder: str, spec: TableSpec) -> Files:
+    """A table in a folder of extracts, in the first format in which it is there."""
+    for file_format in FILE_FORMATS:
+        path = table_path(folder, spec, file_format)
+        if Location(spark, path).exists():
+            return Files(path, file_format)
+    raise FileNotFoundError(f"{folder} has no {spec.name}.parquet, .csv or .json")
+
+
 class Bank:
     """The tables that every operator works on, each with its declared schema.
 
-    ``sources`` is a folder of extracts (see :func:`table_path`), or maps table names to paths or
-    DataFrames. A table is opened on first use, so only those that a job reads need to exist.
+    ``sources`` is a folder of extracts in any formats (see :func:`table_path`), or maps table
+    names to DataFrames or to paths in ``file_format``. A table is opened on first use, so only
+    those that a job reads need to exist.
     """
 
     def __init__(
@@ -38,13 +55,12 @@ class Bank:
         sources: str | Mapping[str, str | DataFrame],
         file_format: str = "parquet",
     ):
+        if isinstance(sources, Mapping):
+            for name in sources:
+                one_of("table", name, [spec.name for spec in schema.ALL_TABLES])
         self.spark = spark
-        self.file_format = one_of("file format", file_format, FILE_FORMATS)
-        if not isinstance(sources, Mapping):
-            sources = {t.name: table_path(sources, t, file_format) for t in schema.ALL_TABLES}
-        for name in sources:
-            one_of("table", name, [spec.name for spec in schema.ALL_TABLES])
-        self._sources = dict(sources)
+        self._sources = sources
+        self._file_format = one_of("file format", file_format, FILE_FORMATS)
         self._opened: dict[str, DataFrame] = {}
 
     @property
@@ -84,11 +100,11 @@ class Bank:
         return self.table(schema.FRAUD_REVIEWS)
 
     def table(self, spec: TableSpec) -> DataFrame:
-        """The table with exactly its declared columns and types."""
+        """The table with exactly its declared columns and types. Parquet is taken on trust."""
         if spec.name not in self._opened:
             source = self._source(spec)
-            if self.file_format == "parquet" and not isinstance(source, DataFrame):
-                rows = self.spark.read.schema(spec.schema).parquet(source)
+            if isinstance(source, Files) and source.file_format == "parquet":
+                rows = self.spark.read.schema(spec.schema).parquet(source.path)
             else:
                 rows = self.inspected_table(spec).drop(UNREADABLE)
             self._opened[spec.name] = rows
@@ -103,8 +119,8 @@ class Bank:
         source = self._source(spec)
         if isinstance(source, DataFrame):
             rows = source
-        elif self.file_format == "parquet":
-            rows = self.spark.read.parquet(source)
+        elif source.file_format == "parquet":
+            rows = self.spark.read.parquet(source.path)
         else:
             rows = self._read_text(spec, source)
         present = rows.columns
@@ -114,24 +130,24 @@ class Bank:
         typed = [F.col(field.name).cast(field.dataType) for field in spec.schema]
         return rows.select(*typed, unreadable.alias(UNREADABLE))
 
-    def _source(self, spec: TableSpec) -> str | DataFrame:
+    def _source(self, spec: TableSpec) -> Files | DataFrame:
+        if not isinstance(self._sources, Mapping):
+            return find_extract(self.spark, self._sources, spec)
         if spec.name not in self._sources:
             raise ValueError(f"no source was given for the table {spec.name}")
         source = self._sources[spec.name]
-        return source if isinstance(source, DataFrame) else str(source)
+        return source if isinstance(source, DataFrame) else Files(str(source), self._file_format)
 
-    def _read_text(self, spec: TableSpec, path: str) -> DataFrame:
-        if self.file_format == "csv":
+    def _read_text(self, spec: TableSpec, files: Files) -> DataFrame:
+        path, file_format = files
+        if file_format == "csv":
             names = reader(self.spark, "csv").load(path).columns
         else:
             names = self._json_members(spec, path)
         declared = {field.name: field.dataType for field in spec.schema}
         fields = [StructField(name, declared.get(name, TEXT)) for name in [*names, UNREADABLE]]
-        return reader(self.spark, self.file_format).load(
-            path,
-            schema=StructType(fields),
-            columnNameOfCorruptRecord=UNREADABLE,
-            enforceSchema=False,
+        return reader(self.spark, file_format).load(
+            path, schema=StructType(fields), columnNameOfCorruptRecord=UNREADABLE
         )
 
     def _json_members(self, spec: TableSpec, path: str) -> list[str]:

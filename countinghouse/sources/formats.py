@@ -31,7 +31,13 @@ _READ_OPTIONS = {
     "parquet": {},
     # An empty field is null and a quoted one is empty text. Spark tells the two apart only when
     # its null marker is something else, so the marker is one that no file contains.
-    "csv": {"header": True, "escape": '"', "multiLine": True, "nullValue": uuid4().hex},
+    "csv": {
+        "header": True,
+        "enforceSchema": False,
+        "escape": '"',
+        "multiLine": True,
+        "nullValue": uuid4().hex,
+    },
     "json": {},
 }
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import day_of, moment
-from countinghouse.plans.joins import join_with_nulls
+from countinghouse.plans.joins import matching, stack
 from countinghouse.sources.store import Commit, Days, Store, StoredTable
 
 BOOKED_BEFORE = "booked_before"
@@ -64,8 +64,7 @@ def add_to_totals(
     Returns the totals that were touched, with their new values.
     """
     sums = [name for name in table.schema.names if name not in table.key]
-    added = rows.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in sums))
-    stored = commit.read(table, days).select(*table.key, F.struct(*sums).alias("stored"))
-    totals = {name: F.zeroifnull(name) + F.zeroifnull(F.col("stored")[name]) for name in sums}
-    side_by_side = join_with_nulls(added, stored, table.key, "left")
-    return commit.upsert(table, side_by_side.withColumns(totals))
+    stored = matching(commit.read(table, days), rows, *table.key)
+    groups = stack([rows.select(*table.schema.names), stored]).groupBy(*table.key)
+    totals = groups.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sums))
+    return commit.upsert(table, totals)

@@ -14,7 +14,7 @@ from countinghouse.operators.database.account_changes import (
 )
 from countinghouse.operators.database.posting import BALANCES, open_balances, post_lines
 from countinghouse.parameters import whole
-from countinghouse.plans.joins import stack
+from countinghouse.plans.joins import matching, stack
 from countinghouse.schema import ACCOUNT_CHANGES, FEED, ID, MONEY_TOTAL, TEXT, columns
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.increments import add_to_totals
@@ -77,7 +77,7 @@ class TopCustomers(StreamJob):
 
     def update(self, commit: Commit, batch: DataFrame) -> None:
         new = apply_changes(commit, batch)
-        old = commit.before.read(ACCOUNT_STATES).join(new, "account_id", "left_semi")
+        old = matching(commit.before.read(ACCOUNT_STATES), new, "account_id")
         self._publish(commit, stack([_holdings(new, 1), _holdings(old, -1)]))
 
     def result(self, store: Snapshot) -> DataFrame:

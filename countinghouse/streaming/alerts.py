@@ -20,7 +20,7 @@ from countinghouse.operators.fraud.rules import (
 )
 from countinghouse.parameters import whole
 from countinghouse.plans.episodes import merge_episodes
-from countinghouse.plans.joins import stack
+from countinghouse.plans.joins import matching, stack
 from countinghouse.plans.trailing import with_trailing_sums
 from countinghouse.schema import DATE, ID, MONEY, MONEY_TOTAL, TEXT, WALL_CLOCK, columns
 from countinghouse.sources.bank import Bank
@@ -153,8 +153,7 @@ class DeclineBursts(HistoryJob):
     def take_in(self, commit: Commit, fresh: DataFrame, days: Days) -> None:
         reach = days.widened(self.gap)
         in_reach = (day_of("ended_at") >= reach.first) & (day_of("started_at") <= reach.last)
-        accounts = fresh.select("account_id").distinct()
-        old = commit.read(self.BURSTS).where(in_reach).join(accounts, "account_id", "left_semi")
+        old = matching(commit.read(self.BURSTS).where(in_reach), fresh, "account_id")
         singles = fresh.select(
             "account_id",
             F.col("ts").alias("started_at"),
@@ -201,8 +200,8 @@ class SpendSpikeAlerts(HistoryJob):
         memory = timedelta(days=self.detector.days)
         restated = Days(days.first, days.widened(memory).last)
         daily = commit.read(self.SPENDING, days.widened(memory))
-        new = self.detector.spikes(daily.join(touched, "account_id", "left_semi"))
-        old = commit.read(self.ALERTS, restated).join(touched, "account_id", "left_semi")
+        new = self.detector.spikes(matching(daily, touched, "account_id"))
+        old = matching(commit.read(self.ALERTS, restated), touched, "account_id")
         commit.restate(self.ALERTS, old, new.where(F.col("on_date").between(*restated)))
 
     def result(self, store: Snapshot) -> DataFrame:

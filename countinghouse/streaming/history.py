@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import time_bucket
-from countinghouse.plans.joins import stack
+from countinghouse.plans.joins import matching, stack
 from countinghouse.sources.scratch import cached
 from countinghouse.sources.store import Commit, Days, StoredTable
 from countinghouse.streaming.runner import StreamJob
@@ -20,11 +20,9 @@ from countinghouse.streaming.runner import StreamJob
 def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch's transactions, once each, without those in ``stored``.
 
-    Copies agree in every column, so ``stored`` need only cover the days of the batch. It is first
-    narrowed to the batch's ids, which Spark does without a shuffle when the batch is small.
+    Copies agree in every column, so ``stored`` need only cover the days of the batch.
     """
-    seen = stored.join(batch.select("txn_id").distinct(), "txn_id", "left_semi")
-    return batch.distinct().join(seen, "txn_id", "left_anti")
+    return batch.distinct().join(matching(stored, batch, "txn_id"), "txn_id", "left_anti")
 
 
 class HistoryJob(StreamJob):
@@ -48,12 +46,8 @@ class HistoryJob(StreamJob):
         """The fresh rows, marked ``is_fresh``, and all others of their accounts within ``span``."""
         bucket = time_bucket(F.col("ts"), span)
         nearby = F.explode(F.sequence(bucket - 1, bucket + 1)).alias("bucket")
-        touched = fresh.select("account_id", nearby).distinct()
-        earlier = (
-            commit.before.read(self.HISTORY, days.widened(span))
-            .withColumn("bucket", bucket)
-            .join(touched, ["account_id", "bucket"], "left_semi")
-            .drop("bucket")
-        )
+        stored = commit.before.read(self.HISTORY, days.widened(span)).withColumn("bucket", bucket)
+        touched = fresh.select("account_id", nearby)
+        earlier = matching(stored, touched, "account_id", "bucket").drop("bucket")
         with cached(earlier):
             yield stack([fresh.withColumn("is_fresh", F.lit(True)), earlier])

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countinghouse.sources.bank import Bank, table_path
+from countinghouse.sources.bank import Bank, find_extract
 from countinghouse.sources.scratch import output_folder
 from countinghouse.streaming import accounts, alerts, ledger
 from countinghouse.streaming.runner import StreamJob, catch_up, read_arrivals
@@ -73,5 +73,5 @@ def stream_top_customers(
 
 
 def _run(job: StreamJob, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    arrivals = read_arrivals(spark, job.source, table_path(data_dir, job.source))
+    arrivals = read_arrivals(spark, job.source, *find_extract(spark, data_dir, job.source))
     return catch_up(job, arrivals, output_folder(spark, output))

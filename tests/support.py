@@ -21,6 +21,8 @@ from countinghouse.sql import plain_sql
 START = datetime(2024, 1, 1)
 TICK = timedelta(microseconds=1)
 
+_SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz"}
+
 
 def at(**since_start):
     return START + timedelta(**since_start)
@@ -90,7 +92,8 @@ def assert_same_rows(frame, expected):
 def assert_matches_sql(frame, folder, name):
     """Compare with the plain SQL of that name, and return the number of rows."""
     expected = duck(folder, plain_sql(name))
-    assert frame.columns == list(expected.columns)
+    types = [str(kind).lower() for kind in expected.types]
+    assert frame.dtypes == [(c, _SPARK_TYPES.get(t, t)) for c, t in zip(expected.columns, types)]
     rows = expected.fetchall()
     assert_same_rows(frame, rows)
     return len(rows)

@@ -30,7 +30,7 @@ def test_the_source_format_does_not_matter(spark, awkward_dir, tmp_path, file_fo
     for spec in DATABASE_TABLES:
         reordered = original.table(spec).select(*reversed(spec.columns))
         writer(reordered, file_format).save(table_path(tmp_path, spec, file_format))
-    raw = Bank(spark, tmp_path, file_format)
+    raw = Bank(spark, tmp_path)
     assert_matches_sql(load_bank(raw, tmp_path / "database"), awkward_dir, "load_bank")
     loaded = open_database(spark, tmp_path / "database")
     assert set(rows_of(loaded.transactions)) < set(rows_of(original.transactions))
