@@ -81,10 +81,10 @@ def monthly_customer_retention(bank: Bank) -> DataFrame:
     month = F.col("month")
     active = (
         bank.transactions.where(is_posted())
-        .groupBy("account_id")
-        .agg(F.collect_set(month_number("ts")).alias("months"))
+        .select("account_id", month_number("ts").alias("month"))
+        .distinct()
         .join(bank.accounts.where(F.col("customer_id").isNotNull()), "account_id")
-        .select("customer_id", F.explode("months").alias("month"))
+        .select("customer_id", "month")
         .distinct()
     )
     history = Window.partitionBy("customer_id").orderBy("month")
@@ -99,8 +99,8 @@ def monthly_customer_retention(bank: Bank) -> DataFrame:
         *(F.count_if(kind == name).alias(f"n_{name}") for name in _MOVES),
     )
     return (
-        ledger_months(bank.transactions)
-        .select(F.explode("months").alias("month"))
+        bank.spark.range(1)
+        .select(F.explode(ledger_months(bank.transactions)).alias("month"))
         .join(counts, "month", "left")
         .fillna(0)
         .withColumn("month", month_from_number(month))

@@ -122,8 +122,8 @@ def average_daily_balance(bank: Bank) -> DataFrame:
 
 def _account_months(bank: Bank) -> DataFrame:
     """Every account with its closing balance, once for each month of the ledger."""
-    accounts = bank.accounts.withColumn("months", ledger_months(bank.transactions).scalar())
-    numbered = accounts.select("account_id", "balance", F.explode("months").alias("month"))
+    months = F.explode(ledger_months(bank.transactions))
+    numbered = bank.accounts.select("account_id", "balance", months.alias("month"))
     return numbered.withColumns(
         {"month": month_from_number(F.col("month")), "is_known": F.lit(True)}
     )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import day_of
 from countinghouse.functions.ledger import is_posted
-from countinghouse.functions.money import or_zero, ratio, total
+from countinghouse.functions.money import ratio, total, total_or_zero
 from countinghouse.operators.fraud.rules import Structuring
 from countinghouse.parameters import Number, exact, span_of_hours, whole
 from countinghouse.plans.ledger import confirmed_fraud, each_once, transfers
@@ -58,26 +58,29 @@ def customer_structuring(
 
 def funnel_accounts(bank: Bank, min_senders: int = 5, min_ratio: Number = 0.9) -> DataFrame:
     """Days on which an account collected from many senders and sent most on by the next day."""
-    sent = transfers(bank.transactions, day_of("ts").alias("on_date"), "amount")
-    daily = (
-        sent.where(F.col("amount") > 0)
-        .dropna()
-        .groupBy("src", "dst", "on_date")
-        .agg(total("amount").alias("amount"))
-    )
-    collected = (
-        daily.groupBy(F.col("dst").alias("account_id"), "on_date")
-        .agg(F.count("*").alias("n_senders"), total("amount").alias("received"))
-        .where(F.col("n_senders") >= whole("min_senders", min_senders))
-    )
-    passed_on = (
-        daily.withColumn("on_date", F.explode(F.array("on_date", F.date_sub("on_date", 1))))
-        .groupBy(F.col("src").alias("account_id"), "on_date")
-        .agg(total("amount").alias("sent_on"))
+    day, sender, amount = F.col("day"), F.col("sender"), F.col("amount")
+
+    def entry(account: str, on_date: Column, sent_by: Column) -> Column:
+        whose = F.col(account).alias("account_id")
+        return F.struct(whose, on_date.alias("on_date"), sent_by.alias("sender"))
+
+    # A transfer counts for its receiver on its day, and for its sender then and the day before.
+    entries = F.array(
+        entry("dst", day, F.col("src")),
+        entry("src", day, F.lit(None)),
+        entry("src", day - 1, F.lit(None)),
     )
     return (
-        collected.join(passed_on, ["account_id", "on_date"], "left")
-        .withColumn("sent_on", or_zero("sent_on"))
+        transfers(bank.transactions, day_of("ts").alias("day"), "amount")
+        .where(amount > 0)
+        .select(F.inline(entries), amount)
+        .groupBy("account_id", "on_date")
+        .agg(
+            F.count_distinct(sender).alias("n_senders"),
+            total(F.when(sender.isNotNull(), amount)).alias("received"),
+            total_or_zero(F.when(sender.isNull(), amount)).alias("sent_on"),
+        )
+        .where(F.col("n_senders") >= whole("min_senders", min_senders))
         .where(F.col("sent_on") >= F.col("received") * exact("min_ratio", min_ratio))
     )
 

@@ -68,12 +68,12 @@ def transfer_communities(bank: Bank, resolution: float = 1.0, min_gain: float =
     inside = F.when(F.col("src_community") == F.col("dst_community"), F.col("weight")).otherwise(0)
     communities = (
         with_ends(links, members, "community")
-        .groupBy(F.col("src_community").alias("community"))
+        .groupBy(F.col("src_community").alias("community_id"))
         .agg(
-            F.min("src").alias("community_id"),
             F.count_distinct("src").alias("n_accounts"),
             ratio(F.sum(inside), F.sum("weight")).alias("internal_share"),
         )
     )
-    described = members.join(materialize(communities), "community").drop("community")
-    return described.withColumnRenamed("node", "account_id")
+    accounts = members.toDF("account_id", "community_id")
+    described = accounts.join(materialize(communities), "community_id")
+    return described.select("account_id", *communities.columns)

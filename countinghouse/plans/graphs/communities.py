@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.plans.graphs.components import connected_components
 from countinghouse.plans.graphs.edges import with_ends
 from countinghouse.plans.joins import splittable_key, stack
 from countinghouse.sources.scratch import Saved, materialize, save
@@ -16,9 +17,19 @@ def modularity_communities(links: DataFrame, resolution: float, min_gain: float)
     """``node, community`` from a stored table of ``src, dst, weight`` links in both directions.
 
     Modularity rewards the weight inside communities beyond what their sizes would give by chance,
-    so a hub does not pull everything into one. Nodes move to the neighbouring community that gains
-    most; then each community becomes one node, until a level gains less than ``min_gain``.
+    so a hub does not pull everything into one. Each community is connected and is named after its
+    smallest node.
     """
+    groups = materialize(_optimise(links, resolution, min_gain))
+    # A node that moves on can leave a group in pieces, and parting those never lowers modularity.
+    inner = with_ends(links.where("src < dst"), groups, "community")
+    pieces = connected_components(inner.where("src_community = dst_community"))
+    named = groups.select("node").join(pieces, "node", "left")
+    return named.select("node", F.coalesce("component", "node").alias("community"))
+
+
+def _optimise(links: DataFrame, resolution: float, min_gain: float) -> DataFrame:
+    """Move nodes, then merge each community into one, until that gains less than ``min_gain``."""
     nodes = _singletons(links)
     membership = nodes.rows.select("node", "community")
     if not nodes.n_rows:

@@ -40,10 +40,11 @@ def transfer_links(transactions: DataFrame, min_amount: Number) -> DataFrame:
     return transactions.where(is_transfer() & is_large).select(*_ends()).distinct()
 
 
-def ledger_months(transactions: DataFrame) -> DataFrame:
-    """One row with ``months``: every month number from the first to the last posted time."""
-    months = F.sequence(month_number(F.min("ts")), month_number(F.max("ts")))
-    return transactions.where(is_posted()).agg(months.alias("months"))
+def ledger_months(transactions: DataFrame) -> Column:
+    """An array of every month number from the first to the last posted time, read right away."""
+    ends = month_number(F.min("ts")), month_number(F.max("ts"))
+    first, last = transactions.where(is_posted()).agg(*ends).first()
+    return F.sequence(F.lit(first).cast("int"), F.lit(last).cast("int"))
 
 
 def confirmed_fraud(bank: Bank) -> DataFrame:
