@@ -1,4 +1,4 @@
-"""The ten fraud rules. Creating a rule checks its parameters.
+"""The ten fraud rules.
 
 An account's transactions are ordered by ``ts``, then ``txn_id``. Time limits are inclusive, to
 the microsecond. Only posted rows are flagged, unless a rule speaks of attempts.
@@ -6,94 +6,23 @@ the microsecond. Only posted rows are flagged, unless a rule speaks of attempts.
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.ledger import (
-    is_attempt,
     is_cash_between,
     is_credit,
     is_debit,
-    is_declined,
     is_posted,
     is_transfer,
 )
+from countinghouse.operators.fraud.base import FLAGGED, ORDER, RowRule, Rule, SequenceRule
 from countinghouse.parameters import Number, exact, span_of_hours, whole
 from countinghouse.plans.forwarding import Forwarding
 from countinghouse.plans.sampled import Sampled
 from countinghouse.plans.timeline import Frame, Running, Timeline, running_max
 from countinghouse.plans.trailing import nth_latest_time
 
-FLAGGED = ("txn_id", "account_id", "ts", "amount")
-_ORDER = ("ts", "txn_id")
-
-
-class Rule(ABC):
-    """A pattern in the ledger.
-
-    ``look_back`` is how much recent history decides a flag. Of anything older, a rule may depend
-    only on an account's first posted row and its first transfer to each counterparty; incremental
-    screening relies on that. ``lags`` and ``leads`` say how many neighbouring rows it compares.
-    """
-
-    name: str
-    look_back = timedelta(0)
-    lags = 0
-    leads = 0
-
-    @abstractmethod
-    def flags(self, ledger: Sampled) -> DataFrame:
-        """``txn_id, account_id, ts, amount, pattern`` of each flagged transaction, once."""
-
-    def _labelled(self, flagged: DataFrame) -> DataFrame:
-        return flagged.select(*FLAGGED, F.lit(self.name).alias("pattern"))
-
-
-class SequenceRule(Rule):
-    """A rule about the order of an account's attempts. Such rules share one sort of the ledger.
-
-    The attempts have the columns ``posted``, ``declined`` and ``debit`` in place of the codes.
-    """
-
-    def window_columns(self, attempts: Timeline) -> dict[str, Column]:
-        """Columns over the neighbouring attempts that :meth:`condition` needs."""
-        return {}
-
-    def running_columns(self) -> dict[str, Running]:
-        """Running aggregates that :meth:`condition` needs."""
-        return {}
-
-    @abstractmethod
-    def condition(self) -> Column:
-        """Whether an attempt is flagged."""
-
-    def flags(self, ledger: Sampled) -> DataFrame:
-        return sequence_flags(ledger, [self])
-
-
-def sequence_flags(ledger: Sampled, rules: Sequence[SequenceRule]) -> DataFrame:
-    """The flags of several sequence rules from a single pass."""
-    codes = is_posted().alias("posted"), is_declined().alias("declined"), is_debit().alias("debit")
-    attempts = Timeline.of(
-        ledger.where(is_attempt()).select(*FLAGGED, *codes),
-        ["account_id"],
-        _ORDER,
-        lags=max(rule.lags for rule in rules),
-        leads=max(rule.leads for rule in rules),
-        drop_copies=True,
-    )
-    windowed, running = {}, {}
-    for rule in rules:
-        windowed |= rule.window_columns(attempts)
-        running |= rule.running_columns()
-    attempts = attempts.with_running(**running).with_columns(**windowed)
-    patterns = F.explode(F.array(*(F.when(rule.condition(), rule.name) for rule in rules)))
-    return attempts.rows().select(*FLAGGED, patterns.alias("pattern")).dropna(subset="pattern")
-
 
 class HighVelocity(SequenceRule):
     """An attempt whose account has made ``min_count`` attempts within ``hours``."""
@@ -150,17 +79,6 @@ class DormantReactivation(SequenceRule):
         return F.col("posted") & (F.col("amount") >= self.min_amount) & was_idle
 
 
-class RowRule(Rule):
-    """A rule that looks at one transaction at a time."""
-
-    @abstractmethod
-    def condition(self) -> Column:
-        """Whether a ledger row is flagged."""
-
-    def flags(self, ledger: Sampled) -> DataFrame:
-        return self._labelled(ledger.rows.where(self.condition())).distinct()
-
-
 class LargeTransactions(RowRule):
     """A transaction of at least ``min_amount``."""
 
@@ -212,7 +130,7 @@ class Structuring(Rule):
     def flags(self, ledger: Sampled) -> DataFrame:
         rows = ledger.where(self.in_band()).select(*FLAGGED)
         cash = Timeline.of(
-            rows, ["account_id"], _ORDER, lags=self.lags, leads=self.leads, drop_copies=True
+            rows, ["account_id"], ORDER, lags=self.lags, leads=self.leads, drop_copies=True
         )
         repeated = nth_latest_time(cash, self.min_count) >= F.col("ts") - self.look_back
         return self._labelled(cash.with_columns(repeated=repeated).rows().where("repeated"))
@@ -231,7 +149,7 @@ class RepeatPayments(Rule):
         is_payment = is_posted() & is_debit() & F.col("counterparty_id").isNotNull()
         rows = ledger.where(is_payment).select(*FLAGGED, "counterparty_id")
         pair = ["account_id", "counterparty_id"]
-        payments = Timeline.of(rows, pair, _ORDER, lags=1, drop_copies=True)
+        payments = Timeline.of(rows, pair, ORDER, lags=1, drop_copies=True)
         difference = F.abs(F.col("amount") - F.lag("amount").over(payments.window))
         is_recent = F.lag("ts").over(payments.window) >= F.col("ts") - self.look_back
         marked = payments.with_columns(repeats=(difference <= self.tolerance) & is_recent)
@@ -242,6 +160,7 @@ class NewCounterparty(Rule):
     """An account's first transfer to a counterparty, if it is of at least ``min_amount``."""
 
     name = "new_counterparty"
+    sorts = False
 
     def __init__(self, min_amount: Number = 100):
         self.min_amount = exact("min_amount", min_amount)
@@ -251,7 +170,7 @@ class NewCounterparty(Rule):
         first = (
             sent.where(F.col("counterparty_id").isNotNull())
             .groupBy("account_id", "counterparty_id")
-            .agg(F.min(F.struct(*_ORDER, "amount")).alias("first"))
+            .agg(F.min(F.struct(*ORDER, "amount")).alias("first"))
             .select("account_id", "first.*")
         )
         return self._labelled(first.where(F.col("amount") >= self.min_amount))

@@ -7,7 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from countinghouse.operators.fraud.rules import RULES, Rule, SequenceRule, sequence_flags
+from countinghouse.operators.fraud.base import RowRule, Rule, SequenceRule, sequence_flags
+from countinghouse.operators.fraud.rules import RULES
 from countinghouse.parameters import Selection, select
 from countinghouse.plans.joins import stack
 from countinghouse.plans.sampled import Sampled
@@ -32,14 +33,16 @@ def fraud_patterns(bank: Bank, rules: Selection = None) -> DataFrame:
 
 
 def screen(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The flags of the rules. They share one sample, and the sequence rules also one sort."""
-    overlap = max(rule.lags + rule.leads for rule in rules)
-    ledger = Sampled.of(transactions.select(*SCREENED), overlap)
+    """The flags of the rules, from as few passes over the ledger as their kinds allow."""
     in_sequence = [rule for rule in rules if isinstance(rule, SequenceRule)]
-    passes = [rule.flags for rule in rules if rule not in in_sequence]
+    riders = [rule for rule in rules if isinstance(rule, RowRule)] if in_sequence else []
+    passes = [rule.flags for rule in rules if rule not in in_sequence + riders]
     if in_sequence:
-        passes.append(partial(sequence_flags, rules=in_sequence))
-    if len(passes) == 1:
-        return passes[0](ledger)
-    ledger = ledger.drawn()
-    return stack(run_together(transactions.sparkSession, [partial(p, ledger) for p in passes]))
+        passes.append(partial(sequence_flags, rules=in_sequence, row_rules=riders))
+
+    ledger = Sampled(transactions.select(*SCREENED))
+    if any(rule.sorts for rule in rules):
+        ledger = Sampled.of(ledger.rows, overlap=max(rule.lags + rule.leads for rule in rules))
+    if len(passes) > 1:
+        ledger = ledger.drawn()
+    return stack(run_together(transactions.sparkSession, [partial(run, ledger) for run in passes]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -40,8 +40,10 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs at once, so that the tail of one does not idle the cluster."""
-    jobs = [inheritable_thread_target(spark)(job) for job in jobs]
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        return [future.result() for future in [pool.submit(job) for job in jobs]]
+    if len(jobs) < 2:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in started]

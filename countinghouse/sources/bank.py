@@ -100,29 +100,32 @@ class Bank:
         return self.table(schema.FRAUD_REVIEWS)
 
     def table(self, spec: TableSpec) -> DataFrame:
-        """The table with exactly its declared columns and types. Parquet is taken on trust."""
+        """The table with exactly its declared columns; a value of the wrong type is an error."""
         if spec.name not in self._opened:
             source = self._source(spec)
             if isinstance(source, Files) and source.file_format == "parquet":
                 rows = self.spark.read.schema(spec.schema).parquet(source.path)
             else:
-                rows = self.inspected_table(spec).drop(UNREADABLE)
+                rows = self._inspect(spec, mode="FAILFAST").drop(UNREADABLE)
             self._opened[spec.name] = rows
         return self._opened[spec.name]
 
     def inspected_table(self, spec: TableSpec) -> DataFrame:
-        """The table after making sure that the source has all its columns.
+        """The table for loading: a missing column is an error even in Parquet, a bad record is not.
 
         One more column, ``unreadable_record``, holds the text of CSV and JSON records that do not
         fit the declared types.
         """
+        return self._inspect(spec, mode="PERMISSIVE")
+
+    def _inspect(self, spec: TableSpec, mode: str) -> DataFrame:
         source = self._source(spec)
         if isinstance(source, DataFrame):
             rows = source
         elif source.file_format == "parquet":
             rows = self.spark.read.parquet(source.path)
         else:
-            rows = self._read_text(spec, source)
+            rows = self._read_text(spec, source, mode)
         present = rows.columns
         if missing := [name for name in spec.columns if name not in present]:
             raise MissingColumnError(f"{spec.name} lacks the columns {', '.join(missing)}")
@@ -138,7 +141,7 @@ class Bank:
         source = self._sources[spec.name]
         return source if isinstance(source, DataFrame) else Files(str(source), self._file_format)
 
-    def _read_text(self, spec: TableSpec, files: Files) -> DataFrame:
+    def _read_text(self, spec: TableSpec, files: Files, mode: str) -> DataFrame:
         path, file_format = files
         if file_format == "csv":
             names = reader(self.spark, "csv").load(path).columns
@@ -147,7 +150,7 @@ class Bank:
         declared = {field.name: field.dataType for field in spec.schema}
         fields = [StructField(name, declared.get(name, TEXT)) for name in [*names, UNREADABLE]]
         return reader(self.spark, file_format).load(
-            path, schema=StructType(fields), columnNameOfCorruptRecord=UNREADABLE
+            path, schema=StructType(fields), mode=mode, columnNameOfCorruptRecord=UNREADABLE
         )
 
     def _json_members(self, spec: TableSpec, path: str) -> list[str]:

@@ -35,10 +35,11 @@ _READ_OPTIONS = {
         "header": True,
         "enforceSchema": False,
         "escape": '"',
+        "mode": "FAILFAST",
         "multiLine": True,
         "nullValue": uuid4().hex,
     },
-    "json": {},
+    "json": {"mode": "FAILFAST"},
 }
 
 

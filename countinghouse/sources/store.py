@@ -5,7 +5,7 @@ lists the folders that make up each table and says how far the job has got. A jo
 before that leaves nothing that a reader would see. Nothing is ever rewritten or removed::
 
     <folder>/_commits/0000000007.json
-    <folder>/<table>/_part=<sequence>-<unique name>/[in_month=2024-06-01/]part-*.parquet
+    <folder>/<table>/store_part=<sequence>-<unique name>/[in_month=2024-06-01/]part-*.parquet
 
 An upsert writes only the rows that changed, and reading lays them over the earlier ones, so
 its cost follows the size of the change and not that of the table. One job writes at a time.
@@ -34,7 +34,7 @@ from countinghouse.sources.formats import reader, writer
 
 MAX_PARTS = 24
 
-_PART = "_part"
+_PART = "store_part"
 _DELETED = "_deleted"
 _MONTH = "in_month"
 

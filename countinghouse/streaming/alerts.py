@@ -12,12 +12,8 @@ from countinghouse.functions.clock import day_of
 from countinghouse.functions.ledger import is_attempt, is_declined
 from countinghouse.functions.money import total_or_zero
 from countinghouse.operators.anomalies.detectors import DailySpendSpikes
-from countinghouse.operators.fraud.rules import (
-    FLAGGED,
-    HighVelocity,
-    LargeTransactions,
-    PassThrough,
-)
+from countinghouse.operators.fraud.base import FLAGGED
+from countinghouse.operators.fraud.rules import HighVelocity, LargeTransactions, PassThrough
 from countinghouse.parameters import whole
 from countinghouse.plans.episodes import merge_episodes
 from countinghouse.plans.joins import matching, stack

@@ -66,9 +66,11 @@ def start(
             job.open(commit)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        current = Store(batch.sparkSession, folder)
-        if batch_id > current.progress["batch_id"]:
-            with current.commit(batch_id=batch_id) as commit:
+        committed = store.progress["batch_id"]
+        if batch_id < committed:
+            raise RuntimeError(f"the checkpoint in {folder} is older than the tables beside it")
+        if batch_id > committed:
+            with store.commit(batch_id=batch_id) as commit:
                 job.update(commit, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -3,10 +3,13 @@
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from countinghouse import Bank, Store
 from countinghouse.catalog import QUERIES
 from countinghouse.schema import TRANSACTIONS
+from countinghouse.sources.bank import table_path
+from countinghouse.sources.formats import writer
 from countinghouse.sql import plain_sql
 from countinghouse.streaming import accounts, alerts, ledger
 from countinghouse.streaming.runner import catch_up, read_arrivals, start
@@ -102,6 +105,21 @@ def test_a_late_debit_withdraws_a_spike_a_week_later(spark, tmp_path):
     assert deliveries.deliver([txn(0, at(), 50)]).catch_up().count() == 0
 
 
+def test_a_lost_checkpoint_is_noticed(spark, tmp_path):
+    deliveries = Deliveries(spark, ledger.HourlyActivity(), tmp_path)
+    Store(spark, deliveries.output).note(batch_id=5)
+    with pytest.raises(StreamingQueryException, match="older than the tables"):
+        deliveries.deliver([txn(1, at())]).catch_up()
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_text_files_stream_too(spark, awkward_dir, tmp_path, file_format):
+    rows = Bank(spark, awkward_dir).transactions
+    writer(rows, file_format).save(table_path(tmp_path, TRANSACTIONS, file_format))
+    result = QUERIES["stream_ledger_ingest"](spark, str(tmp_path))
+    assert_matches_sql(result, awkward_dir, "stream_ledger_ingest")
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     job = ledger.HourlyActivity()
     deliveries = Deliveries(spark, job, tmp_path)
