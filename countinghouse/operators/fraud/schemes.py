@@ -10,6 +10,7 @@ from countinghouse.functions.ledger import is_posted
 from countinghouse.functions.money import ratio, total, total_or_zero
 from countinghouse.operators.fraud.rules import Structuring
 from countinghouse.parameters import Number, exact, span_of_hours, whole
+from countinghouse.plans.joins import regrouped_by
 from countinghouse.plans.ledger import confirmed_fraud, each_once, transfers
 from countinghouse.plans.timeline import Timeline
 from countinghouse.plans.trailing import with_trailing_sums
@@ -95,9 +96,9 @@ def compromised_merchants(bank: Bank, hours: Number = 720) -> DataFrame:
     return (
         purchases.where(F.col("counterparty_id").isNotNull())
         .join(materialize(first_fraud), "account_id", "left")
-        .groupBy("counterparty_id", "account_id")
+        .groupBy(regrouped_by("counterparty_id", "account_id"))
         .agg(F.bool_or(shortly_before).alias("is_victim"))
-        .groupBy("counterparty_id")
+        .groupBy("group.counterparty_id")
         .agg(F.count_if("is_victim").alias("n_victims"), F.count("*").alias("n_accounts"))
         .where(F.col("n_victims") > 0)
         .withColumn("victim_share", ratio("n_victims", "n_accounts"))

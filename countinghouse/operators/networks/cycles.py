@@ -65,11 +65,12 @@ def _triangles(links: DataFrame) -> DataFrame:
     ranked = links
     for end in ("src", "dst"):
         ranked = ranked.join(degrees.toDF("period", end, f"{end}_rank"), ["period", end])
+    ranked = materialize(ranked.selectExpr(*links.columns, "src_rank < dst_rank AS ascends"))
 
     def between(rows: DataFrame, src: str, dst: str) -> DataFrame:
         return rows.select("period", F.col("src").alias(src), F.col("dst").alias(dst))
 
-    ascends = F.col("src_rank") < F.col("dst_rank")
+    ascends = F.col("ascends")
     rotations = [
         F.struct(*(F.col(old).alias(new) for old, new in zip(order, "xyz")))
         for order in ("xyz", "yzx", "zxy")
@@ -77,6 +78,6 @@ def _triangles(links: DataFrame) -> DataFrame:
     return (
         between(ranked.where(ascends), "x", "y")
         .join(between(ranked.where(~ascends), "z", "x"), ["period", "x"])
-        .join(between(links, "y", "z"), ["period", "y", "z"], "left_semi")
+        .join(between(ranked, "y", "z"), ["period", "y", "z"], "left_semi")
         .select("period", F.inline(F.array(*rotations)))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.plans.graphs.components import connected_components
 from countinghouse.plans.graphs.edges import with_ends
-from countinghouse.plans.joins import splittable_key, stack
+from countinghouse.plans.joins import regrouped_by, splittable_key, stack
 from countinghouse.sources.scratch import Saved, materialize, save
 
 SWEEPS_PER_LEVEL = 3
@@ -91,7 +91,7 @@ def _move(links: DataFrame, nodes: DataFrame, chance: float, downwards: bool) ->
     )
     others = F.col("size") - F.when(option == own, strength).otherwise(0)
     gain = F.col("weight") - strength * chance * others
-    best = F.max(F.struct(gain, option == own, option)).option
+    best = F.col("best")
     may_move = (best < own) if downwards else (best > own)
     return (
         stack(options)
@@ -99,7 +99,8 @@ def _move(links: DataFrame, nodes: DataFrame, chance: float, downwards: bool) ->
         .agg(F.sum("weight").alias("weight"))
         .join(sizes.select("option", "size"), "option")
         .join(nodes, "node")
-        .groupBy("node", "strength", "community")
-        .agg(F.when(may_move, best).otherwise(own).alias("chosen"))
-        .select("node", "strength", F.col("chosen").alias("community"))
+        .groupBy(regrouped_by("node", "strength", "community"))
+        .agg(F.max(F.struct(gain, option == own, option)).option.alias("best"))
+        .select("group.*", best)
+        .select("node", "strength", F.when(may_move, best).otherwise(own).alias("community"))
     )

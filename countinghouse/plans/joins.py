@@ -37,6 +37,15 @@ def splittable_key(key: str) -> Column:
     return F.max(key)
 
 
+def regrouped_by(*columns: str) -> Column:
+    """The columns as one grouping key named ``group``, for use after a join on a hot key.
+
+    Spark leaves a skewed join whole if the next aggregation can reuse its partitioning. It cannot
+    reuse it for this key, so the join is split and only partial aggregates are shuffled.
+    """
+    return F.struct(*columns).alias("group")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
