@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import day_of, moment
 from countinghouse.plans.joins import matching, stack
+from countinghouse.sources.scratch import Workspace
 from countinghouse.sources.store import Commit, Days, Store, StoredTable
 
 BOOKED_BEFORE = "booked_before"
@@ -38,22 +39,23 @@ def take_in_bookings(
     fall into the same increment.
     """
     booked_at = F.col("booked_at")
-    new = transactions
+    new = transactions.drop("memo")
     if booked_before is not None:
         new = new.where(booked_at < moment(booked_before))
     if reached := store.progress.get(BOOKED_BEFORE):
         new = new.where(booked_at >= moment(datetime.fromisoformat(reached)))
-    latest, *days = new.agg(F.max(booked_at), day_of(F.min("ts")), day_of(F.max("ts"))).first()
     is_first = BOOKED_BEFORE not in store.progress
-    if latest is None:
-        if is_first:
+    with Workspace() as workspace:
+        # Later increments are a sliver of the ledger, so they are picked out of it only once.
+        new = new if is_first else workspace.materialize(new)
+        latest, *days = new.agg(F.max(booked_at), day_of(F.min("ts")), day_of(F.max("ts"))).first()
+        if latest is not None:
+            mark = latest + timedelta(microseconds=1)
+            ledger = transactions.where(booked_at < moment(mark))
+            with store.commit(**{BOOKED_BEFORE: mark.isoformat()}) as commit:
+                update(commit, Increment(ledger, new, Days(*days), is_first))
+        elif is_first:
             store.note(**{BOOKED_BEFORE: None})
-        return
-    mark = latest + timedelta(microseconds=1)
-    so_far = booked_at < moment(mark)
-    increment = Increment(transactions.where(so_far), new.where(so_far), Days(*days), is_first)
-    with store.commit(**{BOOKED_BEFORE: mark.isoformat()}) as commit:
-        update(commit, increment)
 
 
 def add_to_totals(

@@ -37,6 +37,8 @@ MAX_PARTS = 24
 _PART = "store_part"
 _DELETED = "_deleted"
 _MONTH = "in_month"
+# Spark cannot skip Parquet row groups by a wall-clock time, but it can by a date stored beside it.
+_DAY = "in_day"
 
 
 class Days(NamedTuple):
@@ -127,7 +129,7 @@ class Snapshot:
 
     def _scan(self, table: StoredTable, parts: list[_Part], days: Days | None = None) -> DataFrame:
         added = {_DELETED: BooleanType()} if table.key else {}
-        added |= {_PART: TEXT} | ({_MONTH: DATE} if table.dated_by else {})
+        added |= {_PART: TEXT} | ({_DAY: DATE, _MONTH: DATE} if table.dated_by else {})
         layout = StructType([*table.schema, *columns(**added)])
         root = f"{self.folder}/{table.name}"
         paths = [f"{root}/{_PART}={part.name}" for part in parts if part.n_rows]
@@ -137,8 +139,8 @@ class Snapshot:
             rows = self.spark.range(0).selectExpr(*_typed(layout, "NULL")).where("false")
         if days:
             in_months = F.col(_MONTH).between(days.first.replace(day=1), days.last)
-            rows = rows.where(in_months & day_of(table.dated_by).between(*days))
-        return rows.drop(_MONTH)
+            rows = rows.where(in_months & F.col(_DAY).between(*days))
+        return rows.drop(_DAY, _MONTH)
 
 
 class Commit(Snapshot):
@@ -173,10 +175,14 @@ class Commit(Snapshot):
             changes = changes.unionByName(_conform(table, deleted, deleted=True))
         return self._add(table, changes).where(~F.col(_DELETED)).to(table.schema)
 
-    def restate(self, table: StoredTable, old: DataFrame, new: DataFrame) -> DataFrame:
+    def restate(self, table: StoredTable, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in the place of the stored rows ``old``, writing only the differences."""
-        changed = join_with_nulls(_conform(table, new), old, table.schema.names, "left_anti")
-        return self.upsert(table, changed, join_with_nulls(old, new, table.key, "left_anti"))
+        row = F.struct(*table.schema.names)
+        before = old.select(*table.key, row.alias("old"))
+        after = _conform(table, new).select(*table.key, row.alias("new"))
+        changed = join_with_nulls(after, before, table.key, "full").where("NOT old <=> new")
+        changes = changed.withColumn("row", F.coalesce("new", "old"))
+        self._add(table, changes.select("row.*", F.isnull("new").alias(_DELETED)))
 
     def _add(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         part = self._write(table, rows)
@@ -206,8 +212,8 @@ class Commit(Snapshot):
         folders = list(table.partition_by)
         if table.dated_by:
             folders.append(_MONTH)
-            rows = rows.withColumn(_MONTH, month_of(table.dated_by))
-            rows = rows.sortWithinPartitions(*folders, table.dated_by)
+            dates = {_DAY: day_of(table.dated_by), _MONTH: month_of(table.dated_by)}
+            rows = rows.withColumns(dates).sortWithinPartitions(*folders, _DAY)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("n_rows"))
         path = f"{self.folder}/{table.name}/{_PART}={name}"

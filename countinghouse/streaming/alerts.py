@@ -21,6 +21,7 @@ from countinghouse.plans.trailing import with_trailing_sums
 from countinghouse.schema import DATE, ID, MONEY, MONEY_TOTAL, TEXT, WALL_CLOCK, columns
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.increments import add_to_totals
+from countinghouse.sources.scratch import cached
 from countinghouse.sources.store import Commit, Days, Snapshot, StoredTable
 from countinghouse.streaming.history import HistoryJob, unseen
 from countinghouse.streaming.runner import StreamJob
@@ -159,7 +160,8 @@ class DeclineBursts(HistoryJob):
         )
         measures = {"n_declines": F.sum, "total_amount": total_or_zero}
         new = merge_episodes(stack([old, singles]), "account_id", self.gap, **measures)
-        commit.restate(self.BURSTS, old, new)
+        with cached(old):
+            commit.restate(self.BURSTS, old, new)
 
     def result(self, store: Snapshot) -> DataFrame:
         return store.read(self.BURSTS).where(F.col("n_declines") >= self.min_declines)
