@@ -1 +1 @@
-"""Column expressions for money, wall-clock time and the meaning of ledger rows."""
+"""Small building blocks: money, wall-clock time, the meaning of ledger rows, and joins."""

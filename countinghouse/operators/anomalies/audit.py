@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import month_of
+from countinghouse.functions.frames import join_with_nulls
 from countinghouse.functions.ledger import has_posted_amount, is_debit, is_posted, signed_amount
 from countinghouse.functions.money import cents, or_zero, ratio, total
 from countinghouse.operators.customers.statements import balance_timeline
 from countinghouse.parameters import Number, exact
-from countinghouse.plans.joins import join_with_nulls
 from countinghouse.plans.ledger import each_once, posted
 from countinghouse.plans.quantiles import exact_quantiles
 from countinghouse.plans.timeline import Frame, running_min

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import day_of
+from countinghouse.functions.frames import join_with_nulls, stack
 from countinghouse.functions.ledger import has_posted_amount, is_debit
 from countinghouse.functions.money import ratio, total
 from countinghouse.operators.customers.statements import running_balance
 from countinghouse.parameters import Number, Selection, exact, one_of, select, whole
-from countinghouse.plans.joins import join_with_nulls, stack
 from countinghouse.plans.ledger import each_once
 from countinghouse.plans.quantiles import exact_quantiles
 from countinghouse.session import run_together

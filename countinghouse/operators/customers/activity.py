@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import day_of, month_from_number, month_number
+from countinghouse.functions.frames import stack
 from countinghouse.functions.ledger import is_posted
 from countinghouse.functions.money import total
 from countinghouse.parameters import one_of, whole
-from countinghouse.plans.joins import stack
 from countinghouse.plans.ledger import ledger_months, posted
 from countinghouse.sources.bank import Bank
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.plans.joins import stack
+from countinghouse.functions.frames import stack
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.scratch import materialize
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import day_of, moment, month_from_number, month_of
+from countinghouse.functions.frames import stack
 from countinghouse.functions.ledger import is_credit, is_debit, is_posted, signed_amount
 from countinghouse.functions.money import or_zero, ratio, total_or_zero
-from countinghouse.plans.joins import stack
 from countinghouse.plans.ledger import ledger_months, posted
 from countinghouse.plans.timeline import Frame, Timeline, running_max, running_sum
 from countinghouse.schema import MONEY_TOTAL

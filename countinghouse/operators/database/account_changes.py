@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from countinghouse.functions.clock import moment
-from countinghouse.plans.joins import matching, stack
+from countinghouse.functions.frames import matching, stack
 from countinghouse.plans.timeline import Frame, Timeline, running_min, running_sum
 from countinghouse.schema import ACCOUNTS, ID, WALL_CLOCK, columns
 from countinghouse.sources.bank import Bank

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import month_of
+from countinghouse.functions.frames import stack
 from countinghouse.functions.money import total
-from countinghouse.plans.joins import stack
 from countinghouse.session import run_together
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.formats import FILE_FORMATS

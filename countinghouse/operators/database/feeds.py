@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countinghouse.plans.joins import stack
+from countinghouse.functions.frames import stack
 from countinghouse.schema import (
     FEED,
     ID,

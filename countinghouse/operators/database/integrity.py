@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.constraints import ROW_CHECKS, fails
-from countinghouse.plans.joins import listed, stack
+from countinghouse.functions.frames import listed, stack
 from countinghouse.schema import DATABASE_TABLES, TableSpec
 from countinghouse.sources.bank import Bank
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countinghouse.functions.constraints import fails, fault_reason
-from countinghouse.plans.joins import listed
+from countinghouse.functions.frames import listed
 from countinghouse.schema import DATABASE_TABLES, TEXT, TableSpec, columns
 from countinghouse.session import run_together
 from countinghouse.sources.bank import UNREADABLE, Bank

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from countinghouse.functions.frames import matching, stack
 from countinghouse.functions.ledger import is_posted, signed_amount
 from countinghouse.functions.money import total_or_zero
 from countinghouse.operators.database.feeds import (
@@ -17,7 +18,6 @@ from countinghouse.operators.database.feeds import (
     is_accepted,
     parse_feed,
 )
-from countinghouse.plans.joins import matching, stack
 from countinghouse.schema import ID, MONEY_TOTAL, TRANSACTIONS, WALL_CLOCK, columns
 from countinghouse.session import run_together
 from countinghouse.sources.bank import Bank

@@ -8,13 +8,13 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.frames import listed, stack
 from countinghouse.functions.ledger import is_attempt, is_posted
 from countinghouse.functions.money import ratio, total, total_or_zero
 from countinghouse.operators.fraud.base import FLAGGED
 from countinghouse.operators.fraud.rules import RULES
 from countinghouse.parameters import Number, span_of_hours, whole
 from countinghouse.plans.episodes import merge_episodes
-from countinghouse.plans.joins import listed, stack
 from countinghouse.plans.ledger import attempts, confirmed_fraud
 from countinghouse.plans.ranking import top_places
 from countinghouse.plans.timeline import Timeline

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import day_of
+from countinghouse.functions.frames import join_with_nulls, matching, stack
 from countinghouse.functions.ledger import is_attempt, is_posted, is_transfer
 from countinghouse.operators.fraud.screening import SCREENED, configure_rules, screen
 from countinghouse.parameters import Selection
-from countinghouse.plans.joins import join_with_nulls, matching, stack
 from countinghouse.schema import ID, MONEY, TEXT, WALL_CLOCK, columns
 from countinghouse.session import run_together
 from countinghouse.sources.bank import Bank

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import day_of
+from countinghouse.functions.frames import regrouped_by
 from countinghouse.functions.ledger import is_posted
 from countinghouse.functions.money import ratio, total, total_or_zero
 from countinghouse.operators.fraud.rules import Structuring
 from countinghouse.parameters import Number, exact, span_of_hours, whole
-from countinghouse.plans.joins import regrouped_by
 from countinghouse.plans.ledger import confirmed_fraud, each_once, transfers
 from countinghouse.plans.timeline import Timeline
 from countinghouse.plans.trailing import with_trailing_sums

@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from countinghouse.functions.frames import stack
 from countinghouse.operators.fraud.base import RowRule, Rule, SequenceRule, sequence_flags
 from countinghouse.operators.fraud.rules import RULES
 from countinghouse.parameters import Selection, select
-from countinghouse.plans.joins import stack
 from countinghouse.plans.sampled import Sampled
 from countinghouse.session import run_together
 from countinghouse.sources.bank import Bank

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import month_of
+from countinghouse.functions.frames import stack
 from countinghouse.functions.money import ratio, total
 from countinghouse.parameters import Number, exact, one_of
-from countinghouse.plans.joins import stack
 from countinghouse.schema import BRANCHES, CUSTOMERS, LOANS, MONEY_TOTAL
 from countinghouse.sources.bank import Bank
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from countinghouse.plans.joins import listed, stack
+from countinghouse.functions.frames import listed, stack
 from countinghouse.schema import TEXT, columns
 from countinghouse.sources.store import Commit, Snapshot, StoredTable
 

@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countinghouse.functions.frames import stack
 from countinghouse.operators.anomalies.detectors import financial_anomalies
 from countinghouse.operators.customers.wealth import top_customers_by_balance
 from countinghouse.operators.database.loading import database_exists, load_bank, open_database
 from countinghouse.operators.fraud.screening import fraud_patterns
 from countinghouse.operators.loans.distribution import loan_distribution
 from countinghouse.operators.reports.summaries import kpi_summary
-from countinghouse.plans.joins import stack
 from countinghouse.session import run_together
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.tables import publish, read_table, table_exists

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.frames import stack
 from countinghouse.functions.ledger import is_declined
 from countinghouse.functions.money import or_zero, ratio, total, total_or_zero
 from countinghouse.operators.fraud.screening import fraud_patterns
 from countinghouse.operators.loans.repayment import is_open, loan_exposure
-from countinghouse.plans.joins import stack
 from countinghouse.plans.ledger import attempts, posted
 from countinghouse.schema import MONEY_TOTAL
 from countinghouse.sources.bank import Bank

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import time_bucket
+from countinghouse.functions.frames import stack
 from countinghouse.functions.money import cents
 from countinghouse.parameters import Number, exact, span_of_hours
-from countinghouse.plans.joins import stack
 from countinghouse.plans.sampled import Sampled
 from countinghouse.plans.timeline import Frame, Timeline, running_max, running_min
 from countinghouse.schema import MONEY

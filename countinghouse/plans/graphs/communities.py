@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.frames import regrouped_by, splittable_key, stack
 from countinghouse.plans.graphs.components import connected_components
 from countinghouse.plans.graphs.edges import with_ends
-from countinghouse.plans.joins import regrouped_by, splittable_key, stack
 from countinghouse.sources.scratch import Saved, materialize, save
 
 SWEEPS_PER_LEVEL = 3

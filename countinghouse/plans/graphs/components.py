@@ -7,9 +7,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.frames import stack
 from countinghouse.plans.graphs.edges import with_ends
 from countinghouse.plans.graphs.kernels import merge_into_stars, label_strong_components
-from countinghouse.plans.joins import stack
 from countinghouse.session import group_rows
 from countinghouse.sources.scratch import materialize, save
 
@@ -89,6 +89,22 @@ def _cut_by_reach(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     it leads to. Nodes on a cycle agree on both; where the two are the same node, that names their
     whole component.
     """
+    onward, first = F.col("onward"), F.col("first")
+    both = F.struct(
+        F.max(F.when(onward, first.node)).alias("source"),
+        F.max(F.when(~onward, first.node)).alias("target"),
+    )
+    reach = materialize(_spread_ranks(edges, seed).groupBy("node").agg(both.alias("reach")))
+    is_settled = F.col("reach.source") == F.col("reach.target")
+    members = reach.where(is_settled)
+    names = members.groupBy("reach").agg(F.min("node").alias("component"), F.count("*").alias("n"))
+    settled = members.join(materialize(names.where(F.col("n") > 1)), "reach")
+    undecided = with_ends(edges, reach.where(~is_settled), "reach")
+    return settled.select("node", "component"), undecided.where("src_reach = dst_reach")
+
+
+def _spread_ranks(edges: DataFrame, seed: int) -> DataFrame:
+    """Per ``node``, the ``first`` rank that gets to it along the edges (``onward``) and against."""
     src, dst, first = F.col("src"), F.col("dst"), F.col("first")
     arcs = stack(
         edges.select(F.lit(onward).alias("onward"), tail.alias("node"), head.alias("next"))
@@ -115,19 +131,4 @@ def _cut_by_reach(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         )
         previous, state = state, save(labels, n_changed=F.count_if("changed"))
         previous.discard()
-
-    onward = F.col("onward")
-    reach = materialize(
-        state.rows.groupBy("node").agg(
-            F.struct(
-                F.max(F.when(onward, first.node)).alias("source"),
-                F.max(F.when(~onward, first.node)).alias("target"),
-            ).alias("reach")
-        )
-    )
-    is_settled = F.col("reach.source") == F.col("reach.target")
-    members = reach.where(is_settled)
-    names = members.groupBy("reach").agg(F.min("node").alias("component"), F.count("*").alias("n"))
-    settled = members.join(materialize(names.where(F.col("n") > 1)), "reach")
-    undecided = with_ends(edges, reach.where(~is_settled), "reach")
-    return settled.select("node", "component"), undecided.where("src_reach = dst_reach")
+    return state.rows

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.frames import splittable_key, stack
 from countinghouse.functions.money import ratio
-from countinghouse.plans.joins import splittable_key, stack
 from countinghouse.session import group_rows
 from countinghouse.sources.scratch import materialize, save
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.plans.joins import stack
+from countinghouse.functions.frames import stack
 from countinghouse.sources.scratch import Saved, read_together, save
 
 

@@ -19,7 +19,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from countinghouse.plans.joins import join_with_nulls
+from countinghouse.functions.frames import join_with_nulls
 from countinghouse.plans.sampled import Sampled
 from countinghouse.plans.slicing import BORROWED, SLICE, TASK, Slicing
 

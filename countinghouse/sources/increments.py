@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import day_of, moment
-from countinghouse.plans.joins import matching, stack
+from countinghouse.functions.frames import matching, stack
 from countinghouse.sources.scratch import Workspace
 from countinghouse.sources.store import Commit, Days, Store, StoredTable
 

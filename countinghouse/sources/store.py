@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from countinghouse.functions.clock import day_of, month_of
-from countinghouse.plans.joins import join_with_nulls
+from countinghouse.functions.frames import join_with_nulls
 from countinghouse.schema import DATE, TEXT, columns
 from countinghouse.sources.filesystem import Location
 from countinghouse.sources.formats import reader, writer
@@ -248,6 +248,15 @@ class Store(Snapshot):
         """Record ``progress`` without changing a table."""
         self._publish(deepcopy(self._record), progress)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table uses any more. They can be expired while no job is running."""
+        unused = []
+        for name in self._record["tables"]:
+            root = Location(self.spark, self.folder) / name
+            in_use = {f"{_PART}={part.name}" for part in self._parts(self.table(name))}
+            unused += [f"{root}/{part}" for part in sorted(set(root.names()) - in_use)]
+        return unused
+
     def _publish(self, record: dict[str, Any], progress: dict[str, Any]) -> None:
         record["version"] += 1
         record["progress"].update(progress)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from countinghouse.functions.frames import matching, stack
 from countinghouse.operators.customers.wealth import richest
 from countinghouse.operators.database.account_changes import (
     ACCOUNT_STATES,
@@ -14,7 +15,6 @@ from countinghouse.operators.database.account_changes import (
 )
 from countinghouse.operators.database.posting import BALANCES, open_balances, post_lines
 from countinghouse.parameters import whole
-from countinghouse.plans.joins import matching, stack
 from countinghouse.schema import ACCOUNT_CHANGES, FEED, ID, MONEY_TOTAL, TEXT, columns
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.increments import add_to_totals

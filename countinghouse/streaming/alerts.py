@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType
 
 from countinghouse.functions.clock import day_of
+from countinghouse.functions.frames import matching, stack
 from countinghouse.functions.ledger import is_attempt, is_declined
 from countinghouse.functions.money import total_or_zero
 from countinghouse.operators.anomalies.detectors import DailySpendSpikes
@@ -16,7 +17,6 @@ from countinghouse.operators.fraud.base import FLAGGED
 from countinghouse.operators.fraud.rules import HighVelocity, LargeTransactions, PassThrough
 from countinghouse.parameters import whole
 from countinghouse.plans.episodes import merge_episodes
-from countinghouse.plans.joins import matching, stack
 from countinghouse.plans.trailing import with_trailing_sums
 from countinghouse.schema import DATE, ID, MONEY, MONEY_TOTAL, TEXT, WALL_CLOCK, columns
 from countinghouse.sources.bank import Bank

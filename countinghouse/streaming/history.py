@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import time_bucket
-from countinghouse.plans.joins import matching, stack
+from countinghouse.functions.frames import matching, stack
 from countinghouse.sources.scratch import cached
 from countinghouse.sources.store import Commit, Days, StoredTable
 from countinghouse.streaming.runner import StreamJob

@@ -11,9 +11,9 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from countinghouse.functions.clock import day_of, hour_of
 from countinghouse.functions.constraints import fails, fault_reason
+from countinghouse.functions.frames import stack
 from countinghouse.functions.ledger import is_attempt, is_declined
 from countinghouse.functions.money import ratio, total_or_zero
-from countinghouse.plans.joins import stack
 from countinghouse.schema import ID, MONEY, MONEY_TOTAL, TEXT, TRANSACTIONS, WALL_CLOCK, columns
 from countinghouse.session import run_together
 from countinghouse.sources.increments import add_to_totals

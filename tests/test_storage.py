@@ -1,5 +1,6 @@
 """Stored tables, file formats and scratch space."""
 
+import re
 from datetime import date, datetime
 from random import Random
 from types import SimpleNamespace
@@ -8,7 +9,7 @@ import pytest
 
 from countinghouse import Store, read_table, write_table
 from countinghouse.operators.database.export import export_ledger
-from countinghouse.schema import DATE, ID, TEXT, columns
+from countinghouse.schema import DATE, ID, TEXT, WALL_CLOCK, columns
 from countinghouse.sources import store as store_module
 from countinghouse.sources.scratch import save, shared_folder
 from countinghouse.sources.store import Days, StoredTable
@@ -49,6 +50,8 @@ def test_an_unfinished_write_leaves_the_old_table(spark, tmp_path):
     with stop_before_commit():
         write_table(spark.range(9), tmp_path, mode="overwrite")
     assert rows_of(read_table(spark, tmp_path)) == [(0,)]
+    (leftover,) = Store(spark, tmp_path).superseded_folders()
+    assert spark.read.parquet(leftover).count() == 9
 
 
 def test_upserts_and_deletes_act_like_a_dictionary_across_folds(spark, tmp_path, monkeypatch):
@@ -76,6 +79,18 @@ def test_dated_tables_are_read_by_day(spark, tmp_path):
     assert rows_of(reopened.read("dated", Days(date(2024, 1, 31), date(2024, 2, 1)))) == days[:2]
 
 
+def test_reading_by_day_skips_other_months_and_days(spark, tmp_path, setting, capsys):
+    setting("spark.sql.maxMetadataStringLength", "1000")
+    timed = StoredTable("timed", columns(ts=WALL_CLOCK), dated_by="ts")
+    store = Store(spark, tmp_path)
+    with store.commit() as commit:
+        commit.append(timed, spark.createDataFrame([(at(),)], timed.schema))
+    store.read(timed, Days(date(2024, 1, 5), date(2024, 1, 6))).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: [^]]*in_month#\d+ >= 2024-01-01", plan)
+    assert "GreaterThanOrEqual(in_day,2024-01-05)" in plan
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     one, other = Store(spark, tmp_path), Store(spark, tmp_path)
     one.note(by="one")
