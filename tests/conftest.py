@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
@@ -51,6 +52,30 @@ def tiny_groups(setting):
     setting(GROUP_ROWS_SETTING, "3")
 
 
+@pytest.fixture(scope="session")
+def started_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, started_cases):
+    """Run ``check(name)`` for all selected cases of this test at once, and report on this one.
+
+    On small tables a job mostly waits for Spark's scheduling, so this saves minutes.
+    """
+
+    def run(check):
+        test = request.function
+        if test not in started_cases:
+            cases = [item for item in request.session.items if item.function is test]
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                started_cases[test] = {name: pool.submit(check, name) for name in names}
+        started_cases[test][request.node.callspec.params["name"]].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -10,19 +10,28 @@ STATED = [name for name in QUERIES if has_plain_sql(name)]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_bank(spark, sample_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, name) > 0
+def test_on_the_sample_bank(spark, sample_dir, side_by_side, name):
+    def check(name):
+        assert assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, name) > 0
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_large_groups_split(spark, awkward_dir, tiny_groups, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name) > 0
+def test_on_awkward_rows_with_groups_split(spark, awkward_dir, tiny_groups, side_by_side, name):
+    def check(name):
+        assert assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name) > 0
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if has_plain_sql(name):
-        assert_matches_sql(result, empty_dir, name)
-    else:
-        assert result.collect() == []
+def test_on_empty_tables(spark, empty_dir, side_by_side, name):
+    def check(name):
+        result = QUERIES[name](spark, empty_dir)
+        if has_plain_sql(name):
+            assert_matches_sql(result, empty_dir, name)
+        else:
+            assert result.collect() == []
+
+    side_by_side(check)

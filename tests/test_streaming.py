@@ -1,5 +1,6 @@
 """Streaming jobs reach the batch result however rows are delivered and wherever they stop."""
 
+from contextlib import contextmanager
 from random import Random
 
 import pytest
@@ -14,7 +15,7 @@ from countinghouse.sql import plain_sql
 from countinghouse.streaming import accounts, alerts, ledger
 from countinghouse.streaming.runner import catch_up, read_arrivals, start
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, at, duck, rows_of, stop_before_commit, txn, write_rows
+from tests.support import assert_matches_sql, at, duck, rows_of, txn, write_rows
 
 JOBS = {
     "stream_ledger_ingest": lambda bank: ledger.LedgerIngest(),
@@ -33,7 +34,7 @@ class Deliveries:
 
     def __init__(self, spark, job, folder):
         self.job, self.inbox, self.output = job, folder / "inbox", folder / "output"
-        self.inbox.mkdir()
+        self.inbox.mkdir(parents=True)
         self.arrivals = read_arrivals(spark, job.source, self.inbox, max_files_per_batch=1)
 
     def deliver(self, rows):
@@ -45,6 +46,20 @@ class Deliveries:
         return catch_up(self.job, self.arrivals, self.output)
 
 
+@contextmanager
+def stop_after_update(job):
+    """Kill the job once it has written a micro-batch's files but not yet committed them."""
+    update = job.update
+
+    def dying(commit, batch):
+        update(commit, batch)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
+        patch.setattr(job, "update", dying)
+        yield
+
+
 def deliver_badly(spark, job, folder):
     """Three shuffled, overlapping files, a stop before one commit and a replay after another."""
     rows = awkward_tables()[job.source.name]
@@ -54,15 +69,18 @@ def deliver_badly(spark, job, folder):
     deliveries.deliver(rows[:third]).catch_up()
     for finished in (deliveries.output / "_checkpoint" / "commits").iterdir():
         finished.unlink()
-    with stop_before_commit():
+    with stop_after_update(job):
         deliveries.deliver(rows[third - 10 : 2 * third]).catch_up()
     return deliveries.deliver(rows[2 * third :] + rows[:10]).catch_up()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_order_batching_and_stops_do_not_matter(spark, awkward_dir, tmp_path, name):
-    job = JOBS[name](Bank(spark, awkward_dir))
-    assert_matches_sql(deliver_badly(spark, job, tmp_path), awkward_dir, name)
+def test_order_batching_and_stops_do_not_matter(spark, awkward_dir, tmp_path, side_by_side, name):
+    def check(name):
+        job = JOBS[name](Bank(spark, awkward_dir))
+        assert_matches_sql(deliver_badly(spark, job, tmp_path / name), awkward_dir, name)
+
+    side_by_side(check)
 
 
 def assert_one_true_match_per_debit(result, folder):
