@@ -76,19 +76,21 @@ def loan_book_by_month(bank: Bank, as_of: date) -> DataFrame:
 
 def loan_roll_rates(bank: Bank, as_of: date) -> DataFrame:
     """How many loans moved from each repayment state to each other in every month."""
-    behind = _months_behind(_n_due(F.col("month")))
+    principal, paid, behind = F.col("principal"), F.col("paid"), F.col("behind")
+    # Months behind, times the principal: comparing that is exact and spares a decimal division.
+    shortfall = _n_due(F.col("month")) * principal - paid * F.col("term_months")
     state = (
-        F.when(F.col("paid") >= F.col("principal"), "repaid")
-        .when(F.col("behind") == 0, "current")
-        .when(F.col("behind") == 1, "behind_1")
-        .when(F.col("behind") == 2, "behind_2")
+        F.when(paid >= principal, "repaid")
+        .when(behind <= 0, "current")
+        .when(behind <= principal, "behind_1")
+        .when(behind <= principal * 2, "behind_2")
         .otherwise("behind_3_plus")
     )
     of_loan = Window.partitionBy("loan_id").orderBy("month")
     same_start = Window.partitionBy("month", "from_state")
     return (
         _month_ends(bank, _lent(bank, as_of).where(F.col("term_months") > 0), as_of)
-        .withColumn("behind", behind)
+        .withColumn("behind", shortfall)
         .withColumn("to_state", state)
         .withColumn("from_state", F.lag("to_state").over(of_loan))
         .where(F.col("from_state").isNotNull())
@@ -145,7 +147,7 @@ def _positions(bank: Bank, as_of: date) -> DataFrame:
         .where(F.col("term_months") > 0)
         .join(paid, "loan_id", "left")
         .withColumns({"n_due": _n_due(month_number(F.lit(as_of))), "paid": or_zero("paid")})
-        .withColumn("months_behind", _months_behind(F.col("n_due")))
+        .withColumn("months_behind", _months_behind())
     )
 
 
@@ -183,10 +185,10 @@ def _n_due(month: Column) -> Column:
     return F.least(month - F.col("issue_month"), F.col("term_months")).cast("bigint")
 
 
-def _months_behind(n_due: Column) -> Column:
+def _months_behind() -> Column:
     """Instalments due but not paid in full; 0 for a loan that is on or ahead of schedule."""
     n_paid = floor_div(F.least("paid", "principal") * F.col("term_months"), F.col("principal"))
-    return F.greatest(n_due - n_paid, F.lit(0))
+    return F.greatest(F.col("n_due") - n_paid, F.lit(0))
 
 
 def _owed() -> Column:
