@@ -19,7 +19,7 @@ from countinghouse.functions.ledger import has_posted_amount, is_debit
 from countinghouse.functions.money import ratio, total
 from countinghouse.operators.customers.statements import running_balance
 from countinghouse.parameters import Number, Selection, exact, one_of, select, whole
-from countinghouse.plans.ledger import each_once
+from countinghouse.plans.ledger import each_once, without_copies
 from countinghouse.plans.quantiles import exact_quantiles
 from countinghouse.session import run_together
 from countinghouse.sources.bank import Bank
@@ -128,7 +128,7 @@ class DailySpendSpikes(Detector):
         )
 
     def findings(self, bank: Bank) -> DataFrame:
-        debits = self.debits(bank.transactions).distinct()
+        debits = without_copies(self.debits(bank.transactions))
         daily = debits.groupBy("account_id", "on_date").agg(total("amount").alias("day_total"))
         spikes = self.spikes(daily).select("account_id", "on_date", "day_total", "baseline")
         return _as_findings(spikes, F.lit(self.name), "account")

@@ -45,10 +45,11 @@ def database_exists(spark: SparkSession, folder: str) -> bool:
     return all(store.holds(spec.name) for spec in DATABASE_TABLES)
 
 
-def open_database(spark: SparkSession, folder: str) -> Bank:
-    """The bank that :func:`load_bank` stored in ``folder``."""
+def open_database(spark: SparkSession, folder: str, **other_tables: str | DataFrame) -> Bank:
+    """The bank that :func:`load_bank` stored in ``folder``, plus tables such as the feed."""
     store = Store(spark, folder)
-    return Bank(spark, {spec.name: store.read(spec.name) for spec in DATABASE_TABLES})
+    tables = {spec.name: store.read(spec.name) for spec in DATABASE_TABLES}
+    return Bank(spark, {**other_tables, **tables}, free_of_copies=True)
 
 
 def _load_table(commit: Commit, spec: TableSpec, raw: DataFrame) -> dict[str, str | int]:

@@ -18,6 +18,7 @@ from countinghouse.operators.database.feeds import (
     is_accepted,
     parse_feed,
 )
+from countinghouse.plans.ledger import without_copies
 from countinghouse.schema import ID, MONEY_TOTAL, TRANSACTIONS, WALL_CLOCK, columns
 from countinghouse.session import run_together
 from countinghouse.sources.bank import Bank
@@ -51,7 +52,7 @@ def post_transaction_feed(bank: Bank, folder: str) -> Store:
     store = Store(bank.spark, folder)
     if not store.holds(LEDGER.name):
         with store.commit() as commit:
-            copy_ledger = partial(commit.replace, LEDGER, bank.transactions.distinct())
+            copy_ledger = partial(commit.replace, LEDGER, without_copies(bank.transactions))
             run_together(bank.spark, [copy_ledger, partial(open_balances, commit, bank.accounts)])
     with store.commit() as commit:
         posted = post_lines(commit, bank.feed, commit.read(LEDGER))

@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 from countinghouse.functions.clock import month_number
 from countinghouse.functions.ledger import is_attempt, is_posted, is_transfer
 from countinghouse.parameters import Number, exact
-from countinghouse.sources.bank import Bank
+from countinghouse.sources.bank import FREE_OF_COPIES, Bank
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Each of these ledger rows once. That costs nothing if they come from a checked database."""
+    return rows if rows.schema["txn_id"].metadata.get(FREE_OF_COPIES) else rows.distinct()
 
 
 def each_once(transactions: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
     """``txn_id`` and ``columns`` of the transactions that meet ``condition``."""
-    return transactions.where(condition).select("txn_id", *columns).distinct()
+    return without_copies(transactions.where(condition).select("txn_id", *columns))
 
 
 def posted(transactions: DataFrame, *columns: Column | str) -> DataFrame:

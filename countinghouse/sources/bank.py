@@ -16,6 +16,8 @@ from countinghouse.sources.filesystem import Location
 from countinghouse.sources.formats import FILE_FORMATS, reader
 
 UNREADABLE = "unreadable_record"
+# Column metadata on txn_id which says that no transaction occurs twice.
+FREE_OF_COPIES = "countinghouse.free_of_copies"
 
 
 class MissingColumnError(ValueError):
@@ -46,7 +48,8 @@ class Bank:
 
     ``sources`` is a folder of extracts in any formats (see :func:`table_path`), or maps table
     names to DataFrames or to paths in ``file_format``. A table is opened on first use, so only
-    those that a job reads need to exist.
+    those that a job reads need to exist. If the ledger is known to be ``free_of_copies``, jobs
+    spare the shuffle that drops them.
     """
 
     def __init__(
@@ -54,6 +57,7 @@ class Bank:
         spark: SparkSession,
         sources: str | Mapping[str, str | DataFrame],
         file_format: str = "parquet",
+        free_of_copies: bool = False,
     ):
         if isinstance(sources, Mapping):
             for name in sources:
@@ -61,6 +65,7 @@ class Bank:
         self.spark = spark
         self._sources = sources
         self._file_format = one_of("file format", file_format, FILE_FORMATS)
+        self._free_of_copies = free_of_copies
         self._opened: dict[str, DataFrame] = {}
 
     @property
@@ -85,7 +90,10 @@ class Bank:
 
     @property
     def transactions(self) -> DataFrame:
-        return self.table(schema.TRANSACTIONS)
+        ledger = self.table(schema.TRANSACTIONS)
+        if self._free_of_copies:
+            ledger = ledger.withMetadata("txn_id", {FREE_OF_COPIES: True})
+        return ledger
 
     @property
     def feed(self) -> DataFrame:

@@ -11,6 +11,7 @@ from countinghouse.operators.database.account_changes import merge_account_chang
 from countinghouse.operators.database.daily_totals import update_daily_totals
 from countinghouse.operators.database.loading import database_exists, load_bank, open_database
 from countinghouse.operators.reports.analysis import run_analysis
+from countinghouse.plans.ledger import posted
 from countinghouse.schema import DATABASE_TABLES, TRANSACTIONS
 from countinghouse.sources.bank import MissingColumnError, table_path
 from countinghouse.sources.formats import writer
@@ -69,6 +70,15 @@ def test_a_stopped_or_repeated_load_doubles_nothing(spark, awkward_dir, tmp_path
     assert_matches_sql(QUERIES["load_bank"](spark, awkward_dir, tmp_path), awkward_dir, "load_bank")
 
 
+def test_a_checked_ledger_is_not_searched_for_copies(spark, awkward_dir, tmp_path, capsys):
+    load_bank(Bank(spark, awkward_dir), tmp_path)
+    checked = open_database(spark, tmp_path)
+    posted(checked.transactions, "amount").explain()
+    assert "Exchange" not in capsys.readouterr().out
+    doubled = Bank(spark, {"bank_transactions": checked.transactions.union(checked.transactions)})
+    assert posted(doubled.transactions).count() == posted(checked.transactions).count()
+
+
 def test_a_stopped_analysis_keeps_what_it_finished(spark, awkward_dir, tmp_path):
     with stop_before_commit(to="kpi_summary"):
         run_analysis(spark, awkward_dir, tmp_path)
