@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from countinghouse.functions.clock import day_of
 from countinghouse.functions.ledger import is_posted
 from countinghouse.functions.money import or_zero, ratio, total
-from countinghouse.parameters import whole
 from countinghouse.plans.ledger import each_once
 from countinghouse.schema import MONEY_TOTAL
 from countinghouse.sources.bank import Bank
@@ -21,18 +20,15 @@ PAYDAYS = 3
 OWN_RHYTHM_WEIGHT = 0.5
 
 
-def cash_demand_forecast(
-    bank: Bank, first_day: date, last_day: date, history_weeks: int = 21
-) -> DataFrame:
-    """Per region and day, the ``forecast`` from the weeks before ``first_day``, and the ``actual``.
+def cash_demand_forecast(bank: Bank, since: date, first_day: date, last_day: date) -> DataFrame:
+    """Per region and day, the ``actual`` and a ``forecast`` learnt from ``[since, first_day)``.
 
     A forecast is the region's mean for the weekday, steadied by the whole bank's weekly rhythm,
     times the bank's factor for that part of the month. After the daily totals, everything works
     on one row per region and day.
     """
-    if last_day < first_day:
-        raise ValueError("last_day must not be before first_day")
-    since = first_day - timedelta(weeks=whole("history_weeks", history_weeks))
+    if not since + timedelta(weeks=1) <= first_day <= last_day:
+        raise ValueError("a forecast needs a week of history and at least one day to predict")
     days = F.sequence(F.unix_date(F.lit(since)), F.unix_date(F.lit(last_day)))
     calendar = bank.branches.select("region_name").distinct().withColumn("day", F.explode(days))
     daily = (

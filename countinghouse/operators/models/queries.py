@@ -38,5 +38,5 @@ def account_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cash_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual cash withdrawals per region for each day of the last month."""
-    first_day = periods.LAST_MONTH_START.date()
-    return cash_demand.cash_demand_forecast(Bank(spark, data_dir), first_day, periods.REPORT_DATE)
+    days = periods.PERIOD_START, periods.LAST_MONTH_START.date(), periods.REPORT_DATE
+    return cash_demand.cash_demand_forecast(Bank(spark, data_dir), *days)

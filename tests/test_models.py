@@ -154,5 +154,6 @@ def test_the_cash_forecast_ignores_the_days_it_predicts(bank_of):
     tables, june = awkward_tables(), (date(2024, 6, 1), date(2024, 6, 30))
     before = [row for row in tables["bank_transactions"] if row["ts"].date() < june[0]]
     bank, blind = bank_of(**tables), bank_of(**{**tables, "bank_transactions": before})
-    seen, unseen = (rows_of(cash_demand_forecast(b, *june).drop("actual")) for b in (bank, blind))
+    forecasts = (cash_demand_forecast(each, date(2024, 1, 1), *june) for each in (bank, blind))
+    seen, unseen = (rows_of(forecast.drop("actual")) for forecast in forecasts)
     assert seen == unseen and len(seen) == 3 * 30

@@ -13,7 +13,7 @@ from countinghouse.plans.graphs import kernels
 from countinghouse.plans.graphs.components import connected_components, strong_components
 from countinghouse.session import GROUP_ROWS_SETTING
 from countinghouse.sql import plain_sql
-from tests.support import at, duck, rows_of, transfer
+from tests.support import assert_matches_sql, at, duck, rows_of, transfer
 
 
 def reachable(edges, start):
@@ -104,3 +104,10 @@ def test_funds_are_credited_to_the_nearest_then_smallest_origin(bank_of):
     bank = bank_of(bank_transactions=ledger, fraud_reviews=[(i, at(), True) for i in (1, 7, 8)])
     traced = tracing.trace_fraud_funds(bank).where("hops > 0")
     assert rows_of(traced.select("txn_id", "hops", "origin_txn_id")) == [(2, 1, 1), (3, 1, 7)]
+
+
+def test_tracing_through_crowded_accounts_gives_the_same(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("countinghouse.plans.forwarding.FEW_INFLOWS", 0)
+    traced = tracing.trace_fraud_funds(Bank(spark, awkward_dir))
+    assert_matches_sql(traced, awkward_dir, "trace_fraud_funds")
+    assert not traced.where("hops > 0").isEmpty()
