@@ -26,6 +26,10 @@ def awkward_tables(seed=0):
     pick = random.choice
     ledger = _ledger(random)
     txn_ids = sorted({row["txn_id"] for row in ledger})
+    laundering = [
+        transfer(10_010 + hop, 1 + hop, 2 + hop, SEASONS[1] + timedelta(days=hop), amount)
+        for hop, amount in enumerate((100, 90, 81, 81, 72.89))
+    ]
     birthdays = (date(1980, 2, 29), date(1980, 2, 29), date(1900, 1, 1), None)
     return {
         "branches": [(1, "Quay", "East"), (2, "Quay", "East"), (3, "Hill", "West"), (4, "", "Sea")],
@@ -39,13 +43,14 @@ def awkward_tables(seed=0):
         "loan_payments": [
             (_skewed(random, 42), _loan_day(random), money(pick(AMOUNTS))) for _ in range(300)
         ],
-        "bank_transactions": ledger,
+        "bank_transactions": ledger + laundering,
         "txn_feed": [_feed_line(random, i, txn_ids) for i in range(160)],
         "account_changes": _with_copies(random, [_change(random, i) for i in range(200)]),
         "fraud_reviews": [
             (i, pick(SEASONS) + timedelta(days=20), pick((True, False, False, False, None)))
             for i in [*random.sample(txn_ids, 60), -1]
-        ],
+        ]
+        + [(laundering[0]["txn_id"], SEASONS[2], True)],
     }
 
 
