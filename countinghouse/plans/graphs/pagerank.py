@@ -41,13 +41,23 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
         (1 + F.zeroifnull(F.sum(score * F.col("share")))).alias("score"),
         F.max(F.when(F.col("share").isNull(), score)).alias("before"),
     )
-    scores, previous = nodes.rows.select("src", F.lit(1.0).alias("score")), None
+
+    def step(scores: DataFrame, along: DataFrame) -> DataFrame:
+        return scores.join(along, "src").groupBy("dst").agg(*next_scores).drop("dst")
+
+    # Nodes that send nothing affect no others, so they are scored once, at the end.
+    start = nodes.rows.withColumn("score", F.lit(1.0))
+    senders, sinks = start.where("n_edges > 0"), start.where("n_edges = 0")
+    between_senders = materialize(links.join(senders.selectExpr("src AS dst"), "dst", "left_semi"))
+    scores, previous = senders, None
     while True:
         for _ in range(STEPS_PER_SAVE):
-            scores = scores.join(links, "src").groupBy("dst").agg(*next_scores).drop("dst")
-        state = save(scores, growth=F.max(score - F.col("before")), total=F.sum(score))
+            scores = step(scores, between_senders)
+        state = save(scores, growth=F.zeroifnull(F.max(score - F.col("before"))))
         if previous:
             previous.discard()
         scores, previous = state.rows, state
-        if not state.n_rows or state.figures["growth"] <= tolerance / (1 + tolerance):
-            return scores.select("src", score / F.lit(state.figures["total"])).toDF("node", "score")
+        if state.figures["growth"] <= tolerance / (1 + tolerance):
+            break
+    final = save(step(stack([scores, sinks]), links), total=F.sum(score))
+    return final.rows.select("src", score / F.lit(final.figures["total"])).toDF("node", "score")
