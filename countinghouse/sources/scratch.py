@@ -89,7 +89,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 class Workspace:
-    """Intermediate tables that are freed at the end of a block, for work that repeats for ever."""
+    """Intermediate tables that are freed at the end of a block. No result may read them later."""
 
     def __init__(self) -> None:
         self._tables: list[Saved] = []
@@ -101,7 +101,10 @@ class Workspace:
         for table in self._tables:
             table.discard()
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        table = save(rows)
+    def save(self, rows: DataFrame, **figures: Column) -> Saved:
+        table = save(rows, **figures)
         self._tables.append(table)
-        return table.rows
+        return table
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        return self.save(rows).rows
