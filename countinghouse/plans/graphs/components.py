@@ -11,16 +11,18 @@ from countinghouse.functions.frames import stack
 from countinghouse.plans.graphs.edges import with_ends
 from countinghouse.plans.graphs.kernels import merge_into_stars, label_strong_components
 from countinghouse.session import group_rows
-from countinghouse.sources.scratch import materialize, save
+from countinghouse.sources.scratch import Workspace, materialize, save
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, work: Workspace | None = None) -> DataFrame:
     """``node, component`` for every node that an edge joins to another, ignoring direction.
 
     The graph is rewired until each component is a star around its smallest node. Every task first
     merges the edges that it holds; then each edge is moved to the parents of its ends. Paths
-    shrink by a factor in each step, so long chains take few steps.
+    shrink by a factor in each step, so long chains take few steps. The result lasts as long as
+    ``work``, or else as the application.
     """
+    work = work or Workspace()
     src, dst, parent = F.col("src"), F.col("dst"), F.col("parent")
     ends = F.array(
         F.struct(src.alias("node"), dst.alias("parent")),
@@ -29,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spent = []
     while True:
         stars = save(edges.select(src, dst).mapInArrow(merge_into_stars, "src long, dst long"))
-        nodes = save(
+        nodes = work.save(
             stars.rows.select(F.inline(ends))
             .groupBy("node")
             .agg(F.min(parent).alias("parent"), F.count("*").alias("degree")),
@@ -40,6 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         spent = [stars, nodes]
         parents = nodes.rows.select("node", F.coalesce(parent, "node").alias("component"))
         if not nodes.figures["n_unsettled"]:
+            stars.discard()
             return parents
         linked = with_ends(stars.rows, parents, "component")
         is_own_edge = dst == F.col("src_component")
