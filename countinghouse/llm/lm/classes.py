@@ -55,9 +55,13 @@ def assign_slots(counts: np.ndarray, n_slots: int) -> np.ndarray:
 
 
 def _cluster(pairs: np.ndarray, n_classes: int) -> np.ndarray:
-    """Group slots that follow the same slots, by k-means under cross-entropy."""
+    """Group slots that follow the same slots, by k-means under cross-entropy.
+
+    The most frequent slots stay apart, since the network gains most from telling those apart.
+    """
     centres = pairs[:, np.arange(n_classes) % len(pairs)]
     for _ in range(_CLUSTERING_STEPS):
         class_of = (pairs.T @ np.log(centres / centres.sum(axis=0))).argmax(axis=1)
+        class_of[:n_classes] = np.arange(min(n_classes, len(pairs)))
         centres = pairs @ np.eye(n_classes)[class_of] + 1e-9
     return class_of.astype(np.int32)
