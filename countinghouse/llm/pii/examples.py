@@ -62,7 +62,8 @@ def made_up_examples(spark: SparkSession, n_examples: int = 6_000) -> DataFrame:
     case = F.split(F.lit("\n".join(cases)), "\n")[_draw("case", len(cases))]
     kind, lead, value, tail = (F.split(case, "\t")[field] for field in range(4))
     opening = _pick("opening", ["", "~~~~ ", "^~~ ~~~~~, ", "~~~~.\n", "~~ ~~~ (", "~~~ ## "])
-    ending = _pick("ending", ["", ".", " ~~~~ ~~", ", ~~~", "\n^~~~", "!", ") ~~", " ##.#", ". ^~"])
+    endings = ["", ".", " ~~~~ ~~", ", ~~~", "\n^~~~", "!", ") ~~", ". ^~", " ##.#", " " + "#" * 11]
+    ending = _pick("ending", endings)
     parts = spark.range(n_examples).select(
         kind.alias("kind"),
         _fill(F.concat(opening, lead), "lead").alias("lead"),
