@@ -56,17 +56,26 @@ def centralities(members: DataFrame) -> DataFrame:
 def pairs_with_centres(
     members: DataFrame, nodes: DataFrame, signatures: DataFrame, index: HammingIndex
 ) -> DataFrame:
-    """``src, dst`` for each member and the centre of its bucket, if their signatures are close."""
+    """``src, dst`` for each member and the most central of its buckets' centres that is close.
+
+    A bucket of two is always paired, and is thereby done with.
+    """
 
     @F.arrow_udf("boolean")
     def are_close(ones: pa.Array, others: pa.Array) -> pa.Array:
         return pa.array(index.are_close(to_matrix(ones), to_matrix(others)))
 
-    centre = F.max_by("node", F.struct("centrality", "node")).alias("dst")
-    centres = _per_bucket(members.join(nodes, "node"), centre)
-    pairs = members.join(centres, "key").select(F.col("node").alias("src"), "dst")
-    signed = with_ends(pairs.where("src != dst").distinct(), signatures, "signature")
-    return signed.where(are_close("src_signature", "dst_signature")).select("src", "dst")
+    centre = F.max(F.struct("centrality", "node")).alias("centre")
+    pairs = (
+        members.join(_per_bucket(members.join(nodes, "node"), centre), "key")
+        .where("node != centre.node")
+        .groupBy(F.col("node").alias("src"), F.col("centre.node").alias("dst"), "centre")
+        .agg((F.min("size") == 2).alias("is_twosome"))
+    )
+    signed = with_ends(pairs, signatures, "signature")
+    close = signed.where(are_close("src_signature", "dst_signature"))
+    chosen = close.groupBy("src", F.when(F.col("is_twosome"), F.col("dst")))
+    return chosen.agg(F.max("centre").node.alias("dst")).select("src", "dst")
 
 
 def unsettled_members(members: DataFrame, components: DataFrame) -> DataFrame:
