@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import chain
+import sys
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +21,25 @@ from countinghouse.llm.tokens.vocabulary import PieceCache
 # The split that the public 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_UNASSIGNED = "\uffff"
+
 
 class ByteCodec:
     """Encodes each match of ``pattern`` on its own. There are no special tokens."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         merger = Merger(ranks)
-        self._pattern = regex.compile(pattern)
+        self._pattern, self._too_new = regex.compile(pattern), _too_new_characters()
         self._cache = PieceCache(lambda new: pa.array(merger.encode(new)), np.int32)
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         matches = [self._pattern.findall(text) for text in texts.to_pylist()]
+        for row in np.flatnonzero(pc.match_substring_regex(texts, self._too_new)):
+            text = texts[row].as_py()
+            masked = pc.replace_substring_regex(texts[row], self._too_new, _UNASSIGNED).as_py()
+            matches[row] = [text[slice(*found.span())] for found in self._pattern.finditer(masked)]
         pieces = pa.array(list(chain.from_iterable(matches)), pa.large_binary())
         ids, bounds = self._cache.encode(pieces, bounds_of(list(map(len, matches))))
         return pa.ListArray.from_arrays(bounds, ids)
@@ -66,3 +75,18 @@ def round_trip(docs: DataFrame, codec: ByteCodec) -> DataFrame:
         return {"ids": ids, "decoded": codec.decode(ids)}
 
     return with_computed(docs, there_and_back, "ids array<int>, decoded binary")
+
+
+def _too_new_characters() -> str:
+    """A character class of the letters and digits that ``regex`` knows and ``tiktoken`` does not.
+
+    The two follow different versions of Unicode. Models are trained on the split that ``tiktoken``
+    makes, so these characters have to be split as unassigned ones.
+    """
+    letters = r"[\p{L}\p{N}]"
+    ours = "".join(regex.findall(f"{letters}+", "".join(map(chr, range(sys.maxunicode + 1)))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    finder = tiktoken.Encoding("", pat_str=letters, mergeable_ranks=single_bytes, special_tokens={})
+    too_new = sorted(set(ours) - set(bytes(finder.encode_ordinary(ours)).decode()))
+    runs = (list(run) for _, run in groupby(enumerate(too_new), lambda at: ord(at[1]) - at[0]))
+    return "[" + "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs) + f"{_UNASSIGNED}]"
