@@ -9,7 +9,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from countinghouse.llm.batches import binaries, flatten, with_computed
+from countinghouse.llm.batches import binaries, flatten, to_objects, with_computed
 from countinghouse.llm.tokens.vocabulary import PieceCache
 from countinghouse.llm.words import split_words
 
@@ -35,8 +35,9 @@ class Subwords:
         starts_word = np.zeros(self.n_ids, bool)
         starts_word[[rank for token, rank in self._ranks.items() if token[:1] == b" "]] = True
 
-        def encode_words(words: list[bytes]) -> pa.Array:
-            ids = encoding.encode_to_numpy(b" ".join([b"", *words]).decode(errors="replace"))
+        def encode_words(words: pa.Array) -> pa.Array:
+            spaced = b" ".join([b"", *to_objects(words)])
+            ids = encoding.encode_to_numpy(spaced.decode(errors="replace"))
             bounds = np.append(np.flatnonzero(starts_word[ids]), len(ids))
             return binaries(ids.astype(dtype), bounds)
 

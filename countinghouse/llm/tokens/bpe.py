@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.llm.arrays import bounds_of
-from countinghouse.llm.batches import binaries, flatten, with_computed
+from countinghouse.llm.batches import binaries, flatten, to_objects, with_computed
 from countinghouse.llm.tokens.merging import Merger
 from countinghouse.llm.tokens.vocabulary import PieceCache
 
@@ -30,7 +30,7 @@ class ByteCodec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         merger = Merger(ranks)
         self._pattern, self._too_new = regex.compile(pattern), _too_new_characters()
-        self._cache = PieceCache(lambda new: pa.array(merger.encode(new)), np.int32)
+        self._cache = PieceCache(lambda new: pa.array(merger.encode(to_objects(new))), np.int32)
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import chain
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -14,13 +11,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from countinghouse.llm.arrays import bounds_of, owners, ranges
-from countinghouse.llm.batches import binaries, to_objects, with_computed
-from countinghouse.llm.tokens.vocabulary import PieceCache
-from countinghouse.llm.words import split_words
+from countinghouse.llm.batches import binaries, with_computed
+from countinghouse.llm.tokens.wordwise import encoder_for
 from countinghouse.parameters import whole
 
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
-_WORDS_AT_ONCE = 200
 
 
 def cut_into_pieces(
@@ -33,7 +28,7 @@ def cut_into_pieces(
     ``ids`` holds little-endian unsigned 32-bit integers. Repeated rows each give their pieces.
     """
     whole("capacity", capacity)
-    encode = _encoder(Tokenizer.from_file(str(tokenizer_path)))
+    encode = encoder_for(Tokenizer.from_file(str(tokenizer_path)))
 
     def cut(texts: pa.Array) -> dict:
         ids, bounds = encode(texts)
@@ -46,37 +41,3 @@ def cut_into_pieces(
         return {"pieces": pa.ListArray.from_arrays(bounds_of(n_pieces), pieces)}
 
     return with_computed(docs, cut, _PIECES).select("doc_id", F.inline("pieces"))
-
-
-def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to their ids, end to end, and the bounds of each text.
-
-    A tokenizer that drops white space gives a word the same ids wherever it stands, so it is asked
-    once per distinct word. That is several times faster than giving it the texts.
-    """
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def ids_of(texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = ids_of(texts.to_pylist())
-        return np.fromiter(chain.from_iterable(ids), "<u4"), bounds_of(list(map(len, ids)))
-
-    def encode_together(words: list[str]) -> pa.Array:
-        found = tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64)
-        bounds = np.searchsorted(starts, bounds_of(np.fromiter(map(len, words), np.int64) + 1) - 1)
-        return binaries(np.array(found.ids, "<u4"), bounds)
-
-    def encode_words(words: list[bytes]) -> pa.Array:
-        parts = (words[at : at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE))
-        return pa.concat_arrays([encode_together(list(map(bytes.decode, part))) for part in parts])
-
-    probe = " Words,  parted\tby\r\nall kinds \v\fof space \n"
-    spaced, *alone = (tokenizer.encode(t, add_special_tokens=False) for t in [probe, *probe.split()])
-    if spaced.ids != [token for word in alone for token in word.ids]:
-        return encode_texts
-    cache = PieceCache(encode_words, np.uint32)
-    return lambda texts: cache.encode_words(split_words(texts))

@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from countinghouse.llm.batches import flatten, to_objects
+from countinghouse.llm.batches import flatten
 from countinghouse.llm.words import BinaryList, WordIndex, Words
 
 CACHE_BYTES = 64 << 20
@@ -30,7 +30,7 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 class PieceCache:
     """Remembers the packed ids that ``encode`` gives for pieces of text, up to ``CACHE_BYTES``."""
 
-    def __init__(self, encode: Callable[[list[bytes]], pa.Array], dtype: type):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], dtype: type):
         self._encode, self._dtype = encode, dtype
         self._index, self._packed = WordIndex(), BinaryList()
 
@@ -41,7 +41,7 @@ class PieceCache:
         pieces = pieces.dictionary_encode()
         numbers = self._index.find(pieces.dictionary)
         if len(new := pieces.dictionary.filter(numbers < 0)):
-            self._packed.extend(self._encode(to_objects(new)))
+            self._packed.extend(self._encode(new))
             numbers[numbers < 0] = self._index.add(new)
         packed = self._packed.values.take(numbers).take(pieces.indices)
         ids, piece_bounds = flatten(packed, self._dtype)
