@@ -22,9 +22,10 @@ from countinghouse.parameters import whole
 from countinghouse.session import group_rows
 from countinghouse.sources.scratch import Workspace, materialize, read_together, save
 
-# Entries of one size are split into ranges so that no task sorts too many. Together with two ranges
-# for each possible size, this bounds what is collected and broadcast.
+# Entries of one size are split into ranges of at most a task's share. Together with two ranges for
+# each possible size, the maximum bounds what is collected and broadcast.
 MAX_EXTRA_RANGES = 100_000
+MIN_RANGE_ROWS = 250
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -165,7 +166,9 @@ def _sweep(
 def _split_into_ranges(entries: DataFrame, counts: np.ndarray) -> tuple[DataFrame, pa.Table]:
     """Give each entry a ``range`` within its kind and size, and count the entries of each."""
     spark = entries.sparkSession
-    limit = max(group_rows(spark), int(counts.sum()) // MAX_EXTRA_RANGES)
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = int(counts.sum()) // min(n_tasks, MAX_EXTRA_RANGES)
+    limit = max(min(MIN_RANGE_ROWS, group_rows(spark)), fair_share)
     kind, size = np.nonzero(counts)
     count = counts[kind, size]
     ranges = pa.table({"is_piece": kind == 1, "size": size, "range": 0 * size, "count": count})
