@@ -19,6 +19,8 @@ from countinghouse.llm.lm.classes import TokenClasses
 
 WINDOWS_AT_ONCE = 384
 NO_TARGET = -1
+# A factor of e, in steps of the last bit of a 32-bit float.
+LOG_UNIT = 2**23 / math.log(2)
 
 
 @dataclass(frozen=True)
@@ -123,7 +125,8 @@ class AttentionModel:
 
         is_token = (targets != NO_TARGET).ravel()
         errors *= (is_token / _row_sums(errors))[:, None]
-        errors.ravel()[_places(targets, errors)[is_token]] -= 1
+        places = _places(targets, errors)[is_token]
+        errors.put(places, errors.take(places) - 1)
         slopes.output[:] = hidden.T @ errors
         d_own = errors @ weights.output.T
         slopes.value[:] = mixed.T @ d_own
@@ -132,17 +135,18 @@ class AttentionModel:
         d_scores = d_mixed @ context.transpose(0, 2, 1)
         d_scores -= _row_sums(d_mixed.reshape(own.shape) * mixed).reshape(*targets.shape, 1)
         d_scores *= attention
-        np.add.at(slopes.distance, self._distances(), d_scores.sum(axis=0))
+        distances = self._distances().ravel() % self.shape.window
+        slopes.distance[:] = np.bincount(distances, d_scores.sum(axis=0).ravel())
         d_queries = (d_scores @ context).reshape(own.shape)
         slopes.query_key[:] = own.T @ d_queries
         d_own += d_queries @ weights.query_key.T
 
         d_context = attention.transpose(0, 2, 1) @ d_mixed
-        d_context += d_scores.transpose(0, 2, 1) @ queries
+        d_context += d_scores.transpose(0, 2, 1) @ (queries * (1 / LOG_UNIT))
         d_context[:, -self.shape.stride :] += d_own.reshape(queries.shape)
         rows = inputs.ravel().astype(np.intp)
         for slope, values in zip(slopes.embedding.T, d_context.reshape(len(rows), -1).T):
-            np.add.at(slope, rows, values)
+            slope[:] = np.bincount(rows, values, len(slope))
         return gradient
 
     def _distances(self) -> np.ndarray:
@@ -154,9 +158,9 @@ class AttentionModel:
         stride, distances = self.shape.stride, self._distances()
         context = weights.embedding.take(inputs, axis=0)
         own = context[:, -stride:].reshape(-1, self.shape.dimension)
-        queries = (own @ weights.query_key).reshape(len(inputs), stride, -1)
+        queries = (own @ (weights.query_key * LOG_UNIT)).reshape(len(inputs), stride, -1)
         scores = queries @ context.transpose(0, 2, 1)
-        scores += weights.distance[distances]
+        scores += weights.distance[distances] * LOG_UNIT
         attention = exponential(scores)
         attention *= (distances >= 0).astype(attention.dtype)
         rows = attention.reshape(-1, self.shape.window)
@@ -164,7 +168,7 @@ class AttentionModel:
         mixed = (attention @ context).reshape(own.shape)
         hidden = mixed @ weights.value
         hidden += own
-        odds = exponential(hidden @ weights.output)
+        odds = exponential(hidden @ (weights.output * LOG_UNIT))
         odds *= self.classes.class_priors.take(inputs[:, -stride:].ravel(), axis=0)
         return _Activations(context, own, queries, attention, mixed, hidden, odds)
 
@@ -173,10 +177,12 @@ def exponential(values: np.ndarray) -> np.ndarray:
     """``exp``, interpolated linearly between powers of two (Schraudolph, 1999). Spends ``values``.
 
     It is several times faster, and the softmaxes divide by their own sums, so they stay exact
-    distributions.
+    distributions. The ``values`` must come multiplied by ``LOG_UNIT``, which costs nothing when it
+    is done to the weights that make them.
     """
-    np.clip(values, -18, 18, out=values)
-    values *= np.float32(2**23 / math.log(2))
+    limit = 18 * LOG_UNIT
+    if values.max() > limit or values.min() < -limit:
+        np.clip(values, -limit, limit, out=values)
     bits = values.astype(np.int32)
     bits += 127 << 23
     return bits.view(np.float32)

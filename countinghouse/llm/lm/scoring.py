@@ -10,7 +10,8 @@ from countinghouse.llm.batches import with_computed
 from countinghouse.llm.lm.attention import Architecture, AttentionModel
 from countinghouse.llm.lm.subwords import Subwords
 from countinghouse.llm.lm.training import train_attention_model
-from countinghouse.llm.lm.unigrams import count_words, score_words
+from countinghouse.llm.lm.unigrams import CommonWords, base_scores, count_words
+from countinghouse.llm.words import split_words
 from countinghouse.sources.scratch import Workspace, materialize
 
 
@@ -38,19 +39,27 @@ def score_corpus(
     A null or empty text is just its end. Repeated rows all count and are all returned, a null id
     is an id like any other, and a null ``held_out`` is false.
     """
-    texts = docs.select(
-        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"),
-        F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        "text",
-    )
+    texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     is_training = ~F.col("held_out")
-    with Workspace() as results:
-        with Workspace() as work:
-            encoded = work.materialize(subwords.encode(texts).drop("text"))
-            model = train_attention_model(encoded.where(is_training), subwords, shape)
-            scored = results.materialize(score_encoded(encoded, subwords, model).drop("ids"))
-        counts = count_words(texts.where(is_training), results)
-        both = scored.join(score_words(texts, counts, results), "key")
+    with Workspace() as work:
+        counts = count_words(texts.where(is_training), work)
+        encoded = work.materialize(_encoded(texts, subwords, counts.common))
+        training = encoded.where(is_training).select("doc_id", "ids")
+        model = train_attention_model(training, subwords, shape)
+        scored = score_encoded(encoded.select("row", "doc_id", "held_out", "ids"), subwords, model)
+        both = scored.drop("ids").join(base_scores(encoded, counts), "row")
         train_tokens = F.lit(counts.n_tokens).cast("long").alias("train_tokens")
         word_level = ["n_tokens", "n_known", train_tokens, "base_score"]
-        return materialize(both.select("key.doc_id", "held_out", *word_level, "score", "n_subwords"))
+        return materialize(both.select("doc_id", "held_out", *word_level, "score", "n_subwords"))
+
+
+def _encoded(texts: DataFrame, subwords: Subwords, common: CommonWords) -> DataFrame:
+    """All that both models need of each text, from one pass, with a number for each ``row``."""
+    encode = subwords.encoder()
+
+    def describe(batch: pa.Array) -> dict:
+        words = split_words(batch, lower=True)
+        return {"ids": encode(words), **common.look_up(words)}
+
+    described = with_computed(texts, describe, f"ids binary, {common.COLUMNS}")
+    return described.drop("text").withColumn("row", F.monotonically_increasing_id())

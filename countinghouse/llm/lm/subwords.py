@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from countinghouse.llm.batches import binaries, flatten, to_objects, with_computed
 from countinghouse.llm.tokens.vocabulary import PieceCache
-from countinghouse.llm.words import split_words
+from countinghouse.llm.words import Words, split_words
 
 # Never joins two words, and parts long ones so that merging stays cheap.
 _PARTS_OF_WORDS = r" ?\p{L}{1,32}| ?[^ \p{L}]{1,32}"
@@ -28,6 +29,13 @@ class Subwords:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """``docs`` with packed ``ids``: each lower-cased word after one space, and then the end."""
+        encode = self.encoder()
+        return with_computed(
+            docs, lambda texts: {"ids": encode(split_words(texts, lower=True))}, "ids binary"
+        )
+
+    def encoder(self) -> Callable[[Words], pa.Array]:
+        """The same as a function for use inside a task."""
         dtype, end_id = self._dtype, self.n_ids - 1
         encoding = tiktoken.Encoding(
             "subwords", pat_str=_PARTS_OF_WORDS, mergeable_ranks=self._ranks, special_tokens={}
@@ -43,9 +51,8 @@ class Subwords:
 
         cache = PieceCache(encode_words, dtype)
 
-        def encode_texts(texts: pa.Array) -> dict:
-            ids, bounds = cache.encode_words(split_words(texts, lower=True))
-            ids = np.insert(ids, bounds[1:], end_id)
-            return {"ids": binaries(ids, bounds + np.arange(len(bounds)))}
+        def encode_texts(words: Words) -> pa.Array:
+            ids, bounds = cache.encode_words(words)
+            return binaries(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
-        return with_computed(docs, encode_texts, "ids binary")
+        return encode_texts

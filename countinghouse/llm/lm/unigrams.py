@@ -12,23 +12,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.llm.arrays import bounds_of, sums
-from countinghouse.llm.batches import slices, whole_text, with_computed
-from countinghouse.llm.words import WordIndex, split_words, summed_by_word
+from countinghouse.llm.batches import slices, whole_text
+from countinghouse.llm.words import WordIndex, Words, split_words, summed_by_word
 from countinghouse.sources.scratch import Workspace
 
 # At most this many bytes of the most frequent words go to every task. The others are joined.
-COMMON_BYTES = 24 << 20
+COMMON_BYTES = 16 << 20
 SMOOTHING = 0.5
 
 _BYTES_PER_ENTRY = 28
 _END = b""
 
 
+class CommonWords:
+    """The most frequent words, and what each gains in log10 probability over an unknown one."""
+
+    COLUMNS = "n_tokens long, n_common long, gain double, rare array<binary>"
+
+    def __init__(self, counts: pa.Table):
+        self._index = WordIndex()
+        self._index.add(counts["word"])
+        # The last entry is for the words that the index lacks.
+        self._gains = np.log10(np.append(counts["count"].to_numpy(), 0) / SMOOTHING + 1)
+        (self._end,) = self._index.find(pa.array([_END], pa.large_binary()))
+
+    def look_up(self, words: Words) -> dict:
+        """The ``COLUMNS`` of each text: what its common words gain, and its ``rare`` words."""
+        numbers, vocabulary = words.numbered()
+        entries = self._index.find(vocabulary)
+        is_rare = (entries < 0)[numbers]
+        n_words, n_rare = np.diff(words.bounds), sums(is_rare, words.bounds)
+        return {
+            "n_tokens": n_words + 1,
+            "n_common": n_words - n_rare + (self._end >= 0),
+            "gain": sums(self._gains[entries][numbers], words.bounds) + self._gains[self._end],
+            "rare": pa.ListArray.from_arrays(bounds_of(n_rare), words.values.filter(is_rare)),
+        }
+
+
 @dataclass(frozen=True)
 class WordCounts:
-    """``word, count`` for every lower-cased word, and for the end of a text as the empty word."""
+    """The counts of all lower-cased words, with the end of a text as the empty word."""
 
-    table: DataFrame
+    common: CommonWords
+    rare: DataFrame
     n_tokens: int
     n_distinct: int
 
@@ -48,34 +75,32 @@ def count_words(docs: DataFrame, work: Workspace) -> WordCounts:
     )
     total = F.sum("count")
     counts = work.save(partial.groupBy("word").agg(total.alias("count")), n_tokens=total)
-    return WordCounts(counts.rows, counts.figures["n_tokens"] or 0, counts.n_rows)
+    is_common = _is_common(counts.rows)
+    common, rare = CommonWords(counts.rows.where(is_common).toArrow()), counts.rows.where(~is_common)
+    return WordCounts(common, rare, counts.figures["n_tokens"] or 0, counts.n_rows)
 
 
-def score_words(docs: DataFrame, counts: WordCounts, work: Workspace) -> DataFrame:
-    """``key, n_tokens, n_known, base_score`` for each ``key``, whose rows must have equal texts.
+def base_scores(looked_up: DataFrame, counts: WordCounts) -> DataFrame:
+    """``row, n_tokens, n_known, base_score`` from a stored table of ``row`` and the ``COLUMNS``.
 
     ``base_score`` is the log10 probability of the text's words and its end, with ``SMOOTHING``
     added to every count and to one further word that stands for all unknown ones.
     """
-    is_common = _is_common(counts.table)
-    first_pass = _with_common_words(docs, counts.table.where(is_common).toArrow())
-    first_pass = first_pass.drop("text").withColumn("row", F.monotonically_increasing_id())
-    first_pass = work.materialize(first_pass)
     rare = (
-        first_pass.select("row", F.explode("rare").alias("word"))
-        .join(counts.table.where(~is_common), "word")
+        looked_up.select("row", F.explode("rare").alias("word"))
+        .join(counts.rare, "word")
         .groupBy("row")
         .agg(F.count("*"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)))
         .toDF("row", "n_rare", "rare_gain")
     )
     unknown = math.log10(SMOOTHING / (counts.n_tokens + SMOOTHING * (counts.n_distinct + 1)))
-    rows = first_pass.join(rare, "row", "left").fillna(0, ["n_rare", "rare_gain"])
+    rows = looked_up.join(rare, "row", "left").fillna(0, ["n_rare", "rare_gain"])
     return rows.select(
-        "key",
+        "row",
         "n_tokens",
         (F.col("n_common") + F.col("n_rare")).alias("n_known"),
         (F.col("n_tokens") * unknown + F.col("gain") + F.col("rare_gain")).alias("base_score"),
-    ).dropDuplicates(["key"])
+    )
 
 
 def _is_common(counts: DataFrame) -> Column:
@@ -87,28 +112,3 @@ def _is_common(counts: DataFrame) -> Column:
         if (room := room - n_bytes) < 0:
             return (band > number) | (F.length("word") == 0)
     return F.lit(True)
-
-
-def _with_common_words(docs: DataFrame, common: pa.Table) -> DataFrame:
-    """Add what the ``common`` words gain over unknown ones, and list the ``rare`` words."""
-    index = WordIndex()
-    index.add(common["word"])
-    # The last entry is for the words that the index lacks.
-    gains = np.log10(np.append(common["count"].to_numpy(), 0) / SMOOTHING + 1)
-    (end,) = index.find(pa.array([_END], pa.large_binary()))
-
-    def look_up(texts: pa.Array) -> dict:
-        words = split_words(texts, lower=True)
-        numbers, vocabulary = words.numbered()
-        entries = index.find(vocabulary)
-        is_rare = (entries < 0)[numbers]
-        n_words, n_rare = np.diff(words.bounds), sums(is_rare, words.bounds)
-        return {
-            "n_tokens": n_words + 1,
-            "n_common": n_words - n_rare + (end >= 0),
-            "gain": sums(gains[entries][numbers], words.bounds) + gains[end],
-            "rare": pa.ListArray.from_arrays(bounds_of(n_rare), words.values.filter(is_rare)),
-        }
-
-    columns = "n_tokens long, n_common long, gain double, rare array<binary>"
-    return with_computed(docs.select("key", "text"), look_up, columns)

@@ -40,8 +40,9 @@ class ByteCodec:
             text = texts[row].as_py()
             masked = pc.replace_substring_regex(texts[row], self._too_new, _UNASSIGNED).as_py()
             matches[row] = [text[slice(*found.span())] for found in self._pattern.finditer(masked)]
-        pieces = pa.array(list(chain.from_iterable(matches)), pa.large_binary())
-        ids, bounds = self._cache.encode(pieces, bounds_of(list(map(len, matches))))
+        pieces = pa.array(list(chain.from_iterable(matches)), pa.large_binary()).dictionary_encode()
+        bounds = bounds_of(list(map(len, matches)))
+        ids, bounds = self._cache.encode(pieces.indices.to_numpy(), pieces.dictionary, bounds)
         return pa.ListArray.from_arrays(bounds, ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

@@ -34,18 +34,18 @@ class PieceCache:
         self._encode, self._dtype = encode, dtype
         self._index, self._packed = WordIndex(), BinaryList()
 
-    def encode(self, pieces: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts that consist of ``pieces[bounds[i]:bounds[i + 1]]``, and their bounds."""
+    def encode(
+        self, pieces: np.ndarray, distinct: pa.Array, bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts, and their bounds, from their pieces' numbers among ``distinct`` ones."""
         if self._index.words.values.nbytes + self._packed.values.nbytes > CACHE_BYTES:
             self._index, self._packed = WordIndex(), BinaryList()
-        pieces = pieces.dictionary_encode()
-        numbers = self._index.find(pieces.dictionary)
-        if len(new := pieces.dictionary.filter(numbers < 0)):
+        entries = self._index.find(distinct)
+        if len(new := distinct.filter(entries < 0)):
             self._packed.extend(self._encode(new))
-            numbers[numbers < 0] = self._index.add(new)
-        packed = self._packed.values.take(numbers).take(pieces.indices)
-        ids, piece_bounds = flatten(packed, self._dtype)
+            entries[entries < 0] = self._index.add(new)
+        ids, piece_bounds = flatten(self._packed.values.take(entries).take(pieces), self._dtype)
         return ids, piece_bounds[bounds]
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        return self.encode(words.values, words.bounds)
+        return self.encode(*words.numbered(), words.bounds)

@@ -17,11 +17,11 @@ WHITE_SPACE = string.whitespace.encode()
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-_COUNT_BYTES = 32 << 20
+_COUNT_BYTES = 24 << 20
 _COUNT_ROWS = 1 << 16
 
 
-@dataclass(frozen=True)
+@dataclass
 class Words:
     """The words of a batch of texts, in order.
 
@@ -35,11 +35,13 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
     values: pa.Array
+    _encoded: pa.DictionaryArray | None = None
 
     def numbered(self) -> tuple[np.ndarray, pa.Array]:
         """The number of each word among the distinct words, and those words."""
-        encoded = self.values.dictionary_encode()
-        return encoded.indices.to_numpy(), encoded.dictionary
+        if self._encoded is None:
+            self._encoded = self.values.dictionary_encode()
+        return self._encoded.indices.to_numpy(), self._encoded.dictionary
 
     def hashes(self) -> np.ndarray:
         numbers, vocabulary = self.numbered()
@@ -160,7 +162,9 @@ def summed_by_word(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
     def merged(tables: list[pa.Table]) -> pa.Table:
         names = tables[0].column_names
         groups = pa.concat_tables(tables).group_by("word", use_threads=False)
-        return groups.aggregate([(name, "sum") for name in names[1:]]).rename_columns(names)
+        totals = groups.aggregate([(name, "sum") for name in names[1:]])
+        pa.default_memory_pool().release_unused()
+        return totals.rename_columns(names)
 
     held: list[pa.Table] = []
     for table in tables:
