@@ -30,7 +30,7 @@ class Likeness:
 
     Texts are linked if their sets of ``shingle_words``-word shingles have a Jaccard ``similarity``
     of at least that much. The signature radius is chosen so that a pair of exactly that similarity
-    falls outside it with a chance of at most ``miss_rate``; more similar pairs do so far less often.
+    falls outside it with a chance of at most ``miss_rate``; closer pairs do so far less often.
     """
 
     similarity: float = 0.8

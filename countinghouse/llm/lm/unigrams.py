@@ -76,7 +76,8 @@ def count_words(docs: DataFrame, work: Workspace) -> WordCounts:
     total = F.sum("count")
     counts = work.save(partial.groupBy("word").agg(total.alias("count")), n_tokens=total)
     is_common = _is_common(counts.rows)
-    common, rare = CommonWords(counts.rows.where(is_common).toArrow()), counts.rows.where(~is_common)
+    common = CommonWords(counts.rows.where(is_common).toArrow())
+    rare = counts.rows.where(~is_common)
     return WordCounts(common, rare, counts.figures["n_tokens"] or 0, counts.n_rows)
 
 

@@ -93,8 +93,10 @@ class Quantised:
 def _usable(rows: DataFrame) -> Saved:
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0))
-    once = usable.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.max(vector).alias("vector"))
+    has_direction = is_finite & F.exists(vector, lambda x: x != 0)
+    usable = rows.where(F.col("vec_id").isNotNull() & has_direction)
+    by_id = usable.groupBy(F.col("vec_id").cast("long").alias("id"))
+    once = by_id.agg(F.max(vector).alias("vector"))
     return save(once, n_components=F.sum(F.size("vector")))
 
 
@@ -131,7 +133,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         assured = np.partition(np.where(is_other, estimates - bounds, -np.inf), kth)[:, kth, None]
         row, column = np.nonzero((estimates + bounds >= assured) & is_other)
         # Summed in one fixed order, so that equal vectors tie exactly wherever they lie.
-        scores = sum(ours[row] * theirs[column] for ours, theirs in zip(query_vectors.T, components))
+        scores = sum(own[row] * other[column] for own, other in zip(query_vectors.T, components))
         order, places = np.lexsort((ids[column], -scores, row)), np.arange(len(row))
         best = order[places - np.maximum.accumulate(places * run_starts(row)) < k]
         columns = [query_ids[row[best]], ids[column[best]], scores[best]]
@@ -141,7 +143,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 def _merge(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Rank the tiles' findings, which come ordered by query, through a heap of ``k`` per query."""
-    rows = (row for batch in batches for row in zip(*(c.to_numpy().tolist() for c in batch.columns)))
+    columns = ([column.to_numpy().tolist() for column in batch.columns] for batch in batches)
+    rows = (row for batch in columns for row in zip(*batch))
     ranked = (
         (query_id, rank, vec_id, score)
         for query_id, found in groupby(rows, itemgetter(0))

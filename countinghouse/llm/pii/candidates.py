@@ -48,10 +48,10 @@ def _is_address(value: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    return let(
-        digits_of(value),
-        lambda digits: F.when(F.length(digits).between(13, 19), passes_luhn(digits)).otherwise(False),
-    )
+    def is_valid(digits: Column) -> Column:
+        return F.when(F.length(digits).between(13, 19), passes_luhn(digits)).otherwise(False)
+
+    return let(digits_of(value), is_valid)
 
 
 def _is_phone(value: Column) -> Column:

@@ -16,7 +16,7 @@ from countinghouse.llm.pii.expressions import let, running
 from countinghouse.parameters import whole
 
 _THRESHOLDS = np.arange(30, 100) / 100
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def train_pii_model(
 
 
 def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """``docs`` with ``spans``: ``kind``, ``start``, ``end``, ``certain`` and ``score`` of each find.
+    """``docs`` with ``spans``, each of ``kind``, ``start``, ``end``, ``certain`` and ``score``.
 
     Positions are code points from 0, the end exclusive, and spans are ordered by ``KINDS``, then by
     start. Well-formed emails, IPv4 addresses, cards and international phone numbers are ``certain``

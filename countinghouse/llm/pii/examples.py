@@ -48,7 +48,7 @@ CUED_FORMATS = {"ssn": ["#########", "### ## ####"], "phone": ["### ### ####", "
 
 # Formats that are never personal data: amounts, dates, times, versions, codes and digests.
 OTHER_FORMATS = [
-    *("##", "###", "####", "######", "########", "###########", "#############", "#" * 14, "#" * 22),
+    *("#" * n_digits for n_digits in (2, 3, 4, 6, 8, 11, 13, 14, 22)),
     *("### ### ###", "## ###.##", "## ## ## ## ##", "19##-20##", "19## 19## 20## 20## 20##"),
     *("20##-0#-1#", "20##-0#-1# 1#:3#:4#", "1#.0#.20##", "1#:2#:3#", "#:0#:1#"),
     *("#.##.9##.####", "978-#-###-#####-#", "^^##^^^^####", "%" * 32, "%" * 40),
@@ -57,7 +57,7 @@ OTHER_FORMATS = [
 
 
 def made_up_examples(spark: SparkSession, n_examples: int = 6_000) -> DataFrame:
-    """``text, spans``: sentences with one random value each, and its span if it is personal data."""
+    """``text, spans``: sentences with a random value, and its span if it is personal data."""
     cases = _cases()
     case = F.split(F.lit("\n".join(cases)), "\n")[_draw("case", len(cases))]
     kind, lead, value, tail = (F.split(case, "\t")[field] for field in range(4))

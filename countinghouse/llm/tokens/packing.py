@@ -137,13 +137,14 @@ def _cut_into_slots(
     np.add.at(n_slots, longest, n_gaps[size] * n_more)
     cuts = listed(gaps.sparkSession, size=size, first=first, longest=longest, n_more=n_more)
     slots = F.array_append(F.array_repeat("longest", F.col("n_more").cast("int")), F.col("first"))
-    return gaps.join(F.broadcast(cuts), "size").select("id", F.explode(slots).alias("size")), n_slots
+    gaps = gaps.join(F.broadcast(cuts), "size")
+    return gaps.select("id", F.explode(slots).alias("size")), n_slots
 
 
 def _sweep(
     pieces: DataFrame, n_pieces: np.ndarray, slots: DataFrame, n_slots: np.ndarray
 ) -> DataFrame:
-    """``id, size, is_piece, sequence_id`` for all entries; the last is null if a piece must wait."""
+    """``id, size, is_piece, sequence_id`` of all entries; the last is null if a piece waits."""
     entries, ranges = _split_into_ranges(_entries(pieces, slots), np.stack([n_slots, n_pieces]))
     order = [("size", "descending"), ("is_piece", "ascending"), ("range", "ascending")]
     ranges = ranges.sort_by(order)

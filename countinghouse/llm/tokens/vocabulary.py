@@ -37,7 +37,7 @@ class PieceCache:
     def encode(
         self, pieces: np.ndarray, distinct: pa.Array, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts, and their bounds, from their pieces' numbers among ``distinct`` ones."""
+        """The ids and bounds of texts, from their pieces' numbers among the ``distinct``."""
         if self._index.words.values.nbytes + self._packed.values.nbytes > CACHE_BYTES:
             self._index, self._packed = WordIndex(), BinaryList()
         entries = self._index.find(distinct)

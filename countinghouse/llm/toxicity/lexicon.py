@@ -28,7 +28,7 @@ STEM_LENGTHS = (4, 5)
 _N_FORMS = 1 + len(STEM_LENGTHS)
 
 # Punctuation beyond ASCII that clings to the ends of words.
-_PUNCTUATION = "“”„‘’‚«»‹›¿¡…–— "
+_PUNCTUATION = "“”„‘’‚«»‹›¿¡…–—\u00a0"
 _FAMILY_BANDS = 4
 _UNLABELLED = 2
 
@@ -93,7 +93,8 @@ def learn_lexicon(
         "word binary, toxic double, clean double",
     )
     totals = {"toxic": F.sum(toxic), "clean": F.sum(clean)}
-    counts = work.save(partial.groupBy("word").agg(*totals.values()).toDF("word", *totals), **totals)
+    by_word = partial.groupBy("word").agg(*totals.values()).toDF("word", *totals)
+    counts = work.save(by_word, **totals)
     n_toxic, n_clean = (counts.figures[name] or 0.0 for name in totals)
     if not (n_toxic and n_clean):
         return Lexicon(WordIndex(), np.zeros((1, 3)))

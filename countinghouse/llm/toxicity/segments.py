@@ -14,7 +14,7 @@ def maximal_segments(
     """First index, last index and total of the maximal segments of sequences that lie end to end.
 
     These are the best segment of each sequence, then the best to its left and to its right, and so
-    on while the total is positive. They start and end on positive scores, so only those are visited.
+    on while the total is positive. Their ends are positive scores, so only those are visited.
     """
     positive = np.flatnonzero(scores > 0)
     highs = np.cumsum(scores)[positive]

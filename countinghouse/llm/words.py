@@ -157,7 +157,7 @@ def _written_at(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarra
 
 
 def summed_by_word(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Add up a task's tables of ``word`` and figures, in bounded memory, before they are shuffled."""
+    """Add up a task's tables of ``word`` and figures, in bounded memory, before the shuffle."""
 
     def merged(tables: list[pa.Table]) -> pa.Table:
         names = tables[0].column_names
