@@ -32,7 +32,8 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     It learns from the raw corpus, where it sees every kind of junk that the labels mark.
     """
-    model = train_quality_model(read_documents(spark, sf_dir), read_labels(spark, sf_dir, "quality"))
+    labels = read_labels(spark, sf_dir, "quality")
+    model = train_quality_model(read_documents(spark, sf_dir), labels)
     if not model.n_examples:
         return docs
     return score_quality(_wrapped(docs), model).where("predicted = 1").select("document.*")
