@@ -29,13 +29,13 @@ DAILY_TOTALS = StoredTable(
 def update_daily_totals(
     bank: Bank, folder: str, booked_before: datetime | None = None
 ) -> DataFrame:
-    """Add what has been booked since the last call, and return the whole table.
+    """Add what has been delivered since the last call, and return the whole table.
 
     Only the account-days that get rows are written, earlier days with late rows included.
     ``n_added`` counts the transactions that came after the first build.
     """
     store = Store(bank.spark, folder)
-    take_in_bookings(store, bank.transactions, booked_before, _add_increment)
+    take_in_bookings(store, bank, booked_before, _add_increment)
     return store.read(DAILY_TOTALS)
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,29 +13,33 @@ from countinghouse.functions.constraints import fails, fault_reason
 from countinghouse.functions.frames import listed
 from countinghouse.schema import DATABASE_TABLES, TEXT, TableSpec, columns
 from countinghouse.session import run_together
-from countinghouse.sources.bank import UNREADABLE, Bank
+from countinghouse.sources.bank import Bank
+from countinghouse.sources.days import Days
+from countinghouse.sources.formats import UNREADABLE
 from countinghouse.sources.store import Commit, Store, StoredTable
 
+# The two folders of each stored table, so that one pass can write both.
+FATE = "fate"
+LOADED, QUARANTINED = "loaded", "quarantined"
 
-def checked_table(spec: TableSpec) -> StoredTable:
-    return StoredTable(spec.name, spec.schema, dated_by=spec.dated_by)
 
+def stored_table(spec: TableSpec) -> StoredTable:
+    notes = columns(reason=TEXT, **{UNREADABLE: TEXT, FATE: TEXT})
+    schema = StructType([*spec.schema, *notes])
+    return StoredTable(spec.name, schema, dated_by=spec.dated_by, partition_by=(FATE,))
 
-def quarantine_table(spec: TableSpec) -> StoredTable:
-    notes = columns(reason=TEXT, **{UNREADABLE: TEXT})
-    return StoredTable(f"{spec.name}_quarantine", StructType([*spec.schema, *notes]))
 
-
-def load_bank(raw: Bank, folder: str) -> DataFrame:
+def load_bank(raw: Bank, folder: str, **notes: Any) -> DataFrame:
     """Store the good rows of the six tables in ``folder``; say per table what became of its rows.
 
     Copies of a transaction are dropped. A row that breaks a constraint or cannot be read goes to
-    ``<table>_quarantine`` with the reason. A row whose parent is missing is kept. A missing
-    column stops the load before anything is written, and all twelve tables appear at once.
+    the table's quarantine with the reason. A row whose parent is missing is kept. Each source is
+    parsed once. A missing column stops the load before anything is written, and everything appears
+    at once, together with the caller's ``notes``, if the stored rows add up to those read.
     """
     spark = raw.spark
     sources = run_together(spark, [partial(raw.inspected_table, spec) for spec in DATABASE_TABLES])
-    with Store(spark, folder).commit() as commit:
+    with Store(spark, folder).commit(**notes) as commit:
         loads = [partial(_load_table, commit, *table) for table in zip(DATABASE_TABLES, sources)]
         tallies = run_together(spark, loads)
     return listed(spark, **{name: [tally[name] for tally in tallies] for name in tallies[0]})
@@ -45,27 +50,40 @@ def database_exists(spark: SparkSession, folder: str) -> bool:
     return all(store.holds(spec.name) for spec in DATABASE_TABLES)
 
 
-def open_database(spark: SparkSession, folder: str, **other_tables: str | DataFrame) -> Bank:
-    """The bank that :func:`load_bank` stored in ``folder``, plus tables such as the feed."""
-    store = Store(spark, folder)
-    tables = {spec.name: store.read(spec.name) for spec in DATABASE_TABLES}
+def open_database(
+    spark: SparkSession, folder: str, days: Days | None = None, **other_tables: str | DataFrame
+) -> Bank:
+    """The bank that :func:`load_bank` stored in ``folder``, plus tables such as the feed.
+
+    With ``days``, the ledger has only the transactions of those days, and others are not read.
+    """
+    store, tables = Store(spark, folder), {}
+    for spec in DATABASE_TABLES:
+        rows = store.read(spec.name, days if spec.dated_by else None)
+        tables[spec.name] = rows.where(F.col(FATE) == LOADED).select(*spec.columns)
     return Bank(spark, {**other_tables, **tables}, free_of_copies=True)
 
 
+def read_quarantine(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The rejected rows of a table, with the ``reason`` and the text of an unreadable record."""
+    return Store(spark, folder).read(table).where(F.col(FATE) == QUARANTINED).drop(FATE)
+
+
 def _load_table(commit: Commit, spec: TableSpec, raw: DataFrame) -> dict[str, str | int]:
-    rows = raw.distinct() if spec.has_copies else raw
-    is_unreadable = F.col(UNREADABLE).isNotNull()
-    is_faulty = is_unreadable | fails(spec)
-    reason = F.when(is_unreadable, "unreadable").otherwise(fault_reason(spec))
-    checked, quarantine = checked_table(spec), quarantine_table(spec)
-    keep = partial(commit.replace, checked, rows.where(~is_faulty))
-    reject = partial(commit.replace, quarantine, rows.where(is_faulty).withColumn("reason", reason))
-    n_rows, *_ = run_together(commit.spark, [raw.count, keep, reject])
-    n_quarantined, n_loaded = commit.count(quarantine), commit.count(checked)
-    return {
-        "table_name": spec.name,
-        "n_rows": n_rows,
-        "n_copies": n_rows - n_quarantined - n_loaded,
-        "n_quarantined": n_quarantined,
-        "n_loaded": n_loaded,
+    rows = raw.withColumn("count", F.lit(1))
+    if spec.has_copies:
+        rows = raw.groupBy(*raw.columns).count()
+    is_unreadable, is_faulty = F.col(UNREADABLE).isNotNull(), fails(spec)
+    verdict = {
+        "reason": F.when(is_unreadable, "unreadable").when(is_faulty, fault_reason(spec)),
+        FATE: F.when(is_unreadable | is_faulty, QUARANTINED).otherwise(LOADED),
     }
+    read, table = Observation(), stored_table(spec)
+    n_rows, n_copies = (F.zeroifnull(F.sum(F.col("count") - kept)) for kept in (0, 1))
+    rows = rows.observe(read, n_rows.alias("n_rows"), n_copies.alias("n_copies"))
+    commit.replace(table, rows.withColumns(verdict))
+    counts = (F.count_if(F.col(FATE) == fate).alias(f"n_{fate}") for fate in (QUARANTINED, LOADED))
+    tally = read.get | commit.read(table).agg(*counts).first().asDict()
+    if tally["n_rows"] != tally["n_copies"] + tally["n_quarantined"] + tally["n_loaded"]:
+        raise RuntimeError(f"the rows stored for {spec.name} do not add up to those read: {tally}")
+    return {"table_name": spec.name, **tally}

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from countinghouse.functions.frames import matching, stack
 from countinghouse.functions.ledger import is_posted, signed_amount
@@ -20,16 +21,27 @@ from countinghouse.operators.database.feeds import (
 )
 from countinghouse.plans.ledger import without_copies
 from countinghouse.schema import ID, MONEY_TOTAL, TRANSACTIONS, WALL_CLOCK, columns
-from countinghouse.session import run_together
+from countinghouse.session import group_rows, run_together
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.scratch import Workspace
 from countinghouse.sources.store import Commit, Store, StoredTable
 
-LEDGER = StoredTable("ledger", TRANSACTIONS.schema, key=("txn_id",))
+# Transactions lie in one folder per range of ids, so that a posting reads only the ranges it names.
+ID_RANGE = "id_range"
+OPENING_RANGES = 1_000
+# Ranges are numbered round and round, which bounds the folders however the ids grow.
+MAX_RANGES = 4 * OPENING_RANGES
+_RANGE_WIDTH = "id_range_width"
+
+
+def by_id_range(name: str, fields: Iterable[StructField]) -> StoredTable:
+    schema = StructType([*fields, *columns(id_range=LongType())])
+    return StoredTable(name, schema, key=("txn_id",), partition_by=(ID_RANGE,))
+
+
+LEDGER = by_id_range("ledger", TRANSACTIONS.schema)
 # The delivered record in force for each transaction, and whether the ledger had it before the feed.
-POSTINGS = StoredTable(
-    "postings", StructType([*RECORDS.schema, *columns(was_booked=BooleanType())]), key=("txn_id",)
-)
+POSTINGS = by_id_range("postings", [*RECORDS.schema, *columns(was_booked=BooleanType())])
 BALANCES = StoredTable(
     "balances",
     columns(
@@ -52,42 +64,63 @@ def post_transaction_feed(bank: Bank, folder: str) -> Store:
     store = Store(bank.spark, folder)
     if not store.holds(LEDGER.name):
         with store.commit() as commit:
-            copy_ledger = partial(commit.replace, LEDGER, without_copies(bank.transactions))
+            copy_ledger = partial(open_ledger, commit, LEDGER, bank.transactions)
             run_together(bank.spark, [copy_ledger, partial(open_balances, commit, bank.accounts)])
     with store.commit() as commit:
-        posted = post_lines(commit, bank.feed, commit.read(LEDGER))
+        posted = post_lines(commit, bank.feed, LEDGER)
         stamped = posted.withColumns({"booked_at": F.localtimestamp(), "memo": F.lit(None)})
         commit.upsert(LEDGER, stamped)
     return store
 
 
+def open_ledger(commit: Commit, ledger: StoredTable, transactions: DataFrame) -> None:
+    """Store each transaction once, in ranges whose width suits the bulk of the ids."""
+    bulk = F.percentile_approx("txn_id", [0.05, 0.95], 100)
+    n_rows, ends = transactions.agg(F.count("*"), bulk).first()
+    low, high = ends or (0, 0)
+    limit = group_rows(commit.spark)
+    n_ranges = min(OPENING_RANGES, n_rows // max(limit, OPENING_RANGES) + 1)
+    commit.progress[_RANGE_WIDTH] = max(limit, (high - low) // n_ranges)
+    rows = transactions.withColumn(ID_RANGE, _id_range(commit)).select(*ledger.schema.names)
+    commit.replace(ledger, without_copies(rows).hint("rebalance", ID_RANGE))
+
+
 def open_balances(commit: Commit, accounts: DataFrame) -> None:
     """Start ``balances`` from the accounts' closing balances."""
     untouched = {"n_inserted": F.lit(0), "n_replaced": F.lit(0), "last_ts": F.lit(None)}
     commit.replace(BALANCES, accounts.withColumns(untouched))
 
 
-def post_lines(commit: Commit, lines: DataFrame, ledger: DataFrame) -> DataFrame:
+def post_lines(commit: Commit, lines: DataFrame, ledger: StoredTable) -> DataFrame:
     """Quarantine the bad lines, apply the others to ``balances``, and return the new postings.
 
     For each transaction the highest ``line_id`` ever delivered is in force, whatever the order of
     delivery. It undoes the posting or the row of ``ledger`` that it displaces.
     """
     with Workspace() as workspace:
-        parsed = workspace.materialize(parse_feed(lines))
-        changes = _displacements(parsed.where(is_accepted()), commit.read(POSTINGS), ledger)
-        reject = partial(commit.upsert, REJECTED_LINES, parsed.where(~is_accepted()))
+        parsed = workspace.save(
+            parse_feed(lines).withColumn(ID_RANGE, _id_range(commit)),
+            ranges=F.collect_set(ID_RANGE),
+        )
+        is_named = F.col(ID_RANGE).isin(sorted(parsed.figures["ranges"]))
+        stored = (commit.read(table, is_named) for table in (POSTINGS, ledger))
+        changes = _displacements(parsed.rows.where(is_accepted()), *stored)
+        reject = partial(commit.upsert, REJECTED_LINES, parsed.rows.where(~is_accepted()))
         changes, _ = run_together(commit.spark, [partial(workspace.materialize, changes), reject])
         posted = commit.upsert(POSTINGS, changes.select("new.*"))
-        _move_balances(commit, changes)
+        _move_balances(commit, changes, workspace)
     return posted
 
 
+def _id_range(commit: Commit) -> Column:
+    return F.expr(f"pmod(txn_id DIV {commit.progress[_RANGE_WIDTH]}, {MAX_RANGES})")
+
+
 def _displacements(records: DataFrame, postings: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per transaction that changes: its ``new`` posting and its ``old`` state, if any."""
     booked = ledger.select(*FIELDS, F.lit(True).alias("was_booked"))
     standing = matching(stack([postings, booked]), records, "txn_id")
-    delivered = records.select(*RECORDS.schema.names, F.lit(True).alias("is_new"))
+    delivered = records.select(*RECORDS.schema.names, ID_RANGE, F.lit(True).alias("is_new"))
     # Ledger rows have no line_id, so any posting outranks them.
     version = F.struct(*POSTINGS.schema.names)
     new, old, is_new = F.col("new"), F.col("old"), F.col("is_new")
@@ -103,7 +136,7 @@ def _displacements(records: DataFrame, postings: DataFrame, ledger: DataFrame) -
     )
 
 
-def _move_balances(commit: Commit, changes: DataFrame) -> None:
+def _move_balances(commit: Commit, changes: DataFrame, workspace: Workspace) -> None:
     done = changes.select("new.*", F.lit(1).alias("sign"))
     undone = changes.where(F.col("old").isNotNull()).select("old.*", F.lit(-1).alias("sign"))
     sign = F.col("sign")
@@ -111,18 +144,26 @@ def _move_balances(commit: Commit, changes: DataFrame) -> None:
     def more_postings(kind: Column) -> Column:
         return F.sum(F.when(F.col("line_id").isNotNull() & kind, sign).otherwise(0))
 
+    def last_posting(kind: Column) -> Column:
+        return F.max(F.when(F.col("line_id").isNotNull() & is_posted() & kind, F.col("ts")))
+
     effects = stack([done, undone])
     moves = effects.groupBy("account_id").agg(
         total_or_zero(F.when(is_posted(), signed_amount() * sign)).alias("moved"),
         more_postings(~F.col("was_booked")).alias("more_inserted"),
         more_postings(F.col("was_booked")).alias("more_replaced"),
+        last_posting(sign > 0).alias("last_done"),
+        last_posting(sign < 0).alias("last_undone"),
     )
-    # A correction can take an account's latest posting away, so this is looked up afresh.
-    postings = matching(commit.read(POSTINGS), effects, "account_id").where(is_posted())
-    latest = postings.groupBy("account_id").agg(F.max("ts").alias("last_ts"))
-    before = commit.read(BALANCES).drop("last_ts").join(moves, "account_id")
+    before = workspace.materialize(commit.read(BALANCES).join(moves, "account_id"))
+    # Only where a correction takes an account's latest posting away are its postings looked up.
+    lost_latest = F.col("last_undone") >= F.col("last_ts")
+    postings = matching(commit.read(POSTINGS), before.where(lost_latest), "account_id")
+    latest = postings.where(is_posted()).groupBy("account_id").agg(F.max("ts").alias("looked_up"))
+    last_ts = F.when(lost_latest, F.col("looked_up")).otherwise(F.greatest("last_ts", "last_done"))
     after = before.join(latest, "account_id", "left").withColumns(
         {
+            "last_ts": last_ts,
             "balance": F.col("balance") + F.col("moved"),
             "n_inserted": F.col("n_inserted") + F.col("more_inserted"),
             "n_replaced": F.col("n_replaced") + F.col("more_replaced"),

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import json
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.functions.clock import day_of
 from countinghouse.functions.frames import join_with_nulls, matching, stack
 from countinghouse.functions.ledger import is_attempt, is_posted, is_transfer
 from countinghouse.operators.fraud.screening import SCREENED, configure_rules, screen
@@ -17,9 +16,9 @@ from countinghouse.parameters import Selection
 from countinghouse.schema import ID, MONEY, TEXT, WALL_CLOCK, columns
 from countinghouse.session import run_together
 from countinghouse.sources.bank import Bank
-from countinghouse.sources.increments import Increment, take_in_bookings
+from countinghouse.sources.increments import BOOKINGS, Increment, take_in_bookings
 from countinghouse.sources.scratch import Workspace
-from countinghouse.sources.store import Commit, Days, Store, StoredTable
+from countinghouse.sources.store import Commit, Store, StoredTable
 
 FLAGS = StoredTable(
     "flags",
@@ -51,7 +50,7 @@ FIRST_SEEN = StoredTable(
 def update_fraud_flags(
     bank: Bank, folder: str, booked_before: datetime | None = None, rules: Selection = None
 ) -> Store:
-    """Screen what has been booked since the last call and merge the outcome into ``flags``.
+    """Screen what has been delivered since the last call and merge the outcome into ``flags``.
 
     A late row can raise or disprove flags on transactions screened earlier. ``latest_changes``
     lists the flags that the last update after the first build has ``added`` or ``withdrawn``.
@@ -70,7 +69,7 @@ def update_fraud_flags(
         with Workspace() as workspace:
             affected = workspace.materialize(_affected_accounts(increment.new))
             history = workspace.materialize(_history(commit, increment, affected, look_back))
-            old = _since_change(commit.read(FLAGS, Days(increment.days.first, date.max)), affected)
+            old = _since_change(commit.read(FLAGS, increment.days.onwards()), affected)
             new = _since_change(screen(history, chosen), affected)
             _merge(commit, workspace.materialize(_differences(old, new)))
 
@@ -79,7 +78,7 @@ def update_fraud_flags(
         steps = (update_flags, _remember_first_rows)
         run_together(bank.spark, [partial(step, commit, increment) for step in steps])
 
-    take_in_bookings(store, bank.transactions, booked_before, update)
+    take_in_bookings(store, bank, booked_before, update)
     return store
 
 
@@ -99,7 +98,7 @@ def _history(
     commit: Commit, increment: Increment, affected: DataFrame, look_back: timedelta
 ) -> DataFrame:
     """The ledger rows that decide the flags that can change. Some may come twice, as copies."""
-    lately = increment.ledger.where(day_of("ts") >= increment.days.widened(look_back).first)
+    lately = commit.read(BOOKINGS, increment.days.widened(before=look_back).onwards())
     recent = _concerned_accounts(lately).join(affected, "concerns")
     recent = recent.where(F.col("ts") >= F.col("since") - look_back)
     is_affected = F.col("account_id") == F.col("concerns")

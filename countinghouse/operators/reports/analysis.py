@@ -15,8 +15,11 @@ from countinghouse.operators.database.loading import database_exists, load_bank,
 from countinghouse.operators.fraud.screening import fraud_patterns
 from countinghouse.operators.loans.distribution import loan_distribution
 from countinghouse.operators.reports.summaries import kpi_summary
+from countinghouse.schema import DATABASE_TABLES
 from countinghouse.session import run_together
-from countinghouse.sources.bank import Bank
+from countinghouse.sources.bank import Bank, find_extract
+from countinghouse.sources.filesystem import Location
+from countinghouse.sources.store import Store
 from countinghouse.sources.tables import publish, read_table, table_exists
 
 # Each report, with the column whose sum serves as its control total.
@@ -33,11 +36,16 @@ def run_analysis(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Load ``data_dir`` into ``output/database`` and write each report to ``output/<report>``.
 
     Whatever an earlier run into the same folder has finished is kept, so a stopped run can simply
-    be started again; new extracts need a new folder. Returns each report's rows and control total.
+    be started again. A folder that was built from other extracts is refused. Returns each report's
+    rows and control total.
     """
     database = f"{output}/database"
+    paths = [Location(spark, find_extract(spark, data_dir, spec).path) for spec in DATABASE_TABLES]
+    extracts = {str(path): path.summary() for path in paths}
     if not database_exists(spark, database):
-        load_bank(Bank(spark, data_dir), database)
+        load_bank(Bank(spark, data_dir), database, extracts=extracts)
+    elif Store(spark, database).progress.get("extracts") != extracts:
+        raise ValueError(f"{output} was built from other extracts; choose a new folder")
     bank = open_database(spark, database)
 
     def report(name: str, build: Callable[[Bank], DataFrame]) -> DataFrame:

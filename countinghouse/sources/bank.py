@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -13,9 +15,8 @@ from countinghouse import schema
 from countinghouse.parameters import one_of
 from countinghouse.schema import TEXT, TableSpec
 from countinghouse.sources.filesystem import Location
-from countinghouse.sources.formats import FILE_FORMATS, reader
+from countinghouse.sources.formats import FILE_FORMATS, UNREADABLE, reader
 
-UNREADABLE = "unreadable_record"
 # Column metadata on txn_id which says that no transaction occurs twice.
 FREE_OF_COPIES = "countinghouse.free_of_copies"
 
@@ -30,7 +31,7 @@ def table_path(folder: str, spec: TableSpec, file_format: str = "parquet") -> st
 
 
 class Files(NamedTuple):
-    path: str
+    path: str | list[str]
     file_format: str
 
 
@@ -65,7 +66,7 @@ class Bank:
         self.spark = spark
         self._sources = sources
         self._file_format = one_of("file format", file_format, FILE_FORMATS)
-        self._free_of_copies = free_of_copies
+        self.free_of_copies = free_of_copies
         self._opened: dict[str, DataFrame] = {}
 
     @property
@@ -91,7 +92,7 @@ class Bank:
     @property
     def transactions(self) -> DataFrame:
         ledger = self.table(schema.TRANSACTIONS)
-        if self._free_of_copies:
+        if self.free_of_copies:
             ledger = ledger.withMetadata("txn_id", {FREE_OF_COPIES: True})
         return ledger
 
@@ -108,38 +109,49 @@ class Bank:
         return self.table(schema.FRAUD_REVIEWS)
 
     def table(self, spec: TableSpec) -> DataFrame:
-        """The table with exactly its declared columns; a value of the wrong type is an error."""
+        """The table with just its declared columns. A missing one or a wrong type is an error."""
         if spec.name not in self._opened:
-            source = self._source(spec)
-            if isinstance(source, Files) and source.file_format == "parquet":
-                rows = self.spark.read.schema(spec.schema).parquet(source.path)
-            else:
-                rows = self._inspect(spec, mode="FAILFAST").drop(UNREADABLE)
-            self._opened[spec.name] = rows
+            self._opened[spec.name] = self._open(spec, self._source(spec)).drop(UNREADABLE)
         return self._opened[spec.name]
 
     def inspected_table(self, spec: TableSpec) -> DataFrame:
-        """The table for loading: a missing column is an error even in Parquet, a bad record is not.
+        """The table for loading, in which a bad record is no error.
 
         One more column, ``unreadable_record``, holds the text of CSV and JSON records that do not
         fit the declared types.
         """
-        return self._inspect(spec, mode="PERMISSIVE")
+        return self._open(spec, self._source(spec), mode="PERMISSIVE")
 
-    def _inspect(self, spec: TableSpec, mode: str) -> DataFrame:
+    def files(self, spec: TableSpec) -> DataFrame | None:
+        """``path, n_bytes, modified`` of the table's files right now; none for a DataFrame."""
         source = self._source(spec)
         if isinstance(source, DataFrame):
-            rows = source
-        elif source.file_format == "parquet":
-            rows = self.spark.read.parquet(source.path)
-        else:
-            rows = self._read_text(spec, source, mode)
-        present = rows.columns
+            return None
+        listing = self.spark.read.load(source.path, "binaryFile", recursiveFileLookup=True)
+        modified = F.unix_micros("modificationTime").alias("modified")
+        return listing.select("path", F.col("length").alias("n_bytes"), modified)
+
+    def rows_in(self, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's :meth:`files`."""
+        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+        return self._open(spec, self._source(spec)._replace(path=literal)).drop(UNREADABLE)
+
+    def with_checked_ledger(self, rows: DataFrame) -> Bank:
+        """This bank with a ledger that has each transaction once, and only the columns needed."""
+        other = Bank(self.spark, self._sources, self._file_format, free_of_copies=True)
+        other._opened = self._opened | {schema.TRANSACTIONS.name: rows}
+        return other
+
+    def _open(
+        self, spec: TableSpec, source: Files | DataFrame, mode: str = "FAILFAST"
+    ) -> DataFrame:
+        rows = source if isinstance(source, DataFrame) else self._read(spec, source, mode)
+        present = {name.lower() for name in rows.columns}
         if missing := [name for name in spec.columns if name not in present]:
             raise MissingColumnError(f"{spec.name} lacks the columns {', '.join(missing)}")
-        unreadable = F.col(UNREADABLE) if UNREADABLE in present else F.lit(None).cast(TEXT)
-        typed = [F.col(field.name).cast(field.dataType) for field in spec.schema]
-        return rows.select(*typed, unreadable.alias(UNREADABLE))
+        typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in spec.schema]
+        unreadable = UNREADABLE if UNREADABLE in present else f"string(NULL) AS {UNREADABLE}"
+        return rows.selectExpr(*typed, unreadable)
 
     def _source(self, spec: TableSpec) -> Files | DataFrame:
         if not isinstance(self._sources, Mapping):
@@ -149,19 +161,30 @@ class Bank:
         source = self._sources[spec.name]
         return source if isinstance(source, DataFrame) else Files(str(source), self._file_format)
 
+    def _read(self, spec: TableSpec, files: Files, mode: str) -> DataFrame:
+        try:
+            if files.file_format == "parquet":
+                return reader(self.spark, "parquet").load(files.path)
+            return self._read_text(spec, files, mode)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # A folder without files is an empty table.
+            return reader(self.spark, files.file_format, spec.schema).load(files.path)
+
     def _read_text(self, spec: TableSpec, files: Files, mode: str) -> DataFrame:
         path, file_format = files
         if file_format == "csv":
-            names = reader(self.spark, "csv").load(path).columns
+            names = reader(self.spark, "csv").load(path).columns or spec.columns
         else:
             names = self._json_members(spec, path)
         declared = {field.name: field.dataType for field in spec.schema}
         fields = [StructField(name, declared.get(name, TEXT)) for name in [*names, UNREADABLE]]
-        return reader(self.spark, file_format).load(
-            path, schema=StructType(fields), mode=mode, columnNameOfCorruptRecord=UNREADABLE
+        return reader(self.spark, file_format, StructType(fields)).load(
+            path, mode=mode, columnNameOfCorruptRecord=UNREADABLE
         )
 
-    def _json_members(self, spec: TableSpec, path: str) -> list[str]:
+    def _json_members(self, spec: TableSpec, path: str | list[str]) -> list[str]:
         """The declared columns that some record has. Reading stops once all have been seen."""
         records = self.spark.read.text(path).select(F.json_object_keys("value").alias("members"))
         if records.isEmpty():

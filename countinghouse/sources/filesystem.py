@@ -51,6 +51,19 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self} was written by another job")
 
+    def move_into(self, folder: Location) -> None:
+        """Move this into ``folder``, which is made if need be and must not hold the name yet."""
+        target = folder / self._path.getName()
+        self._files.mkdirs(folder._path)
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} into {folder}")
+
+    def summary(self) -> list[int]:
+        """Files, bytes and time of the last change, by which to tell that it is not the same."""
+        content = self._files.getContentSummary(self._path)
+        changed = self._files.getFileStatus(self._path).getModificationTime()
+        return [content.getFileCount(), content.getLength(), changed]
+
     def make_temporary_folder(self, purpose: str) -> TemporaryFolder:
         """A new folder inside this one that lasts until the application ends."""
         return TemporaryFolder(self._spark, str(self), purpose)

@@ -5,10 +5,14 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from countinghouse.parameters import one_of
+from countinghouse.schema import TEXT
 
 FILE_FORMATS = ("parquet", "csv", "json")
+# The column that takes the text of a record which does not fit the declared types.
+UNREADABLE = "unreadable_record"
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -36,19 +40,27 @@ _READ_OPTIONS = {
         "enforceSchema": False,
         "escape": '"',
         "mode": "FAILFAST",
-        "multiLine": True,
         "nullValue": uuid4().hex,
     },
     "json": {"mode": "FAILFAST"},
 }
 
 
-def read_options(file_format: str) -> dict[str, object]:
-    return dict(_READ_OPTIONS[one_of("file format", file_format, FILE_FORMATS)])
+def read_options(file_format: str, schema: StructType | None = None) -> dict[str, object]:
+    """Only text can hold line breaks, so CSV files without any can be split among tasks."""
+    options = dict(_READ_OPTIONS[one_of("file format", file_format, FILE_FORMATS)])
+    if file_format == "csv":
+        options["multiLine"] = schema is None or any(
+            field.dataType == TEXT and field.name != UNREADABLE for field in schema
+        )
+    return options
 
 
-def reader(spark: SparkSession, file_format: str) -> DataFrameReader:
-    return spark.read.options(**read_options(file_format)).format(file_format)
+def reader(
+    spark: SparkSession, file_format: str, schema: StructType | None = None
+) -> DataFrameReader:
+    files = spark.read.options(**read_options(file_format, schema)).format(file_format)
+    return files if schema is None else files.schema(schema)
 
 
 def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:

@@ -3,24 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from countinghouse.functions.clock import day_of, moment
 from countinghouse.functions.frames import matching, stack
-from countinghouse.sources.scratch import Workspace
-from countinghouse.sources.store import Commit, Days, Store, StoredTable
+from countinghouse.schema import DATE, TEXT, TRANSACTIONS, columns
+from countinghouse.sources.bank import FREE_OF_COPIES, Bank
+from countinghouse.sources.days import Days
+from countinghouse.sources.store import Commit, Store, StoredTable
 
-BOOKED_BEFORE = "booked_before"
+BOOKED_ON = "booked_on"
+
+_BOOKING = StructType([field for field in TRANSACTIONS.schema if field.name != "memo"])
+# Every transaction taken in so far, once.
+BOOKINGS = StoredTable("bookings", StructType([*_BOOKING, *columns(booked_on=DATE)]), dated_by="ts")
+# Rows that have been read from their files but were booked too late to be taken in yet.
+HELD_BACK = StoredTable("held_back", _BOOKING)
+FILES_READ = StoredTable("files_read", columns(path=TEXT, n_bytes=LongType(), modified=LongType()))
 
 
 class Increment(NamedTuple):
-    """``new`` rows, the ``days`` on which they happened, and the whole ``ledger`` up to them."""
+    """Transactions never seen before, once each, and the ``days`` on which they happened."""
 
-    ledger: DataFrame
     new: DataFrame
     days: Days
     is_first: bool
@@ -28,34 +37,46 @@ class Increment(NamedTuple):
 
 def take_in_bookings(
     store: Store,
-    transactions: DataFrame,
+    bank: Bank,
     booked_before: datetime | None,
     update: Callable[[Commit, Increment], None],
 ) -> None:
-    """Apply ``update`` to the rows booked since the last call and before ``booked_before``.
+    """Apply ``update`` to all transactions not yet taken in, if booked before ``booked_before``.
 
-    How far the ledger has been taken in is committed together with the tables, so a repeated or
-    resumed call takes in every row exactly once. Copies share their ``booked_at``, so they always
-    fall into the same increment.
+    Only ledger files that are new or have changed are read; a ledger given as a DataFrame is read
+    whole. Rows may be delivered in any order and any number of times. What has been read is
+    committed together with the tables, so a repeated or resumed call counts every row exactly once.
     """
-    booked_at = F.col("booked_at")
-    new = transactions.drop("memo")
-    if booked_before is not None:
-        new = new.where(booked_at < moment(booked_before))
-    if reached := store.progress.get(BOOKED_BEFORE):
-        new = new.where(booked_at >= moment(datetime.fromisoformat(reached)))
-    is_first = BOOKED_BEFORE not in store.progress
-    with Workspace() as workspace:
-        # Later increments are a sliver of the ledger, so they are picked out of it only once.
-        new = new if is_first else workspace.materialize(new)
-        latest, *days = new.agg(F.max(booked_at), day_of(F.min("ts")), day_of(F.max("ts"))).first()
-        if latest is not None:
-            mark = latest + timedelta(microseconds=1)
-            ledger = transactions.where(booked_at < moment(mark))
-            with store.commit(**{BOOKED_BEFORE: mark.isoformat()}) as commit:
-                update(commit, Increment(ledger, new, Days(*days), is_first))
-        elif is_first:
-            store.note(**{BOOKED_BEFORE: None})
+    is_first = not store.holds(BOOKINGS.name)
+    is_due = F.col("booked_at") < moment(booked_before) if booked_before else F.lit(True)
+    with store.commit() as commit:
+        arrivals = stack([_unread_rows(commit, bank).drop("memo"), commit.read(HELD_BACK)])
+        new, days = append_unseen(commit, BOOKINGS, arrivals.where(is_due).select("*", booked_on()))
+        commit.replace(HELD_BACK, arrivals.where(~is_due))
+        if days:
+            new = new.withMetadata("txn_id", {FREE_OF_COPIES: True})
+            update(commit, Increment(new, days, is_first))
+
+
+def booked_on() -> Column:
+    return day_of("booked_at").alias(BOOKED_ON)
+
+
+def append_unseen(
+    commit: Commit,
+    table: StoredTable,
+    rows: DataFrame,
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> tuple[DataFrame, Days]:
+    """Append the transactions that ``table`` lacks; return them and the days that ``rows`` touch.
+
+    Copies agree in every column, so they are looked for only among the rows of the same days that
+    were also booked on the same days. ``complete`` adds the table's other columns to the new rows.
+    """
+    days, booking_days = Days.of(rows, table.dated_by, BOOKED_ON)
+    stored = commit.read(table, days).where(booking_days.hold(BOOKED_ON))
+    unseen = rows.distinct().join(matching(stored, rows, "txn_id"), "txn_id", "left_anti")
+    return commit.append(table, complete(unseen)), days
 
 
 def add_to_totals(
@@ -70,3 +91,12 @@ def add_to_totals(
     groups = stack([rows.select(*table.schema.names), stored]).groupBy(*table.key)
     totals = groups.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sums))
     return commit.upsert(table, totals)
+
+
+def _unread_rows(commit: Commit, bank: Bank) -> DataFrame:
+    files = bank.files(TRANSACTIONS)
+    if files is None:
+        return bank.transactions
+    unread = files.join(commit.read(FILES_READ), files.columns, "left_anti")
+    paths = [file.path for file in commit.append(FILES_READ, unread).collect()]
+    return bank.rows_in(TRANSACTIONS, paths) if paths else commit.read(HELD_BACK).limit(0)

@@ -55,14 +55,17 @@ class Saved:
         self.folder.remove()
 
 
-def save(rows: DataFrame, **figures: Column) -> Saved:
-    """Write ``rows`` to scratch space, evaluating the aggregates ``figures`` in the same pass."""
+def save(rows: DataFrame, *folders: str, **figures: Column) -> Saved:
+    """Write ``rows`` to scratch space, evaluating the aggregates ``figures`` in the same pass.
+
+    A filter on one of the columns ``folders`` skips the files of all other values.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     observation = Observation()
     measures = [figure.alias(name) for name, figure in figures.items()]
     observed = rows.observe(observation, F.count("*").alias("n_rows"), *measures)
-    observed.write.mode("append").parquet(str(folder))
+    observed.write.mode("append").parquet(str(folder), partitionBy=list(folders))
     measured = observation.get
     stored = spark.read.schema(rows.schema).parquet(str(folder))
     return Saved(stored, measured.pop("n_rows"), measured, folder)
@@ -101,8 +104,8 @@ class Workspace:
         for table in self._tables:
             table.discard()
 
-    def save(self, rows: DataFrame, **figures: Column) -> Saved:
-        table = save(rows, **figures)
+    def save(self, rows: DataFrame, *folders: str, **figures: Column) -> Saved:
+        table = save(rows, *folders, **figures)
         self._tables.append(table)
         return table
 

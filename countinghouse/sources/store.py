@@ -18,19 +18,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass
-from datetime import date, timedelta
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from countinghouse.functions.clock import day_of, month_of
 from countinghouse.functions.frames import join_with_nulls
 from countinghouse.schema import DATE, TEXT, columns
+from countinghouse.sources.days import Days
 from countinghouse.sources.filesystem import Location
-from countinghouse.sources.formats import reader, writer
 
 MAX_PARTS = 24
 
@@ -41,27 +40,6 @@ _MONTH = "in_month"
 _DAY = "in_day"
 
 
-class Days(NamedTuple):
-    """A stretch of calendar days, both ends included."""
-
-    first: date
-    last: date
-
-    @classmethod
-    def of(cls, rows: DataFrame, time: str) -> Days | None:
-        """The days that ``rows`` span, or ``None`` if there are no rows."""
-        first, last = rows.agg(day_of(F.min(time)), day_of(F.max(time))).first()
-        return None if first is None else cls(first, last)
-
-    def widened(self, span: timedelta) -> Days:
-        """These days and all within ``span`` of them."""
-        margin = timedelta(days=-(-span // timedelta(days=1)))
-        return Days(
-            self.first - min(margin, self.first - date.min),
-            self.last + min(margin, date.max - self.last),
-        )
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A table in a store.
@@ -75,7 +53,6 @@ class StoredTable:
     key: tuple[str, ...] = ()
     dated_by: str | None = None
     partition_by: tuple[str, ...] = ()
-    file_format: str = "parquet"
 
 
 class _Part(NamedTuple):
@@ -106,41 +83,38 @@ class Snapshot:
         definition = self._record["tables"][name]["definition"]
         return StoredTable(**{**definition, "schema": StructType.fromJson(definition["schema"])})
 
-    def read(self, table: StoredTable | str, days: Days | None = None) -> DataFrame:
-        """The table's rows, or those dated within ``days``. An unwritten table is empty."""
+    def read(self, table: StoredTable | str, only: Days | Column | None = None) -> DataFrame:
+        """The table's rows, or ``only`` those of some days or keys. An unwritten table is empty."""
         table = self.table(table) if isinstance(table, str) else table
         parts = self._parts(table)
         if table.key and len(parts) > 1:
-            changes = self._scan(table, parts[1:], days)
-            original = self._scan(table, parts[:1], days)
+            changes = self._scan(table, parts[1:], only)
+            original = self._scan(table, parts[:1], only)
             untouched = join_with_nulls(original, changes, table.key, "left_anti")
             rows = untouched.unionByName(_latest(table, changes).where(~F.col(_DELETED)))
         else:
-            rows = self._scan(table, parts, days)
+            rows = self._scan(table, parts, only)
         return rows.to(table.schema)
 
-    def count(self, table: StoredTable) -> int:
-        """The number of rows; for a table without a key it is known without reading."""
-        return self.read(table).count() if table.key else sum(p.n_rows for p in self._parts(table))
-
     def _parts(self, table: StoredTable) -> list[_Part]:
         entry = self._record["tables"].get(table.name, {"parts": []})
         return [_Part(*part) for part in entry["parts"]]
 
-    def _scan(self, table: StoredTable, parts: list[_Part], days: Days | None = None) -> DataFrame:
+    def _scan(
+        self, table: StoredTable, parts: list[_Part], only: Days | Column | None = None
+    ) -> DataFrame:
         added = {_DELETED: BooleanType()} if table.key else {}
         added |= {_PART: TEXT} | ({_DAY: DATE, _MONTH: DATE} if table.dated_by else {})
         layout = StructType([*table.schema, *columns(**added)])
         root = f"{self.folder}/{table.name}"
         paths = [f"{root}/{_PART}={part.name}" for part in parts if part.n_rows]
         if paths:
-            rows = reader(self.spark, table.file_format).load(paths, schema=layout, basePath=root)
+            rows = self.spark.read.schema(layout).option("basePath", root).parquet(*paths)
         else:
             rows = self.spark.range(0).selectExpr(*_typed(layout, "NULL")).where("false")
-        if days:
-            in_months = F.col(_MONTH).between(days.first.replace(day=1), days.last)
-            rows = rows.where(in_months & F.col(_DAY).between(*days))
-        return rows.drop(_DAY, _MONTH)
+        if isinstance(only, Days):
+            only = only.month_starts().hold(_MONTH) & only.hold(_DAY)
+        return (rows if only is None else rows.where(only)).drop(_DAY, _MONTH)
 
 
 class Commit(Snapshot):
@@ -217,7 +191,7 @@ class Commit(Snapshot):
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("n_rows"))
         path = f"{self.folder}/{table.name}/{_PART}={name}"
-        writer(rows, table.file_format).save(path, partitionBy=folders)
+        rows.write.parquet(path, partitionBy=folders)
         return _Part(name, written.get["n_rows"])
 
     def _set_parts(self, table: StoredTable, parts: list[_Part]) -> None:

@@ -1,16 +1,25 @@
-"""Writing and reading one table in a folder of its own."""
+"""Writing one table as plain files in a folder of its own, which any tool can read.
+
+Beside the files lie only names that begin with an underscore, which Spark, Hive, Trino and Arrow
+pass over: the description that marks the table as finished, and the tables that it has replaced.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from countinghouse.parameters import one_of
 from countinghouse.sources.filesystem import Location
-from countinghouse.sources.store import Store, StoredTable
+from countinghouse.sources.formats import reader, writer
 
-_ROWS = "rows"
+DESCRIPTION = "_table"
+SUPERSEDED = "_superseded"
+_DRAFT = "_draft-"
 
 
 def write_table(
@@ -22,26 +31,36 @@ def write_table(
 ) -> DataFrame:
     """Save ``rows`` as Parquet, CSV or JSON and return the table as it is stored afterwards.
 
-    ``mode`` says what to do if ``path`` is in use: ``error``, ``overwrite`` or ``append``.
-    Readers see the old table until the new rows are complete. Overwriting supersedes the old
-    files and leaves them in place for readers that are still at work.
+    ``mode`` says what to do if ``path`` is in use: ``error``, ``overwrite`` or ``append``. Only a
+    table that was written here, in the same layout, can be appended to. Overwriting deletes
+    nothing: once the new rows are complete, the old files are set aside in ``SUPERSEDED``.
     """
     one_of("mode", mode, ("error", "overwrite", "append"))
-    spark = rows.sparkSession
-    if mode == "error" and Location(spark, path).names():
-        raise FileExistsError(f"{path} is in use; pass mode='overwrite' or mode='append'")
-    store = Store(spark, path)
-    table = StoredTable(
-        _ROWS, rows.schema.toNullable(), partition_by=tuple(partition_by), file_format=file_format
-    )
-    with store.commit() as commit:
-        if mode == "append" and store.holds(_ROWS):
-            if _layout(table) != _layout(store.table(_ROWS)):
-                raise ValueError(f"{path} holds other columns, folders or another file format")
-            commit.append(table, rows)
-        else:
-            commit.replace(table, rows)
-    return store.read(table)
+    target = Location(rows.sparkSession, path)
+    description = {
+        "schema": rows.schema.toNullable().jsonValue(),
+        "file_format": file_format,
+        "partition_by": list(partition_by),
+    }
+    files = writer(rows, file_format).partitionBy(*partition_by).mode("append")
+
+    def create(folder: Location) -> None:
+        files.save(str(folder))
+        (folder / DESCRIPTION).create_text(json.dumps(description))
+
+    if not target.names():
+        create(target)
+    elif mode == "error" or target.is_file():
+        raise FileExistsError(f"{path} is in use; a folder takes mode='overwrite' or mode='append'")
+    elif mode == "overwrite":
+        draft = target / f"{_DRAFT}{uuid4().hex}"
+        create(draft)
+        _swap_in(draft, target)
+    elif (target / DESCRIPTION).exists() and _layout(_described(target)) == _layout(description):
+        files.save(str(target))
+    else:
+        raise ValueError(f"{path} holds no finished table with these columns, folders and format")
+    return read_table(rows.sparkSession, path)
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -51,13 +70,32 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The table last written to ``path``, with the schema that it was written with."""
-    return Store(spark, path).read(_ROWS)
+    description = _described(Location(spark, path))
+    schema = StructType.fromJson(description["schema"])
+    return reader(spark, description["file_format"], schema).load(str(path)).to(schema)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a finished table."""
-    return Store(spark, path).holds(_ROWS)
+    return (Location(spark, path) / DESCRIPTION).exists()
+
+
+def _described(folder: Location) -> dict:
+    if not (folder / DESCRIPTION).exists():
+        raise FileNotFoundError(f"{folder} holds no finished table")
+    return json.loads((folder / DESCRIPTION).read_text())
+
+
+def _layout(description: dict) -> dict:
+    return {**description, "schema": StructType.fromJson(description["schema"]).simpleString()}
 
 
-def _layout(table: StoredTable) -> tuple:
-    return table.schema.simpleString(), tuple(table.partition_by), table.file_format
+def _swap_in(draft: Location, target: Location) -> None:
+    """The description leaves first and arrives last, so a half-done swap never looks finished."""
+    aside = target / SUPERSEDED / uuid4().hex
+    for name in sorted(target.names(), key=DESCRIPTION.__ne__):
+        if not name.startswith((SUPERSEDED, _DRAFT)):
+            (target / name).move_into(aside)
+    for name in sorted(draft.names(), key=DESCRIPTION.__eq__):
+        (draft / name).move_into(target)
+    draft.move_into(aside)

@@ -13,9 +13,16 @@ from countinghouse.operators.database.account_changes import (
     apply_changes,
     open_account_states,
 )
-from countinghouse.operators.database.posting import BALANCES, open_balances, post_lines
+from countinghouse.operators.database.feeds import FIELDS
+from countinghouse.operators.database.posting import (
+    BALANCES,
+    by_id_range,
+    open_balances,
+    open_ledger,
+    post_lines,
+)
 from countinghouse.parameters import whole
-from countinghouse.schema import ACCOUNT_CHANGES, FEED, ID, MONEY_TOTAL, TEXT, columns
+from countinghouse.schema import ACCOUNT_CHANGES, FEED, ID, MONEY_TOTAL, TEXT, TRANSACTIONS, columns
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.increments import add_to_totals
 from countinghouse.sources.store import Commit, Snapshot, StoredTable
@@ -26,15 +33,17 @@ class AccountBalances(StreamJob):
     """Moves the bank's closing balances as feed lines, new or correcting, are delivered."""
 
     source = FEED
+    OPENING_LEDGER = by_id_range("opening_ledger", (TRANSACTIONS.schema[name] for name in FIELDS))
 
     def __init__(self, bank: Bank):
         self.bank = bank
 
     def open(self, commit: Commit) -> None:
+        open_ledger(commit, self.OPENING_LEDGER, self.bank.transactions)
         open_balances(commit, self.bank.accounts)
 
     def update(self, commit: Commit, batch: DataFrame) -> None:
-        post_lines(commit, batch, self.bank.transactions)
+        post_lines(commit, batch, self.OPENING_LEDGER)
 
     def result(self, store: Snapshot) -> DataFrame:
         live_balance = F.col("balance").alias("live_balance")
@@ -45,7 +54,8 @@ class TopCustomers(StreamJob):
     """Publishes the ``n`` richest customers after every batch of account changes.
 
     Only the owners of changed accounts are totalled anew: the old state is taken off their
-    stored totals and the new one added.
+    stored totals and the new one added. Only known customers get totals, so the leaders can be
+    picked before any name is looked up.
     """
 
     source = ACCOUNT_CHANGES
@@ -84,14 +94,16 @@ class TopCustomers(StreamJob):
         return store.read(self.LEADERS)
 
     def _publish(self, commit: Commit, changes: DataFrame) -> None:
-        add_to_totals(commit, self.HOLDINGS, changes)
+        known = matching(self.bank.customers, changes, "customer_id")
+        add_to_totals(commit, self.HOLDINGS, changes.join(known, "customer_id", "left_semi"))
         holders = (
             commit.read(self.HOLDINGS)
             .where(F.col("n_accounts") > 0)
             .withColumn("total_balance", F.when(F.col("n_balances") > 0, F.col("total_balance")))
-            .join(self.bank.customers, "customer_id")
         )
-        commit.replace(self.LEADERS, richest(holders, self.n))
+        # Safe to broadcast: at most n rows.
+        leaders = F.broadcast(richest(holders, self.n))
+        commit.replace(self.LEADERS, self.bank.customers.join(leaders, "customer_id"))
 
 
 def _holdings(states: DataFrame, sign: int) -> DataFrame:

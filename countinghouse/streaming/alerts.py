@@ -20,13 +20,15 @@ from countinghouse.plans.episodes import merge_episodes
 from countinghouse.plans.trailing import with_trailing_sums
 from countinghouse.schema import DATE, ID, MONEY, MONEY_TOTAL, TEXT, WALL_CLOCK, columns
 from countinghouse.sources.bank import Bank
-from countinghouse.sources.increments import add_to_totals
-from countinghouse.sources.scratch import cached
-from countinghouse.sources.store import Commit, Days, Snapshot, StoredTable
-from countinghouse.streaming.history import HistoryJob, unseen
+from countinghouse.sources.days import Days
+from countinghouse.sources.increments import BOOKED_ON, add_to_totals, append_unseen, booked_on
+from countinghouse.sources.scratch import Workspace
+from countinghouse.sources.store import Commit, Snapshot, StoredTable
+from countinghouse.streaming.history import HistoryJob
 from countinghouse.streaming.runner import StreamJob
 
 _TRANSACTION = {"txn_id": ID, "account_id": ID, "ts": WALL_CLOCK}
+_BOOKING = {**_TRANSACTION, BOOKED_ON: DATE}
 
 
 class LargeTransactionAlerts(StreamJob):
@@ -35,7 +37,7 @@ class LargeTransactionAlerts(StreamJob):
     ALERTS = StoredTable(
         "alerts",
         columns(
-            **_TRANSACTION,
+            **_BOOKING,
             amount=MONEY,
             customer_id=ID,
             customer_name=TEXT,
@@ -50,26 +52,29 @@ class LargeTransactionAlerts(StreamJob):
         self.rule = rule or LargeTransactions()
 
     def select(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(self.rule.condition()).select(*FLAGGED)
+        return arrivals.where(self.rule.condition()).select(*FLAGGED, booked_on())
 
     def update(self, commit: Commit, batch: DataFrame) -> None:
-        if days := Days.of(batch, "ts"):
-            alerts = (
-                unseen(batch, commit.read(self.ALERTS, days))
-                .join(self.bank.accounts, "account_id", "left")
-                .join(self.bank.customers, "customer_id", "left")
-                .join(self.bank.branches, "branch_id", "left")
-            )
-            commit.append(self.ALERTS, alerts)
+        append_unseen(commit, self.ALERTS, batch, self._addressed)
 
     def result(self, store: Snapshot) -> DataFrame:
-        return store.read(self.ALERTS)
+        return store.read(self.ALERTS).drop(BOOKED_ON)
+
+    def _addressed(self, alerts: DataFrame) -> DataFrame:
+        """Each table is narrowed to the rows named first, so that none is shuffled whole."""
+        accounts = matching(self.bank.accounts, alerts, "account_id")
+        customers = matching(self.bank.customers, accounts, "customer_id")
+        return (
+            alerts.join(accounts, "account_id", "left")
+            .join(customers, "customer_id", "left")
+            .join(self.bank.branches, "branch_id", "left")
+        )
 
 
 class VelocityAlerts(HistoryJob):
     """Alerts on attempts in quick succession, and raises their count when late rows come."""
 
-    HISTORY = StoredTable("attempts", columns(**_TRANSACTION), dated_by="ts")
+    HISTORY = StoredTable("attempts", columns(**_BOOKING), dated_by="ts")
     ALERTS = StoredTable(
         "alerts", columns(**_TRANSACTION, n_attempts=LongType()), key=("txn_id",), dated_by="ts"
     )
@@ -78,7 +83,7 @@ class VelocityAlerts(HistoryJob):
         self.rule = rule or HighVelocity()
 
     def select(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(is_attempt()).select(*_TRANSACTION)
+        return arrivals.where(is_attempt()).select(*_TRANSACTION, booked_on())
 
     def take_in(self, commit: Commit, fresh: DataFrame, days: Days) -> None:
         span = self.rule.look_back
@@ -96,7 +101,7 @@ class PassThroughAlerts(HistoryJob):
     """Alerts on debits that drain a recent deposit, whichever of the two arrives first."""
 
     HISTORY = StoredTable(
-        "flows", columns(**_TRANSACTION, amount=MONEY, is_inflow=BooleanType()), dated_by="ts"
+        "flows", columns(**_BOOKING, amount=MONEY, is_inflow=BooleanType()), dated_by="ts"
     )
     ALERTS = StoredTable(
         "alerts", columns(**_TRANSACTION, amount=MONEY, deposit_txn_id=ID), dated_by="ts"
@@ -106,11 +111,11 @@ class PassThroughAlerts(HistoryJob):
         self.rule = rule or PassThrough()
 
     def select(self, arrivals: DataFrame) -> DataFrame:
-        return self.rule.flows(arrivals)
+        return self.rule.flows(arrivals, booked_on())
 
     def take_in(self, commit: Commit, fresh: DataFrame, days: Days) -> None:
         span = self.rule.look_back
-        raised = commit.read(self.ALERTS, days.widened(span))
+        raised = commit.read(self.ALERTS, days.widened(span, span))
         with self.neighbourhood(commit, fresh, days, span) as rows:
             matches = self.rule.forwarding.forwarded(rows.drop("is_fresh"))
             alerts = matches.join(raised, "txn_id", "left_anti")
@@ -126,7 +131,7 @@ class DeclineBursts(HistoryJob):
     Runs shorter than ``min_declines`` are stored too, since they may yet grow.
     """
 
-    HISTORY = StoredTable("declines", columns(**_TRANSACTION, amount=MONEY), dated_by="ts")
+    HISTORY = StoredTable("declines", columns(**_BOOKING, amount=MONEY), dated_by="ts")
     BURSTS = StoredTable(
         "bursts",
         columns(
@@ -136,21 +141,22 @@ class DeclineBursts(HistoryJob):
             n_declines=LongType(),
             total_amount=MONEY_TOTAL,
         ),
-        key=("account_id", "started_at"),
-        dated_by="started_at",
+        key=("account_id", "ended_at"),
+        dated_by="ended_at",
     )
+    LONGEST_DAYS = "longest_burst_days"
 
     def __init__(self, gap_minutes: int = 10, min_declines: int = 3):
         self.gap = timedelta(minutes=whole("gap_minutes", gap_minutes))
         self.min_declines = whole("min_declines", min_declines)
 
     def select(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(is_declined()).select(*FLAGGED)
+        return arrivals.where(is_declined()).select(*FLAGGED, booked_on())
 
     def take_in(self, commit: Commit, fresh: DataFrame, days: Days) -> None:
-        reach = days.widened(self.gap)
-        in_reach = (day_of("ended_at") >= reach.first) & (day_of("started_at") <= reach.last)
-        old = matching(commit.read(self.BURSTS).where(in_reach), fresh, "account_id")
+        # A run near a fresh decline ends no later than the longest run so far would.
+        longest = commit.progress.get(self.LONGEST_DAYS, 0)
+        ends = days.widened(before=self.gap, after=self.gap + timedelta(days=longest))
         singles = fresh.select(
             "account_id",
             F.col("ts").alias("started_at"),
@@ -159,9 +165,14 @@ class DeclineBursts(HistoryJob):
             F.col("amount").alias("total_amount"),
         )
         measures = {"n_declines": F.sum, "total_amount": total_or_zero}
-        new = merge_episodes(stack([old, singles]), "account_id", self.gap, **measures)
-        with cached(old):
-            commit.restate(self.BURSTS, old, new)
+        with Workspace() as work:
+            old = work.materialize(matching(commit.read(self.BURSTS, ends), fresh, "account_id"))
+            new = work.save(
+                merge_episodes(stack([old, singles]), "account_id", self.gap, **measures),
+                days=F.max(F.datediff(day_of("ended_at"), day_of("started_at"))),
+            )
+            commit.restate(self.BURSTS, old, new.rows)
+        commit.progress[self.LONGEST_DAYS] = max(longest, new.figures["days"] or 0)
 
     def result(self, store: Snapshot) -> DataFrame:
         return store.read(self.BURSTS).where(F.col("n_declines") >= self.min_declines)
@@ -171,7 +182,9 @@ class SpendSpikeAlerts(HistoryJob):
     """Alerts on days of unusual spending; late rows can raise or withdraw later days' alerts."""
 
     HISTORY = StoredTable(
-        "debits", columns(txn_id=ID, account_id=ID, on_date=DATE, amount=MONEY), dated_by="on_date"
+        "debits",
+        columns(txn_id=ID, account_id=ID, on_date=DATE, amount=MONEY, booked_on=DATE),
+        dated_by="on_date",
     )
     SPENDING = StoredTable(
         "daily_spending",
@@ -190,17 +203,17 @@ class SpendSpikeAlerts(HistoryJob):
         self.detector = detector or DailySpendSpikes()
 
     def select(self, arrivals: DataFrame) -> DataFrame:
-        return self.detector.debits(arrivals)
+        return self.detector.debits(arrivals, booked_on())
 
     def take_in(self, commit: Commit, fresh: DataFrame, days: Days) -> None:
         spent = fresh.withColumnRenamed("amount", "day_total")
         touched = add_to_totals(commit, self.SPENDING, spent, days)
         memory = timedelta(days=self.detector.days)
-        restated = Days(days.first, days.widened(memory).last)
-        daily = commit.read(self.SPENDING, days.widened(memory))
+        restated = days.widened(after=memory)
+        daily = commit.read(self.SPENDING, restated.widened(before=memory))
         new = self.detector.spikes(matching(daily, touched, "account_id"))
         old = matching(commit.read(self.ALERTS, restated), touched, "account_id")
-        commit.restate(self.ALERTS, old, new.where(F.col("on_date").between(*restated)))
+        commit.restate(self.ALERTS, old, new.where(restated.hold("on_date")))
 
     def result(self, store: Snapshot) -> DataFrame:
         return store.read(self.ALERTS)

@@ -12,28 +12,22 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import time_bucket
 from countinghouse.functions.frames import matching, stack
+from countinghouse.sources.days import Days
+from countinghouse.sources.increments import BOOKED_ON, append_unseen
 from countinghouse.sources.scratch import cached
-from countinghouse.sources.store import Commit, Days, StoredTable
+from countinghouse.sources.store import Commit, StoredTable
 from countinghouse.streaming.runner import StreamJob
 
 
-def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch's transactions, once each, without those in ``stored``.
-
-    Copies agree in every column, so ``stored`` need only cover the days of the batch.
-    """
-    return batch.distinct().join(matching(stored, batch, "txn_id"), "txn_id", "left_anti")
-
-
 class HistoryJob(StreamJob):
     """A job that keeps the rows it has selected, each transaction once, in ``HISTORY``."""
 
     HISTORY: StoredTable
 
     def update(self, commit: Commit, batch: DataFrame) -> None:
-        if days := Days.of(batch, self.HISTORY.dated_by):
-            fresh = commit.append(self.HISTORY, unseen(batch, commit.read(self.HISTORY, days)))
-            self.take_in(commit, fresh, days)
+        fresh, days = append_unseen(commit, self.HISTORY, batch)
+        if days:
+            self.take_in(commit, fresh.drop(BOOKED_ON), days)
 
     @abstractmethod
     def take_in(self, commit: Commit, fresh: DataFrame, days: Days) -> None:
@@ -46,8 +40,8 @@ class HistoryJob(StreamJob):
         """The fresh rows, marked ``is_fresh``, and all others of their accounts within ``span``."""
         bucket = time_bucket(F.col("ts"), span)
         nearby = F.explode(F.sequence(bucket - 1, bucket + 1)).alias("bucket")
-        stored = commit.before.read(self.HISTORY, days.widened(span)).withColumn("bucket", bucket)
+        stored = commit.before.read(self.HISTORY, days.widened(span, span)).drop(BOOKED_ON)
         touched = fresh.select("account_id", nearby)
-        earlier = matching(stored, touched, "account_id", "bucket").drop("bucket")
-        with cached(earlier):
+        earlier = matching(stored.withColumn("bucket", bucket), touched, "account_id", "bucket")
+        with cached(earlier.drop("bucket")) as earlier:
             yield stack([fresh.withColumn("is_fresh", F.lit(True)), earlier])

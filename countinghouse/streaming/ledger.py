@@ -9,16 +9,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from countinghouse.functions.clock import day_of, hour_of
+from countinghouse.functions.clock import hour_of
 from countinghouse.functions.constraints import fails, fault_reason
 from countinghouse.functions.frames import stack
 from countinghouse.functions.ledger import is_attempt, is_declined
 from countinghouse.functions.money import ratio, total_or_zero
-from countinghouse.schema import ID, MONEY, MONEY_TOTAL, TEXT, TRANSACTIONS, WALL_CLOCK, columns
+from countinghouse.schema import (
+    DATE,
+    ID,
+    MONEY,
+    MONEY_TOTAL,
+    TEXT,
+    TRANSACTIONS,
+    WALL_CLOCK,
+    columns,
+)
 from countinghouse.session import run_together
-from countinghouse.sources.increments import add_to_totals
-from countinghouse.sources.store import Commit, Days, Snapshot, StoredTable
-from countinghouse.streaming.history import HistoryJob, unseen
+from countinghouse.sources.days import Days
+from countinghouse.sources.increments import BOOKED_ON, add_to_totals, append_unseen, booked_on
+from countinghouse.sources.store import Commit, Snapshot, StoredTable
+from countinghouse.streaming.history import HistoryJob
 from countinghouse.streaming.runner import StreamJob
 
 
@@ -26,23 +36,21 @@ class LedgerIngest(StreamJob):
     """Appends each transaction once, to the ledger if it is valid and else to a quarantine."""
 
     LATE_AFTER = timedelta(hours=24)
-    LEDGER = StoredTable("ledger", TRANSACTIONS.schema, dated_by="booked_at")
+    LEDGER = StoredTable(
+        "ledger", StructType([*TRANSACTIONS.schema, *columns(booked_on=DATE)]), dated_by=BOOKED_ON
+    )
     QUARANTINE = StoredTable(
-        "ledger_quarantine",
-        StructType([*TRANSACTIONS.schema, *columns(reason=TEXT)]),
-        dated_by="booked_at",
+        "ledger_quarantine", StructType([*LEDGER.schema, *columns(reason=TEXT)]), dated_by=BOOKED_ON
     )
 
-    def update(self, commit: Commit, batch: DataFrame) -> None:
-        days = Days.of(batch, "booked_at")
-
-        def append_unseen(table: StoredTable, rows: DataFrame) -> None:
-            commit.append(table, unseen(rows, commit.read(table, days)))
+    def select(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("*", booked_on())
 
+    def update(self, commit: Commit, batch: DataFrame) -> None:
         is_faulty = fails(TRANSACTIONS)
         faulty = batch.where(is_faulty).withColumn("reason", fault_reason(TRANSACTIONS))
-        keep = partial(append_unseen, self.LEDGER, batch.where(~is_faulty))
-        run_together(commit.spark, [keep, partial(append_unseen, self.QUARANTINE, faulty)])
+        keep = partial(append_unseen, commit, self.LEDGER, batch.where(~is_faulty))
+        run_together(commit.spark, [keep, partial(append_unseen, commit, self.QUARANTINE, faulty)])
 
     def result(self, store: Snapshot) -> DataFrame:
         """What was written, per day of booking."""
@@ -50,7 +58,7 @@ class LedgerIngest(StreamJob):
         is_late = F.col("booked_at") > F.col("ts") + self.LATE_AFTER
         return (
             stack([store.read(self.LEDGER), store.read(self.QUARANTINE)])
-            .groupBy(day_of("booked_at").alias("booked_on"))
+            .groupBy(BOOKED_ON)
             .agg(
                 F.count_if(is_stored).alias("n_stored"),
                 F.count("reason").alias("n_quarantined"),
@@ -65,7 +73,14 @@ class HourlyActivity(HistoryJob):
 
     HISTORY = StoredTable(
         "attempts",
-        columns(txn_id=ID, ts=WALL_CLOCK, txn_type=TEXT, declined=BooleanType(), amount=MONEY),
+        columns(
+            txn_id=ID,
+            ts=WALL_CLOCK,
+            txn_type=TEXT,
+            declined=BooleanType(),
+            amount=MONEY,
+            booked_on=DATE,
+        ),
         dated_by="ts",
     )
     HOURS = StoredTable(
@@ -81,8 +96,8 @@ class HourlyActivity(HistoryJob):
     )
 
     def select(self, arrivals: DataFrame) -> DataFrame:
-        attempts = arrivals.where(is_attempt()).withColumn("declined", is_declined())
-        return attempts.select(*self.HISTORY.schema.names)
+        attempts = arrivals.where(is_attempt()).select("*", booked_on())
+        return attempts.withColumn("declined", is_declined()).select(*self.HISTORY.schema.names)
 
     def take_in(self, commit: Commit, fresh: DataFrame, days: Days) -> None:
         declined = F.col("declined")

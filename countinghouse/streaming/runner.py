@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from countinghouse.schema import TRANSACTIONS, TableSpec
+from countinghouse.sources.bank import Bank
 from countinghouse.sources.filesystem import Location
 from countinghouse.sources.formats import read_options
 from countinghouse.sources.store import Commit, Snapshot, Store
@@ -42,12 +43,16 @@ def read_arrivals(
     file_format: str = "parquet",
     max_files_per_batch: int = 10_000,
 ) -> DataFrame:
-    """The files that appear in the folder ``path``, or that one file, as a typed stream."""
+    """The files that appear in the folder ``path``, or that one file, as a typed stream.
+
+    It is an error if the files that are there already lack a column.
+    """
     path = str(path)
+    Bank(spark, {spec.name: path}, file_format).table(spec)
     if Location(spark, path).is_file():
         # A file source wants a folder or a pattern, so this is a pattern for just that file.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    options = {**read_options(file_format), "maxFilesPerTrigger": max_files_per_batch}
+    options = {**read_options(file_format, spec.schema), "maxFilesPerTrigger": max_files_per_batch}
     return spark.readStream.load(path, file_format, spec.schema, **options)
 
 

@@ -1,6 +1,7 @@
 """Loading and updating the database, with stops and repeats."""
 
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 import pytest
 
@@ -9,12 +10,19 @@ from countinghouse.catalog import QUERIES
 from countinghouse.operators.database import posting
 from countinghouse.operators.database.account_changes import merge_account_changes
 from countinghouse.operators.database.daily_totals import update_daily_totals
-from countinghouse.operators.database.loading import database_exists, load_bank, open_database
+from countinghouse.operators.database.loading import (
+    database_exists,
+    load_bank,
+    open_database,
+    read_quarantine,
+)
 from countinghouse.operators.reports.analysis import run_analysis
 from countinghouse.plans.ledger import posted
 from countinghouse.schema import DATABASE_TABLES, TRANSACTIONS
 from countinghouse.sources.bank import MissingColumnError, table_path
+from countinghouse.sources.days import Days
 from countinghouse.sources.formats import writer
+from countinghouse.sources.store import Commit
 from countinghouse.sources.tables import table_exists
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, at, money, rows_of, stop_before_commit, txn
@@ -55,7 +63,7 @@ def test_faulty_rows_are_quarantined_with_their_reasons(spark, empty_dir, tmp_pa
     load_bank(Bank(spark, sources, "csv"), tmp_path / "database")
     loaded = open_database(spark, tmp_path / "database")
     assert rows_of(loaded.loan_payments.select("loan_id", "amount")) == [(1, money(9.5))]
-    quarantine = Store(spark, tmp_path / "database").read("loan_payments_quarantine")
+    quarantine = read_quarantine(spark, tmp_path / "database", "loan_payments")
     assert rows_of(quarantine.select("loan_id", "reason", "unreadable_record")) == [
         (2, "null_required: paid_on; non_positive: amount", None),
         (3, "unreadable", lines[3]),
@@ -144,3 +152,70 @@ def test_daily_totals_survive_stops_and_repeats(spark, awkward_dir, tmp_path):
 def test_a_rerun_into_the_same_folder_adds_nothing(spark, awkward_dir, tmp_path, name):
     QUERIES[name](spark, awkward_dir, tmp_path)
     assert_matches_sql(QUERIES[name](spark, awkward_dir, tmp_path), awkward_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name", ["large_transactions", "incremental_daily_totals", "stream_hourly_activity"]
+)
+def test_a_renamed_column_stops_any_job(spark, awkward_dir, tmp_path, name):
+    renamed = Bank(spark, awkward_dir).transactions.withColumnRenamed("status", "state")
+    renamed.write.parquet(table_path(tmp_path, TRANSACTIONS))
+    with pytest.raises(MissingColumnError, match="lacks the columns status"):
+        QUERIES[name](spark, str(tmp_path))
+
+
+def test_a_load_that_loses_rows_is_not_committed(spark, awkward_dir, tmp_path, monkeypatch):
+    replace = Commit.replace
+
+    def lossy(commit, table, rows):
+        replace(commit, table, rows.where("txn_id % 9 > 0") if "txn_id" in rows.columns else rows)
+
+    monkeypatch.setattr(Commit, "replace", lossy)
+    with pytest.raises(RuntimeError, match="do not add up"):
+        load_bank(Bank(spark, awkward_dir), tmp_path)
+    assert not database_exists(spark, tmp_path)
+
+
+def test_a_csv_file_without_text_is_split_among_tasks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "4096")
+    lines = "loan_id,paid_on,amount" + "\n1,2024-01-05," * 2_000
+    (tmp_path / "loan_payments.csv").write_text(lines)
+    payments = Bank(spark, tmp_path).loan_payments
+    assert payments.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert rows_of(payments) == [(1, date(2024, 1, 5), None)] * 2_000
+
+
+def test_a_database_can_be_opened_for_some_days(spark, bank_of, tmp_path):
+    load_bank(bank_of(bank_transactions=[txn(n, at(days=20 * n)) for n in range(5)]), tmp_path)
+    february = open_database(spark, tmp_path, Days.between(date(2024, 2, 1), date(2024, 2, 29)))
+    assert rows_of(february.transactions.select("txn_id")) == [(2,)]
+
+
+def test_an_analysis_refuses_a_folder_built_from_other_extracts(
+    spark, awkward_dir, empty_dir, tmp_path
+):
+    run_analysis(spark, empty_dir, tmp_path)
+    with pytest.raises(ValueError, match="other extracts"):
+        run_analysis(spark, awkward_dir, tmp_path)
+
+
+def test_a_posting_reads_only_the_id_ranges_that_it_names(
+    bank_of, tmp_path, tiny_groups, monkeypatch, capsys
+):
+    displacements = posting._displacements
+
+    def explained(records, postings, ledger):
+        ledger.explain("formatted")
+        assert ledger.count() < 1_000
+        return displacements(records, postings, ledger)
+
+    monkeypatch.setattr(posting, "_displacements", explained)
+    bank = bank_of(
+        accounts=[(1, 1, money(100)), (2, 1, money(100))],
+        bank_transactions=[txn(n, at()) for n in range(5_000)],
+        txn_feed=[(1, "day.csv", "csv", "7,2,2024-07-01 10:00:00,purchase,posted,25,")],
+    )
+    store = posting.post_transaction_feed(bank, tmp_path)
+    assert re.search(r"PartitionFilters: .*id_range#\d+L = 0", capsys.readouterr().out)
+    assert rows_of(store.read(posting.BALANCES).select("balance")) == [(75,), (110,)]
+    assert store.read(posting.LEDGER).count() == 5_000

@@ -1,7 +1,7 @@
 """Stored tables, file formats and scratch space."""
 
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from random import Random
 from types import SimpleNamespace
 
@@ -11,8 +11,10 @@ from countinghouse import Store, read_table, write_table
 from countinghouse.operators.database.export import export_ledger
 from countinghouse.schema import DATE, ID, TEXT, WALL_CLOCK, columns
 from countinghouse.sources import store as store_module
+from countinghouse.sources.days import MAX_STRETCHES, Days
 from countinghouse.sources.scratch import save, shared_folder
-from countinghouse.sources.store import Days, StoredTable
+from countinghouse.sources.store import StoredTable
+from countinghouse.sources.tables import SUPERSEDED
 from tests.support import at, rows_of, stop_before_commit, txn
 
 KEYED = StoredTable("keyed", columns(k=TEXT, v=ID), key=("k",))
@@ -50,6 +52,42 @@ def test_an_unfinished_write_leaves_the_old_table(spark, tmp_path):
     with stop_before_commit():
         write_table(spark.range(9), tmp_path, mode="overwrite")
     assert rows_of(read_table(spark, tmp_path)) == [(0,)]
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(0,)]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
+def test_plain_readers_see_just_the_current_rows(spark, tmp_path, file_format):
+    def write(first, mode):
+        rows = spark.range(first, first + 2).selectExpr("id", "id % 3 AS part")
+        write_table(rows, tmp_path, file_format, ["part"], mode)
+        plain = spark.read.load(str(tmp_path), file_format, header=True, inferSchema=True)
+        assert plain.columns == ["id", "part"]
+        return [row[0] for row in rows_of(plain)]
+
+    assert write(0, "error") == [0, 1]
+    assert write(10, "overwrite") == [10, 11]
+    assert write(20, "append") == [10, 11, 20, 21]
+    assert len(list(tmp_path.glob(f"{SUPERSEDED}/*/part=*/*.{file_format}"))) == 2
+
+
+def test_a_table_can_be_overwritten_from_itself(spark, tmp_path):
+    doubled = write_table(spark.range(3), tmp_path).selectExpr("2 * id AS id")
+    assert rows_of(write_table(doubled, tmp_path, mode="overwrite")) == [(0,), (2,), (4,)]
+
+
+def test_a_folder_written_by_others_is_not_appended_to(spark, tmp_path):
+    spark.range(7).write.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(ValueError, match="no finished table"):
+        write_table(spark.range(2), tmp_path / "theirs", mode="append")
+
+
+def test_an_unfinished_commit_leaves_the_old_table(spark, tmp_path):
+    numbers, store = StoredTable("numbers", columns(id=ID)), Store(spark, tmp_path)
+    with store.commit() as commit:
+        commit.replace(numbers, spark.range(1))
+    with stop_before_commit(), store.commit() as commit:
+        commit.replace(numbers, spark.range(9))
+    assert rows_of(Store(spark, tmp_path).read(numbers)) == [(0,)]
     (leftover,) = Store(spark, tmp_path).superseded_folders()
     assert spark.read.parquet(leftover).count() == 9
 
@@ -76,7 +114,18 @@ def test_dated_tables_are_read_by_day(spark, tmp_path):
         commit.append(DATED, spark.createDataFrame(days, DATED.schema))
     reopened = Store(spark, tmp_path)
     assert reopened.progress == {"reached": 7}
-    assert rows_of(reopened.read("dated", Days(date(2024, 1, 31), date(2024, 2, 1)))) == days[:2]
+    wanted = Days.between(date(2024, 1, 31), date(2024, 2, 1))
+    assert rows_of(reopened.read("dated", wanted)) == days[:2]
+    wanted = Days.covering([date(2024, 5, 1), date(2024, 1, 31)])
+    assert rows_of(reopened.read("dated", wanted)) == [days[0], days[3]]
+    assert reopened.read("dated", Days.covering([])).isEmpty()
+
+
+def test_scattered_days_are_covered_by_few_stretches():
+    scattered = [date.min, date.max, *(date(2000, 1, 1) + timedelta(n * n) for n in range(99))]
+    days = Days.covering(scattered).widened(before=timedelta(hours=1), after=timedelta(hours=25))
+    assert len(days.stretches) == MAX_STRETCHES and all(day in days for day in scattered)
+    assert [n for n in range(-5, 5) if scattered[-1] + timedelta(n) in days] == [-1, 0, 1, 2]
 
 
 def test_reading_by_day_skips_other_months_and_days(spark, tmp_path, setting, capsys):
@@ -85,7 +134,7 @@ def test_reading_by_day_skips_other_months_and_days(spark, tmp_path, setting, ca
     store = Store(spark, tmp_path)
     with store.commit() as commit:
         commit.append(timed, spark.createDataFrame([(at(),)], timed.schema))
-    store.read(timed, Days(date(2024, 1, 5), date(2024, 1, 6))).explain()
+    store.read(timed, Days.between(date(2024, 1, 5), date(2024, 1, 6))).explain()
     plan = capsys.readouterr().out
     assert re.search(r"PartitionFilters: [^]]*in_month#\d+ >= 2024-01-01", plan)
     assert "GreaterThanOrEqual(in_day,2024-01-05)" in plan

@@ -11,6 +11,7 @@ from countinghouse.catalog import QUERIES
 from countinghouse.schema import TRANSACTIONS
 from countinghouse.sources.bank import table_path
 from countinghouse.sources.formats import writer
+from countinghouse.sources.store import Snapshot
 from countinghouse.sql import plain_sql
 from countinghouse.streaming import accounts, alerts, ledger
 from countinghouse.streaming.runner import catch_up, read_arrivals, start
@@ -150,3 +151,27 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert rows_of(job.result(Store(spark, deliveries.output))) == [(at(), "purchase", 1, 0, 0, 10)]
+
+
+@pytest.mark.parametrize(
+    "job", [alerts.VelocityAlerts, alerts.DeclineBursts, alerts.SpendSpikeAlerts]
+)
+def test_one_very_late_row_does_not_open_the_months_in_between(spark, tmp_path, monkeypatch, job):
+    def on(day, first_id):
+        kinds = enumerate(("posted", "declined"), first_id)
+        return [txn(txn_id, at(days=day), status=status) for txn_id, status in kinds]
+
+    deliveries = Deliveries(spark, job(), tmp_path)
+    deliveries.deliver([row for day in range(180) for row in on(day, 2 * day)]).catch_up()
+    read, months = Snapshot.read, set()
+
+    def recording(store, *wanted):
+        rows = read(store, *wanted)
+        dates = rows.selectExpr(f"month({wanted[0].dated_by})").distinct()
+        months.update(month for (month,) in dates.collect())
+        return rows
+
+    monkeypatch.setattr(Snapshot, "read", recording)
+    deliveries.deliver(on(10, 1_000) + on(179, 2_000))
+    start(deliveries.job, deliveries.arrivals, deliveries.output).awaitTermination()
+    assert months == {1, 6}
