@@ -19,15 +19,18 @@ from countinghouse.functions.ledger import has_posted_amount, is_debit
 from countinghouse.functions.money import ratio, total
 from countinghouse.operators.customers.statements import running_balance
 from countinghouse.parameters import Number, Selection, exact, one_of, select, whole
-from countinghouse.plans.ledger import each_once, without_copies
+from countinghouse.plans.ledger import each_once, posted, without_copies
 from countinghouse.plans.quantiles import exact_quantiles
 from countinghouse.session import run_together
 from countinghouse.sources.bank import Bank
-from countinghouse.sources.scratch import materialize
+from countinghouse.sources.scratch import Workspace, materialize
 
 
 class Detector(ABC):
+    """``ledger_columns`` are those that it reads of the posted transactions, beside ``txn_id``."""
+
     name: str
+    ledger_columns: tuple[str, ...] = ("account_id", "ts", "txn_type", "status", "amount")
 
     @abstractmethod
     def findings(self, bank: Bank) -> DataFrame:
@@ -77,6 +80,7 @@ class IqrOutliers(Detector):
     def __init__(self, by: str = "txn_type", k: Number = 1.5):
         self.by = one_of("group", by, ("txn_type", "account_id", "counterparty_id"))
         self.k = exact("k", k)
+        self.ledger_columns += (self.by,)
 
     def quartiles(self, amounts: DataFrame) -> DataFrame:
         """A stored table with ``q1`` and ``q3`` of each group."""
@@ -110,10 +114,10 @@ class DailySpendSpikes(Detector):
         self.factor = exact("factor", factor)
         self.min_days = whole("min_days", min_days, maximum=days)
 
-    def debits(self, transactions: DataFrame) -> DataFrame:
-        """The rows that count as spending, copies included."""
+    def debits(self, transactions: DataFrame, *more: Column) -> DataFrame:
+        """The rows that count as spending, copies included, with ``more`` columns."""
         debits = transactions.where(has_posted_amount() & is_debit())
-        return debits.select("txn_id", "account_id", day_of("ts").alias("on_date"), "amount")
+        return debits.select("txn_id", "account_id", day_of("ts").alias("on_date"), "amount", *more)
 
     def spikes(self, daily: DataFrame) -> DataFrame:
         """The spikes among rows of ``account_id, on_date, day_total``, with their ``baseline``."""
@@ -150,6 +154,7 @@ class LoanPaymentAnomalies(Detector):
     """Loans that were paid too much (``overpaid_loan``) or too soon (``payment_before_issue``)."""
 
     name = "loan_payment_anomalies"
+    ledger_columns = ()
 
     def findings(self, bank: Bank) -> DataFrame:
         paid_early = F.when(F.col("paid_on") < F.col("issued_on"), F.col("amount"))
@@ -201,7 +206,17 @@ def financial_anomalies(bank: Bank, detectors: Selection = None) -> DataFrame:
     """
     choice = select("detector", detectors, DETECTORS)
     chosen = [DETECTORS[name](**settings) for name, settings in choice.items()]
-    return stack(run_together(bank.spark, [partial(one.findings, bank) for one in chosen]))
+    needed = [one.ledger_columns for one in chosen if one.ledger_columns]
+
+    def findings(bank: Bank) -> DataFrame:
+        return stack(run_together(bank.spark, [partial(one.findings, bank) for one in chosen]))
+
+    if len(needed) < 2 or bank.free_of_copies:
+        return findings(bank)
+    # Copies are dropped once for all detectors, on just the columns that they read.
+    with Workspace() as work:
+        ledger = work.materialize(posted(bank.transactions, *sorted(set().union(*needed))))
+        return materialize(findings(bank.with_checked_ledger(ledger)))
 
 
 def _about_transactions(rows: DataFrame, anomaly: str, observed: str, baseline: str) -> DataFrame:

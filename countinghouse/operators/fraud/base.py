@@ -1,4 +1,4 @@
-"""The kinds of fraud rule, and the pass over the ledger that the simpler kinds share."""
+"""The kinds of fraud rule, and the passes over the ledger that the simpler kinds share."""
 
 from __future__ import annotations
 
@@ -9,7 +9,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.functions.ledger import is_attempt, is_debit, is_declined, is_posted
+from countinghouse.functions.ledger import (
+    is_attempt,
+    is_debit,
+    is_declined,
+    is_posted,
+    is_transfer,
+)
 from countinghouse.plans.sampled import Sampled
 from countinghouse.plans.timeline import Running, Timeline
 
@@ -75,6 +81,52 @@ class SequenceRule(Rule):
         return sequence_flags(ledger, [self])
 
 
+class PairRule(Rule):
+    """A rule about what an account has paid to, and got from, one other. Such rules share a sort.
+
+    Its rows are the account's posted debits to the partner, with ``transfer`` telling their kind,
+    and the transfers ``received`` from it. At one instant the debits come first. Only they can be
+    flagged, so two accounts that trade all day are never joined transfer by transfer.
+    """
+
+    transfers_only = True
+    sees_received = False
+
+    @abstractmethod
+    def running_columns(self) -> dict[str, Running]:
+        """Running aggregates that :meth:`condition` needs."""
+
+    @abstractmethod
+    def condition(self) -> Column:
+        """Whether a debit is flagged."""
+
+    def flags(self, ledger: Sampled) -> DataFrame:
+        return pair_flags(ledger, [self])
+
+
+def pair_flags(ledger: Sampled, rules: Sequence[PairRule]) -> DataFrame:
+    """The flags of several pair rules from one scan and one sort."""
+    received, sender, receiver = map(F.col, ("received", "account_id", "counterparty_id"))
+    transfer = F.col("txn_type") == "transfer"
+    is_needed = transfer if all(rule.transfers_only for rule in rules) else is_debit()
+    is_mirrored = is_transfer() & any(rule.sees_received for rule in rules)
+    sides = F.when(is_mirrored, F.lit([False, True])).otherwise(F.lit([False]))
+    ends = (
+        ledger.where(is_posted() & is_needed & receiver.isNotNull())
+        .select("*", F.explode(sides).alias("received"))
+        .select(
+            F.when(received, receiver).otherwise(sender).alias("account_id"),
+            F.when(received, sender).otherwise(receiver).alias("partner_id"),
+            *("ts", "received", "txn_id", "amount", transfer.alias("transfer")),
+        )
+    )
+    order = ["ts", "received", "txn_id"]
+    dealings = Timeline.of(ends, ["account_id", "partner_id"], order, drop_copies=True)
+    running = {name: value for rule in rules for name, value in rule.running_columns().items()}
+    debits = dealings.with_running(**running).rows().where(~received)
+    return _flagged(debits, [F.when(rule.condition(), rule.name) for rule in rules])
+
+
 def sequence_flags(
     ledger: Sampled, rules: Sequence[SequenceRule], row_rules: Sequence[RowRule] = ()
 ) -> DataFrame:
@@ -95,11 +147,12 @@ def sequence_flags(
         running |= rule.running_columns()
     patterns = [F.when(rule.condition(), rule.name) for rule in rules]
     patterns += [F.when(F.col(rule.name), rule.name) for rule in row_rules]
+    return _flagged(attempts.with_running(**running).with_columns(**windowed).rows(), patterns)
+
+
+def _flagged(rows: DataFrame, patterns: Sequence[Column]) -> DataFrame:
     return (
-        attempts.with_running(**running)
-        .with_columns(**windowed)
-        .rows()
-        .where(F.coalesce(*patterns).isNotNull())
+        rows.where(F.coalesce(*patterns).isNotNull())
         .select(*FLAGGED, F.explode(F.array(*patterns)).alias("pattern"))
         .dropna(subset="pattern")
     )

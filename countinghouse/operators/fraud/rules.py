@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.functions.ledger import (
-    is_cash_between,
-    is_credit,
-    is_debit,
-    is_posted,
-    is_transfer,
+from countinghouse.functions.ledger import is_cash_between, is_credit, is_debit, is_posted
+from countinghouse.operators.fraud.base import (
+    FLAGGED,
+    ORDER,
+    PairRule,
+    RowRule,
+    Rule,
+    SequenceRule,
 )
-from countinghouse.operators.fraud.base import FLAGGED, ORDER, RowRule, Rule, SequenceRule
 from countinghouse.parameters import Number, exact, span_of_hours, whole
 from countinghouse.plans.forwarding import Forwarding
 from countinghouse.plans.sampled import Sampled
@@ -136,44 +137,39 @@ class Structuring(Rule):
         return self._labelled(cash.with_columns(repeated=repeated).rows().where("repeated"))
 
 
-class RepeatPayments(Rule):
+class RepeatPayments(PairRule):
     """A debit within ``hours`` and ``tolerance`` of the previous one to the same counterparty."""
 
     name = "repeat_payments"
+    transfers_only = False
 
     def __init__(self, hours: Number = 72, tolerance: Number = 5):
         self.look_back = span_of_hours("hours", hours)
         self.tolerance = exact("tolerance", tolerance)
 
-    def flags(self, ledger: Sampled) -> DataFrame:
-        is_payment = is_posted() & is_debit() & F.col("counterparty_id").isNotNull()
-        rows = ledger.where(is_payment).select(*FLAGGED, "counterparty_id")
-        pair = ["account_id", "counterparty_id"]
-        payments = Timeline.of(rows, pair, ORDER, lags=1, drop_copies=True)
-        difference = F.abs(F.col("amount") - F.lag("amount").over(payments.window))
-        is_recent = F.lag("ts").over(payments.window) >= F.col("ts") - self.look_back
-        marked = payments.with_columns(repeats=(difference <= self.tolerance) & is_recent)
-        return self._labelled(marked.rows().where("repeats"))
+    def running_columns(self) -> dict[str, Running]:
+        debit = F.when(~F.col("received"), F.struct(*ORDER, "amount"))
+        return {"last_paid": running_max(debit, Frame.BEFORE)}
+
+    def condition(self) -> Column:
+        is_alike = F.abs(F.col("amount") - F.col("last_paid.amount")) <= self.tolerance
+        return is_alike & (F.col("last_paid.ts") >= F.col("ts") - self.look_back)
 
 
-class NewCounterparty(Rule):
+class NewCounterparty(PairRule):
     """An account's first transfer to a counterparty, if it is of at least ``min_amount``."""
 
     name = "new_counterparty"
-    sorts = False
 
     def __init__(self, min_amount: Number = 100):
         self.min_amount = exact("min_amount", min_amount)
 
-    def flags(self, ledger: Sampled) -> DataFrame:
-        sent = ledger.rows.where(is_posted() & (F.col("txn_type") == "transfer"))
-        first = (
-            sent.where(F.col("counterparty_id").isNotNull())
-            .groupBy("account_id", "counterparty_id")
-            .agg(F.min(F.struct(*ORDER, "amount")).alias("first"))
-            .select("account_id", "first.*")
-        )
-        return self._labelled(first.where(F.col("amount") >= self.min_amount))
+    def running_columns(self) -> dict[str, Running]:
+        return {"has_sent": running_max(F.col("transfer") & ~F.col("received"), Frame.BEFORE)}
+
+    def condition(self) -> Column:
+        is_first = F.col("transfer") & ~F.col("has_sent").eqNullSafe(True)
+        return is_first & (F.col("amount") >= self.min_amount)
 
 
 class PassThrough(Rule):
@@ -185,44 +181,29 @@ class PassThrough(Rule):
         self.forwarding = Forwarding.within(hours, min_ratio)
         self.look_back = self.forwarding.span
 
-    def flows(self, rows: DataFrame) -> DataFrame:
-        """Posted deposits as inflows and posted debits as outflows."""
+    def flows(self, rows: DataFrame, *more: Column) -> DataFrame:
+        """Posted deposits as inflows and posted debits as outflows, with ``more`` columns."""
         moves = rows.where(is_posted() & (is_credit() | is_debit()))
-        return moves.select(*FLAGGED, is_credit().alias("is_inflow"))
+        return moves.select(*FLAGGED, is_credit().alias("is_inflow"), *more)
 
     def flags(self, ledger: Sampled) -> DataFrame:
         return self._labelled(self.forwarding.forwarded(ledger.transform(self.flows)))
 
 
-class RoundTripTransfers(Rule):
+class RoundTripTransfers(PairRule):
     """A transfer to an account from which one came within ``hours`` before."""
 
     name = "round_trip_transfers"
+    sees_received = True
 
     def __init__(self, hours: Number = 168):
         self.look_back = span_of_hours("hours", hours)
 
-    def flags(self, ledger: Sampled) -> DataFrame:
-        # Each transfer is seen from both ends. Only the latest one received matters for one sent,
-        # so two accounts that trade all day are not joined transfer by transfer.
-        received, sender, receiver = map(F.col, ("received", "account_id", "counterparty_id"))
-        ends = (
-            ledger.where(is_transfer())
-            .select("*", F.explode(F.lit([False, True])).alias("received"))
-            .select(
-                F.when(received, receiver).otherwise(sender).alias("account_id"),
-                F.when(received, sender).otherwise(receiver).alias("partner_id"),
-                "ts",
-                "received",
-                "txn_id",
-                "amount",
-            )
-        )
-        order = ["ts", "received", "txn_id"]
-        exchanges = Timeline.of(ends, ["account_id", "partner_id"], order, drop_copies=True)
-        last_received = running_max(F.when(received, F.col("ts")))
-        sent = exchanges.with_running(last_received=last_received).rows().where(~received)
-        return self._labelled(sent.where(F.col("last_received") >= F.col("ts") - self.look_back))
+    def running_columns(self) -> dict[str, Running]:
+        return {"last_received": running_max(F.when(F.col("received"), F.col("ts")), Frame.BEFORE)}
+
+    def condition(self) -> Column:
+        return F.col("transfer") & (F.col("last_received") >= F.col("ts") - self.look_back)
 
 
 RULES: dict[str, type[Rule]] = {

@@ -8,7 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from countinghouse.functions.frames import stack
-from countinghouse.operators.fraud.base import RowRule, Rule, SequenceRule, sequence_flags
+from countinghouse.operators.fraud.base import (
+    PairRule,
+    RowRule,
+    Rule,
+    SequenceRule,
+    pair_flags,
+    sequence_flags,
+)
 from countinghouse.operators.fraud.rules import RULES
 from countinghouse.parameters import Selection, select
 from countinghouse.plans.sampled import Sampled
@@ -36,7 +43,10 @@ def screen(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The flags of the rules, from as few passes over the ledger as their kinds allow."""
     in_sequence = [rule for rule in rules if isinstance(rule, SequenceRule)]
     riders = [rule for rule in rules if isinstance(rule, RowRule)] if in_sequence else []
-    passes = [rule.flags for rule in rules if rule not in in_sequence + riders]
+    in_pairs = [rule for rule in rules if isinstance(rule, PairRule)]
+    passes = [rule.flags for rule in rules if rule not in in_sequence + riders + in_pairs]
+    if in_pairs:
+        passes.append(partial(pair_flags, rules=in_pairs))
     if in_sequence:
         passes.append(partial(sequence_flags, rules=in_sequence, row_rules=riders))
 

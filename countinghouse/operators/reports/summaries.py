@@ -10,18 +10,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.frames import stack
-from countinghouse.functions.ledger import is_declined
+from countinghouse.functions.ledger import is_attempt, is_declined
 from countinghouse.functions.money import or_zero, ratio, total, total_or_zero
-from countinghouse.operators.fraud.screening import fraud_patterns
+from countinghouse.operators.fraud.base import RowRule
+from countinghouse.operators.fraud.screening import configure_rules, screen
 from countinghouse.operators.loans.repayment import is_open, loan_exposure
 from countinghouse.plans.ledger import attempts, posted
 from countinghouse.schema import MONEY_TOTAL
 from countinghouse.sources.bank import Bank
 
 
+class _EveryAttempt(RowRule):
+    """Rides along with the fraud rules, whose sort drops the copies anyway, to be counted."""
+
+    name = "every_attempt"
+
+    def condition(self) -> Column:
+        return is_attempt()
+
+
 def kpi_summary(bank: Bank, flags: DataFrame | None = None) -> DataFrame:
     """The headline figures in one row. Pass stored fraud ``flags`` to spare screening again."""
-    flags = fraud_patterns(bank) if flags is None else flags
+    every_attempt = _EveryAttempt()
+    if flags is None:
+        marks = screen(bank.transactions, [*configure_rules(), every_attempt])
+    else:
+        counted = attempts(bank.transactions).withColumn("pattern", F.lit(every_attempt.name))
+        marks = stack([flags, counted])
+    is_count = F.col("pattern").eqNullSafe(every_attempt.name)
     n_rows = F.count("*")
     figures = stack(
         [
@@ -32,8 +48,10 @@ def kpi_summary(bank: Bank, flags: DataFrame | None = None) -> DataFrame:
                 total("principal").alias("total_principal"),
                 ratio(_n_delinquent(), F.count_if(is_open())).alias("delinquency_rate"),
             ),
-            attempts(bank.transactions).agg(n_rows.alias("n_attempts")),
-            flags.agg(F.count_distinct("txn_id").alias("n_flagged")),
+            marks.agg(
+                F.count_if(is_count).alias("n_attempts"),
+                F.count_distinct(F.when(~is_count, F.col("txn_id"))).alias("n_flagged"),
+            ),
         ]
     )
     side_by_side = figures.agg(*(F.max(name).alias(name) for name in figures.columns))
