@@ -15,8 +15,6 @@ from countinghouse.sources.scratch import materialize
 MAX_TASK_ROWS = 20_000_000
 SLICES_PER_TASK = 3
 SAMPLES_PER_SLICE = 50
-# The expected size of a sample never exceeds this, however large the table.
-MAX_SAMPLES = 500_000
 
 
 @dataclass(frozen=True)
@@ -41,7 +39,7 @@ class Sampled:
         if n_rows <= group_rows(spark):
             return cls(rows)
         per_slice = max(SAMPLES_PER_SLICE, 10 * overlap)
-        n_slices = min(SLICES_PER_TASK * tasks_for(spark, n_rows), MAX_SAMPLES / per_slice)
+        n_slices = SLICES_PER_TASK * tasks_for(spark, n_rows)
         slice_rows = max(group_rows(spark), math.ceil(n_rows / n_slices))
         per_slice = min(per_slice, slice_rows)
         fraction = per_slice / slice_rows

@@ -7,17 +7,15 @@ task gets a row: every row is kept, and no result depends on where the cuts fall
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from countinghouse.plans.sampled import Sampled, tasks_for
+from countinghouse.plans.sampled import SLICES_PER_TASK, Sampled, tasks_for
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
@@ -58,10 +56,11 @@ class Slicing:
         """
         slicing = cls(keys, order)
         if table.sample is not None:
-            sample = Counter(table.sample.select(*slicing._position()).collect())
-            slicing.n_tasks = tasks_for(table.rows.sparkSession, sample.total() / table.fraction)
-            slicing.cuts = list(_cuts(sample, table.per_slice, lags, leads))
-            slicing.has_heavy_copies = max(sample.values(), default=0) > table.per_slice
+            sample = table.sample.select(*slicing._position())
+            n_sampled, most_copies, cuts = _survey(sample, table.per_slice, lags, leads)
+            slicing.n_tasks = tasks_for(table.rows.sparkSession, (n_sampled or 0) / table.fraction)
+            slicing.cuts = sorted(Cut(*cut) for cut in cuts)
+            slicing.has_heavy_copies = (most_copies or 0) > SLICES_PER_TASK
         return slicing
 
     @property
@@ -121,13 +120,20 @@ class Slicing:
         return [self._key().alias("_key"), *self.order]
 
 
-def _cuts(sample: Counter[Row], per_slice: int, lags: int, leads: int) -> Iterator[Cut]:
-    """Cut each key after every ``per_slice`` sampled rows, leaving no slice too short to lend."""
-    reach = max(lags, leads)
-    for _, of_key in groupby(sorted(sample), key=lambda position: position[0]):
-        seen, start, n_sampled = list(of_key), 0, 0
-        for index, position in enumerate(seen):
-            if n_sampled >= per_slice and start + reach <= index < len(seen) - leads:
-                yield Cut(seen[index - lags], position, seen[index + leads])
-                start, n_sampled = index, 0
-            n_sampled += sample[position]
+def _survey(sample: DataFrame, per_slice: int, lags: int, leads: int) -> Row:
+    """The size of a sample of positions, the most rows at one position, and the cuts.
+
+    A key is cut after every ``per_slice`` positions, leaving no slice too short to lend. The sample
+    stays on the executors, so only keys that are cut cost anything here.
+    """
+    in_key = f"OVER (PARTITION BY _key ORDER BY {_POSITION})"
+    stretch = f"lag({_POSITION}, {lags}) {in_key}, {_POSITION}, lead({_POSITION}, {leads}) {in_key}"
+    is_cut = f"place > 0 AND place % {max(per_slice, lags, leads)} = 0 AND cut.until IS NOT NULL"
+    return (
+        sample.repartition("_key")
+        .groupBy("_key", F.struct(*sample.columns).alias(_POSITION))
+        .count()
+        .selectExpr("count", f"row_number() {in_key} - 1 AS place", f"({stretch} AS until) AS cut")
+        .selectExpr("sum(count)", "max(count)", f"collect_list(cut) FILTER (WHERE {is_cut})")
+        .first()
+    )

@@ -116,7 +116,7 @@ class Timeline:
         first_frame = next(iter(aggregates.values())).frame
         rows = self._arranged(first_frame).withColumns(within)
         if self._slicing.cuts:
-            # Safe to broadcast: one row per slice of a cut key, and the sample bounds those.
+            # Safe to broadcast: one row per slice of a cut key, so a few for each task.
             carries = F.broadcast(self._carries(aggregates))
             rows = join_with_nulls(rows, carries, self._slicing.group, "left")
             carried = {name: F.col(_CARRIED)[name] for name in aggregates}
