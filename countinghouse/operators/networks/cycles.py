@@ -2,60 +2,122 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.clock import time_bucket
 from countinghouse.parameters import Number, span_of_hours
 from countinghouse.plans.ledger import transfers
+from countinghouse.plans.timeline import Timeline, running_max, running_sum
 from countinghouse.sources.bank import Bank
-from countinghouse.sources.scratch import materialize
+from countinghouse.sources.scratch import Workspace, materialize
+
+# The events of a triangle, in their order at one instant: a leg cannot follow another at the same
+# time, but the third may fall on the deadline that the first has set.
+_THIRD, _SECOND, _FIRST, _DEADLINE = range(4)
+_TRIANGLE = ["period", "x", "y", "z"]
+_LINKS = {_FIRST: ("x", "y"), _SECOND: ("y", "z"), _THIRD: ("z", "x")}
+_NUMBERS_AT_ONCE = 4096
 
 
 def transfer_cycles(bank: Bank, hours: Number = 168) -> DataFrame:
     """Every three transfers X to Y, Y to Z and Z to X that follow each other within ``hours``.
 
     Chaining transfers directly would pair all that a hub receives with all that it sends. So time
-    is cut into overlapping periods of twice ``hours``, triangles of accounts are found in each,
-    and only the transfers along those are combined. A cycle belongs to the period in whose first
-    half it starts.
+    is cut into overlapping periods of twice ``hours``, and triangles of accounts are found in each.
+    A cycle belongs to the period in whose first half it starts.
+
+    One sweep numbers the transfers along each side of a triangle, and tells each which numbers can
+    follow it and still close in time. Transfers are then joined by number, so no pair is ever
+    formed that is not part of a cycle.
     """
     span = span_of_hours("hours", hours)
-    sent = materialize(transfers(bank.transactions, "ts"))
-    bucket = time_bucket(F.col("ts"), span)
-    legs = sent.withColumn("period", F.explode(F.array(bucket, bucket - 1)))
+    with Workspace() as work:
+        bucket = time_bucket(F.col("ts"), span)
+        sent = work.materialize(transfers(bank.transactions, "ts"))
+        legs = sent.withColumn("period", F.explode(F.array(bucket, bucket - 1)))
+        used = F.struct(F.min("ts").alias("since"), F.max("ts").alias("until")).alias("used")
+        links = work.materialize(legs.groupBy("period", "src", "dst").agg(used))
+        triangles = _timely(_triangles(links.drop("used"), work), links, span)
+        events = work.materialize(_events(work.materialize(triangles), legs, span))
+        return _closed(materialize(_numbered(events)))
+
 
-    def leg(rows: DataFrame, name: str, src: str, dst: str) -> DataFrame:
-        picked = rows.select("period", "src", "dst", "txn_id", "ts")
-        return picked.toDF("period", src, dst, f"{name}_txn_id", f"{name}_ts")
+def _timely(triangles: DataFrame, links: DataFrame, span: timedelta) -> DataFrame:
+    """The triangles whose sides are in use at times that leave room for a cycle."""
+    for role, ends in _LINKS.items():
+        triangles = triangles.join(links.toDF("period", *ends, f"used_{role}"), ["period", *ends])
+    first, second, third = (F.col(f"used_{role}") for role in _LINKS)
+    in_order = (first.since < second.until) & (second.since < third.until)
+    return triangles.where(in_order & (third.since <= first.until + span)).select(*_TRIANGLE)
 
-    first, second, third = F.col("first_ts"), F.col("second_ts"), F.col("third_ts")
+
+def _events(triangles: DataFrame, legs: DataFrame, span: timedelta) -> DataFrame:
+    """The transfers along each triangle with their ``role``, and the deadline of each first leg."""
+    role, ts = F.col("role"), F.col("ts")
+    sides = (
+        F.struct(F.lit(role).alias("role"), F.col(src).alias("src"), F.col(dst).alias("dst"))
+        for role, (src, dst) in _LINKS.items()
+    )
+    roles = F.when(role == _FIRST, F.lit([_FIRST, _DEADLINE])).otherwise(F.array(role))
     return (
-        materialize(_triangles(materialize(legs.select("period", "src", "dst").distinct())))
-        .join(leg(sent.withColumn("period", bucket), "first", "x", "y"), ["period", "x", "y"])
-        .join(leg(legs, "second", "y", "z"), ["period", "y", "z"])
-        .where((second > first) & (second < first + span))
-        .join(leg(legs, "third", "z", "x"), ["period", "z", "x"])
-        .where((third > second) & (third <= first + span))
-        .select(
-            "first_txn_id",
-            "second_txn_id",
-            "third_txn_id",
-            F.col("x").alias("account_id"),
-            first.alias("started_at"),
-            third.alias("ended_at"),
+        triangles.select("*", F.inline(F.array(*sides)))
+        .join(legs, ["period", "src", "dst"])
+        .where((role != _FIRST) | (time_bucket(ts, span) == F.col("period")))
+        .select(*_TRIANGLE, "txn_id", "ts", F.explode(roles).alias("role"))
+        .withColumn("at", F.when(role == _DEADLINE, ts + span).otherwise(ts))
+    )
+
+
+def _numbered(events: DataFrame) -> DataFrame:
+    """Count second and third legs up to each event, and the seconds that a third has followed."""
+    role = F.col("role")
+    return (
+        Timeline.of(events, _TRIANGLE, ["at", "role", "txn_id"])
+        .with_running(
+            n_seconds=running_sum((role == _SECOND).cast("int")),
+            n_thirds=running_sum((role == _THIRD).cast("int")),
         )
+        .with_running(n_followed=running_max(F.when(role == _THIRD, F.col("n_seconds"))))
+        .rows()
     )
 
 
-def _triangles(links: DataFrame) -> DataFrame:
+def _closed(events: DataFrame) -> DataFrame:
+    def of_role(role: int, **columns: str) -> DataFrame:
+        named = (F.col(column).alias(name) for name, column in columns.items())
+        return events.where(F.col("role") == role).select(*_TRIANGLE, *named)
+
+    firsts = of_role(_FIRST, first_txn_id="txn_id", started_at="ts", seconds_before="n_seconds")
+    deadlines = of_role(_DEADLINE, first_txn_id="txn_id", seconds="n_followed", thirds="n_thirds")
+    seconds = of_role(_SECOND, second_txn_id="txn_id", number="n_seconds", thirds_before="n_thirds")
+    thirds = of_role(_THIRD, third_txn_id="txn_id", number="n_thirds", ended_at="ts")
+    cycles = firsts.join(deadlines, [*_TRIANGLE, "first_txn_id"])
+    for name, followers in (("seconds", seconds), ("thirds", thirds)):
+        wanted = _for_each_number(cycles, F.col(f"{name}_before") + 1, F.col(name))
+        cycles = wanted.join(followers, [*_TRIANGLE, "number"])
+    ids = ["first_txn_id", "second_txn_id", "third_txn_id"]
+    return cycles.select(*ids, F.col("x").alias("account_id"), "started_at", "ended_at")
+
+
+def _for_each_number(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each row with every ``number`` from ``first`` to ``last``, a few thousand at a time."""
+    starts = F.explode(F.sequence(first, last, F.lit(_NUMBERS_AT_ONCE)))
+    numbers = F.sequence("number", F.least(last, F.col("number") + _NUMBERS_AT_ONCE - 1))
+    started = rows.where(first <= last).withColumn("number", starts)
+    return started.withColumn("number", F.explode(numbers))
+
+
+def _triangles(links: DataFrame, work: Workspace) -> DataFrame:
     """``period, x, y, z`` for each directed triangle, once with each of its accounts as ``x``.
 
     A triangle is found from its least connected account, using only links to better connected
     ones. A hub has next to none of those, so its links are never paired with each other.
     """
     ends = F.create_map("src", F.lit(True), "dst", F.lit(False))
-    degrees = materialize(
+    degrees = work.materialize(
         links.select("period", F.explode(ends).alias("account", "sends"))
         .groupBy("period", "account")
         .agg(F.count("*").alias("degree"), F.count_if("sends").alias("n_out"))
@@ -65,7 +127,7 @@ def _triangles(links: DataFrame) -> DataFrame:
     ranked = links
     for end in ("src", "dst"):
         ranked = ranked.join(degrees.toDF("period", end, f"{end}_rank"), ["period", end])
-    ranked = materialize(ranked.selectExpr(*links.columns, "src_rank < dst_rank AS ascends"))
+    ranked = work.materialize(ranked.selectExpr(*links.columns, "src_rank < dst_rank AS ascends"))
 
     def between(rows: DataFrame, src: str, dst: str) -> DataFrame:
         return rows.select("period", F.col("src").alias(src), F.col("dst").alias(dst))

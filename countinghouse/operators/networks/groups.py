@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from countinghouse.functions.money import ratio, total
 from countinghouse.parameters import Number, exact
 from countinghouse.plans.graphs.communities import modularity_communities
-from countinghouse.plans.graphs.components import connected_components, strong_components
+from countinghouse.plans.graphs.components import connected_components
 from countinghouse.plans.graphs.edges import both_ways, with_ends
 from countinghouse.plans.graphs.pagerank import page_rank
+from countinghouse.plans.graphs.strong import strong_components
 from countinghouse.plans.ledger import transfer_links, transfers
 from countinghouse.sources.bank import Bank
-from countinghouse.sources.scratch import materialize
+from countinghouse.sources.scratch import Workspace, materialize
 
 
 def transfer_networks(bank: Bank, min_amount: Number = 200) -> DataFrame:
@@ -53,7 +54,7 @@ def account_centrality(bank: Bank, damping: float = 0.85, tolerance: float = 0.0
     return page_rank(flows, float(damping), float(tolerance)).toDF("account_id", "score")
 
 
-def transfer_communities(bank: Bank, resolution: float = 1.0, min_gain: float = 0.01) -> DataFrame:
+def transfer_communities(bank: Bank, resolution: float = 1.0) -> DataFrame:
     """Communities of accounts that make most of their transfers among themselves.
 
     One row per account that sends or receives. ``community_id`` is the community's smallest
@@ -62,18 +63,18 @@ def transfer_communities(bank: Bank, resolution: float = 1.0, min_gain: float =
     """
     counted = transfers(bank.transactions).groupBy("src", "dst").agg(F.count("*").alias("weight"))
     pairs = both_ways(counted).groupBy("src", "dst")
-    links = materialize(pairs.agg(F.sum("weight").alias("weight")))
-    settings = float(exact("resolution", resolution)), float(exact("min_gain", min_gain, 1e-9))
-    members = materialize(modularity_communities(links, *settings))
+    resolution = float(exact("resolution", resolution))
     inside = F.when(F.col("src_community") == F.col("dst_community"), F.col("weight")).otherwise(0)
-    communities = (
-        with_ends(links, members, "community")
-        .groupBy(F.col("src_community").alias("community_id"))
-        .agg(
-            F.count_distinct("src").alias("n_accounts"),
-            ratio(F.sum(inside), F.sum("weight")).alias("internal_share"),
+    with Workspace() as work:
+        links = work.materialize(pairs.agg(F.sum("weight").alias("weight")))
+        members = materialize(modularity_communities(links, resolution, work))
+        communities = materialize(
+            with_ends(links, members, "community")
+            .groupBy(F.col("src_community").alias("community_id"))
+            .agg(
+                F.count_distinct("src").alias("n_accounts"),
+                ratio(F.sum(inside), F.sum("weight")).alias("internal_share"),
+            )
         )
-    )
-    accounts = members.toDF("account_id", "community_id")
-    described = accounts.join(materialize(communities), "community_id")
+    described = members.toDF("account_id", "community_id").join(communities, "community_id")
     return described.select("account_id", *communities.columns)

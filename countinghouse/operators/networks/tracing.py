@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.clock import day_of
 from countinghouse.parameters import Number
 from countinghouse.plans.forwarding import Forwarding
 from countinghouse.plans.graphs.edges import both_ways
 from countinghouse.plans.graphs.search import nearest_origins
 from countinghouse.plans.ledger import confirmed_fraud, transfer_links, transfers
 from countinghouse.sources.bank import Bank
-from countinghouse.sources.scratch import Saved, materialize
+from countinghouse.sources.days import Days
+from countinghouse.sources.scratch import Saved, read_together, save
 
 
 def hops_from_fraud(bank: Bank, min_amount: Number = 100) -> DataFrame:
     """Each account's distance, in transfers of at least ``min_amount``, from confirmed fraud."""
-    links = materialize(both_ways(transfer_links(bank.transactions, min_amount)))
+    links = save(both_ways(transfer_links(bank.transactions, min_amount)))
 
     def neighbours(accounts: Saved) -> DataFrame:
-        linked = links.join(accounts.rows, F.col("src") == F.col("account_id"))
+        linked = links.rows.join(accounts.rows, F.col("src") == F.col("account_id"))
         return linked.select(F.col("dst").alias("account_id"), "origin", "hops")
 
     sources = confirmed_fraud(bank).select("account_id", F.col("account_id").alias("origin"))
-    found = nearest_origins(sources, neighbours, symmetric=True)
+    # Links go both ways, so a step cannot lead further back than one level.
+    found = nearest_origins(sources, neighbours, lambda levels: read_together(levels[-2:]))
+    links.discard()
     return found.select("account_id", "hops", F.col("origin").alias("source_account_id"))
 
 
@@ -31,19 +37,33 @@ def trace_fraud_funds(bank: Bank, hours: Number = 24, min_ratio: Number = 0.9) -
     """Fraudulent transfers, and every transfer that hands their money on, however many times.
 
     A transfer hands on one that its sender received within ``hours`` before, if it is worth
-    ``min_ratio`` to 1 times as much.
+    ``min_ratio`` to 1 times as much. Transfers are stored by day, and each hop reads only the days
+    that the last one can reach.
     """
     forwarding = Forwarding.within(hours, min_ratio)
     paid = transfers(bank.transactions, "ts", "amount").where(F.col("amount") > 0)
-    sent = materialize(forwarding.in_grid(paid.withColumnRenamed("src", "account_id")))
+    paid = forwarding.in_grid(paid.withColumnRenamed("src", "account_id"))
+    sent = save(paid.withColumn("on_date", day_of("ts")).hint("rebalance", "on_date"), "on_date")
     as_received = {"account_id": F.col("dst"), "mark": F.struct("origin", "hops")}
 
+    def reach(traced: Saved) -> Days:
+        return Days.covering(traced.figures["days"]).widened(after=forwarding.span)
+
     def continuations(traced: Saved) -> DataFrame:
         received = traced.rows.withColumns(as_received)
-        return forwarding.pass_on_marks(received, sent, traced.n_rows).select("*", "mark.*")
+        soon_after = sent.rows.where(reach(traced).hold("on_date"))
+        return forwarding.pass_on_marks(received, soon_after, traced.n_rows).select("*", "mark.*")
+
+    def traced_in_reach(levels: Sequence[Saved]) -> DataFrame:
+        days = reach(levels[-1])
+        near = [level for level in levels if any(day in days for day in level.figures["days"])]
+        return read_together(near).where(days.hold("on_date"))
 
-    origins = sent.join(bank.fraud_reviews.where("is_fraud"), "txn_id", "left_semi")
-    return nearest_origins(origins.withColumn("origin", F.col("txn_id")), continuations).select(
+    origins = sent.rows.join(bank.fraud_reviews.where("is_fraud"), "txn_id", "left_semi")
+    origins = origins.withColumn("origin", F.col("txn_id"))
+    found = nearest_origins(origins, continuations, traced_in_reach, days=F.collect_set("on_date"))
+    sent.discard()
+    return found.select(
         "txn_id",
         "account_id",
         F.col("dst").alias("counterparty_id"),

@@ -1,84 +1,106 @@
-"""Communities by modularity, after Blondel et al. (2008), with all nodes moving at once."""
+"""Communities by modularity, after Blondel et al. (2008), with many nodes moving at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.frames import regrouped_by, splittable_key, stack
 from countinghouse.plans.graphs.components import connected_components
 from countinghouse.plans.graphs.edges import with_ends
-from countinghouse.sources.scratch import Saved, materialize, save
+from countinghouse.sources.scratch import Saved, Workspace
 
 SWEEPS_PER_LEVEL = 3
 
 
-def modularity_communities(links: DataFrame, resolution: float, min_gain: float) -> DataFrame:
+def modularity_communities(links: DataFrame, resolution: float, work: Workspace) -> DataFrame:
     """``node, community`` from a stored table of ``src, dst, weight`` links in both directions.
 
     Modularity rewards the weight inside communities beyond what their sizes would give by chance,
     so a hub does not pull everything into one. Each community is connected and is named after its
     smallest node.
     """
-    groups = materialize(_optimise(links, resolution, min_gain))
+    groups = _optimise(links, resolution, work)
     # A node that moves on can leave a group in pieces, and parting those never lowers modularity.
     inner = with_ends(links.where("src < dst"), groups, "community")
-    pieces = connected_components(inner.where("src_community = dst_community"))
+    pieces = connected_components(inner.where("src_community = dst_community"), work)
     named = groups.select("node").join(pieces, "node", "left")
     return named.select("node", F.coalesce("component", "node").alias("community"))
 
 
-def _optimise(links: DataFrame, resolution: float, min_gain: float) -> DataFrame:
-    """Move nodes, then merge each community into one, until that gains less than ``min_gain``."""
-    nodes = _singletons(links)
+def _optimise(links: DataFrame, resolution: float, work: Workspace) -> DataFrame:
+    """Move nodes, then merge each community into one node, until no move would gain anything.
+
+    Moves that each gain can lose together. Such a level is tried again with half as many movers.
+    """
+    nodes = _singletons(links, work)
     membership = nodes.rows.select("node", "community")
     if not nodes.n_rows:
         return membership
-    chance = resolution / nodes.figures["weight"]
+    chance, share, seeds = resolution / nodes.figures["weight"], 1.0, count()
     while True:
-        moved = nodes.rows
-        for sweep in range(SWEEPS_PER_LEVEL):
-            moved = materialize(_move(links, moved, chance, downwards=sweep % 2 == 0))
-        links = materialize(
-            with_ends(links, moved, "community")
-            .groupBy(F.col("src_community").alias("src"), F.col("dst_community").alias("dst"))
-            .agg(F.sum("weight").alias("weight"))
-        )
-        merged = _singletons(links)
-        gain = _modularity(merged, chance) - _modularity(nodes, chance)
-        if gain > 0:
-            renamed = moved.select(F.col("node").alias("former"), "community")
-            membership = membership.toDF("node", "former").join(renamed, "former").drop("former")
-        if gain < min_gain:
-            return membership
-        nodes = merged
-
-
-def _singletons(links: DataFrame) -> Saved:
+        with Workspace() as level:
+            moved = nodes.rows
+            for _ in range(SWEEPS_PER_LEVEL):
+                wishes = _move(links, moved, chance, share, next(seeds))
+                swept = level.save(wishes, n_restless=F.count_if("is_restless"))
+                if not swept.figures["n_restless"]:
+                    break
+                moved = swept.rows
+            if moved is nodes.rows:
+                return membership
+            merged_links = work.materialize(
+                with_ends(links, moved, "community")
+                .groupBy(F.col("src_community").alias("src"), F.col("dst_community").alias("dst"))
+                .agg(F.sum("weight").alias("weight"))
+            )
+            merged = _singletons(merged_links, work)
+            gain = _modularity(merged, chance) - _modularity(nodes, chance)
+            if gain > 0:
+                renamed = moved.select(F.col("node").alias("former"), "community")
+                membership = membership.toDF("node", "former").join(renamed, "former")
+                membership = work.materialize(membership.drop("former"))
+                links, nodes, share = merged_links, merged, min(1.0, 2 * share)
+            elif merged.n_rows < nodes.n_rows:
+                share /= 2
+
+
+def _singletons(links: DataFrame, work: Workspace) -> Saved:
     """Each node with its ``strength``, in a community of its own."""
     weight, strength = F.col("weight"), F.col("strength")
     nodes = links.groupBy(F.col("src").alias("node")).agg(
         F.sum(weight).alias("strength"),
         F.sum(F.when(F.col("src") == F.col("dst"), weight).otherwise(0)).alias("inside"),
     )
-    return save(
+    return work.save(
         nodes.withColumn("community", F.col("node")),
-        weight=F.sum(strength).cast("double"),
-        inside=F.sum("inside").cast("double"),
-        squares=F.sum(F.pow(strength, 2)),
+        weight=F.sum(strength),
+        inside=F.sum("inside"),
+        squares=F.sum(strength.cast("decimal(18,0)") * strength.cast("decimal(18,0)")),
     )
 
 
-def _modularity(nodes: Saved, chance: float) -> float:
-    return (nodes.figures["inside"] - chance * nodes.figures["squares"]) / nodes.figures["weight"]
+def _modularity(nodes: Saved, chance: float) -> Fraction:
+    """Exact, so that the smallest gain in the largest graph is not lost to rounding."""
+    inside, squares, weight = (int(nodes.figures[name]) for name in ("inside", "squares", "weight"))
+    return (inside - Fraction(chance) * squares) / weight
 
 
-def _move(links: DataFrame, nodes: DataFrame, chance: float, downwards: bool) -> DataFrame:
-    """Move every node to its best community, if the id of that lies in the given direction.
+def _move(links: DataFrame, nodes: DataFrame, chance: float, share: float, seed: int) -> DataFrame:
+    """Move about a ``share`` of the nodes to their best community, if that comes later in the draw.
 
-    Allowing one direction at a time keeps two neighbours from merely swapping places.
+    Communities are drawn into a new order for each ``seed``. This also breaks ties, and it keeps
+    neighbours from swapping places or from all shifting along in step. A node ``is_restless`` if
+    it would gain by moving, whether or not it may.
     """
     option, own, strength = F.col("option"), F.col("community"), F.col("strength")
+
+    def drawn(community: Column) -> Column:
+        return F.xxhash64(community, F.lit(seed))
+
     neighbours = links.where(F.col("src") != F.col("dst")).join(
         nodes.select(F.col("node").alias("dst"), own.alias("option")), "dst"
     )
@@ -89,10 +111,12 @@ def _move(links: DataFrame, nodes: DataFrame, chance: float, downwards: bool) ->
     sizes = nodes.groupBy(own).agg(
         splittable_key("community").alias("option"), F.sum(strength).alias("size")
     )
-    others = F.col("size") - F.when(option == own, strength).otherwise(0)
-    gain = F.col("weight") - strength * chance * others
+    at_home = F.when(option == own, strength).otherwise(0)
+    # Staying is favoured by a trifle, so that rounding never makes a tie look like a gain.
+    gain = F.col("weight") - strength * chance * (F.col("size") - at_home) + 1e-12 * at_home
     best = F.col("best")
-    may_move = (best < own) if downwards else (best > own)
+    has_turn = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(1 << 32)) < share * (1 << 32)
+    community = F.when(has_turn & (drawn(best) > drawn(own)), best).otherwise(own)
     return (
         stack(options)
         .groupBy("node", "option")
@@ -100,7 +124,8 @@ def _move(links: DataFrame, nodes: DataFrame, chance: float, downwards: bool) ->
         .join(sizes.select("option", "size"), "option")
         .join(nodes, "node")
         .groupBy(regrouped_by("node", "strength", "community"))
-        .agg(F.max(F.struct(gain, option == own, option)).option.alias("best"))
+        .agg(F.max(F.struct(gain, drawn(option), option)).option.alias("best"))
         .select("group.*", best)
-        .select("node", "strength", F.when(may_move, best).otherwise(own).alias("community"))
+        .withColumns({"community": community, "is_restless": best != own})
+        .drop("best")
     )

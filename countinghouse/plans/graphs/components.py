@@ -1,17 +1,13 @@
-"""Connected and strongly connected components. A component is named after its smallest node."""
+"""Connected components. A component is named after its smallest node."""
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.functions.frames import stack
 from countinghouse.plans.graphs.edges import with_ends
-from countinghouse.plans.graphs.kernels import merge_into_stars, label_strong_components
-from countinghouse.session import group_rows
-from countinghouse.sources.scratch import Workspace, materialize, save
+from countinghouse.plans.graphs.kernels import merge_into_stars
+from countinghouse.sources.scratch import Workspace, save
 
 
 def connected_components(edges: DataFrame, work: Workspace | None = None) -> DataFrame:
@@ -51,87 +47,3 @@ def connected_components(edges: DataFrame, work: Workspace | None = None) -> Dat
             F.col("dst_component").alias("dst"),
         )
         edges = moved.distinct()
-
-
-def strong_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for the nodes that lie on a directed cycle with others.
-
-    Cycles never leave a connected component. Components that are small enough are spread over the
-    tasks and solved there. The others are cut along what their nodes reach and are reached by,
-    which settles some cycles and leaves smaller components for the next pass.
-    """
-    spark = edges.sparkSession
-    limit = group_rows(spark)
-    found = []
-    for attempt in count():
-        edges = materialize(edges.select("src", "dst").distinct())
-        placed = edges.join(connected_components(edges).toDF("src", "component"), "src")
-        is_small = F.col("count") <= limit
-        sizes = save(
-            placed.groupBy("component").count(),
-            n_small_edges=F.sum(F.when(is_small, F.col("count"))),
-            n_large=F.count_if(~is_small),
-        )
-        n_groups = max(
-            spark.sparkContext.defaultParallelism, (sizes.figures["n_small_edges"] or 0) // limit
-        )
-        small = placed.join(sizes.rows.where(is_small), "component", "left_semi")
-        groups = small.groupBy(F.pmod(F.xxhash64("component"), n_groups))
-        found.append(groups.applyInArrow(label_strong_components, "node long, component long"))
-        if not sizes.figures["n_large"]:
-            return materialize(stack(found))
-        large = materialize(placed.join(sizes.rows.where(~is_small), "component", "left_semi"))
-        settled, edges = _cut_by_reach(large.select("src", "dst"), seed=attempt)
-        found.append(settled)
-
-
-def _cut_by_reach(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Some strong components, and the edges among which all the others lie.
-
-    Nodes get a random rank. Each learns the first-ranked node that leads to it and the first that
-    it leads to. Nodes on a cycle agree on both; where the two are the same node, that names their
-    whole component.
-    """
-    onward, first = F.col("onward"), F.col("first")
-    both = F.struct(
-        F.max(F.when(onward, first.node)).alias("source"),
-        F.max(F.when(~onward, first.node)).alias("target"),
-    )
-    reach = materialize(_spread_ranks(edges, seed).groupBy("node").agg(both.alias("reach")))
-    is_settled = F.col("reach.source") == F.col("reach.target")
-    members = reach.where(is_settled)
-    names = members.groupBy("reach").agg(F.min("node").alias("component"), F.count("*").alias("n"))
-    settled = members.join(materialize(names.where(F.col("n") > 1)), "reach")
-    undecided = with_ends(edges, reach.where(~is_settled), "reach")
-    return settled.select("node", "component"), undecided.where("src_reach = dst_reach")
-
-
-def _spread_ranks(edges: DataFrame, seed: int) -> DataFrame:
-    """Per ``node``, the ``first`` rank that gets to it along the edges (``onward``) and against."""
-    src, dst, first = F.col("src"), F.col("dst"), F.col("first")
-    arcs = stack(
-        edges.select(F.lit(onward).alias("onward"), tail.alias("node"), head.alias("next"))
-        for onward, tail, head in ((True, src, dst), (False, dst, src))
-    )
-    # A node without edges in both directions is on no cycle, and nothing need pass through it.
-    nodes = arcs.groupBy("node").agg(F.collect_set("onward").alias("ways"))
-    inner = nodes.where(F.size("ways") == 2)
-    rank = F.struct(F.xxhash64("node", F.lit(seed)).alias("rank"), "node")
-    labels = inner.select(
-        "node", F.explode("ways").alias("onward"), rank.alias("first"), F.lit(True).alias("changed")
-    )
-    state = save(labels, n_changed=F.count("*"))
-    while state.figures["n_changed"]:
-        passed_on = state.rows.where("changed").join(arcs, ["onward", "node"])
-        offers = passed_on.select("onward", F.col("next").alias("node"), first.alias("offer"))
-        labels = (
-            stack([state.rows, offers])
-            .groupBy("onward", "node")
-            .agg(F.min(first).alias("first"), F.min("offer").alias("offer"))
-            .where(first.isNotNull())
-            .withColumns({"first": F.least(first, "offer"), "changed": F.col("offer") < first})
-            .drop("offer")
-        )
-        previous, state = state, save(labels, n_changed=F.count_if("changed"))
-        previous.discard()
-    return state.rows

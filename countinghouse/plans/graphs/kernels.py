@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,37 +40,3 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
             root = further
     is_member = ids != ids[root]
     return pa.record_batch({"src": ids[is_member], "dst": ids[root[is_member]]})
-
-
-def label_strong_components(edges: pa.Table) -> pa.Table:
-    """``node, component`` for the nodes that lie on a cycle, by Kosaraju's two searches."""
-    onward, backward = defaultdict(list), defaultdict(list)
-    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
-        onward[src].append(dst)
-        backward[dst].append(src)
-    seen: set[int] = set()
-    finished = [node for start in list(onward) for node in _search(onward, start, seen)]
-    seen.clear()
-    nodes, components = [], []
-    for start in reversed(finished):
-        members = list(_search(backward, start, seen))
-        if len(members) > 1:
-            nodes += members
-            components += [min(members)] * len(members)
-    schema = pa.schema({"node": pa.int64(), "component": pa.int64()})
-    return pa.table([nodes, components], schema=schema)
-
-
-def _search(neighbours: dict[int, list[int]], start: int, seen: set[int]) -> Iterator[int]:
-    """The nodes not yet seen that ``start`` leads to, in depth-first order of finishing."""
-    if start in seen:
-        return
-    seen.add(start)
-    path = [(start, iter(neighbours[start]))]
-    while path:
-        following = next((node for node in path[-1][1] if node not in seen), None)
-        if following is None:
-            yield path.pop()[0]
-        else:
-            seen.add(following)
-            path.append((following, iter(neighbours[following])))

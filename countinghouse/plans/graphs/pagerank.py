@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from countinghouse.functions.frames import splittable_key, stack
 from countinghouse.functions.money import ratio
 from countinghouse.session import group_rows
-from countinghouse.sources.scratch import materialize, save
+from countinghouse.sources.scratch import Workspace, save
 
 STEPS_PER_SAVE = 8
 
@@ -20,9 +20,16 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     So this iterates ``score = 1 + damping * handed`` and normalises once at the end. When no score
     grows by more than ``e`` in a step, each lacks at most the share ``e`` of its limit.
     """
-    edges = materialize(edges)
+    with Workspace() as work:
+        final = save(_iterate(edges, damping, tolerance, work), total=F.sum("score"))
+    share = F.col("score") / F.lit(final.figures["total"])
+    return final.rows.select("src", share).toDF("node", "score")
+
+
+def _iterate(edges: DataFrame, damping: float, tolerance: float, work: Workspace) -> DataFrame:
+    edges = work.materialize(edges)
     ends = F.create_map("src", "weight", "dst", F.lit(None))
-    nodes = save(
+    nodes = work.save(
         edges.select(F.explode(ends).alias("src", "weight"))
         .groupBy("src")
         .agg(F.sum("weight").alias("sent"), F.count("weight").alias("n_edges")),
@@ -31,7 +38,8 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     share = (ratio("weight", "sent") * damping).alias("share")
     # A link from every node to itself, without a share, keeps the node and its last score in view.
     loops = nodes.rows.select("src", F.col("src").alias("dst"))
-    links = materialize(stack([edges.join(nodes.rows, "src").select("src", "dst", share), loops]))
+    shares = edges.join(nodes.rows, "src").select("src", "dst", share)
+    links = work.materialize(stack([shares, loops]))
 
     has_hub = nodes.figures["most_edges"] > group_rows(edges.sparkSession)
     receiver = splittable_key("dst") if has_hub else F.col("dst")
@@ -48,16 +56,14 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     # Nodes that send nothing affect no others, so they are scored once, at the end.
     start = nodes.rows.withColumn("score", F.lit(1.0))
     senders, sinks = start.where("n_edges > 0"), start.where("n_edges = 0")
-    between_senders = materialize(links.join(senders.selectExpr("src AS dst"), "dst", "left_semi"))
+    between_senders = work.materialize(links.join(senders.selectExpr("src AS dst"), "dst", "semi"))
     scores, previous = senders, None
     while True:
         for _ in range(STEPS_PER_SAVE):
             scores = step(scores, between_senders)
-        state = save(scores, growth=F.zeroifnull(F.max(score - F.col("before"))))
+        state = work.save(scores, growth=F.zeroifnull(F.max(score - F.col("before"))))
         if previous:
             previous.discard()
         scores, previous = state.rows, state
         if state.figures["growth"] <= tolerance / (1 + tolerance):
-            break
-    final = save(step(stack([scores, sinks]), links), total=F.sum(score))
-    return final.rows.select("src", score / F.lit(final.figures["total"])).toDF("node", "score")
+            return step(stack([scores, sinks]), links)

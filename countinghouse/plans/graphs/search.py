@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.frames import stack
@@ -12,25 +12,29 @@ from countinghouse.sources.scratch import Saved, read_together, save
 
 
 def nearest_origins(
-    origins: DataFrame, step: Callable[[Saved], DataFrame], *, symmetric: bool = False
+    origins: DataFrame,
+    step: Callable[[Saved], DataFrame],
+    revisitable: Callable[[Sequence[Saved]], DataFrame],
+    **figures: Column,
 ) -> DataFrame:
     """Everything in reach, with its fewest ``hops`` and the smallest ``origin`` at that distance.
 
-    ``origins`` has the column ``origin`` and others that identify a node. ``step`` maps nodes to
-    their successors and passes ``origin`` and ``hops`` along. Each node is expanded once. In a
-    ``symmetric`` graph a step cannot lead further back than one level, so no more are consulted.
+    ``origins`` has the column ``origin`` and others that identify a node. ``step`` maps a level of
+    nodes to their successors and passes ``origin`` and ``hops`` along. From all levels so far,
+    ``revisitable`` picks the nodes to which the next step could lead back. Both can use the
+    ``figures`` measured on each level. Each node is expanded once.
     """
     node = [name for name in origins.columns if name != "origin"]
     hops = F.col("hops")
-    levels = [save(origins.distinct().withColumn("hops", F.lit(0).cast("bigint")))]
+    levels = [save(origins.distinct().withColumn("hops", F.lit(0).cast("bigint")), **figures)]
     while levels[-1].n_rows:
         reached = step(levels[-1]).select(*node, "origin", (hops + 1).alias("hops"))
-        known = read_together(levels[-2:] if symmetric else levels)
+        known = revisitable(levels).select(*node, F.lit(True).alias("is_known"))
         new = (
-            stack([reached, known.select(*node, F.lit(True).alias("is_known"))])
+            stack([reached, known])
             .groupBy(*node)
             .agg(*(F.min(name).alias(name) for name in ("origin", "hops", "is_known")))
             .where(F.col("is_known").isNull())
         )
-        levels.append(save(new.drop("is_known")))
+        levels.append(save(new.drop("is_known"), **figures))
     return read_together(levels)

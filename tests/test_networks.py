@@ -1,17 +1,20 @@
 """Graph algorithms against brute force, on shapes that are hard for them."""
 
 from collections import Counter
-from itertools import permutations
+from itertools import permutations, product
 from random import Random
 
 import numpy as np
 import pytest
 
 from countinghouse import Bank
-from countinghouse.operators.networks import groups, tracing
+from countinghouse.operators.networks import cycles, groups, tracing
+from countinghouse.plans.forwarding import Forwarding
 from countinghouse.plans.graphs import kernels
-from countinghouse.plans.graphs.components import connected_components, strong_components
+from countinghouse.plans.graphs.components import connected_components
+from countinghouse.plans.graphs.strong import strong_components
 from countinghouse.session import GROUP_ROWS_SETTING
+from countinghouse.sources import scratch
 from countinghouse.sql import plain_sql
 from tests.support import assert_matches_sql, at, duck, rows_of, transfer
 
@@ -26,6 +29,13 @@ def reachable(edges, start):
     return found
 
 
+def modularity(pairs, rows):
+    community = {row.account_id: row.community_id for row in rows}
+    inside = sum(community[src] == community[dst] for src, dst in pairs) / len(pairs)
+    ends = Counter(community[end] for pair in pairs for end in pair)
+    return inside - sum((n / (2 * len(pairs))) ** 2 for n in ends.values())
+
+
 def test_a_long_chain_is_connected_though_no_task_sees_much_of_it(spark, setting, monkeypatch):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
     monkeypatch.setattr(kernels, "EDGES_PER_PIECE", 16)
@@ -36,11 +46,10 @@ def test_a_long_chain_is_connected_though_no_task_sees_much_of_it(spark, setting
     assert rows_of(found) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("group_rows", [4, 1000])
-def test_strong_components_are_mutual_reachability(spark, setting, group_rows):
-    setting(GROUP_ROWS_SETTING, str(group_rows))
+@pytest.mark.parametrize("direction", [sorted, list])
+def test_strong_components_are_mutual_reachability(spark, direction):
     random = Random(4)
-    edges = {tuple(sorted(random.sample(range(40), 2))) for _ in range(45)}
+    edges = {tuple(direction(random.sample(range(40), 2))) for _ in range(45)}
     for first in range(0, 36, 6):
         edges |= {(first, first + 1), (first + 1, first + 2), (first + 2, first)}
     reach = {node: reachable(edges, node) for node in range(40)}
@@ -86,10 +95,14 @@ def test_communities_of_the_sample_bank_have_high_modularity(spark, sample_dir):
     pairs = pairs.fetchall()
     rows = groups.transfer_communities(Bank(spark, sample_dir)).collect()
     assert sorted(row.account_id for row in rows) == sorted({end for p in pairs for end in p})
-    community = {row.account_id: row.community_id for row in rows}
-    inside = sum(community[src] == community[dst] for src, dst in pairs) / len(pairs)
-    ends = Counter(community[end] for pair in pairs for end in pair)
-    assert inside - sum((n / (2 * len(pairs))) ** 2 for n in ends.values()) > 0.65
+    assert modularity(pairs, rows) > 0.65
+
+
+def test_consecutively_numbered_rings_merge(bank_of):
+    pairs = [(ring + n, ring + (n + 1) % 400) for ring in range(0, 2_000, 400) for n in range(400)]
+    bank = bank_of(bank_transactions=[transfer(i, *pair) for i, pair in enumerate(pairs)])
+    rows = groups.transfer_communities(bank).collect()
+    assert modularity(pairs, rows) > 0.9 and min(row.n_accounts for row in rows) > 1
 
 
 def test_funds_are_credited_to_the_nearest_then_smallest_origin(bank_of):
@@ -111,3 +124,64 @@ def test_tracing_through_crowded_accounts_gives_the_same(spark, awkward_dir, mon
     traced = tracing.trace_fraud_funds(Bank(spark, awkward_dir))
     assert_matches_sql(traced, awkward_dir, "trace_fraud_funds")
     assert not traced.where("hops > 0").isEmpty()
+
+
+def test_a_hop_reads_only_the_days_in_reach(bank_of, monkeypatch):
+    chain = [transfer(n, n, n + 1, at(days=50, hours=20 * n)) for n in range(3)]
+    daily = [transfer(1_000 + day, 70, 71, at(days=day)) for day in range(40, 65)]
+    pass_on_marks, n_read = Forwarding.pass_on_marks, []
+
+    def counting(forwarding, inflows, outflows, n_inflows):
+        n_read.append(outflows.selectExpr("input_file_name()").distinct().count())
+        return pass_on_marks(forwarding, inflows, outflows, n_inflows)
+
+    monkeypatch.setattr(Forwarding, "pass_on_marks", counting)
+    bank = bank_of(bank_transactions=chain + daily, fraud_reviews=[(0, at(), True)])
+    assert rows_of(tracing.trace_fraud_funds(bank).select("hops")) == [(0,), (1,), (2,)]
+    assert n_read == [2, 2, 2]
+
+
+@pytest.mark.parametrize(
+    "size, steps", [pytest.param(100_000, "1", id="ring"), pytest.param(5_000, "1, 2", id="ladder")]
+)
+def test_long_cycles_take_tens_of_passes(spark, monkeypatch, size, steps):
+    scratch_folder, passes = scratch.scratch_folder, []
+    monkeypatch.setattr(
+        scratch, "scratch_folder", lambda *place: passes.append(1) or scratch_folder(*place)
+    )
+    hops = spark.range(size).selectExpr("id AS src", f"explode(array({steps})) AS step")
+    ring = hops.selectExpr("src", f"(src + step) % {size} AS dst")
+    tail = spark.range(-500, 0).selectExpr("id AS src", "id + 1 AS dst")
+    assert strong_components(ring.union(tail)).groupBy("component").count().collect() == [(0, size)]
+    assert len(passes) < 80
+
+
+def test_a_busy_triangle_costs_what_it_yields(spark):
+    def leg(number, day, n_rows):
+        return spark.range(n_rows).selectExpr(
+            f"id + {number * 10**6} AS txn_id",
+            f"{number % 3} AS account_id",
+            f"TIMESTAMP_NTZ'2024-01-01' + make_dt_interval({day}, 0, 0, id) AS ts",
+            *("'transfer' AS txn_type", "'posted' AS status", "1 AS amount", "NULL AS memo"),
+            f"{(number + 1) % 3} AS counterparty_id",
+            "ts AS booked_at",
+        )
+
+    # Only the last first leg is late enough for the one third leg that comes within a week of it.
+    in_time = leg(5, 7, 50_000).where("txn_id % 1000000 = 49999")
+    ledger = leg(0, 0, 50_000).union(leg(1, 1, 50_000)).union(leg(2, 12, 50_000)).union(in_time)
+    found = cycles.transfer_cycles(Bank(spark, {"bank_transactions": ledger}))
+    ends = found.groupBy("first_txn_id", "third_txn_id").count()
+    assert ends.collect() == [(49_999, 5_049_999, 50_000)]
+
+
+def test_cycles_among_busy_accounts_are_those_of_brute_force(bank_of, tiny_groups):
+    random = Random(6)
+    legs = [(n, *random.sample(range(4), 2), 12 * random.randrange(60)) for n in range(90)]
+    expected = [
+        (a[0], b[0], c[0], a[1], at(hours=a[3]), at(hours=c[3]))
+        for a, b, c in product(legs, repeat=3)
+        if (a[2], b[2], c[2]) == (b[1], c[1], a[1]) and a[3] < b[3] < c[3] <= a[3] + 168
+    ]
+    bank = bank_of(bank_transactions=[transfer(*leg[:3], at(hours=leg[3])) for leg in legs])
+    assert rows_of(cycles.transfer_cycles(bank)) == expected
