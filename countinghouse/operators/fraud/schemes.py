@@ -16,7 +16,7 @@ from countinghouse.plans.timeline import Timeline
 from countinghouse.plans.trailing import with_trailing_sums
 from countinghouse.schema import MONEY_TOTAL
 from countinghouse.sources.bank import Bank
-from countinghouse.sources.scratch import materialize
+from countinghouse.sources.scratch import materialize, save
 
 
 def customer_structuring(
@@ -30,9 +30,9 @@ def customer_structuring(
     rule = Structuring(low, limit, hours)
     owners = bank.accounts.select("account_id", "customer_id").dropna()
     cash = each_once(bank.transactions, rule.in_band(), "account_id", "ts", "amount")
-    owned = materialize(cash.join(owners, "account_id"))
+    owned = save(cash.join(owners, "account_id"))
 
-    of_account = Timeline.of(owned, ["account_id"], ["ts", "txn_id"], lags=1, leads=1)
+    of_account = Timeline.of(owned.rows, ["account_id"], ["ts", "txn_id"], lags=1, leads=1)
     follows = F.lag("ts").over(of_account.window) >= F.col("ts") - rule.look_back
     is_followed = F.lead("ts").over(of_account.window) <= F.col("ts") + rule.look_back
     marked = of_account.with_columns(
@@ -46,6 +46,7 @@ def customer_structuring(
         n_accounts=(F.col("enters"), F.col("leaves")),
         total_amount=F.col("amount"),
     )
+    owned.discard()
     return recent.where(F.col("n_accounts") >= whole("min_accounts", min_accounts)).select(
         "txn_id",
         "customer_id",

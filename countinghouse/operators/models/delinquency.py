@@ -13,7 +13,7 @@ from countinghouse.operators.models.classifier import feature_struct, train, wit
 from countinghouse.operators.models.quality import report_quality
 from countinghouse.schema import ID, LOAN_STATUSES, columns
 from countinghouse.sources.bank import Bank
-from countinghouse.sources.scratch import materialize
+from countinghouse.sources.scratch import Workspace
 from countinghouse.sources.store import Store, StoredTable
 
 SCORES = StoredTable("scores", columns(loan_id=ID, score=DoubleType()))
@@ -32,16 +32,15 @@ def loan_delinquency_model(bank: Bank, folder: str, trained_before: date) -> Dat
     savings = bank.accounts.groupBy("customer_id").agg(F.avg("balance").alias("mean_balance"))
     borrowers = bank.customers.select("customer_id", "segment").join(savings, "customer_id", "full")
     status = F.col("status")
-    loans = materialize(
-        bank.loans.join(borrowers, "customer_id", "left").select(
-            "loan_id",
-            (F.col("issued_on") >= trained_before).alias("is_later"),
-            F.when(status.isin(*LOAN_STATUSES), status == "delinquent").alias("label"),
-            feature_struct(_features()),
-        )
+    loans = bank.loans.join(borrowers, "customer_id", "left").select(
+        "loan_id",
+        (F.col("issued_on") >= trained_before).alias("is_later"),
+        F.when(status.isin(*LOAN_STATUSES), status == "delinquent").alias("label"),
+        feature_struct(_features()),
     )
     store = Store(bank.spark, folder)
-    with store.commit() as commit:
+    with Workspace() as work, store.commit() as commit:
+        loans = work.materialize(loans)
         train(commit, loans.where(~F.col("is_later")).dropna(), PENALTY)
         commit.replace(SCORES, with_scores(commit, loans.where("is_later")))
         report_quality(commit, commit.read(SCORES).join(loans, "loan_id"))

@@ -15,7 +15,7 @@ from countinghouse.operators.models.classifier import feature_struct, train, wit
 from countinghouse.operators.models.quality import report_quality
 from countinghouse.schema import ID, columns
 from countinghouse.sources.bank import Bank
-from countinghouse.sources.scratch import materialize
+from countinghouse.sources.scratch import Workspace
 from countinghouse.sources.store import Store, StoredTable
 
 SCORES = StoredTable("scores", columns(txn_id=ID, account_id=ID, score=DoubleType()))
@@ -31,14 +31,15 @@ def fraud_score_model(bank: Bank, folder: str, trained_before: datetime) -> Data
     verdicts = bank.fraud_reviews.withColumnRenamed("is_fraud", "label").dropna()
     known = verdicts.where(F.col("reviewed_at") < cut)
     is_later = F.col("ts") >= cut
-    attempts = materialize(
+    attempts = (
         attempt_behaviour(bank.transactions)
         .join(known, "txn_id", "left")
         .where(is_later | F.col("label").isNotNull())
         .select("txn_id", "account_id", "ts", "label", feature_struct(_features()))
     )
     store = Store(bank.spark, folder)
-    with store.commit() as commit:
+    with Workspace() as work, store.commit() as commit:
+        attempts = work.materialize(attempts)
         train(commit, attempts.where(~is_later), PENALTY)
         commit.replace(SCORES, with_scores(commit, attempts.where(is_later)))
         report_quality(commit, commit.read(SCORES).join(verdicts, "txn_id"))

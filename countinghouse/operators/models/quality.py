@@ -4,30 +4,31 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from countinghouse.functions.money import ratio
+from countinghouse.plans.timeline import Frame, Timeline, running_sum
 from countinghouse.schema import columns
+from countinghouse.sources.scratch import Workspace
 from countinghouse.sources.store import Commit, StoredTable
 
 QUALITY = StoredTable(
     "quality", columns(n_positive=LongType(), n_negative=LongType(), area_under_roc=DoubleType())
 )
-# Scores are compared to this many places, so their range, not their number, sizes the curve.
-CURVE_PLACES = 4
 
 _log = logging.getLogger(__name__)
 
 
-def roc_summary(scored: DataFrame) -> DataFrame:
+def roc_summary(scored: DataFrame, work: Workspace) -> DataFrame:
     """One row: the chance that a true ``label`` outscores a false one. Null labels are left out."""
     label, positives, negatives = F.col("label"), F.col("positives"), F.col("negatives")
-    curve = scored.groupBy(F.round("score", CURVE_PLACES).alias("score")).agg(
-        F.count_if(label).alias("positives"), F.count_if(~label).alias("negatives")
-    )
-    outscored = F.sum(negatives).over(Window.orderBy("score")) - negatives / 2
+    curve = scored.dropna(subset="score").groupBy("score")
+    curve = curve.agg(F.count_if(label).alias("positives"), F.count_if(~label).alias("negatives"))
+    by_score = Timeline.of(work.materialize(curve), [], ["score"])
+    curve = by_score.with_running(below=running_sum(negatives, Frame.BEFORE)).rows()
+    outscored = F.col("below") + negatives / 2
     return curve.withColumn("wins", positives * outscored).agg(
         F.zeroifnull(F.sum(positives)).alias("n_positive"),
         F.zeroifnull(F.sum(negatives)).alias("n_negative"),
@@ -37,7 +38,8 @@ def roc_summary(scored: DataFrame) -> DataFrame:
 
 def report_quality(commit: Commit, scored: DataFrame) -> None:
     """Store and log the :func:`roc_summary` beside the scores."""
-    commit.replace(QUALITY, roc_summary(scored))
+    with Workspace() as work:
+        commit.replace(QUALITY, roc_summary(scored, work))
     if _log.isEnabledFor(logging.INFO):
         summary = commit.read(QUALITY).first().asDict()
         _log.info("quality of the scores in %s: %s", commit.folder, summary)

@@ -45,6 +45,7 @@ def unusual_transaction_scores(bank: Bank, folder: str, unusual_share: Number =
         scores = commit.read(SCORES)
         verdicts = bank.fraud_reviews.withColumnRenamed("is_fraud", "label")
         report_quality(commit, scores.join(verdicts, "txn_id"))
+    traits.discard()
     n_unusual = math.ceil(traits.n_rows * share)
     return scores.withColumn("is_unusual", _among_highest(scores, n_unusual, traits.n_rows))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from countinghouse.plans.timeline import Frame, Timeline, running_sum
-from countinghouse.sources.scratch import materialize
+from countinghouse.sources.scratch import materialize, save
 
 # Six places hold a quartile of money, and a quartile of distances from one, without rounding.
 QUANTILE = DecimalType(32, 6)
@@ -28,9 +28,9 @@ def exact_quantiles(
     Among ``n`` sorted values numbered from 0, a quantile lies at ``fraction * (n - 1)``,
     interpolated linearly. Fractions have at most two decimal places.
     """
-    counts = rows.where(value.isNotNull()).groupBy(*keys, value.alias("value")).count()
+    counts = save(rows.where(value.isNotNull()).groupBy(*keys, value.alias("value")).count())
     ranked = (
-        Timeline.of(materialize(counts), keys, ["value"])
+        Timeline.of(counts.rows, keys, ["value"])
         .with_running(
             below=running_sum("count", Frame.BEFORE), above=running_sum("count", Frame.AFTER)
         )
@@ -47,4 +47,6 @@ def exact_quantiles(
         return F.sum(weight * F.col("value")).cast(QUANTILE)
 
     wanted = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
-    return materialize(ranked.groupBy(*keys).agg(*wanted))
+    quantiles = materialize(ranked.groupBy(*keys).agg(*wanted))
+    counts.discard()
+    return quantiles

@@ -41,7 +41,7 @@ def assert_quality(spark, output, scores, labels, at_least):
     area = area_under_roc(scores, labels)
     assert area >= at_least
     reported = Store(spark, output).read("quality").first()
-    assert reported.area_under_roc == pytest.approx(area, abs=0.001)
+    assert reported.area_under_roc == pytest.approx(area, rel=1e-12)
 
 
 def test_fraud_scores_separate_later_verdicts(spark, sample_dir, tmp_path):

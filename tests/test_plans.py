@@ -5,6 +5,8 @@ import re
 import pytest
 
 from countinghouse.catalog import QUERIES
+from countinghouse.session import GROUP_ROWS_SETTING
+from countinghouse.sources import scratch
 
 
 @pytest.fixture
@@ -46,6 +48,38 @@ def test_top_lists_do_not_sort_everyone(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of("top_customers_per_group"))
 
 
-@pytest.mark.parametrize("name", ["running_balance", "high_velocity", "pass_through"])
-def test_dropping_copies_and_the_window_share_one_shuffle(plan_of, name):
-    assert plan_of(name).count("Exchange") == 1
+@pytest.mark.parametrize(
+    "name, n_carrying_scans",
+    [("high_velocity", 0), ("running_balance", 1), ("repeat_payments", 1)],
+)
+def test_with_keys_cut_the_whole_ledger_is_still_shuffled_once(
+    plan_of, setting, name, n_carrying_scans
+):
+    setting(GROUP_ROWS_SETTING, "20")
+    setting("spark.sql.shuffle.partitions", "400")
+    plan = plan_of(name)
+    rows, *carries = plan.split("BroadcastExchange")
+    assert "_own" in rows and "SinglePartition" not in plan
+    assert rows.count("Exchange") == len(re.findall("FileScan .*bank_transactions", rows)) == 1
+    assert len(carries) == n_carrying_scans
+    assert all(re.search(r"Filter .*xxhash64", of_cut_keys) for of_cut_keys in carries)
+
+
+def test_matching_by_time_and_amount_shares_its_shuffle_with_dropping_copies(plan_of, tiny_groups):
+    plan = plan_of("pass_through")
+    assert plan.count("Exchange") == 1 and "SinglePartition" not in plan
+
+
+def test_ten_rules_take_four_passes_and_the_count_of_attempts_none(plan_of):
+    assert len(re.findall("FileScan .*bank_transactions", plan_of("kpi_summary"))) == 4
+
+
+@pytest.mark.parametrize(
+    "name", ["account_centrality", "circular_flow_groups", "transfer_cycles", "iqr_outliers"]
+)
+def test_only_scratch_tables_that_the_result_reads_are_kept(
+    spark, awkward_dir, monkeypatch, tmp_path, name
+):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    read = {path.split("/")[-2] for path in QUERIES[name](spark, awkward_dir).inputFiles()}
+    assert {folder.name for folder in tmp_path.iterdir()} <= read
