@@ -13,7 +13,7 @@ from countinghouse.plans.graphs.components import connected_components
 from countinghouse.plans.graphs.edges import with_ends
 from countinghouse.sources.scratch import Saved, Workspace
 
-SWEEPS_PER_LEVEL = 3
+SWEEPS_PER_LEVEL = 4
 
 
 def modularity_communities(links: DataFrame, resolution: float, work: Workspace) -> DataFrame:
@@ -40,12 +40,12 @@ def _optimise(links: DataFrame, resolution: float, work: Workspace) -> DataFrame
     membership = nodes.rows.select("node", "community")
     if not nodes.n_rows:
         return membership
-    chance, share, seeds = resolution / nodes.figures["weight"], 1.0, count()
-    while True:
+    chance, share = resolution / nodes.figures["weight"], 1.0
+    for first_sweep in count(step=SWEEPS_PER_LEVEL):
         with Workspace() as level:
             moved = nodes.rows
-            for _ in range(SWEEPS_PER_LEVEL):
-                wishes = _move(links, moved, chance, share, next(seeds))
+            for sweep in range(first_sweep, first_sweep + SWEEPS_PER_LEVEL):
+                wishes = _move(links, moved, chance, share, sweep)
                 swept = level.save(wishes, n_restless=F.count_if("is_restless"))
                 if not swept.figures["n_restless"]:
                     break
@@ -89,17 +89,17 @@ def _modularity(nodes: Saved, chance: float) -> Fraction:
     return (inside - Fraction(chance) * squares) / weight
 
 
-def _move(links: DataFrame, nodes: DataFrame, chance: float, share: float, seed: int) -> DataFrame:
+def _move(links: DataFrame, nodes: DataFrame, chance: float, share: float, sweep: int) -> DataFrame:
     """Move about a ``share`` of the nodes to their best community, if that comes later in the draw.
 
-    Communities are drawn into a new order for each ``seed``. This also breaks ties, and it keeps
-    neighbours from swapping places or from all shifting along in step. A node ``is_restless`` if
-    it would gain by moving, whether or not it may.
+    Communities are drawn into a random order, which the next sweep reverses. This also breaks ties,
+    and it keeps neighbours from swapping places or from all shifting along in step. A node
+    ``is_restless`` if it would gain by moving, whether or not it may.
     """
     option, own, strength = F.col("option"), F.col("community"), F.col("strength")
 
     def drawn(community: Column) -> Column:
-        return F.xxhash64(community, F.lit(seed))
+        return F.xxhash64(community, F.lit(sweep // 2)).bitwiseXOR(-(sweep % 2))
 
     neighbours = links.where(F.col("src") != F.col("dst")).join(
         nodes.select(F.col("node").alias("dst"), own.alias("option")), "dst"
@@ -115,7 +115,7 @@ def _move(links: DataFrame, nodes: DataFrame, chance: float, share: float, seed:
     # Staying is favoured by a trifle, so that rounding never makes a tie look like a gain.
     gain = F.col("weight") - strength * chance * (F.col("size") - at_home) + 1e-12 * at_home
     best = F.col("best")
-    has_turn = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(1 << 32)) < share * (1 << 32)
+    has_turn = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(1 << 32)) < share * (1 << 32)
     community = F.when(has_turn & (drawn(best) > drawn(own)), best).otherwise(own)
     return (
         stack(options)

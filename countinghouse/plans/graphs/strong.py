@@ -12,12 +12,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.functions.frames import stack
+from countinghouse.functions.frames import splittable_key, stack
 from countinghouse.plans.graphs.components import connected_components
 from countinghouse.plans.graphs.edges import with_ends
 from countinghouse.sources.scratch import Saved, Workspace, read_together
 
-# Trimming is repeated while it leaves at most this share of the edges.
+# A cheaper step is repeated while it leaves at most this share of the edges.
 _WORTH_REPEATING = 0.75
 _IS_CHAINED = "src_degree = 2 AND dst_degree = 2"
 
@@ -31,9 +31,11 @@ def strong_components(edges: DataFrame, work: Workspace | None = None) -> DataFr
         graph = steps.save(edges.select("src", "dst").where("src != dst").distinct())
         bonds: list[Saved] = []
         for seed in count():
-            n_edges = graph.n_rows
-            graph = _trim_and_contract(graph, bonds, steps)
-            if graph.n_rows > _WORTH_REPEATING * n_edges:
+            enough = _WORTH_REPEATING * graph.n_rows
+            graph = _trim(graph, steps)
+            if graph.n_rows > enough or not bonds:
+                graph = _contract_chains(graph, bonds, steps)
+            if graph.n_rows > enough:
                 graph = _cut_by_reach(graph, seed, bonds, steps)
             if not graph.n_rows:
                 break
@@ -45,28 +47,36 @@ def strong_components(edges: DataFrame, work: Workspace | None = None) -> DataFr
         return (work or Workspace()).materialize(found)
 
 
-def _trim_and_contract(graph: Saved, bonds: list[Saved], steps: Workspace) -> Saved:
-    """Drop nodes that only send or only receive, and merge runs of nodes with one edge each way."""
-    edges = graph.rows
+def _trim(graph: Saved, steps: Workspace) -> Saved:
+    """Drop nodes that only send or only receive.
+
+    An edge ``is_chained`` if both its ends had just one edge each way.
+    """
+    ends = graph.rows.select(F.explode(F.create_map("src", F.lit(1), "dst", F.lit(0))))
+    degrees = ends.groupBy("key").agg(
+        splittable_key("key").alias("node"),
+        F.count("*").alias("degree"),
+        F.sum("value").alias("n_out"),
+    )
+    inner = with_ends(graph.rows, degrees.where("n_out BETWEEN 1 AND degree - 1"), "degree")
+    is_chained = (F.col("src_degree") == 2) & (F.col("dst_degree") == 2)
+    trimmed = steps.save(inner.select("src", "dst", is_chained.alias("is_chained")))
+    graph.discard()
+    return trimmed
+
+
+def _contract_chains(graph: Saved, bonds: list[Saved], steps: Workspace) -> Saved:
+    """Merge each run of chained edges into one node."""
+    chained, edges = graph.rows.where("is_chained"), graph.rows.where("NOT is_chained")
     with Workspace() as work:
-        ends = edges.select(F.explode(F.create_map("src", F.lit(1), "dst", F.lit(0))))
-        degrees = ends.groupBy(F.col("key").alias("node")).agg(
-            F.count("*").alias("degree"), F.sum("value").alias("n_out")
-        )
-        inner = work.materialize(degrees.where("n_out BETWEEN 1 AND degree - 1"))
-        trimmed = work.save(
-            with_ends(edges, inner, "degree"), n_chained=F.count_if(F.expr(_IS_CHAINED))
-        )
-        remaining = trimmed.rows.where(f"NOT ({_IS_CHAINED})").select("src", "dst")
-        if trimmed.figures["n_chained"]:
-            chained = trimmed.rows.where(_IS_CHAINED)
-            chains = connected_components(chained, work)
-            bonds.append(steps.save(_chain_bonds(chains, chained)))
-            for end in ("src", "dst"):
-                named = remaining.join(chains.toDF(end, "chain"), end, "left")
-                remaining = named.withColumn(end, F.coalesce("chain", end)).select("src", "dst")
-        graph.discard()
-        return steps.save(remaining)
+        chains = connected_components(chained, work)
+        bonds.append(steps.save(_chain_bonds(chains, chained)))
+        for end in ("src", "dst"):
+            named = edges.join(chains.toDF(end, "chain"), end, "left")
+            edges = named.withColumn(end, F.coalesce("chain", end)).select("src", "dst")
+        contracted = steps.save(edges)
+    graph.discard()
+    return contracted
 
 
 def _chain_bonds(chains: DataFrame, chained: DataFrame) -> DataFrame:
