@@ -71,7 +71,8 @@ def train_quality_model(
             texts.join(picked, "doc_id").distinct(), n_bytes=F.sum(F.octet_length("text"))
         )
         n_shards = (examples.figures["n_bytes"] or 0) // SHARD_BYTES + 1
-        shards = examples.rows.groupBy(F.pmod(F.hash("doc_id", "text"), F.lit(n_shards)))
+        dealt = examples.rows.withColumn("shard", F.pmod(F.hash("doc_id", "text"), F.lit(n_shards)))
+        shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
         parameters = averaged(shards.applyInArrow(train_shard, SLAB_COLUMNS))
     if parameters is None:
         parameters = _initial_parameters(n_buckets, dimension)
