@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``text`` and whatever else is known about each document."""
+    """``doc_id``, ``text`` and whatever else is known about each document.
+
+    A batch on its way to Python exists in several copies outside the executor's heap. So unless
+    the session has its own ``BATCH_BYTES_SETTING``, this sets one that suits rows of text.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "6m")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
