@@ -66,25 +66,8 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     A text without words, or null, is linked with nothing. Rows that share an id are one document,
     linked through any of their texts. A row with a null id is kept, with a null component.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), whole_text().alias("text"))
     with Workspace() as work:
-        sketches = work.materialize(_sketched(texts, likeness))
-        linkable = sketches.where("n_shingles > 0 AND node IS NOT NULL")
-        signatures = work.save(
-            linkable.groupBy("fingerprint", "signature").agg(F.min("node").alias("node"))
-        )
-        originals = signatures.rows.select("fingerprint", F.col("node").alias("dst"))
-        copies = linkable.join(originals, "fingerprint").select(F.col("node").alias("src"), "dst")
-        links = [work.save(copies.where("src != dst")), *_links(signatures, texts, likeness, work)]
-        component = F.coalesce("component", "node")
-        return materialize(
-            sketches.join(_components(links, work), "node", "left").select(
-                F.col("node").alias("doc_id"),
-                "n_shingles",
-                component.alias("component_id"),
-                component.eqNullSafe(F.col("node")).alias("kept"),
-            )
-        )
+        return materialize(_grouped(docs, likeness, work))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -92,14 +75,34 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     If that id has several rows, one of them stays. Rows with a null id all stay.
     """
-    verdicts = duplicate_groups(docs, likeness).groupBy("doc_id", "kept").count()
-    contested = save(verdicts.where("NOT kept OR count > 1"))
+    with Workspace() as work:
+        verdicts = _grouped(docs, likeness, work).groupBy("doc_id", "kept").count()
+        contested = save(verdicts.where("NOT kept OR count > 1"))
     sieve = Sieve(contested.rows, "doc_id", contested.n_rows)
     losers = contested.rows.where("NOT kept").select("doc_id")
     winners = sieve.passing(docs).dropDuplicates(["doc_id"]).join(losers, "doc_id", "left_anti")
     return sieve.stopped(docs).unionByName(winners)
 
 
+def _grouped(docs: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), whole_text().alias("text"))
+    sketches = work.materialize(_sketched(texts, likeness))
+    linkable = sketches.where("n_shingles > 0 AND node IS NOT NULL")
+    signatures = work.save(
+        linkable.groupBy("fingerprint", "signature").agg(F.min("node").alias("node"))
+    )
+    originals = signatures.rows.select("fingerprint", F.col("node").alias("dst"))
+    copies = linkable.join(originals, "fingerprint").select(F.col("node").alias("src"), "dst")
+    links = [work.save(copies.where("src != dst")), *_links(signatures, texts, likeness, work)]
+    component = F.coalesce("component", "node")
+    return sketches.join(_components(links, work), "node", "left").select(
+        F.col("node").alias("doc_id"),
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("node")).alias("kept"),
+    )
+
+
 def _links(signatures: Saved, texts: DataFrame, likeness: Likeness, work: Workspace) -> list[Saved]:
     """Tables of confirmed links that connect the same documents as all links would."""
     index = likeness.index
