@@ -68,13 +68,15 @@ def sequences_needed(n_pieces: np.ndarray, n_gaps: np.ndarray) -> int:
     """A lower bound on the new sequences that pieces need beside gaps, both counted by size.
 
     For every length, the pieces at least that long must find room for their tokens, and places.
+    Only lengths over half the longest are asked: the shorter pieces are worth more as fillers of
+    the gaps that those will leave than as the start of sequences.
     """
     capacity, sizes = len(n_pieces) - 1, np.arange(len(n_pieces))
     pieces_from, gaps_from, excess_from = (
         np.cumsum(counts[::-1])[::-1] for counts in (n_pieces, n_gaps, (n_pieces - n_gaps) * sizes)
     )
-    needed = 0
-    for length in np.flatnonzero(n_pieces):
+    lengths, needed = np.flatnonzero(n_pieces), 0
+    for length in lengths[2 * lengths > lengths.max(initial=0)]:
         homeless = pieces_from[length] - gaps_from[length::length].sum()
         by_places, by_tokens = -homeless // (capacity // length), -excess_from[length] // capacity
         needed = max(needed, -by_places, -by_tokens)

@@ -56,7 +56,7 @@ def test_pieces_are_the_tokenizers_ids_cut_at_the_capacity(spark, file_name):
 def test_mixed_lengths_need_about_as_few_sequences_as_sequential_best_fit(spark):
     random = Random(0)
     lengths = [int(random.lognormvariate(6.3, 1)) % 2048 + 1 for _ in range(3_000)]
-    assert count_sequences(spark, lengths, 2048) <= 1.005 * best_fit_decreasing(lengths, 2048)
+    assert count_sequences(spark, lengths, 2048) <= best_fit_decreasing(lengths, 2048) + 1
 
 
 def test_a_piece_takes_the_tightest_gap(spark):
