@@ -1,8 +1,12 @@
 """Preparing text for language-model training: filtering, deduplication, scoring and packing.
 
-An operator takes a DataFrame with a ``text`` column, and ``doc_id`` where it relates rows to each
-other. Unless it says otherwise, it returns every input row, repeated ones too, with its own columns
-added. These replace input columns of the same name, and a null text counts as an empty one.
+An operator takes a DataFrame with a ``text`` column, and an integer ``doc_id`` where it relates
+rows to each other. Unless it says otherwise:
+
+- It returns every input row, repeated ones too, with its own columns added. These replace input
+  columns of the same name. All other columns pass through, nulls included.
+- A null text counts as an empty one, and a text of any length is processed whole.
+- An empty table gives an empty result with the usual columns.
 """
 
 from pyspark import cloudpickle
