@@ -7,6 +7,7 @@ pass over: the description that marks the table as finished, and the tables that
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -20,6 +21,8 @@ from countinghouse.sources.formats import reader, writer
 DESCRIPTION = "_table"
 SUPERSEDED = "_superseded"
 _DRAFT = "_draft-"
+_SIGNS_OF_COMPLETION = (DESCRIPTION, "_SUCCESS")
+_PART_OF_A_TABLE = r"[_.]|part-|.+="
 
 
 def write_table(
@@ -33,7 +36,8 @@ def write_table(
 
     ``mode`` says what to do if ``path`` is in use: ``error``, ``overwrite`` or ``append``. Only a
     table that was written here, in the same layout, can be appended to. Overwriting deletes
-    nothing: once the new rows are complete, the old files are set aside in ``SUPERSEDED``.
+    nothing: once the new rows are complete, the old files are set aside in ``SUPERSEDED``. A folder
+    that holds anything but a table's files is never touched.
     """
     one_of("mode", mode, ("error", "overwrite", "append"))
     target = Location(rows.sparkSession, path)
@@ -52,6 +56,8 @@ def write_table(
         create(target)
     elif mode == "error" or target.is_file():
         raise FileExistsError(f"{path} is in use; a folder takes mode='overwrite' or mode='append'")
+    elif not all(re.match(_PART_OF_A_TABLE, name) for name in target.names()):
+        raise FileExistsError(f"{path} holds other things than a table")
     elif mode == "overwrite":
         draft = target / f"{_DRAFT}{uuid4().hex}"
         create(draft)
@@ -93,9 +99,9 @@ def _layout(description: dict) -> dict:
 def _swap_in(draft: Location, target: Location) -> None:
     """The description leaves first and arrives last, so a half-done swap never looks finished."""
     aside = target / SUPERSEDED / uuid4().hex
-    for name in sorted(target.names(), key=DESCRIPTION.__ne__):
+    for name in sorted(target.names(), key=lambda name: name not in _SIGNS_OF_COMPLETION):
         if not name.startswith((SUPERSEDED, _DRAFT)):
             (target / name).move_into(aside)
-    for name in sorted(draft.names(), key=DESCRIPTION.__eq__):
+    for name in sorted(draft.names(), key=lambda name: name in _SIGNS_OF_COMPLETION):
         (draft / name).move_into(target)
     draft.move_into(aside)

@@ -81,6 +81,13 @@ def test_a_folder_written_by_others_is_not_appended_to(spark, tmp_path):
         write_table(spark.range(2), tmp_path / "theirs", mode="append")
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "letter.txt").touch()
+    with pytest.raises(FileExistsError, match="other things"):
+        write_table(spark.range(2), tmp_path, mode="overwrite")
+    assert [path.name for path in tmp_path.iterdir()] == ["letter.txt"]
+
+
 def test_an_unfinished_commit_leaves_the_old_table(spark, tmp_path):
     numbers, store = StoredTable("numbers", columns(id=ID)), Store(spark, tmp_path)
     with store.commit() as commit:
