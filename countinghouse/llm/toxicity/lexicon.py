@@ -75,7 +75,8 @@ def weighted_examples(docs: DataFrame, labels: DataFrame, work: Workspace) -> Da
     )
     weights = members.join(sizes, "family").groupBy("doc_id", "label")
     weights = work.materialize(weights.agg((1 / F.max("size")).alias("weight")))
-    return texts.join(weights, "doc_id").drop("doc_id")
+    # The weights grow with the labels, so they are never broadcast; hashing spares sorting texts.
+    return texts.join(weights.hint("shuffle_hash"), "doc_id").drop("doc_id")
 
 
 def learn_lexicon(
