@@ -7,6 +7,7 @@ that stands out, and what it was held against.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from decimal import Decimal
 from functools import partial
 
@@ -198,8 +199,10 @@ DETECTORS: dict[str, type[Detector]] = {
 }
 
 
-def financial_anomalies(bank: Bank, detectors: Selection = None) -> DataFrame:
-    """The findings of the chosen detectors, all five by default.
+def financial_anomalies(
+    bank: Bank, detectors: Selection = None, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """The findings of the chosen detectors, all five by default, as stored by ``keep``.
 
     ``detectors`` lists names or maps them to parameters, as in ``{"zscore_outliers": {"z": 4}}``.
     Unknown names and invalid parameters raise ``ValueError`` before any work is done.
@@ -207,16 +210,13 @@ def financial_anomalies(bank: Bank, detectors: Selection = None) -> DataFrame:
     choice = select("detector", detectors, DETECTORS)
     chosen = [DETECTORS[name](**settings) for name, settings in choice.items()]
     needed = [one.ledger_columns for one in chosen if one.ledger_columns]
-
-    def findings(bank: Bank) -> DataFrame:
-        return stack(run_together(bank.spark, [partial(one.findings, bank) for one in chosen]))
-
-    if len(needed) < 2 or bank.free_of_copies:
-        return findings(bank)
-    # Copies are dropped once for all detectors, on just the columns that they read.
     with Workspace() as work:
-        ledger = work.materialize(posted(bank.transactions, *sorted(set().union(*needed))))
-        return materialize(findings(bank.with_checked_ledger(ledger)))
+        if len(needed) > 1 and not bank.free_of_copies:
+            # Copies are dropped once for all detectors, on just the columns that they read.
+            ledger = posted(bank.transactions, *sorted(set().union(*needed)))
+            bank = bank.with_checked_ledger(work.materialize(ledger))
+        findings = run_together(bank.spark, [partial(one.findings, bank) for one in chosen])
+        return keep(stack(findings))
 
 
 def _about_transactions(rows: DataFrame, anomaly: str, observed: str, baseline: str) -> DataFrame:

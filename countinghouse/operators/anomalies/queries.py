@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.operators.anomalies import audit, detectors
@@ -12,8 +14,8 @@ from countinghouse.sources.tables import publish
 
 def financial_anomalies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the findings of all five anomaly detectors."""
-    findings = detectors.financial_anomalies(Bank(spark, data_dir))
-    return publish(findings, output_folder(spark, output))
+    keep = partial(publish, path=output_folder(spark, output))
+    return detectors.financial_anomalies(Bank(spark, data_dir), keep=keep)
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

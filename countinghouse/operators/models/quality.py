@@ -26,7 +26,7 @@ def roc_summary(scored: DataFrame, work: Workspace) -> DataFrame:
     label, positives, negatives = F.col("label"), F.col("positives"), F.col("negatives")
     curve = scored.dropna(subset="score").groupBy("score")
     curve = curve.agg(F.count_if(label).alias("positives"), F.count_if(~label).alias("negatives"))
-    by_score = Timeline.of(work.materialize(curve), [], ["score"])
+    by_score = Timeline.of(work.save(curve), [], ["score"])
     curve = by_score.with_running(below=running_sum(negatives, Frame.BEFORE)).rows()
     outscored = F.col("below") + negatives / 2
     return curve.withColumn("wins", positives * outscored).agg(

@@ -56,9 +56,14 @@ def run_analysis(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
         flags = report("fraud_patterns", fraud_patterns)
         report("kpi_summary", partial(kpi_summary, flags=flags))
 
-    independent = (top_customers_by_balance, loan_distribution, financial_anomalies)
+    def anomalies() -> None:
+        path = f"{output}/financial_anomalies"
+        if not table_exists(spark, path):
+            financial_anomalies(bank, keep=partial(publish, path=path))
+
+    independent = (top_customers_by_balance, loan_distribution)
     reports = [partial(report, build.__name__, build) for build in independent]
-    run_together(spark, [flags_then_summary, *reports])
+    run_together(spark, [flags_then_summary, anomalies, *reports])
     return stack(
         read_table(spark, f"{output}/{name}").agg(
             F.lit(name).alias("report"),

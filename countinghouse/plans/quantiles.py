@@ -30,7 +30,7 @@ def exact_quantiles(
     """
     counts = save(rows.where(value.isNotNull()).groupBy(*keys, value.alias("value")).count())
     ranked = (
-        Timeline.of(counts.rows, keys, ["value"])
+        Timeline.of(counts, keys, ["value"])
         .with_running(
             below=running_sum("count", Frame.BEFORE), above=running_sum("count", Frame.AFTER)
         )

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from countinghouse.session import group_rows
-from countinghouse.sources.scratch import materialize
+from countinghouse.sources.scratch import Saved, materialize
 
 # More tasks than spark.sql.shuffle.partitions are used where each would get more rows than this.
 MAX_TASK_ROWS = 20_000_000
@@ -31,11 +31,12 @@ class Sampled:
     per_slice: int = SAMPLES_PER_SLICE
 
     @classmethod
-    def of(cls, rows: DataFrame | Sampled, overlap: int = 0) -> Sampled:
+    def of(cls, rows: DataFrame | Saved | Sampled, overlap: int = 0) -> Sampled:
         """Count ``rows``, and sample densely enough for slices that share ``overlap`` samples."""
         if isinstance(rows, Sampled):
             return rows
-        spark, n_rows = rows.sparkSession, rows.count()
+        rows, n_rows = (rows.rows, rows.n_rows) if isinstance(rows, Saved) else (rows, rows.count())
+        spark = rows.sparkSession
         if n_rows <= group_rows(spark):
             return cls(rows)
         per_slice = max(SAMPLES_PER_SLICE, 10 * overlap)

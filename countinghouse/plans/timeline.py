@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from countinghouse.functions.frames import join_with_nulls
 from countinghouse.plans.sampled import Sampled
 from countinghouse.plans.slicing import BORROWED, SLICE, TASK, Slicing
+from countinghouse.sources.scratch import Saved
 
 _CARRIED = "_carried"
 
@@ -73,7 +74,7 @@ class Timeline:
     @classmethod
     def of(
         cls,
-        rows: DataFrame | Sampled,
+        rows: DataFrame | Saved | Sampled,
         keys: Sequence[str],
         order: Sequence[str],
         *,
