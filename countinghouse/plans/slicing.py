@@ -57,7 +57,7 @@ class Slicing:
         slicing = cls(keys, order)
         if table.sample is not None:
             sample = table.sample.select(*slicing._position())
-            n_sampled, most_copies, cuts = _survey(sample, table.per_slice, lags, leads)
+            n_sampled, most_copies, cuts = _find_cuts(sample, table.per_slice, lags, leads)
             slicing.n_tasks = tasks_for(table.rows.sparkSession, (n_sampled or 0) / table.fraction)
             slicing.cuts = sorted(Cut(*cut) for cut in cuts)
             slicing.has_heavy_copies = (most_copies or 0) > SLICES_PER_TASK
@@ -120,7 +120,7 @@ class Slicing:
         return [self._key().alias("_key"), *self.order]
 
 
-def _survey(sample: DataFrame, per_slice: int, lags: int, leads: int) -> Row:
+def _find_cuts(sample: DataFrame, per_slice: int, lags: int, leads: int) -> Row:
     """The size of a sample of positions, the most rows at one position, and the cuts.
 
     A key is cut after every ``per_slice`` positions, leaving no slice too short to lend. The sample
