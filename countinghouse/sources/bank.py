@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from countinghouse import schema
 from countinghouse.parameters import one_of
 from countinghouse.schema import TEXT, TableSpec
-from countinghouse.sources.filesystem import Location
+from countinghouse.sources.filesystem import Location, stored_columns
 from countinghouse.sources.formats import FILE_FORMATS, UNREADABLE, reader
 
 # Column metadata on txn_id which says that no transaction occurs twice.
@@ -162,6 +162,9 @@ class Bank:
         return source if isinstance(source, DataFrame) else Files(str(source), self._file_format)
 
     def _read(self, spec: TableSpec, files: Files, mode: str) -> DataFrame:
+        if files.file_format == "parquet" and mode == "FAILFAST":
+            rows = reader(self.spark, "parquet", spec.schema).load(files.path)
+            return rows.drop(*set(spec.columns) - set(map(str.lower, stored_columns(rows))))
         try:
             if files.file_format == "parquet":
                 return reader(self.spark, "parquet").load(files.path)

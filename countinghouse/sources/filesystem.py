@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -69,6 +69,19 @@ class Location:
         return TemporaryFolder(self._spark, str(self), purpose)
 
 
+def stored_columns(scan: DataFrame) -> list[str]:
+    """The columns in one file of a Parquet scan, from its footer, which takes no Spark job."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return scan.columns
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(files[0]))
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(settings, path)
+    schema = footer.getFileMetaData().getSchema()
+    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+
+
 class TemporaryFolder(Location):
     """A uniquely named folder made by this run: the only kind that the library removes."""
 
