@@ -22,7 +22,12 @@ Kernel = Callable[[pa.Array], Mapping[str, Any]]
 
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Stretches of up to ``max_bytes``, or as many list items. A longer value stands alone."""
+    """Stretches of up to ``max_bytes``, or as many list items. A longer value stands alone.
+
+    Structs are measured by their first field.
+    """
+    if pa.types.is_struct(values.type):
+        values = values.field(0)
     is_list = pa.types.is_nested(values.type)
     sizes = pc.list_value_length(values) if is_list else pc.binary_length(values)
     return stretches(sizes.fill_null(0).to_numpy(), max_bytes)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,15 +14,16 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.frames import splittable_key
 from countinghouse.llm.arrays import distinct, owners, scramble
-from countinghouse.llm.batches import slices, whole_text, with_computed
+from countinghouse.llm.batches import slices, spare_name, whole_text, with_computed
 from countinghouse.llm.dedup.shingles import min_hashes, shingle_sets
 from countinghouse.llm.learning import binary_labels
 from countinghouse.llm.sieve import Sieve
 from countinghouse.llm.words import NOT_ALPHANUMERIC, WordIndex, Words, split_words, summed_by_word
-from countinghouse.sources.scratch import Workspace
+from countinghouse.sources.scratch import Saved, Workspace, materialize, save
 
-# A listed word makes up more than one over this of the toxic counts, which bounds the lexicon.
-MAX_WORDS = 500_000
+# At most this many bytes of the most frequent listed words go to every task. The others are joined.
+COMMON_BYTES = 16 << 20
+_BYTES_PER_ENTRY = 44
 
 # A word also counts under its first letters, so that unseen inflections are recognised.
 STEM_LENGTHS = (4, 5)
@@ -34,8 +36,8 @@ _UNLABELLED = 2
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """The log-odds of the telling words and stems. All others are pooled into the last row.
+class CommonEntries:
+    """The log-odds of the most frequent listed words. The last row is for all unlisted words.
 
     Columns 0 and 1 of ``log_odds`` leave out one example of that label, so that a training text
     can be scored as if it were new. Column 2 is for other texts.
@@ -44,11 +46,71 @@ class Lexicon:
     index: WordIndex
     log_odds: np.ndarray
 
-    def score_words(self, texts: pa.Array, label: int = _UNLABELLED) -> tuple[Words, np.ndarray]:
-        """The words, and for each the highest log-odds among its forms."""
+    def score_words(
+        self, texts: pa.Array, label: int, rare: pa.StructArray | None = None
+    ) -> tuple[Words, np.ndarray]:
+        """The words, and for each the highest log-odds among its forms.
+
+        ``rare`` has ``word`` and ``log_odds`` of the other listed forms that occur in ``texts``.
+        """
+        words, numbers, forms = _tokenize(texts)
+        log_odds = self.log_odds[self.index.find(forms.dictionary), label]
+        if rare is not None:
+            places = pc.index_in(rare.field("word").cast(pa.binary()), forms.dictionary)
+            log_odds[places.to_numpy()] = rare.field("log_odds").to_numpy()
+        return words, log_odds[forms.indices.to_numpy()].reshape(_N_FORMS, -1).max(axis=0)[numbers]
+
+    def lacking(self, texts: pa.Array) -> dict:
+        """The distinct ``forms`` of each text that are not among these entries."""
         words, numbers, forms = _tokenize(texts)
-        log_odds = self.log_odds[self.index.find(forms.dictionary), label][forms.indices.to_numpy()]
-        return words, log_odds.reshape(_N_FORMS, -1).max(axis=0)[numbers]
+        form = forms.indices.to_numpy().reshape(_N_FORMS, -1)[:, numbers]
+        is_lacking, n_forms = self.index.find(forms.dictionary) < 0, len(forms.dictionary)
+        uses = distinct((owners(words.bounds) * n_forms + form)[is_lacking[form]])
+        text, form = np.divmod(uses, n_forms)
+        bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+        return {"forms": pa.ListArray.from_arrays(bounds, forms.dictionary.take(form))}
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """All telling words and stems. Those beyond ``COMMON_BYTES`` are in the table ``rare``."""
+
+    common: CommonEntries
+    rare: Saved | None = None
+
+    def with_scanned(
+        self,
+        docs: DataFrame,
+        scan: Callable[[Words, np.ndarray], dict],
+        columns: str,
+        label: int = _UNLABELLED,
+    ) -> DataFrame:
+        """``docs`` with the ``columns`` that ``scan`` computes from words and their log-odds."""
+        common = self.common
+        if self.rare is None:
+            return with_computed(docs, lambda part: scan(*common.score_words(part, label)), columns)
+
+        def scan_joined(rows: pa.StructArray) -> dict:
+            texts, entries = rows.flatten()
+            return scan(*common.score_words(texts, label, entries.flatten()))
+
+        digest, entries = spare_name(), spare_name()
+        found = materialize(self._rare_entries(docs, label)).toDF(digest, entries)
+        joined = docs.join(found, _text_digest() == F.col(digest), "left")
+        source = F.struct(whole_text().alias("text"), entries)
+        return with_computed(joined, scan_joined, columns, source).drop(digest, entries)
+
+    def _rare_entries(self, docs: DataFrame, label: int) -> DataFrame:
+        """The digest of each distinct text that has ``rare`` words, and their entries."""
+        texts = docs.select("text", _text_digest().alias("digest"))
+        forms = with_computed(texts, self.common.lacking, "forms array<binary>")
+        uses = forms.select("digest", F.explode("forms").alias("word"))
+        # Nearly all of these are unlisted words, which the sieve spares the shuffle.
+        key = F.xxhash64("word")
+        sieve = Sieve(self.rare.rows.withColumn("key", key), "key", self.rare.n_rows)
+        found = sieve.passing(uses.withColumn("key", key)).join(self.rare.rows, "word")
+        entry = F.struct("word", F.col("log_odds")[label].alias("log_odds"))
+        return found.groupBy("digest").agg(F.collect_set(entry))
 
 
 def weighted_examples(docs: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
@@ -86,7 +148,7 @@ def learn_lexicon(
 
     Both classes get a Dirichlet prior that adds ``prior`` to each word, divided between them by
     their size. A word is listed if its log-odds reach ``min_log_odds`` and the log-likelihood ratio
-    against "no difference" reaches ``min_support``.
+    against "no difference" reaches ``min_support``. The table of rare words outlives ``work``.
     """
     toxic, clean = F.col("toxic"), F.col("clean")
     partial = examples.mapInArrow(
@@ -98,7 +160,7 @@ def learn_lexicon(
     counts = work.save(by_word, **totals)
     n_toxic, n_clean = (counts.figures[name] or 0.0 for name in totals)
     if not (n_toxic and n_clean):
-        return Lexicon(WordIndex(), np.zeros((1, 3)))
+        return Lexicon(CommonEntries(WordIndex(), np.zeros((1, 3))))
     share = n_toxic / (n_toxic + n_clean)
 
     def log_odds(toxic: Column, clean: Column) -> Column:
@@ -111,18 +173,39 @@ def learn_lexicon(
         return F.when((odds >= min_log_odds) & (support >= min_support), odds)
 
     variants = log_odds(toxic, clean - 1), log_odds(toxic - 1, clean), log_odds(toxic, clean)
-    listed = counts.rows.where((toxic > n_toxic / MAX_WORDS) & variants[0].isNotNull())
-    words, *figures = listed.select("word", toxic, clean, *variants).toArrow().columns
-    in_toxic, in_clean, *columns = (column.to_numpy() for column in figures)
-    is_used = ~np.isnan(columns[_UNLABELLED])
-    rest = np.log(
-        ((n_toxic - in_toxic[is_used].sum()) / share + prior)
-        / ((n_clean - in_clean[is_used].sum()) / (1 - share) + prior)
+    is_used = variants[_UNLABELLED].isNotNull()
+    listed = work.save(
+        counts.rows.where(variants[0].isNotNull()),
+        **{name: F.sum(F.when(is_used, F.col(name))) for name in totals},
+    )
+    in_toxic, in_clean = (listed.figures[name] or 0.0 for name in totals)
+    rest = math.log(
+        ((n_toxic - in_toxic) / share + prior) / ((n_clean - in_clean) / (1 - share) + prior)
     )
-    table = np.nan_to_num(np.vstack([np.column_stack(columns), np.full(3, rest)]), nan=rest)
+    columns = F.array(*(F.coalesce(variant, F.lit(rest)) for variant in variants)).alias("log_odds")
+    is_common = _is_common(listed.rows)
+    words, figures = listed.rows.where(is_common).select("word", columns).toArrow().columns
+    table = np.append(pc.list_flatten(figures).to_numpy(), np.full(3, rest)).reshape(-1, 3)
     index = WordIndex()
     index.add(words)
-    return Lexicon(index, table)
+    rare = listed.rows.where(~is_common).select("word", columns)
+    return Lexicon(CommonEntries(index, table), save(rare) if len(words) < listed.n_rows else None)
+
+
+def _is_common(listed: DataFrame) -> Column:
+    """True for the bands of highest counts that fit ``COMMON_BYTES``."""
+    band = F.floor(4 * F.log2(F.col("toxic") + F.col("clean")))
+    sizes = listed.groupBy(band).agg(F.sum(F.length("word") + _BYTES_PER_ENTRY))
+    room = COMMON_BYTES
+    for number, n_bytes in sorted(sizes.collect(), reverse=True):
+        if (room := room - n_bytes) < 0:
+            return band > number
+    return F.lit(True)
+
+
+def _text_digest() -> Column:
+    """A key for the text, since ids may be missing or repeated."""
+    return F.unhex(F.sha2(whole_text(), 256))
 
 
 def _tokenize(texts: pa.Array) -> tuple[Words, np.ndarray, pa.DictionaryArray]:

@@ -12,15 +12,14 @@ import math
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.frames import stack
-from countinghouse.llm.batches import with_computed
 from countinghouse.llm.learning import platt_scaling
 from countinghouse.llm.toxicity.lexicon import Lexicon, learn_lexicon, weighted_examples
 from countinghouse.llm.toxicity.segments import maximal_segments
+from countinghouse.llm.words import Words
 from countinghouse.sources.scratch import Workspace
 
 
@@ -76,7 +75,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
     ``passages`` has ``start`` and ``end`` (code points, exclusive), ``log_odds`` and
     ``log_expectation`` for every significant passage. Texts without any, such as null and empty
-    ones, all get the same low score.
+    ones, all get the same low score. If the lexicon is too large to send to the tasks, its rare
+    words are looked up at once in a pass of their own, so ``docs`` must give the same texts twice.
     """
     found = _with_segments(docs, model.lexicon).withColumn("passages", _significant(model))
     margin = model.slope * _evidence(F.col("passages"), model) + model.intercept
@@ -85,14 +85,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 
 def _with_segments(docs: DataFrame, lexicon: Lexicon, *label: int) -> DataFrame:
-    def scan(texts: pa.Array) -> dict:
-        words, scores = lexicon.score_words(texts, *label)
+    def scan(words: Words, scores: np.ndarray) -> dict:
         first, last, totals = maximal_segments(scores, words.bounds)
         segments = words.spans(first, last, log_odds=totals)
         return {"n_words": np.diff(words.bounds), "passages": segments}
 
     columns = "n_words long, passages array<struct<start: long, end: long, log_odds: double>>"
-    return with_computed(docs, scan, columns)
+    return lexicon.with_scanned(docs, scan, columns, *label)
 
 
 def _fit_tail(clean: DataFrame, floor: float) -> tuple[float, float]:

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from countinghouse.llm.arrays import bounds_of
+from countinghouse.llm.toxicity import lexicon
 from countinghouse.llm.toxicity.scoring import score_toxicity, train_toxicity_model
 from countinghouse.llm.toxicity.segments import maximal_segments
 from tests.llm.support import ODD_TEXTS, documents, edited, in_order, labels, prose
@@ -44,8 +45,7 @@ def test_the_scan_finds_every_maximal_segment(texts):
     assert list(zip(*maximal_segments(np.array(scores, float), bounds))) == expected
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def trained(spark):
     """Trained on a corpus of which a third are near copies of one toxic text."""
     texts = [insulting(n) if n % 6 == 0 else prose(n, 20 + n % 200) for n in range(600)]
     texts += [edited(insulting(0), n % 3, n) for n in range(300)] + ODD_TEXTS
@@ -54,6 +54,11 @@ def model(spark):
     return train_toxicity_model(documents(spark, texts), labels(spark, known))
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return trained(spark)
+
+
 def test_new_texts_are_told_apart(spark, model):
     texts = [insulting(n) if n % 2 else prose(n, n % 500) for n in range(1_000, 1_400)]
     found = in_order(score_toxicity(documents(spark, texts), model))
@@ -68,6 +73,34 @@ def test_passages_are_located_however_long_the_text(spark, model):
     assert row.predicted == 1
 
 
+def test_a_rare_but_significant_insult_is_found(spark):
+    """The insult makes up less than two millionths of the toxic texts' words and stems."""
+    random, vocabulary = np.random.default_rng(0), np.arange(10_000).astype(str).astype(object)
+    endings = ["grux fnarg"] * 17 + ["grux"] * 583 + [""] * 600
+    texts = [" ".join([*random.permutation(vocabulary)[:5_000], ending]) for ending in endings]
+    known = [(n, int(bool(ending))) for n, ending in enumerate(endings)]
+    model = train_toxicity_model(documents(spark, texts), labels(spark, known))
+    row = score_toxicity(documents(spark, ["12 fnarg 34"]), model).first()
+    assert [(passage.start, passage.end) for passage in row.passages] == [(3, 8)]
+    assert row.predicted == 1
+
+
+@pytest.mark.parametrize("n_bytes", [0, 400])
+def test_joined_words_score_like_those_sent_to_the_tasks(spark, model, monkeypatch, n_bytes):
+    monkeypatch.setattr(lexicon, "COMMON_BYTES", n_bytes)
+    joining = trained(spark)
+    assert joining.lexicon.rare.n_rows > 0
+    assert bool(len(joining.lexicon.common.index.words.values)) == bool(n_bytes)
+    texts = [*map(insulting, range(1_000, 1_020)), prose(1), "wuzzyw “ZWÖLP”", *ODD_TEXTS] * 2
+    docs = documents(spark, texts)
+    found, expected = (in_order(score_toxicity(docs, each)) for each in (joining, model))
+    for row, wanted in zip(found, expected, strict=True):
+        assert list(row.asDict()) == list(wanted.asDict())
+        assert (row.text, row.predicted) == (wanted.text, wanted.predicted)
+        assert row.score == pytest.approx(wanted.score)
+        assert np.ravel(row.passages) == pytest.approx(np.ravel(wanted.passages))
+
+
 def test_odd_texts_are_harmless(spark, model):
     docs = documents(spark, ODD_TEXTS * 2).withColumns({"passages": F.lit(1), "score": F.lit("x")})
     found = score_toxicity(docs, model).collect()
