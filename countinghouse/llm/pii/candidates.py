@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from countinghouse.llm.pii.expressions import digits_of, let, passes_luhn, running
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
-CONTEXT_CHARS = 24
 
 # Words that announce personal data of each kind, and words that announce other numbers.
 CUES = {
@@ -94,7 +93,8 @@ def proposals(text: Column) -> Column:
     """All generators' proposals, which may overlap.
 
     Each has ``kind`` and ``generator`` (as numbers), ``start`` and ``end`` (code points from 0, end
-    exclusive), ``certain``, its ``value``, and the text ``before`` and ``after`` it.
+    exclusive), ``certain``, its ``value``, and all the text ``before`` and ``after`` it, as far as
+    the generator's neighbouring matches.
     """
     clues = F.struct(
         text.contains("@").alias("at"),
@@ -133,8 +133,11 @@ def features(proposal: Column) -> Column:
 
 
 def _announcing(cues: tuple[str, ...]) -> str:
-    """A cue with at most two more words before the end."""
-    return rf"\b(?:{'|'.join(cues)})(?:\W+\w+){{0,2}}\W*\z"
+    """A cue with at most two more words before the end, of any length and in any script.
+
+    Letters beyond ASCII may cling to the cue, since some scripts are written without spaces.
+    """
+    return rf"(?U)\b(?:{'|'.join(cues)})(?![a-z0-9_])\w*+(?:\W++\w++){{0,2}}\W*+\z"
 
 
 def _matches(text: Column, number: int) -> Column:
@@ -152,8 +155,8 @@ def _matches(text: Column, number: int) -> Column:
                 end.alias("end"),
                 generator.is_certain(values[i]).alias("certain"),
                 values[i].alias("value"),
-                F.right(gaps[i], F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[i + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+                gaps[i].alias("before"),
+                gaps[i + 1].alias("after"),
             ),
         )
 

@@ -79,6 +79,28 @@ def test_format_and_context_decide_the_doubtful_spans(spark, model):
     assert [row.text for row in found] == list(cases.values())
 
 
+def test_a_cue_reaches_over_two_words_of_any_length(spark, model):
+    # These sentences and numbers are made up for the test.
+    leads = [
+        "My social security number is ",
+        "social security identification number: ",
+        "Social Security number " + "." * 300 + " ",
+        "SSN " + "x" * 300 + " is ",
+        "ssn " * 100_000,
+        "ssn是",
+    ]
+    uncued = ["social security was cut by 123456789", "assn" + " " * 21 + "123456789"]
+    far_cue = "Order получен, пожалуйста перезвоните нам сегодня "
+    cases = {
+        **{lead + n: lead + "[SSN]" for lead in leads for n in ("123456789", "123 45 6789")},
+        **{text: text for text in uncued},
+        far_cue + "555-010-0199": far_cue + "[PHONE]",
+    }
+    found = in_order(redact_personal_data(documents(spark, list(cases)), model))
+    for row, expected in zip(found, cases.values(), strict=True):
+        assert row.text == expected
+
+
 def test_sentences_that_the_model_has_not_seen(spark, model):
     unseen = made_up_examples(spark, 8_000).subtract(made_up_examples(spark, 6_000))
     rows = find_personal_data(unseen.withColumnRenamed("spans", "truth"), model).collect()
