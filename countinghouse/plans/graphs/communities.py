@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.functions.frames import regrouped_by, splittable_key, stack
+from countinghouse.functions.frames import never_broadcast, regrouped_by, splittable_key, stack
 from countinghouse.plans.graphs.components import connected_components
 from countinghouse.plans.graphs.edges import with_ends
 from countinghouse.sources.scratch import Saved, Workspace
@@ -27,7 +27,7 @@ def modularity_communities(links: DataFrame, resolution: float, work: Workspace)
     # A node that moves on can leave a group in pieces, and parting those never lowers modularity.
     inner = with_ends(links.where("src < dst"), groups, "community")
     pieces = connected_components(inner.where("src_community = dst_community"), work)
-    named = groups.select("node").join(pieces, "node", "left")
+    named = groups.select("node").join(never_broadcast(pieces), "node", "left")
     return named.select("node", F.coalesce("component", "node").alias("community"))
 
 
@@ -60,7 +60,7 @@ def _optimise(links: DataFrame, resolution: float, work: Workspace) -> DataFrame
             merged = _singletons(merged_links, work)
             gain = _modularity(merged, chance) - _modularity(nodes, chance)
             if gain > 0:
-                renamed = moved.select(F.col("node").alias("former"), "community")
+                renamed = never_broadcast(moved.select(F.col("node").alias("former"), "community"))
                 membership = membership.toDF("node", "former").join(renamed, "former")
                 membership = work.materialize(membership.drop("former"))
                 links, nodes, share = merged_links, merged, min(1.0, 2 * share)
@@ -102,7 +102,7 @@ def _move(links: DataFrame, nodes: DataFrame, chance: float, share: float, sweep
         return F.xxhash64(community, F.lit(sweep // 2)).bitwiseXOR(-(sweep % 2))
 
     neighbours = links.where(F.col("src") != F.col("dst")).join(
-        nodes.select(F.col("node").alias("dst"), own.alias("option")), "dst"
+        never_broadcast(nodes.select(F.col("node").alias("dst"), own.alias("option"))), "dst"
     )
     options = [
         neighbours.select(F.col("src").alias("node"), option, "weight"),
@@ -121,8 +121,8 @@ def _move(links: DataFrame, nodes: DataFrame, chance: float, share: float, sweep
         stack(options)
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"))
-        .join(sizes.select("option", "size"), "option")
-        .join(nodes, "node")
+        .join(never_broadcast(sizes.select("option", "size")), "option")
+        .join(never_broadcast(nodes), "node")
         .groupBy(regrouped_by("node", "strength", "community"))
         .agg(F.max(F.struct(gain, drawn(option), option)).option.alias("best"))
         .select("group.*", best)

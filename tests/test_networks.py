@@ -18,6 +18,9 @@ from countinghouse.sources import scratch
 from countinghouse.sql import plain_sql
 from tests.support import assert_matches_sql, at, duck, rows_of, transfer
 
+# A job fails if it broadcasts a table that is larger than this.
+BROADCAST_LIMIT = "spark.sql.maxBroadcastTableSize"
+
 
 def reachable(edges, start):
     found, todo = {start}, [start]
@@ -105,6 +108,22 @@ def test_consecutively_numbered_rings_merge(bank_of):
     assert modularity(pairs, rows) > 0.9 and min(row.n_accounts for row in rows) > 1
 
 
+def test_communities_are_found_without_broadcasting_the_graph(bank_of, setting):
+    pairs = [*permutations((1, 2, 3), 2), *permutations((4, 5, 6), 2), (3, 4)]
+    bank = bank_of(bank_transactions=[transfer(i, *pair) for i, pair in enumerate(pairs)])
+    setting(BROADCAST_LIMIT, "1b")
+    found = groups.transfer_communities(bank)
+    # The finished communities' figures are joined only once, so Spark may broadcast those.
+    setting(BROADCAST_LIMIT, "8g")
+    assert rows_of(found) == [(n, 1 if n < 4 else 4, 3, 12 / 13) for n in range(1, 7)]
+
+
+def test_components_are_found_without_broadcasting_the_graph(spark, setting):
+    setting(BROADCAST_LIMIT, "1b")
+    chain = spark.range(0, 20, numPartitions=4).selectExpr("id AS src", "id + 1 AS dst")
+    assert rows_of(connected_components(chain)) == [(node, 0) for node in range(21)]
+
+
 def test_funds_are_credited_to_the_nearest_then_smallest_origin(bank_of):
     ledger = [
         transfer(1, 10, 11, at(hours=0)),
