@@ -18,14 +18,19 @@ from countinghouse.sources.tables import write_table
 
 
 def export_ledger(
-    bank: Bank, folder: str, file_formats: Sequence[str] = FILE_FORMATS, mode: str = "error"
+    bank: Bank,
+    folder: str,
+    file_formats: Sequence[str] = FILE_FORMATS,
+    mode: str = "error",
+    gzip_text: bool = False,
 ) -> dict[str, DataFrame]:
-    """Write the whole ledger to ``folder/<format>``, one folder per month, and read each back."""
+    """Write the whole ledger to ``folder/<format>``, one folder per month, and read each back.
+
+    Plain CSV and JSON take many times the space of Parquet, so use ``gzip_text`` on large ledgers.
+    """
     dated = bank.transactions.withColumn("month", month_of("ts"))
-    writes = [
-        partial(write_table, dated, f"{folder}/{name}", name, partition_by=["month"], mode=mode)
-        for name in file_formats
-    ]
+    write = partial(write_table, dated, partition_by=["month"], mode=mode, gzip_text=gzip_text)
+    writes = [partial(write, f"{folder}/{name}", name) for name in file_formats]
     return dict(zip(file_formats, run_together(bank.spark, writes)))
 
 

@@ -32,9 +32,9 @@ def integrity_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the ledger in three formats and give control totals of what reads back."""
-    exports = export.export_ledger(Bank(spark, data_dir), output_folder(spark, output))
-    return export.control_totals(exports)
+    """Export the ledger as Parquet and gzipped CSV and JSON, and total what reads back."""
+    bank, folder = Bank(spark, data_dir), output_folder(spark, output)
+    return export.control_totals(export.export_ledger(bank, folder, gzip_text=True))
 
 
 def well_off_delinquents(spark: SparkSession, data_dir: str) -> DataFrame:

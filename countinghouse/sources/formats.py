@@ -15,6 +15,7 @@ FILE_FORMATS = ("parquet", "csv", "json")
 UNREADABLE = "unreadable_record"
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_ROWS_PER_FILE = 2_000_000
 
 _WRITE_OPTIONS = {
     "parquet": {},
@@ -26,11 +27,18 @@ _WRITE_OPTIONS = {
         "ignoreTrailingWhiteSpace": False,
         "timestampNTZFormat": _MICROSECONDS,
         # A CSV file with line breaks in its fields cannot be split, so keep each one task-sized.
-        "maxRecordsPerFile": 2_000_000,
+        "maxRecordsPerFile": _ROWS_PER_FILE,
     },
     "json": {"ignoreNullFields": False, "timestampNTZFormat": _MICROSECONDS},
 }
 
+_GZIP_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    # A gzipped file cannot be split either.
+    "maxRecordsPerFile": _ROWS_PER_FILE,
+}
+
 _READ_OPTIONS = {
     "parquet": {},
     # An empty field is null and a quoted one is empty text. Spark tells the two apart only when
@@ -63,6 +71,8 @@ def reader(
     return files if schema is None else files.schema(schema)
 
 
-def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+def writer(rows: DataFrame, file_format: str, gzip_text: bool = False) -> DataFrameWriter:
     options = _WRITE_OPTIONS[one_of("file format", file_format, FILE_FORMATS)]
+    if gzip_text and file_format != "parquet":
+        options = options | _GZIP_OPTIONS
     return rows.write.options(**options).format(file_format)

@@ -31,6 +31,7 @@ def write_table(
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
     mode: str = "error",
+    gzip_text: bool = False,
 ) -> DataFrame:
     """Save ``rows`` as Parquet, CSV or JSON and return the table as it is stored afterwards.
 
@@ -38,6 +39,9 @@ def write_table(
     table that was written here, in the same layout, can be appended to. Overwriting deletes
     nothing: once the new rows are complete, the old files are set aside in ``SUPERSEDED``. A folder
     that holds anything but a table's files is never touched.
+
+    ``gzip_text`` compresses CSV and JSON files; Parquet has its own compression. Readers tell
+    gzipped files by their name, so a table may hold both kinds.
     """
     one_of("mode", mode, ("error", "overwrite", "append"))
     target = Location(rows.sparkSession, path)
@@ -46,7 +50,7 @@ def write_table(
         "file_format": file_format,
         "partition_by": list(partition_by),
     }
-    files = writer(rows, file_format).partitionBy(*partition_by).mode("append")
+    files = writer(rows, file_format, gzip_text).partitionBy(*partition_by).mode("append")
 
     def create(folder: Location) -> None:
         files.save(str(folder))

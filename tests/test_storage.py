@@ -1,5 +1,6 @@
 """Stored tables, file formats and scratch space."""
 
+import gzip
 import re
 from datetime import date, datetime, timedelta
 from random import Random
@@ -8,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from countinghouse import Store, read_table, write_table
+from countinghouse.operators.database import queries
 from countinghouse.operators.database.export import export_ledger
 from countinghouse.schema import DATE, ID, TEXT, WALL_CLOCK, columns
 from countinghouse.sources import store as store_module
@@ -15,7 +17,7 @@ from countinghouse.sources.days import MAX_STRETCHES, Days
 from countinghouse.sources.scratch import save, shared_folder
 from countinghouse.sources.store import StoredTable
 from countinghouse.sources.tables import SUPERSEDED
-from tests.support import at, rows_of, stop_before_commit, txn
+from tests.support import assert_matches_sql, at, rows_of, stop_before_commit, txn, write_tables
 
 KEYED = StoredTable("keyed", columns(k=TEXT, v=ID), key=("k",))
 DATED = StoredTable("dated", columns(day=DATE), dated_by="day")
@@ -35,6 +37,26 @@ def test_exports_read_back_exactly(bank_of, tmp_path):
         assert list(tmp_path.glob(f"{file_format}/**/month=2024-02-01/*.{file_format}"))
 
 
+def test_the_export_job_compresses_text_files_without_loss(spark, tmp_path):
+    ledger = [txn(i, at(days=i % 40, microseconds=i), memo=m) for i, m in enumerate(MEMOS * 10)]
+    folder, output = write_tables(tmp_path / "bank", bank_transactions=ledger * 2), tmp_path / "out"
+    assert_matches_sql(queries.export_ledger(spark, folder, output), folder, "export_ledger")
+    written = rows_of(spark.read.parquet(f"{folder}/bank_transactions.parquet"))
+    for file_format in ("csv", "json"):
+        files = list(output.glob(f"{file_format}/month=*/part-*"))
+        assert {"".join(path.suffixes[-2:]) for path in files} == {f".{file_format}.gz"}
+        for packed in (path.read_bytes() for path in files):
+            assert len(gzip.decompress(packed)) > 3 * len(packed)
+        assert rows_of(read_table(spark, output / file_format).drop("month")) == written
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_gzipped_rows_can_be_appended_to_plain_ones(spark, tmp_path, file_format):
+    write_table(spark.range(2), tmp_path, file_format)
+    both = write_table(spark.range(2, 4), tmp_path, file_format, mode="append", gzip_text=True)
+    assert rows_of(both) == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_target_in_use_needs_a_mode(spark, tmp_path):
     write_table(spark.range(2), tmp_path, "csv")
     with pytest.raises(FileExistsError):
